@@ -1,0 +1,135 @@
+"""Graph algorithms over ``links``: distinct pairs of a ``member`` and a ``group``, such as an account and a device.
+
+Members are neighbours if they share a group. They are never paired with one another, so a group of a million
+members costs a million rows. Every pass is stored, which keeps plans short and lets a lost executor be replaced.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections import defaultdict
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import skew_join, stack
+from tillworks.sources.scratch import materialize, materialize_observed
+
+LINKS_PER_TASK = 50_000
+PASSES_PER_STAGE = 3
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The members that have a neighbour, each with a ``component`` label that connected members share.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every member is renamed to the
+    neighbour that comes first in a fresh pseudo-random order. The graph shrinks by a constant factor each time,
+    whatever its shape, and finished components drop out. The renamings are then composed, smallest first.
+    """
+    renamings = []
+    for seed in itertools.count():
+        shared = (
+            links.groupBy("group")
+            .agg(F.min_by("member", F.xxhash64(F.lit(seed), "member")).alias("first"), F.count("*").alias("members"))
+            .where(F.col("members") > 1)
+        )
+        open_links = skew_join(links, shared.drop("members"), "group")
+        choices = open_links.groupBy("member").agg(F.min_by("first", F.xxhash64(F.lit(seed), "first")).alias("component"))
+        renamed, observed = materialize_observed(
+            skew_join(open_links.drop("first"), choices, "member"), links=F.count("*")
+        )
+        if renamings and not observed["links"]:
+            break
+        renamings.append(renamed.select("member", "component").distinct())
+        links = renamed.select(F.col("component").alias("member"), "group").distinct()
+
+    labels = renamings.pop()
+    for earlier in reversed(renamings):
+        labels = skew_join(earlier, labels.toDF("component", "later"), "component", "left").select(
+            "member", F.coalesce("later", "component").alias("component")
+        )
+    return materialize(labels)
+
+
+def hops_from_sources(links: DataFrame, *, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """The fewest ``hops`` from each member to a source, by breadth-first search.
+
+    ``links`` also needs ``component`` and the member's ``is_source``, and every component must hold a source. Large
+    components advance by one hop per pass, with joins. Once at most ``links_per_task`` of a component's links are
+    left, a single task finishes it, so that a long chain does not cost a pass per hop.
+    """
+    found = []
+    for hops in itertools.count():
+        sizes = links.groupBy("component").agg((F.count("*") > links_per_task).alias("is_large"))
+        sized, observed = materialize_observed(skew_join(links, sizes, "component"), large=F.count_if("is_large"))
+        found.append(_searched_in_tasks(sized.where(~F.col("is_large")), hops))
+        if not observed["large"]:
+            return stack(found)
+
+        frontier = sized.where(F.col("is_large") & F.col("is_source"))
+        found.append(frontier.select("member", F.lit(hops).alias("hops")).distinct())
+        ahead = sized.where(F.col("is_large") & ~F.col("is_source")).select("component", "member", "group")
+        reached = skew_join(ahead, frontier.select("group").distinct(), "group", "left_semi")
+        next_frontier = reached.select("member", F.lit(True).alias("is_source")).distinct()
+        links = skew_join(ahead, next_frontier, "member", "left").fillna(False, subset="is_source")
+
+
+def diffuse(links: DataFrame, sources: DataFrame, *, damping: float, passes: int) -> DataFrame:
+    """Spread a ``level`` from the members in ``sources``, who always have 1; the others start at 0.
+
+    In each pass every group takes the mean level of its members, and then every other member takes ``damping`` times
+    the mean of their groups. A member's unshared groups all behave alike, so they are merged into one weighted link.
+    """
+    sizes = links.groupBy("group").agg(F.count("*").alias("group_size"))
+    shared = F.col("group_size") > 1
+    hub = F.struct(F.when(shared, F.col("group")).alias("shared"), F.when(~shared, F.col("member")).alias("own"))
+    merged = skew_join(links, sizes, "group").groupBy("member", hub.alias("hub"), "group_size").count()
+    members = (
+        links.groupBy("member")
+        .agg(F.count("*").alias("degree"))
+        .join(sources.select("member", F.lit(True).alias("is_source")).distinct(), "member", "left")
+        .fillna(False, subset="is_source")
+    )
+    weighted = materialize(
+        skew_join(merged, members, "member").select(
+            "member", "hub", "is_source", "group_size", (F.col("count") / F.col("degree")).alias("share")
+        )
+    )
+    levels = weighted.select("member", "is_source", F.col("is_source").cast("double").alias("level")).distinct()
+    for done in range(passes):
+        if done and done % PASSES_PER_STAGE == 0:
+            levels = materialize(levels)
+        means = (
+            skew_join(weighted, levels.select("member", "level"), "member")
+            .groupBy("hub")
+            .agg(F.sum(F.col("level") / F.col("group_size")).alias("mean"))
+        )
+        received = damping * F.sum(F.col("mean") * F.col("share"))
+        levels = (
+            skew_join(weighted, means, "hub")
+            .groupBy("member", "is_source")
+            .agg(F.when(F.col("is_source"), 1.0).otherwise(received).alias("level"))
+        )
+    return levels
+
+
+def _searched_in_tasks(links: DataFrame, first_hop: int) -> DataFrame:
+    def search(component: pa.Table) -> pa.Table:
+        groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
+        for member, group, is_source in zip(*(component[name].to_pylist() for name in ("member", "group", "is_source"))):
+            groups_of[member].append(group)
+            members_of[group].append(member)
+            if is_source:
+                hops[member] = first_hop
+        queue = list(hops)
+        for member in queue:
+            for group in groups_of[member]:
+                for neighbour in members_of.pop(group, ()):
+                    if neighbour not in hops:
+                        hops[neighbour] = hops[member] + 1
+                        queue.append(neighbour)
+        members = pa.array(hops.keys(), component["member"].type)
+        return pa.table({"member": members, "hops": pa.array(hops.values(), pa.int32())})
+
+    return links.groupBy("component").applyInArrow(search, f"member {dict(links.dtypes)['member']}, hops int")

@@ -1,0 +1,44 @@
+"""Ways to combine tables that hold up when one key owns a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matching columns by name and filling missing ones with null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """Merge summaries that each hold one row per key, leaving nulls where a summary lacks the key.
+
+    One grouping does the work of a chain of full outer joins, and null keys match one another.
+    """
+    stacked = stack(summaries)
+    return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
+
+
+def zero_filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace nulls in ``columns`` by zero, keeping their types."""
+    return rows.fillna(0, subset=list(columns))
+
+
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can always split over many tasks.
+
+    Spark splits a skewed join only if both inputs come straight from a shuffle and the next step does not rely on
+    the join's partitioning. A ``right`` that was just grouped by the key breaks the first condition, and a grouping
+    on the key afterwards breaks the second. Both are common here, so the key is recomputed at these two points.
+    Spark still broadcasts a side that it measures to be small.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return _forget_partitioning(left.join(_forget_partitioning(right, keys), keys, how), keys)
+
+
+def _forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})

@@ -1,0 +1,43 @@
+"""Spark session set-up, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Results do not depend on these settings; they only make the jobs faster.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+MAX_CONCURRENT_ACTIONS = 12
+
+
+def build_session(
+    app_name: str = "tillworks", *, master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get a session with the library's preferred settings. Without ``master``, ``spark-submit`` decides."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run ``action`` on all items at once, so that one action's last tasks do not leave the cluster idle.
+
+    The actions inherit the caller's job group and scheduler pool. All of them end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: future.result() for item, future in futures.items()}

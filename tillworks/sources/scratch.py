@@ -1,0 +1,49 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Data stored there outlives any executor, so a lost machine costs its running tasks and nothing more.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillworks.sources.paths import join_path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return join_path(shared_folder(spark), f"tillworks-{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into Parquet, and return a scan of the files, in ``spark`` if that is given.
+
+    This cuts the lineage like ``checkpoint()``, and later plans also get column pruning and the true data size.
+    """
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning whole-table aggregates that are taken during the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
