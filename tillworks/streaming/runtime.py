@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_start_lock = threading.Lock()
+
 
 def read_stream(spark: SparkSession, folder: str, schema: str, *, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream."""
@@ -54,7 +57,7 @@ def start(
     """
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", join_path(folder, "checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _start_lock, _state_on_disk(rows.sparkSession):
         return writer.foreachBatch(store_batch).start()
 
 
