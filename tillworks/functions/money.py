@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 PRICE = "decimal(10,2)"
 LINE_AMOUNT = "decimal(21,2)"
+SALES_TOTAL = "decimal(31,2)"
 SPEND_TOTAL = "decimal(24,4)"
 
 # The smallest amount that does not fit a price. Models leave such orders out.

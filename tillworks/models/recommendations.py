@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.conditions import present
-from tillworks.operators.baskets import basket_entries, frequent_pairs
+from tillworks.operators.baskets import Baskets, frequent_pairs
 from tillworks.operators.joins import skew_join, stack
 from tillworks.operators.ordered import running_by_range
 from tillworks.sources.scratch import materialize, materialize_observed
@@ -14,6 +14,7 @@ from tillworks.sources.scratch import materialize, materialize_observed
 # What makes two products companions, how many the model keeps for each, and their weight against popularity.
 MIN_SHARED_BASKETS = 3
 MIN_LIFT = 5
+MIN_PULL = 0.01
 COMPANIONS_PER_PRODUCT = 20
 COMPANION_WEIGHT = 0.4
 
@@ -33,7 +34,7 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
         .distinct(),
         purchases=F.count("*"),
     )
-    owned = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+    owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
     customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
     shares = history.groupBy("product_id").agg(
         (F.count("*") / overall["purchases"]).alias("share"), F.lit(1).alias("sales_rank")
@@ -61,15 +62,16 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
 
 def _companions(history: DataFrame) -> DataFrame:
     """Each product's strongest companions. ``pull`` is decimal, so its sums and their ties are repeatable."""
-    entries, all_baskets = basket_entries(history)
-    by_chance = F.col("baskets_a") / all_baskets * F.col("baskets_b")
+    baskets = Baskets.of(history)
+    by_chance = F.col("baskets_a") / baskets.count * F.col("baskets_b")
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
     strongest_first = Window.partitionBy("product_id").orderBy(F.desc("pull"), "companion")
     return (
-        frequent_pairs(entries, MIN_SHARED_BASKETS)
+        frequent_pairs(baskets, MIN_SHARED_BASKETS)
         .where(F.col("pair_baskets") > MIN_LIFT * by_chance)
         .select((F.col("pair_baskets") - by_chance).alias("excess"), both_ways.alias("product_id", "companion", "baskets"))
         .select("product_id", "companion", (F.col("excess") / F.col("baskets")).cast("decimal(10,9)").alias("pull"))
+        .where(F.col("pull") >= MIN_PULL)
         .withColumn("place", F.row_number().over(strongest_first))
         .where(F.col("place") <= COMPANIONS_PER_PRODUCT)
     )

@@ -22,7 +22,7 @@ from tillworks.models.classifier import fit_classifier, linear_score, probabilit
 from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.cleaning import is_accepted_customer, paid_orders
 from tillworks.operators.engagement import UNSUBSCRIBED, flatten_interactions
-from tillworks.operators.joins import side_by_side
+from tillworks.operators.joins import one_row, side_by_side
 from tillworks.sources.scratch import materialize_observed
 
 FEATURES = ("orders_28d", "orders_365d", "spent_28d", "spent_365d", "idle_days", "touches_90d")
@@ -121,7 +121,7 @@ def _panel(
 
 def _fitted(examples: DataFrame, target: Column, weight: Column) -> Column:
     """The prediction of a weighted ridge regression of ``target``. One blank example keeps it solvable."""
-    blank = examples.sparkSession.range(1, numPartitions=1).select(F.lit(1.0).alias("weight"))
+    blank = one_row(examples.sparkSession, F.lit(1.0).alias("weight"))
     examples = examples.select(*FEATURES, target.alias("label"), weight.alias("weight"))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")

@@ -3,79 +3,100 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.conditions import present
 from tillworks.operators.joins import skew_join, stack
 from tillworks.sources.scratch import materialize, materialize_observed
 
-LARGE_BASKET = 64
+LARGE_BASKET = 32
 MAX_SET_ASIDE = 8
+PRODUCTS_PER_SHARD = 256
+PAIR = ("product_a", "product_b")
 
 
-def basket_entries(purchases: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct products of every order, stored with each product's number of baskets, and the number of baskets."""
-    entries = purchases.where(present("order_id", "product_id")).select("order_id", "product_id").distinct()
-    per_order = entries.groupBy("order_id").agg(F.count("*").alias("size"), F.min("product_id").alias("first"))
-    per_product = entries.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    stored, observed = materialize_observed(
-        skew_join(skew_join(entries, per_product, "product_id"), per_order, "order_id"),
-        baskets=F.count_if(F.col("product_id") == F.col("first")),
-    )
-    return stored.drop("first"), observed["baskets"]
+@dataclass(frozen=True)
+class Baskets:
+    """The distinct products of every order, stored. Only baskets of bounded size are gathered into one row."""
+
+    count: int
+    small: DataFrame  # order_id and its sorted products
+    large: DataFrame  # order_id, its number of lines, and one product_id per row
+    popularity: DataFrame  # product_id and the number of baskets that hold it
+
+    @classmethod
+    def of(cls, purchases: DataFrame, *, large_basket: int = LARGE_BASKET) -> Baskets:
+        """From rows of ``order_id`` and ``product_id``. An order of more than ``large_basket`` rows is large."""
+        lines = purchases.where(present("order_id", "product_id")).select("order_id", "product_id")
+        sizes, observed = materialize_observed(
+            lines.groupBy("order_id").agg(F.count("*").alias("lines")), baskets=F.count("*")
+        )
+        oversized = materialize(sizes.where(F.col("lines") > large_basket))
+        large = materialize(skew_join(lines, oversized, "order_id").distinct())
+        small = materialize(
+            skew_join(lines, oversized, "order_id", "left_anti")
+            .groupBy("order_id")
+            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        )
+        popularity = materialize(_entries(small, large).groupBy("product_id").agg(F.count("*").alias("baskets")))
+        return cls(observed["baskets"], small, large, popularity)
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, *, large_basket: int = LARGE_BASKET) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` of the ``basket_entries``.
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs of products that share at least ``min_baskets`` baskets, with each product's own number of baskets.
 
-    Pairing all products of a huge basket would be quadratic. But a frequent pair also occurs outside any
-    ``min_baskets - 1`` baskets, so each product sets its largest baskets aside and is paired only in the others.
-    Pairs that could still be frequent are then looked up in the few baskets that were set aside.
+    A small basket gives a bounded number of pairs per line. Pairing out a huge one would be quadratic, but a frequent
+    pair also occurs outside any ``min_baskets - 1`` baskets. So each product sets its largest baskets aside and is
+    paired only in the others, and pairs that could still be frequent are looked up in the few that were set aside.
     """
-    eligible = entries.where((F.col("baskets") >= min_baskets) & (F.col("size") > 1))
-    in_large = eligible.where(F.col("size") > large_basket)
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-    set_aside = (
-        in_large.withColumn("place", F.row_number().over(largest_first))
+    common = baskets.popularity.where(F.col("baskets") >= min_baskets)
+    large = skew_join(baskets.large, common, "product_id", "left_semi")
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
+    set_aside = materialize(
+        large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") <= min(min_baskets - 1, MAX_SET_ASIDE))
         .groupBy("product_id")
         .agg(F.collect_list("order_id").alias("aside"))
     )
-    paired = (
-        skew_join(eligible, set_aside, "product_id", "left")
-        .where(~F.array_contains("aside", F.col("order_id")).eqNullSafe(True))
-        .withColumn("spare", F.zeroifnull(F.array_size("aside")))
+    is_aside = F.array_contains("aside", F.col("order_id")).eqNullSafe(True)
+    still_paired = skew_join(large, set_aside, "product_id", "left").where(~is_aside)
+    counts = (
+        stack([_pairs_in_arrays(baskets.small), _pairs_in_shards(still_paired)])
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("pair_baskets"))
+        .where(F.col("pair_baskets") + MAX_SET_ASIDE >= min_baskets)
     )
+    for side in "ab":
+        counts = skew_join(counts, set_aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}", "left")
     # Both products set aside their largest baskets, so no more are missed than the shorter of the two lists holds.
-    missed_at_most = F.least("spare_a", "spare_b")
-    candidates = _pair_counts(paired, large_basket).where(F.col("pair_baskets") + missed_at_most >= min_baskets)
+    missed_at_most = F.least(*(F.zeroifnull(F.array_size(f"aside_{side}")) for side in "ab"))
+    candidates = materialize(counts.where(F.col("pair_baskets") + missed_at_most >= min_baskets))
 
-    missed = candidates.where(missed_at_most > 0)
-    for side in "ab":
-        missed = skew_join(missed, set_aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}")
-    missed = missed.select(*candidates.columns, F.explode(F.array_union("aside_a", "aside_b")).alias("order_id"))
-    for product in ("product_a", "product_b"):
-        holders = in_large.select("order_id", F.col("product_id").alias(product))
-        missed = skew_join(missed, holders, ["order_id", product], "left_semi")
-    return (
+    missed = candidates.select(*PAIR, F.explode(F.array_union("aside_a", "aside_b")).alias("order_id"))
+    for product in PAIR:
+        missed = skew_join(missed, baskets.large.withColumnRenamed("product_id", product), ["order_id", product], "semi")
+    pairs = (
         stack([candidates, missed.withColumn("pair_baskets", F.lit(1))])
-        .groupBy("product_a", "product_b", "baskets_a", "baskets_b")
+        .groupBy(*PAIR)
         .agg(F.sum("pair_baskets").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
-        .select("product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b")
     )
+    for side in "ab":
+        pairs = skew_join(pairs, common.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+    return pairs.select(*PAIR, "pair_baskets", "baskets_a", "baskets_b")
 
 
 def bought_together(items: DataFrame, *, min_baskets: int = 5, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
-    entries, all_baskets = basket_entries(items.where(F.col("quantity") > 0))
+    baskets = Baskets.of(items.where(F.col("quantity") > 0), large_basket=large_basket)
     return (
-        frequent_pairs(entries, min_baskets, large_basket=large_basket)
+        frequent_pairs(baskets, min_baskets)
         .withColumn("confidence", F.col("pair_baskets") / F.col("baskets_a"))
-        .withColumn("lift", F.col("confidence") / (F.col("baskets_b") / all_baskets))
+        .withColumn("lift", F.col("confidence") / (F.col("baskets_b") / baskets.count))
     )
 
 
@@ -92,12 +113,12 @@ def frequent_product_sets(
     form a frequent pair with it, which is a short list even for a huge basket, and equal lists are counted together.
     Each pass then moves one more product from the list into the set, and keeps the sets that are still frequent.
     """
-    entries, all_baskets = basket_entries(items.where(F.col("quantity") > 0))
-    threshold = max(min_baskets, math.ceil(all_baskets * min_share))
-    pairs = materialize(frequent_pairs(entries, threshold, large_basket=large_basket))
-    found = [pairs.select(F.array("product_a", "product_b").alias("ids"), F.col("pair_baskets").alias("basket_count"))]
+    baskets = Baskets.of(items.where(F.col("quantity") > 0), large_basket=large_basket)
+    threshold = max(min_baskets, math.ceil(baskets.count * min_share))
+    pairs = materialize(frequent_pairs(baskets, threshold))
+    found = [pairs.select(F.array(*PAIR).alias("ids"), F.col("pair_baskets").alias("basket_count"))]
 
-    growing = _grown(_partner_lists(entries, pairs))
+    growing = _grown(_partner_lists(baskets, pairs))
     while True:
         larger = _grown(growing).groupBy("ids", "rest").agg(F.sum("weight").alias("weight"))
         counts = larger.groupBy("ids").agg(F.sum("weight").alias("basket_count"))
@@ -115,38 +136,43 @@ def frequent_product_sets(
             F.array_join(F.sort_array("ids").cast("array<string>"), ",").alias("product_ids"),
             F.size("ids").alias("set_size"),
             "basket_count",
-            (F.col("basket_count") / all_baskets).alias("support"),
+            (F.col("basket_count") / baskets.count).alias("support"),
         )
     )
 
 
-def _pair_counts(entries: DataFrame, shard_size: int) -> DataFrame:
-    """Count pairs within baskets. A basket's work is salted into shards of about ``shard_size`` products."""
-    shards = F.ceil(F.col("size") / shard_size)
+def _entries(small: DataFrame, large: DataFrame) -> DataFrame:
+    return stack([small.select("order_id", F.explode("products").alias("product_id")), large.drop("lines")])
 
-    def side(name: str, shard: Column) -> DataFrame:
-        return entries.select("order_id", shard, "product_id", "baskets", "spare").toDF(
-            "order_id", "shard", f"product_{name}", f"baskets_{name}", f"spare_{name}"
-        )
 
-    in_every_shard = side("a", F.explode(F.sequence(F.lit(0), shards - 1)))
-    in_one_shard = side("b", F.pmod(F.xxhash64("product_id"), shards))
+def _pairs_in_arrays(small: DataFrame) -> DataFrame:
+    return small.select("products", F.posexplode("products").alias("lower", "product_b")).select(
+        F.explode(F.slice("products", 1, F.col("lower"))).alias("product_a"), "product_b"
+    )
+
+
+def _pairs_in_shards(large: DataFrame) -> DataFrame:
+    """A large basket's work is salted into shards of a few products each, which go to different tasks."""
+    sizes = large.groupBy("order_id").agg(F.ceil(F.count("*") / PRODUCTS_PER_SHARD).alias("shards"))
+    sized = skew_join(large, sizes, "order_id")
+    in_every_shard = sized.select("order_id", "product_id", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    in_one_shard = sized.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), F.col("shards")))
     return (
-        in_every_shard.join(in_one_shard.hint("merge"), ["order_id", "shard"])
+        in_every_shard.toDF("order_id", "product_a", "shard")
+        .join(in_one_shard.toDF("order_id", "product_b", "shard").hint("merge"), ["order_id", "shard"])
         .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b", "baskets_a", "baskets_b", "spare_a", "spare_b")
-        .agg(F.count("*").alias("pair_baskets"))
+        .select(*PAIR)
     )
 
 
-def _partner_lists(entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One-product sets ``ids``, the commoner frequent partners ``rest`` in the same basket, and how often that occurs."""
+def _partner_lists(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """One-product sets ``ids``, their commoner frequent partners ``rest`` in a basket, and how often that occurs."""
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     partners = pairs.select(
         F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("product_id"),
         F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("partner"),
     )
-    held = entries.where(F.col("size") > 2).select("order_id", "product_id")
+    held = _entries(baskets.small.where(F.size("products") > 2), baskets.large)
     return (
         skew_join(skew_join(held, partners, "product_id"), held.toDF("order_id", "partner"), ["order_id", "partner"])
         .groupBy("order_id", "product_id")

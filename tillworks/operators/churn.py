@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, month_of, run_day, with_parsed_time
-from tillworks.operators.joins import side_by_side, zero_filled
+from tillworks.operators.joins import one_row, side_by_side, zero_filled
 
 GAP_FACTOR = 2
 
@@ -51,10 +51,12 @@ def is_overdue(gap_factor: float = GAP_FACTOR) -> Column:
     return (F.col("days_since_last_purchase") > gap_factor * F.col("avg_order_gap")).eqNullSafe(True)
 
 
-def churn_risk(orders: DataFrame, *, as_of: date | None = None, gap_factor: float = GAP_FACTOR) -> DataFrame:
-    """The overdue customers, longest absence first. A customer with a single dated order has no gap to exceed."""
+def churn_risk(
+    orders: DataFrame, *, as_of: date | None = None, gap_factor: float = GAP_FACTOR, ordered: bool = True
+) -> DataFrame:
+    """The overdue customers, longest absence first if ``ordered``. A single dated order gives no gap to exceed."""
     overdue = order_cadence(orders, as_of=as_of).where(is_overdue(gap_factor))
-    return overdue.orderBy(F.desc("days_since_last_purchase"))
+    return overdue.orderBy(F.desc("days_since_last_purchase")) if ordered else overdue
 
 
 def churn_rule_backtest(
@@ -92,9 +94,7 @@ def churn_rule_backtest(
         .groupBy("cutoff_date")
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
     )
-    cutoffs = orders.sparkSession.range(1, numPartitions=1).select(
-        _each_month(F.lit(first_cutoff), F.lit(last_cutoff)).alias("cutoff_date")
-    )
+    cutoffs = one_row(orders.sparkSession, _each_month(F.lit(first_cutoff), F.lit(last_cutoff)).alias("cutoff_date"))
     return (
         zero_filled(side_by_side(["cutoff_date"], cutoffs, counts), *outcomes)
         .withColumn("flag_precision", F.try_divide("flagged_and_lapsed", "flagged"))

@@ -97,11 +97,17 @@ def support_activity(tickets: DataFrame, *, as_of: date | None = None, days: int
 
 
 def engagement_profile(
-    campaigns: DataFrame, orders: DataFrame, tickets: DataFrame, *, as_of: date | None = None, days: int = PROFILE_DAYS
+    campaigns: DataFrame,
+    orders: DataFrame,
+    tickets: DataFrame,
+    *,
+    as_of: date | None = None,
+    days: int = PROFILE_DAYS,
+    ordered: bool = True,
 ) -> DataFrame:
-    """One zero-filled row per recently active customer, highest spend first. Null ids share one row."""
-    profile = _merged_sources(campaigns, orders, tickets, as_of, days)
-    return zero_filled(profile, *PROFILE_FIGURES).orderBy(F.desc("total_spent"))
+    """One zero-filled row per recently active customer, highest spend first if ``ordered``. Null ids share a row."""
+    profile = zero_filled(_merged_sources(campaigns, orders, tickets, as_of, days), *PROFILE_FIGURES)
+    return profile.orderBy(F.desc("total_spent")) if ordered else profile
 
 
 def engagement_profile_nullable(

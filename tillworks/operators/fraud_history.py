@@ -13,7 +13,7 @@ from tillworks.functions.dates import day_of, days, time_slot
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.cleaning import of_customers
 from tillworks.operators.fraud import DEFAULT_RULE, SIGNALS, FraudRule
-from tillworks.operators.joins import skew_join, stack, zero_filled
+from tillworks.operators.joins import one_row, skew_join, stack, zero_filled
 from tillworks.operators.ordered import running
 from tillworks.operators.timeline import lasting, lasting_distinct, state_at, timed
 
@@ -136,7 +136,7 @@ def threshold_sweep(
     ]
     counts = signals.groupBy("is_fraud", *highest_exceeded).agg(F.count("*").alias("reviews"))
     # The row of no reviews keeps every combination in the result even if nothing has been decided yet.
-    trials = stack([counts, reviews.sparkSession.range(1, numPartitions=1).toDF("reviews")])
+    trials = stack([counts, one_row(reviews.sparkSession, F.lit(0).alias("reviews"))])
     for limit in LIMITED_FIGURES:
         trials = trials.withColumn(limit, F.explode(F.lit(sorted(set(grid[limit])))))
 

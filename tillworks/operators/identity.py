@@ -74,8 +74,8 @@ def similar_records(customers: DataFrame, *, crowded_postcode: int = CROWDED_POS
         longer.join(shorter.hint("merge"), ["zip_code", "remainder"])
         .select("zip_code", "name_a", "name_b")
         .distinct()
-        .withColumn("edit_distance", F.levenshtein("name_a", "name_b"))
-        .where(F.col("edit_distance") <= MAX_EDITS)
+        .withColumn("edit_distance", F.levenshtein("name_a", "name_b", MAX_EDITS))
+        .where(F.col("edit_distance").between(0, MAX_EDITS))
     )
     for side in "ab":
         similar = skew_join(similar, holders.toDF(f"id_{side}", "zip_code", f"name_{side}"), ["zip_code", f"name_{side}"])

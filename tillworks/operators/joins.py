@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constant ``columns``, evaluated once."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     """Merge summaries that each hold one row per key, leaving nulls where a summary lacks the key.
 

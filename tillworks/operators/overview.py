@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import last_days
 from tillworks.functions.text import folded
-from tillworks.operators.churn import is_overdue, order_cadence
+from tillworks.operators.churn import churn_risk, is_overdue, order_cadence
 from tillworks.operators.cleaning import accepted_customers
 from tillworks.operators.customers import customer_spend
 from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions, support_activity
@@ -62,7 +62,7 @@ def winback_list(
     orders: DataFrame, lines: DataFrame, customers: DataFrame, campaigns: DataFrame, *, as_of: date | None = None
 ) -> DataFrame:
     """Regular and high-value customers who are overdue, have a plausible email and have never unsubscribed."""
-    overdue = order_cadence(orders, as_of=as_of).where(is_overdue()).select("customer_id", "days_since_last_purchase")
+    overdue = churn_risk(orders, as_of=as_of, ordered=False).select("customer_id", "days_since_last_purchase")
     valuable = customer_segments(lines).where(F.col("customer_segment") != OCCASIONAL)
     emails = accepted_customers(customers).groupBy("customer_id").agg(F.min(folded("email")).alias("email"))
     opted_out = campaigns.where(F.array_contains("interactions.action", UNSUBSCRIBED)).select("customer_id").distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.money import LINE_AMOUNT, PRICE, line_amount
-from tillworks.operators.joins import side_by_side, skew_join, stack, zero_filled
+from tillworks.operators.joins import one_row, skew_join, stack, zero_filled
 
 
 class DataQualityError(Exception):
@@ -70,36 +71,12 @@ def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str | Non
 def key_integrity(tables: Mapping[str, DataFrame], links: Sequence[Link] = SHOP_LINKS) -> DataFrame:
     """How many rows a join along each link would lose or multiply.
 
-    Both sides are reduced to a count per key first, so the joins that are being measured never run.
+    The joins that are being measured never run: one grouping per parent counts each key in it and in all its children.
     """
-
-    def keys_of(table: str, key: str, parent: str, **labels: str) -> DataFrame:
-        labels |= {"parent": parent, "key_column": key}
-        return tables[table].select(F.col(key).alias("key"), *(F.lit(text).alias(n) for n, text in labels.items()))
-
-    target = ["parent", "key_column", "key"]
-    children = stack(keys_of(link.child, link.key, link.parent, child_table=link.child) for link in links)
-    parents = stack(keys_of(parent, key, parent) for parent, key in sorted({(link.parent, link.key) for link in links}))
-    per_key = (
-        children.groupBy("child_table", *target)
-        .agg(F.count("*").alias("rows"))
-        .join(parents.groupBy(*target).agg(F.count("*").alias("matches")), target, "left")
-    )
-    rows, matches = F.col("rows"), F.col("matches")
-    orphan = present("key") & matches.isNull()
-    figures = {
-        "child_rows": rows,
-        "null_rows": F.when(F.isnull("key"), rows),
-        "orphan_rows": F.when(orphan, rows),
-        "orphan_keys": F.when(orphan, 1),
-        "multiplied_rows": F.when(matches > 1, rows),
-        "joined_rows": rows * matches,
-    }
-    name = ["child_table", "key_column"]
-    totals = per_key.groupBy(*name).agg(*(F.sum(value).alias(figure) for figure, value in figures.items()))
-    listed = F.array(*(F.struct(F.lit(link.child), F.lit(link.key)) for link in links))
-    every_link = children.sparkSession.range(1, numPartitions=1).select(F.inline(listed).alias(*name))
-    return zero_filled(side_by_side(name, every_link, totals), *figures)
+    children = defaultdict(list)
+    for link in links:
+        children[link.parent, link.key].append(link.child)
+    return stack(_links_to(tables, parent, key, names) for (parent, key), names in children.items())
 
 
 def order_total_reconciliation(
@@ -160,3 +137,31 @@ def archive_audit(archive: DataFrame, orders: DataFrame, products: DataFrame) ->
         F.count_if(F.isnull("listed")).alias("unknown_product"),
         F.count("live").alias("also_live"),
     )
+
+
+def _links_to(tables: Mapping[str, DataFrame], parent: str, key: str, children: Sequence[str]) -> DataFrame:
+    sources = [parent, *children]
+    per_key = (
+        stack(tables[name].select(key, F.lit(number).alias("source")) for number, name in enumerate(sources))
+        .groupBy(key)
+        .agg(F.array(*(F.count_if(F.col("source") == number) for number in range(len(sources)))).alias("counts"))
+    )
+    # A key that occurs nowhere keeps every link in the report even if all the tables are empty.
+    nowhere = one_row(per_key.sparkSession, F.lit([0] * len(sources)).alias("counts"))
+    rows, matches = F.col("rows"), F.when(present(key), F.col("counts")[0])
+    return (
+        stack([per_key, nowhere])
+        .select("*", F.posexplode(F.slice("counts", 2, len(children))).alias("child", "rows"))
+        .groupBy("child")
+        .agg(
+            F.lit(list(children))[F.col("child")].alias("child_table"),
+            F.lit(key).alias("key_column"),
+            F.sum(rows).alias("child_rows"),
+            F.sum(F.when(F.isnull(key), rows).otherwise(0)).alias("null_rows"),
+            F.sum(F.when(matches == 0, rows).otherwise(0)).alias("orphan_rows"),
+            F.count_if((matches == 0) & (rows > 0)).alias("orphan_keys"),
+            F.sum(F.when(matches > 1, rows).otherwise(0)).alias("multiplied_rows"),
+            F.sum(rows * F.zeroifnull(matches)).alias("joined_rows"),
+        )
+        .drop("child")
+    )

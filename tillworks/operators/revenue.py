@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.functions.conditions import first_that_applies, present
-from tillworks.operators.joins import side_by_side, skew_join
+from tillworks.functions.money import SALES_TOTAL
+from tillworks.operators.joins import skew_join
 from tillworks.operators.ordered import running_by_range
 from tillworks.operators.sales import product_categories
-from tillworks.sources.scratch import materialize, materialize_observed
+from tillworks.sources.scratch import materialize_observed
 
 LEVELS = ("sales_year", "country", "category")
 
@@ -21,24 +22,37 @@ LONG_TAIL = "C"
 def sales_rollup(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, orders, buyers and sales by year, country and category, with subtotals and a grand total.
 
-    One rollup with both distinct counts would shuffle twelve copies of every line. Here the lines are reduced to
-    orders once, and each count is rolled up from its own distinct values.
+    A rollup with two distinct counts would shuffle twelve copies of every line. Instead, each order and each buyer is
+    reduced to the finest groups that it occurs in, and marked in just one of them for each coarser level. Distinct
+    counts then add up like any other figure, and only the groups' totals are rolled up.
     """
     countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
-    per_order = (
-        skew_join(sales, product_categories(products), "product_id", "left")
-        .groupBy(F.year("order_date").alias("sales_year"), "category", "customer_id", "order_id")
-        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
+    placed = skew_join(sales, product_categories(products), "product_id", "left")
+    placed = skew_join(placed, countries, "customer_id", "left").withColumn("sales_year", F.year("order_date"))
+
+    is_order = F.col("is_order")
+    ids = (F.when(is_order, F.col("order_id")).alias("order"), F.when(~is_order, F.col("customer_id")).alias("buyer"))
+    finest = (
+        placed.withColumn("is_order", F.explode(F.lit([True, False])))
+        .groupBy(*ids, *LEVELS)
+        .agg(F.count_if(is_order).alias("lines"), F.sum(F.when(is_order, F.col("sales_amount"))).alias("amount"))
+        .withColumn("counts_from", _first_new_level(Window.partitionBy("order", "buyer").orderBy(*LEVELS)))
+        .groupBy(*LEVELS, "counts_from")
+        .agg(F.count("order"), F.count("buyer"), F.sum("lines"), F.sum("amount"))
+        .toDF(*LEVELS, "counts_from", "orders", "buyers", "lines", "amount")
+    )
+    level = F.col("detail_level")
+    counted = (level >= F.col("counts_from")).cast("int")
+    return (
+        finest.withColumn("detail_level", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS)))))
+        .groupBy(level, *(F.when(level > depth, F.col(name)).alias(name) for depth, name in enumerate(LEVELS)))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.col("orders") * counted).alias("order_count"),
+            F.sum(F.col("buyers") * counted).alias("customer_count"),
+            F.sum("amount").cast(SALES_TOTAL).alias("total_sales"),
+        )
     )
-    placed = materialize(skew_join(per_order, countries, "customer_id", "left"))
-    total_sales = F.sum("amount").cast(placed.schema["amount"].dataType).alias("total_sales")
-    buyers = placed.select(*LEVELS, "customer_id").distinct()
-    return side_by_side(
-        ["detail_level", *LEVELS],
-        _rolled_up(placed, F.sum("lines").alias("line_count"), total_sales),
-        _rolled_up(placed, F.count_distinct("order_id").alias("order_count")),
-        _rolled_up(buyers, F.count_distinct("customer_id").alias("customer_count")),
-    ).select("detail_level", *LEVELS, "line_count", "order_count", "customer_count", "total_sales")
 
 
 def product_revenue_classes(sales: DataFrame) -> DataFrame:
@@ -67,6 +81,9 @@ def product_revenue_classes(sales: DataFrame) -> DataFrame:
     )
 
 
-def _rolled_up(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    detail_level = len(LEVELS) - F.bit_count(F.grouping_id())
-    return rows.rollup(*LEVELS).agg(detail_level.alias("detail_level"), *aggregates)
+def _first_new_level(in_order: WindowSpec) -> Column:
+    """The coarsest level at which a row's group differs from that of the row before: 0 for the first row."""
+    level = F.when(F.row_number().over(in_order) == 1, 0)
+    for depth, name in enumerate(LEVELS[:-1], start=1):
+        level = level.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth)
+    return level.otherwise(len(LEVELS))

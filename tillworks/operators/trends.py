@@ -1,7 +1,8 @@
 """Sales over time, read from the sales fact.
 
 Every window here runs over monthly or yearly totals, so its size follows the calendar and not the number of lines.
-"Previous" always means the last period with sales, however long ago that was.
+"Previous" always means the last period with sales, however long ago that was. The large reports take
+``ordered=False`` to skip their final sort, which is wasted on a table.
 """
 
 from __future__ import annotations
@@ -52,28 +53,26 @@ def spender_months(sales: DataFrame, products: DataFrame, *, places: int = 5) ->
     )
 
 
-def top_spender_purchases(months: DataFrame) -> DataFrame:
+def top_spender_purchases(months: DataFrame, *, ordered: bool = True) -> DataFrame:
     """What each top spender bought in each month, largest purchases first. ``months`` is from ``spender_months``."""
     year_month = month_label("month").alias("year_month")
     purchases = months.select("customer_id", year_month, "line_count", "product_name", "category", "monthly_sales")
-    return purchases.orderBy("customer_id", F.desc("monthly_sales"))
+    return purchases.orderBy("customer_id", F.desc("monthly_sales")) if ordered else purchases
 
 
-def top_spender_yoy(months: DataFrame) -> DataFrame:
+def top_spender_yoy(months: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Each row of ``spender_months`` against the same calendar month of the nearest earlier year."""
     entry = ("customer_id", "product_id", "product_name", "category")
     dated = months.select(
         *entry, F.year("month").alias("sales_year"), F.month("month").alias("sales_month"), "monthly_sales"
     )
     across_years = Window.partitionBy(*entry, "sales_month").orderBy("sales_year")
-    return (
-        dated.withColumn("prev_year_sales", F.lag("monthly_sales").over(across_years))
-        .withColumn("yoy_growth_percent", growth_pct_from_ratio("monthly_sales", "prev_year_sales"))
-        .orderBy("customer_id", F.desc("yoy_growth_percent"))
-    )
+    compared = dated.withColumn("prev_year_sales", F.lag("monthly_sales").over(across_years))
+    compared = compared.withColumn("yoy_growth_percent", growth_pct_from_ratio("monthly_sales", "prev_year_sales"))
+    return compared.orderBy("customer_id", F.desc("yoy_growth_percent")) if ordered else compared
 
 
-def customer_monthly_trend(sales: DataFrame) -> DataFrame:
+def customer_monthly_trend(sales: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Each customer's orders and spend per booked month, with growth. ``avg_order_value`` is a mean over lines."""
     monthly = sales.groupBy("customer_id", *BOOKED_PERIOD).agg(
         F.count_distinct("order_id").alias("orders_per_month"),
@@ -82,12 +81,11 @@ def customer_monthly_trend(sales: DataFrame) -> DataFrame:
     )
     compared = monthly.withColumn("previous_month_spent", _month_before("monthly_spent", "customer_id"))
     growth = growth_pct("monthly_spent", "previous_month_spent").alias("spending_growth_pct")
-    return compared.select(*compared.drop("avg_order_value").columns, growth, "avg_order_value").orderBy(
-        "customer_id", "spending_growth_pct"
-    )
+    trend = compared.select(*compared.drop("avg_order_value").columns, growth, "avg_order_value")
+    return trend.orderBy("customer_id", "spending_growth_pct") if ordered else trend
 
 
-def product_monthly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
+def product_monthly_growth(sales: DataFrame, products: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Each product's quantity and sales per booked month, with growth, once for each of its catalogue entries."""
     monthly = (
         sales.groupBy("product_id", *BOOKED_PERIOD)
@@ -96,11 +94,9 @@ def product_monthly_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("month_over_month_growth_pct", growth_pct("total_sales_amount", "previous_month_sales"))
     )
     figures = monthly.drop("product_id", *BOOKED_PERIOD).columns
-    return (
-        skew_join(_catalogue(products), monthly, "product_id")
-        .select(*BOOKED_PERIOD, "product_id", "product_name", "category", *figures)
-        .orderBy("product_id", *BOOKED_PERIOD)
-    )
+    named = skew_join(_catalogue(products), monthly, "product_id")
+    named = named.select(*BOOKED_PERIOD, "product_id", "product_name", "category", *figures)
+    return named.orderBy("product_id", *BOOKED_PERIOD) if ordered else named
 
 
 def yearly_retention(sales: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def top_customers_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 def churn_risk_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish the customers who have been away for more than twice their usual gap between orders."""
     inputs = read_inputs(spark, config, "shop_orders")
-    return publish_result(spark, config, churn_risk(*inputs, as_of=config.run_date))
+    return publish_result(spark, config, churn_risk(*inputs, as_of=config.run_date, ordered=False))
 
 
 @audited
@@ -41,7 +41,7 @@ def fraud_screening_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 def engagement_profile_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish every customer's email, ad, purchase and support activity of the last 90 days."""
     inputs = read_inputs(spark, config, "campaign_responses", "shop_orders", "support_tickets")
-    return publish_result(spark, config, engagement_profile(*inputs, as_of=config.run_date))
+    return publish_result(spark, config, engagement_profile(*inputs, as_of=config.run_date, ordered=False))
 
 
 @audited
@@ -65,10 +65,10 @@ def sales_reports(orders: DataFrame, items: DataFrame, products: DataFrame, arch
     months = materialize(trends.spender_months(sales, products))
     return {
         "peak_sales_months": trends.peak_sales_months(sales),
-        "top_spender_purchases": trends.top_spender_purchases(months),
-        "customer_monthly_trend": trends.customer_monthly_trend(sales),
+        "top_spender_purchases": trends.top_spender_purchases(months, ordered=False),
+        "customer_monthly_trend": trends.customer_monthly_trend(sales, ordered=False),
         "yearly_retention": trends.yearly_retention(sales),
-        "product_monthly_growth": trends.product_monthly_growth(sales, products),
-        "top_spender_yoy": trends.top_spender_yoy(months),
+        "product_monthly_growth": trends.product_monthly_growth(sales, products, ordered=False),
+        "top_spender_yoy": trends.top_spender_yoy(months, ordered=False),
         "customer_segments": customer_segments(live),
     }

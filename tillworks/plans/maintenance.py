@@ -57,7 +57,7 @@ class OrdersTable:
 
 def store_monthly_spend(orders: DataFrame, path: str) -> int:
     """Store the spend per customer and month, one folder per month."""
-    return write_files(monthly_spend(orders), path, partition_by=["year_month"])
+    return _write_months(monthly_spend(orders), path, overwrite="static")
 
 
 def read_monthly_spend(spark: SparkSession, path: str) -> DataFrame:
@@ -85,19 +85,9 @@ def refresh_monthly_spend(
     fresh = materialize(monthly_spend(apply_changes(orders, changes).where(in_months)))
     labels = [month.isoformat()[:7] for month in months]
     stored = read_monthly_spend(orders.sparkSession, path).where(F.col("year_month").isin(labels))
-    versions = stack([fresh.withColumn("is_fresh", F.lit(True)), stored])
-    outdated = dict(
-        versions.groupBy(*fresh.columns)
-        .agg((F.count("*") != 2).alias("differs"), F.count("is_fresh").alias("fresh_rows"))
-        .groupBy("year_month")
-        .agg(F.bool_or("differs").alias("differs"), F.sum("fresh_rows"))
-        .where("differs")
-        .drop("differs")
-        .collect()
-    )
+    outdated = _differing_months(fresh, stored)
     if any(outdated.values()):
-        rewritten = fresh.where(F.col("year_month").isin(list(outdated)))
-        write_files(rewritten, path, partition_by=["year_month"], options={"partitionOverwriteMode": "dynamic"})
+        _write_months(fresh.where(F.col("year_month").isin(list(outdated))), path, overwrite="dynamic")
     # A dynamic overwrite passes over months that have no rows left, so those are replaced by an empty result.
     for month in (month for month, rows in outdated.items() if not rows):
         write_files(fresh.drop("year_month").limit(0), join_path(path, f"year_month={month}"))
@@ -105,6 +95,23 @@ def refresh_monthly_spend(
     return sorted(outdated)
 
 
+def _differing_months(fresh: DataFrame, stored: DataFrame) -> dict[str, int]:
+    """The months in which a row is on only one side, each with its number of fresh rows."""
+    rows = (
+        stack([fresh.withColumn("is_fresh", F.lit(True)), stored])
+        .groupBy(*fresh.columns)
+        .agg(F.count("*").alias("sides"), F.count("is_fresh").alias("fresh_rows"))
+    )
+    months = rows.groupBy("year_month").agg(F.bool_or(F.col("sides") != 2), F.sum("fresh_rows"))
+    return {month: fresh_rows for month, differs, fresh_rows in months.collect() if differs}
+
+
+def _write_months(spend: DataFrame, path: str, *, overwrite: str) -> int:
+    # Rebalancing gives each month a few well-sized files, and still splits a large month over several tasks.
+    by_month = spend.hint("rebalance", "year_month")
+    return write_files(by_month, path, partition_by=["year_month"], options={"partitionOverwriteMode": overwrite})
+
+
 class RolloverCounts(NamedTuple):
     """The sizes of the new archive and of the new live orders."""
 
@@ -138,8 +145,9 @@ def roll_over_archive(
     remaining = skew_join(orders, moved.withColumn("has_lines", F.lit(True)), "order_id", "left").where(
         ~(is_closed & F.col("has_lines")).eqNullSafe(True)
     )
+    whole_folder = {"partitionOverwriteMode": "static"}
     return RolloverCounts(
-        archived_lines=write_files(new_archive, archive_path, partition_by=["order_year"]),
+        archived_lines=write_files(new_archive, archive_path, partition_by=["order_year"], options=whole_folder),
         live_orders=write_files(remaining.select(*orders.columns), orders_path),
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.files import LOSSLESS_WRITE_OPTIONS, counted, grouped_for_writing
+from tillworks.sources.files import LOSSLESS_WRITE_OPTIONS, counted
 from tillworks.sources.paths import join_path
 from tillworks.sources.schemas import SCHEMAS
 
@@ -54,7 +54,7 @@ def publish_table(
     """
     if mode.lower() == "ignore" and table_exists(rows.sparkSession, database, table):
         return 0
-    rows, counter = counted(grouped_for_writing(rows, partition_by))
+    rows, counter = counted(rows)
     writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
     writer.saveAsTable(qualified(database, table), file_format, mode, list(partition_by) or None, path=path)
     written = counter.get["rows"]

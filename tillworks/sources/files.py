@@ -64,14 +64,9 @@ def write_files(
     """Write ``rows`` to a folder in one pass and return how many were written."""
     if mode.lower() == "ignore" and exists(rows.sparkSession, path):
         return 0
-    rows, counter = counted(grouped_for_writing(rows, partition_by))
+    rows, counter = counted(rows)
     writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
     writer.save(path, file_format, mode, list(partition_by) or None, **with_default_options(file_format, options))
     written = counter.get["rows"]
     log.info("Wrote %d rows to %s", written, path)
     return written
-
-
-def grouped_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Give each partition folder a few well-sized files; Spark splits a large partition over several tasks."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
