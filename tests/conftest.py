@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import make_frame
-from tillworks.session import build_session
+from tillworks.core.session import build_session
 
 
 @pytest.fixture(scope="session")

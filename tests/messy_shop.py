@@ -29,15 +29,18 @@ NUDGES = [timedelta(microseconds=microseconds) for microseconds in (0, 0, 0, 1,
 
 CUSTOMER_IDS = [*range(-1, 22), *[1] * 12, *[2, 3, 4] * 3, 2**40]
 PRODUCT_IDS = [*range(1, 19), *[1, 2, 3] * 4, 2**40]
-EMAILS = ["a@b.c", " A@B.c ", "a@bcd", "a@b@c", "a@bc", "", "\tÉ@ü.example", *(f"user{n}@shop.example" for n in range(40))]
+EMAILS = ["a@b.c", " A@B.c ", "a@bcd", "a@b@c", "a@bc", "", "\tÉ@ü.example"]
+EMAILS += [f"user{n}@shop.example" for n in range(40)]
 PHONES = ["(999) 000-0001", "999.000.0001", "n/a", "12345", *(f"+1 999 000 01{n:02d}" for n in range(60))]
 AMOUNTS = ["0", "-1", "0.004", "0.005", "19.995", "20", "50", "999", "2500", "5000", "-6000", "99999999.995"]
 STATUSES = ["Delivered", "Pending", "pending ", ""]
 CSV_FIELDS = (
     ["1", "-7", '"8"', "", "007", "9223372036854775807", "9223372036854775808", " 1", "1.0"],
     ["5", "6", "", '""', "guest"],
-    [*["2025-06-01 10:00:00"] * 4, '"2025-03-09 02:30:00"', "", "2025-02-30 00:00:00", "2025-06-01 24:00:00", "2025-06-01"],
-    ["Shipped", " padded ", '"a,b"', '"say ""hi"""', '""""', '""', "", 'a"b', '"open', '"a" ', "back\\slash", "#é", "a,b"],
+    ["2025-06-01 10:00:00"] * 4
+    + ['"2025-03-09 02:30:00"', "", "2025-02-30 00:00:00", "2025-06-01 24:00:00", "2025-06-01"],
+    ["Shipped", " padded ", '"a,b"', '"say ""hi"""', '""""', '""', ""]
+    + ['a"b', '"open', '"a" ', "back\\slash", "#é", "a,b"],
     ["1.5", "-2", "0.00005", '"3.25"', "", "9999999999.99994", "9999999999.99995", "1e3", '"1,000"', "NaN"],
 )
 
@@ -60,13 +63,19 @@ def messy_shop(seed):
 
     def customer(_):
         names = (some(["Ana", " ana ", "Anna", "Ánä", "\tBo"]), some(["Lee", "LEA", "Li", "李𝒳", "Leeson"]))
-        place = (some([" 1 Way ", "1 Way", "2\nLane"]), some(["Ville"]), some(["North"]), some([7, 1234]))
+        place = (some([" 1 Way ", "1 Way", '2\r\n"A",']), some(["Ville"]), some(["North"]), some([7, 1234]))
         country = some(["United Isles", "United Isles", "united isles", "Unitedia", "Elsewhere"])
         return (some(sorted(set(CUSTOMER_IDS))[:-3]), *names, some(EMAILS), some(PHONES), *place, country, time())
 
     def order_state():
         return (some(CUSTOMER_IDS), time(), some(STATUSES), some(AMOUNTS))
 
+    def change(number):
+        return (number, rng.choice([*range(195, 220), *[200] * 12]), time(0), rng.choice("IUUDd"), *order_state())
+
+    def product(_):
+        return (some([*range(1, 19), 2**40]), some(["Mug", "Pot"]), some(["Home", "home", "Toys"]))
+
     def item(_):
         return (some(range(200)), some(PRODUCT_IDS), some([1, 1, 2, 5, 0, -1]), some(["0", "10", "19.99", "20", "250"]))
 
@@ -88,7 +97,8 @@ def messy_shop(seed):
 
     def response(_):
         elements = [some([interaction(), interaction(), (None,) * 4]) for _ in range(rng.randrange(5))]
-        return (some(CUSTOMER_IDS), some(["C1", "C2", "c1"]), some([(1, None), (2, 0)]), some([elements + elements[:1]]))
+        record = (some(CUSTOMER_IDS), some(["C1", "C2", "c1"]), some([(1, None), (2, 0)]))
+        return (*record, some([elements + elements[:1]]))
 
     def ticket(_):
         text = some(["", " late parcel ", 'a "quoted"\\ line\r\nbreak 🙂'])
@@ -106,7 +116,7 @@ def messy_shop(seed):
 
     return {
         "shop_customers": table(34, customer),
-        "products": table(26, lambda _: (some([*range(1, 19), 2**40]), some(["Mug", "Pot"]), some(["Home", "home", "Toys"]))),
+        "products": table(26, product),
         "shop_orders": table(260, lambda _: (some(range(10, 210)), *order_state())),
         "order_items": table(1200, item),
         "sales_archive": table(150, archived),
@@ -114,9 +124,7 @@ def messy_shop(seed):
         "campaign_responses": table(90, response),
         "support_tickets": table(90, ticket),
         "usage_history": table(700, action),
-        "order_changes": table(
-            150, lambda n: (n, rng.choice([*range(195, 220), *[200] * 12]), time(0), rng.choice("IUUDd"), *order_state())
-        ),
+        "order_changes": table(150, change),
         "order_csv_lines": table(1500, csv_line, copies=0),
         "fraud_reviews": table(
             50, lambda n: (n, rng.choice(CUSTOMER_IDS), time(0), some([True, *[False] * 9])), copies=0

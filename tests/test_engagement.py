@@ -1,15 +1,13 @@
-"""Engagement profiles, attribution and usage."""
+"""Engagement profiles and channel attribution."""
 
 import numpy as np
 import pytest
 
 from tests.messy_shop import messy_shop
-from tests.support import RUN_DATE, assert_matches_sql, assert_same_rows, rows_of, run_sql, write_shop
+from tests.support import RUN_DATE, assert_same_rows, rows_of, run_sql, write_shop
 from tillworks.models.attribution import channel_removal_effects
-from tillworks.operators import engagement, usage
+from tillworks.operators import engagement
 from tillworks.operators.marketing import journey_steps
-from tillworks.queries import streams_sql
-from tillworks.queries.engagement import channel_removal_attribution
 from tillworks.queries.shop import tables
 from tillworks.queries.shop_sql import INTERACTIONS
 from tillworks.sources.schemas import CAMPAIGN_RESPONSES, ORDERS, SUPPORT_TICKETS
@@ -70,15 +68,15 @@ def test_the_chained_layout_names_only_buyers(sources):
 
 
 def test_empty_arrays_vanish_and_other_channels_give_zeros(frame):
-    campaigns = frame(
-        CAMPAIGN_RESPONSES, (1, "C", None, None), (2, "C", None, []), (3, "C", (4, 5), [None, ("i", DAY, "SMS", "Clicked")])
-    )
+    by_sms = [None, ("i", DAY, "SMS", "Clicked")]
+    campaigns = frame(CAMPAIGN_RESPONSES, (1, "C", None, None), (2, "C", None, []), (3, "C", (4, 5), by_sms))
     flat = engagement.flatten_interactions(campaigns)
     assert rows_of(flat, "customer_id", "opens", "channel") == [(3, 4, "SMS"), (3, 4, None)]
     assert rows_of(engagement.channel_engagement(flat, as_of=RUN_DATE)) == [(3, 0, 0, 0, 0)]
 
 
-def test_removal_effects_equal_those_of_solving_the_chain_once_per_channel(spark, messy):
+@pytest.mark.parametrize("max_matrix_channels", [0, 100])
+def test_removal_effects_equal_those_of_solving_the_chain_once_per_channel(spark, messy, max_matrix_channels):
     _, histories = run_sql(
         messy,
         f"""
@@ -105,15 +103,10 @@ def test_removal_effects_equal_those_of_solving_the_chain_once_per_channel(spark
 
     effects = np.array([1 - chance([index]) / chance([]) for index in range(len(channels))])
     expected = zip(channels, counts.sum(axis=0), effects, effects / effects.sum())
-    assert_same_rows(channel_removal_attribution(spark, messy).collect(), expected)
+    steps = journey_steps(*tables(spark, messy, "campaign_responses", "shop_orders"))
+    assert_same_rows(channel_removal_effects(steps, max_matrix_channels=max_matrix_channels).collect(), expected)
 
 
 def test_removal_effects_are_null_without_any_purchase(frame):
     campaigns = frame(CAMPAIGN_RESPONSES, (1, "C", None, [("i", DAY, "Web", "Opened")]))
     assert rows_of(channel_removal_effects(journey_steps(campaigns, frame(ORDERS)))) == [("Web", 1, None, None)]
-
-
-def test_sessions_and_abandoned_carts_also_work_on_tables(spark, messy):
-    actions, orders = tables(spark, messy, "usage_history", "shop_orders")
-    assert_matches_sql(usage.usage_sessions(actions), messy, streams_sql.USAGE_SESSIONS)
-    assert_matches_sql(usage.abandoned_carts(actions, orders, as_of=RUN_DATE), messy, streams_sql.ABANDONED_CARTS)

@@ -6,14 +6,14 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, write_shop
+from tillworks.core.graph import connected_components, hops_from_sources
 from tillworks.operators.fraud_network import fraud_rings
-from tillworks.operators.graph import connected_components, hops_from_sources
 from tillworks.queries import fraud_sql
 from tillworks.queries.shop import tables
 
 
 def chain(members):
-    return [(member, f"link {members[0]} {position + side}") for position, member in enumerate(members) for side in (0, 1)]
+    return [(member, f"link {members[0]} {place + side}") for place, member in enumerate(members) for side in (0, 1)]
 
 
 def test_components_of_every_shape(frame):

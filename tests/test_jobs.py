@@ -28,8 +28,8 @@ def data_dir(sample):
 
 def nightly_arguments(spark, data_dir):
     workspace = Workspace(spark)
-    databases = (workspace.raw_database(data_dir, *INPUT_TABLES), workspace.database("clean"), workspace.database("out"))
-    return (workspace.path("target"), *databases, RUN_DATE)
+    raw = workspace.raw_database(data_dir, *INPUT_TABLES)
+    return (workspace.path("target"), raw, workspace.database("clean"), workspace.database("results"), RUN_DATE)
 
 
 def runs(spark, target):
@@ -66,7 +66,8 @@ def test_a_failure_is_logged_and_passed_on_and_the_last_result_stays(spark, data
 def test_the_audit_log_holds_counts_and_ordered_times(spark, data_dir):
     overdue = len(run_sql(data_dir, customers_sql.CHURN_RISK)[1])
     log = job_audit_log(spark, data_dir).orderBy("start_time").collect()
-    assert [(row.status, row.record_count) for row in log] == [("SUCCESS", overdue), ("FAILURE", 0), ("SUCCESS", overdue)]
+    outcomes = [(row.status, row.record_count) for row in log]
+    assert outcomes == [("SUCCESS", overdue), ("FAILURE", 0), ("SUCCESS", overdue)]
     assert all(row.start_time <= row.end_time <= row.log_ts for row in log)
 
 
@@ -132,7 +133,8 @@ def test_a_database_with_the_older_names_works_unchanged(spark, frame):
 
 def test_the_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
     options = {"--target-path": tmp_path, "--input-db": "cli_raw", "--output-db": "cli_out", "--data-dir": data_dir}
-    cli.main(["churn_risk_job", "--job-name=lapsed", f"--run-date={RUN_DATE}", *(f"{k}={v}" for k, v in options.items())])
+    options |= {"--job-name": "lapsed", "--run-date": RUN_DATE}
+    cli.main(["churn_risk_job", *(f"{name}={value}" for name, value in options.items())])
     assert json.loads(capsys.readouterr().out) == {"lapsed": len(run_sql(data_dir, customers_sql.CHURN_RISK)[1])}
     assert sorted(path.name for path in tmp_path.iterdir()) == ["audit_log", "lapsed"]
 

@@ -76,6 +76,7 @@ def test_rolling_over_moves_each_order_once(spark, frame, tmp_path):
     once = roll_over(orders, archive, "first run")
     for live, archived in (once, roll_over(*once, "second run")):
         assert values_of(live, "order_id") == [2, 3, 4]
-        assert rows_of(archived, "order_id", "order_year", "sales_amount") == [(1, 2023, 10), (9, None, 3), (None, None, 3)]
+        lines = rows_of(archived, "order_id", "order_year", "sales_amount")
+        assert lines == [(1, 2023, 10), (9, None, 3), (None, None, 3)]
     with pytest.raises(ValueError, match="must not replace"):
         roll_over(*once, "first run")

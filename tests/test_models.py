@@ -67,7 +67,8 @@ def test_fraud_scores_beat_counting_logins(spark, shop):
         shop,
         """
         SELECT review_id, count(login_id) AS logins FROM fraud_reviews r LEFT JOIN login_history l
-            ON l.customer_id = r.customer_id AND login_date < reviewed_at AND login_date >= reviewed_at - INTERVAL 30 DAY
+            ON l.customer_id = r.customer_id
+            AND login_date < reviewed_at AND login_date >= reviewed_at - INTERVAL 30 DAY
         WHERE reviewed_at >= '2025-05-01' GROUP BY review_id
         """,
     )
@@ -141,7 +142,7 @@ def test_recommendations_beat_the_best_sellers(spark, shop):
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(frame):
     purchases = [(1, product, product) for product in range(2500)] + [(2, 9000, 9000), (2, 9001, 9001)]
     offers = recommend_products(frame("customer_id int, order_id int, product_id int", *purchases))
-    assert rows_of(offers, "customer_id", "product_id") == [(1, 9000), (1, 9001), *((2, product) for product in range(10))]
+    assert rows_of(offers, "customer_id", "product_id") == [(1, 9000), (1, 9001), *((2, n) for n in range(10))]
 
 
 def test_the_demand_forecast_beats_repeating_last_week(spark, shop):
@@ -163,9 +164,10 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, shop):
         ],
         columns=["category", "forecast_day", "actual_units", "last_week"],
     )
-    rows = paired(predictions.category_sales_forecast(spark, shop), expected, "category", "forecast_day", "actual_units")
+    rows = paired(predictions.category_sales_forecast(spark, shop), expected, *expected.columns[:3])
     assert (rows.forecast_units >= 0).all()
-    assert (rows.forecast_units - rows.actual_units).abs().mean() < 0.9 * (rows.last_week - rows.actual_units).abs().mean()
+    errors = rows[["forecast_units", "last_week"]].sub(rows.actual_units, axis=0).abs().mean()
+    assert errors.forecast_units < 0.9 * errors.last_week
 
 
 def test_ticket_categories_beat_the_commonest_one_and_ignore_case(spark, frame, shop, tmp_path):
@@ -216,19 +218,17 @@ def without_the_future(shop, cutoff):
 )
 def test_later_rows_do_not_influence_predictions(spark, tmp_path, query, cutoff, outcome):
     whole = messy_shop(seed=6)
-    shops = (write_shop(tmp_path / "whole", **whole), write_shop(tmp_path / "past", **without_the_future(whole, cutoff)))
+    past = without_the_future(whole, cutoff)
+    shops = (write_shop(tmp_path / "whole", **whole), write_shop(tmp_path / "past", **past))
     assert_same_rows(*(query(spark, shop).drop(outcome).collect() for shop in shops))
 
 
 def test_fraud_scores_ignore_their_own_verdicts_and_later_activity(spark, tmp_path):
     whole = messy_shop(seed=7)
-    last_review = max(row[2] for row in whole["fraud_reviews"])
-    altered = whole | {
-        "fraud_reviews": [
-            row if row[2].date() < predictions.REVIEW_CUTOFF else (*row[:3], not row[3]) for row in whole["fraud_reviews"]
-        ],
-        "login_history": whole["login_history"] + [(9000 + n, n, last_review, "192.0.2.99", "new", False) for n in range(20)],
-    }
+    reviews = whole["fraud_reviews"]
+    flipped = [row if row[2].date() < predictions.REVIEW_CUTOFF else (*row[:3], not row[3]) for row in reviews]
+    too_late = [(9000 + n, n, max(row[2] for row in reviews), "192.0.2.99", "new", False) for n in range(20)]
+    altered = whole | {"fraud_reviews": flipped, "login_history": whole["login_history"] + too_late}
     shops = (write_shop(tmp_path / "whole", **whole), write_shop(tmp_path / "altered", **altered))
     assert_same_rows(*(predictions.fraud_model(spark, shop).drop("is_fraud").collect() for shop in shops))
 

@@ -7,14 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillworks.operators.ordered import exact_median, running, running_by_range, with_previous
+from tillworks.core.ordered import exact_median, running, running_by_range, with_previous
 
 
 @pytest.fixture
 def rows(frame):
     rng = random.Random(0)
-    values = [None, None, *range(-5, 20)]
-    made = ((rng.choice(["hot", "hot", "hot", "a", "b", None]), position, rng.choice(values)) for position in range(300))
+    keys, values = ["hot", "hot", "hot", "a", "b", None], [None, None, *range(-5, 20)]
+    made = ((rng.choice(keys), position, rng.choice(values)) for position in range(300))
     return frame("key string, position int, value int", *made)
 
 
@@ -28,7 +28,8 @@ def test_running_aggregates(rows, block_size, aggregate):
 
 
 def test_the_previous_row_is_found_across_blocks(rows):
-    marked = with_previous(rows, keys=["key"], order=["position"], block=F.floor(F.col("position") / 5), carry=["value"])
+    block = F.floor(F.col("position") / 5)
+    marked = with_previous(rows, keys=["key"], order=["position"], block=block, carry=["value"])
     lagged = F.lag("value").over(Window.partitionBy("key").orderBy("position"))
     assert rows_of(marked, "position", "previous.value") == rows_of(rows, "position", lagged)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan
-from tillworks.operators.joins import skew_join
+from tillworks.core.joins import skew_join
 from tillworks.queries import customers, engagement, fraud, sales, storage
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -29,7 +29,7 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, configure, how):
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS payload")
+    facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS text")
     joined = skew_join(facts, facts.groupBy("key").count(), "key", how)
     regrouped = joined.groupBy("key").agg(*map(F.max, joined.drop("key").columns))
     assert "skew=true" in executed_plan(regrouped)
@@ -60,7 +60,12 @@ def test_engagement_profiles_need_no_join(plan):
 
 @pytest.mark.parametrize(
     "query",
-    [fraud.order_login_context, fraud.fraud_threshold_sweep, engagement.last_click_attribution, storage.order_status_history],
+    [
+        fraud.order_login_context,
+        fraud.fraud_threshold_sweep,
+        engagement.last_click_attribution,
+        storage.order_status_history,
+    ],
 )
 def test_timelines_are_never_sorted_by_key_alone_or_joined_on_a_range(plan, query):
     text = plan(query)

@@ -38,6 +38,7 @@ DEFINED_ELSEWHERE = {
     "conform_history": shop_sql.ARCHIVED_LINES,
     "sales_fact": shop_sql.ALL_LINES,
     "ticket_json_export": storage_sql.TICKET_EXPORT,
+    "customer_csv_export": quality_sql.CLEAN_CUSTOMERS,
     "login_table_append": storage_sql.LOGINS_PER_DAY,
     "order_upsert": storage_sql.ORDERS_AFTER_CHANGES,
     "monthly_spend_refresh": storage_sql.MONTHLY_SPEND,
@@ -47,8 +48,8 @@ DEFINED_ELSEWHERE = {
     "stream_login_bursts": streams_sql.LOGIN_BURSTS,
     "stream_fraud_alerts": streams_sql.FRAUD_ALERTS,
     "stream_channel_engagement": streams_sql.DAILY_ENGAGEMENT,
-    "stream_usage_sessions": streams_sql.USAGE_SESSIONS,
-    "stream_abandoned_carts": streams_sql.ABANDONED_CARTS,
+    "stream_usage_sessions": engagement_sql.USAGE_SESSIONS,
+    "stream_abandoned_carts": engagement_sql.ABANDONED_CARTS,
 }
 
 # These have no single right answer or hold clock times. Here they only have to run; other tests judge their values.

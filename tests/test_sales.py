@@ -35,9 +35,8 @@ def test_archived_values_that_do_not_fit_become_null(frame):
 
 
 def test_an_archive_of_text_is_converted(frame):
-    archive = frame(
-        ", ".join(f"{name} string" for name in LINE_TYPES), ("1", "x", "2020-01-02", "3", "1.5", "2.5", "5", "2020", "1")
-    )
+    all_text = ", ".join(f"{name} string" for name in LINE_TYPES)
+    archive = frame(all_text, ("1", "x", "2020-01-02", "3", "1.5", "2.5", "5", "2020", "1"))
     assert rows_of(conform_history(archive)) == [(1, None, at("2020-01-02"), 3, None, Decimal("2.5"), 5, 2020, 1)]
 
 

@@ -39,10 +39,12 @@ def test_pairs_and_sets_do_not_depend_on_which_baskets_count_as_large(spark, tmp
     rng = random.Random(1)
     baskets = [[int(rng.paretovariate(0.5)) for _ in range(rng.randrange(1, 12))] for _ in range(300)]
     baskets += [range(150), range(100), range(0, 150, 2), range(70), *[range(200, 207)] * 10]
-    shop = write_shop(tmp_path, order_items=[(order, item, 1, 1) for order, items in enumerate(baskets) for item in items])
+    lines = [(order, product, 1, 1) for order, products in enumerate(baskets) for product in products]
+    shop = write_shop(tmp_path, order_items=lines)
     items = table(spark, shop, "order_items")
     assert_matches_sql(bought_together(items, large_basket=large_basket), shop, products_sql.BOUGHT_TOGETHER)
-    assert_matches_sql(frequent_product_sets(items, large_basket=large_basket), shop, products_sql.FREQUENT_PRODUCT_SETS)
+    sets = frequent_product_sets(items, large_basket=large_basket)
+    assert_matches_sql(sets, shop, products_sql.FREQUENT_PRODUCT_SETS)
 
 
 def test_a_huge_basket_counts_without_being_paired_out(spark, frame):

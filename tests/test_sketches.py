@@ -48,7 +48,7 @@ def test_order_value_quantiles(spark, shop):
     )
     groups = dict(rows)
     result = estimates.approx_order_value_quantiles(spark, shop).collect()
-    assert {row.year_month: row.order_rows for row in result} == {name: len(amounts) for name, amounts in groups.items()}
+    assert sorted(row[:2] for row in result) == sorted((name, len(amounts)) for name, amounts in groups.items())
     for row in result:
         for name, quantile in sketches.QUANTILES.items():
             first = 1 + sum(amount < row[name] for amount in groups[row.year_month])
@@ -62,7 +62,8 @@ def test_heavy_addresses(spark, shop):
         shop,
         """
         SELECT ip_address, count(*), count(DISTINCT customer_id) FROM login_history
-        WHERE NOT succeeded AND ip_address IS NOT NULL GROUP BY ip_address QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
+        WHERE NOT succeeded AND ip_address IS NOT NULL GROUP BY ip_address
+        QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
         """,
     )
     expected = [(address, rows, pytest.approx(tried, rel=0.05, abs=2)) for address, rows, tried in sorted(heavy)]
@@ -103,4 +104,5 @@ def test_any_range_of_days_can_be_estimated_from_sketches_of_bounded_size(spark)
     )
     daily = sketches.daily_activity_sketches(activity, activity, activity)
     assert daily.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    assert sketches.active_between(daily, date(2025, 6, 2), date(2025, 6, 4)).first()[0] == pytest.approx(300_000, rel=0.05)
+    three_days = sketches.active_between(daily, date(2025, 6, 2), date(2025, 6, 4))
+    assert three_days.first()[0] == pytest.approx(300_000, rel=0.05)

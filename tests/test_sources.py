@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, data_files, rows_of, values_of
+from tests.support import at, data_files, executed_plan, rows_of, values_of
+from tillworks.core.paths import exists
+from tillworks.core.scratch import materialize, shared_folder, temporary_stages
 from tillworks.plans.exchange import export_tickets, ingest_order_files, read_ticket_export
 from tillworks.queries.shop import Workspace
 from tillworks.sources.catalog import publish_table, read_table
@@ -13,7 +15,6 @@ from tillworks.sources.files import read_files, write_files
 from tillworks.sources.incremental import KeyedTable
 from tillworks.sources.order_files import read_order_files
 from tillworks.sources.schemas import SUPPORT_TICKETS
-from tillworks.sources.scratch import materialize, shared_folder
 
 PAIRS = "id int, value string"
 HEADER = "order_id,customer_id,order_date,status,total_amount"
@@ -33,7 +34,9 @@ def test_other_reader_options_leave_the_header_default_in_force(spark, tmp_path)
     assert read_files(spark, str(tmp_path), options={"sep": ";", "HEADER": False}).count() == 2
 
 
-@pytest.mark.parametrize(("mode", "written", "stored"), [("overwrite", 1, [2]), ("append", 1, [1, 2]), ("ignore", 0, [1])])
+@pytest.mark.parametrize(
+    ("mode", "written", "stored"), [("overwrite", 1, [2]), ("append", 1, [1, 2]), ("ignore", 0, [1])]
+)
 def test_write_modes(spark, frame, tmp_path, mode, written, stored):
     files, table = str(tmp_path / "files"), (str(tmp_path / "table"), Workspace(spark).database("modes"), "things")
     first, second = frame(PAIRS, (1, "a")), frame(PAIRS, (2, "b"))
@@ -51,6 +54,14 @@ def test_appending_to_a_partitioned_table_leaves_earlier_files_alone(spark, fram
     assert rows_of(read_table(spark, *table[1:])) == [(1, "a"), (2, "a"), (3, "b")]
 
 
+def test_tables_bucketed_alike_join_without_a_shuffle(spark, frame, tmp_path):
+    database = Workspace(spark).database("buckets")
+    for name in ("one", "other"):
+        publish_table(frame(PAIRS, (1, name), (2, name)), str(tmp_path / name), database, name, bucket_by=(2, "id"))
+    joined = read_table(spark, database, "one").join(read_table(spark, database, "other").hint("merge"), "id")
+    assert joined.count() == 2 and "Exchange" not in executed_plan(joined)
+
+
 def test_a_second_ticket_export_replaces_the_first_and_loses_nothing(spark, frame, tmp_path):
     # The ticket text is made up to hold every awkward character.
     issue = ("Open", "", None, ' "q" \\ \r\n\t🙂 ')
@@ -92,6 +103,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, frame):
     assert all(shared in file for file in materialize(frame(PAIRS, (1, "a"))).inputFiles())
 
 
+def test_only_the_stages_made_inside_a_block_are_removed(spark, frame):
+    kept = materialize(frame(PAIRS, (1, "a")))
+    with temporary_stages(spark):
+        temporary = materialize(kept).inputFiles()
+    assert temporary and not any(exists(spark, file) for file in temporary)
+    assert rows_of(kept) == [(1, "a")]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.messy_shop import messy_shop
 from tests.support import RUN_DATE, assert_matches_sql, at, land, rows_of, write_shop
-from tillworks.queries import customers_sql, quality_sql, streams_sql
+from tillworks.queries import customers_sql, engagement_sql, quality_sql, streams_sql
 from tillworks.queries.shop import table
 from tillworks.sources.schemas import LOGINS, ORDERS, SCHEMAS, USAGE
 from tillworks.streaming import engagement, fraud, orders, runtime, usage
@@ -56,14 +56,14 @@ JOBS = {
         ["usage_history"],
         lambda rows, folder, _: usage.start_usage_sessions(*rows, folder),
         lambda spark, folder: usage.sessions_table(spark, folder).read(),
-        streams_sql.USAGE_SESSIONS,
+        engagement_sql.USAGE_SESSIONS,
     ),
     "abandoned_carts": (
         usage,
         ["usage_history", "shop_orders"],
         lambda rows, folder, _: usage.start_abandoned_carts(*rows, folder),
         lambda spark, folder: usage.read_abandoned_carts(spark, folder, as_of=RUN_DATE),
-        streams_sql.ABANDONED_CARTS,
+        engagement_sql.ABANDONED_CARTS,
     ),
 }
 

@@ -11,15 +11,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillworks.core.paths import exists, join_path
+from tillworks.core.scratch import temporary_stages
+from tillworks.core.session import build_session
 from tillworks.plans.job import JobConfig
 from tillworks.plans.nightly import ANALYSES, PREPARATION, nightly_refresh
 from tillworks.plans.prepare import prepare_tables_job
 from tillworks.plans.quarantine import customer_quarantine_job, order_quarantine_job
 from tillworks.queries.index import all_queries
-from tillworks.session import build_session
 from tillworks.sources.catalog import create_database, register_raw_tables
 from tillworks.sources.files import write_files
-from tillworks.sources.paths import exists, join_path
 from tillworks.sources.schemas import INPUT_TABLES
 
 JOBS = {
@@ -59,8 +60,9 @@ def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> dict:
     dated = {"run_date": args.run_date} if args.run_date else {}
-    report = all_queries()[args.name](spark, args.data_dir, **dated)
-    return {args.name: write_files(report, args.output, file_format=args.format, mode=args.mode)}
+    with temporary_stages(spark):
+        report = all_queries()[args.name](spark, args.data_dir, **dated)
+        return {args.name: write_files(report, args.output, file_format=args.format, mode=args.mode)}
 
 
 def _register_inputs(spark: SparkSession, data_dir: str | None, database: str) -> None:

@@ -10,11 +10,11 @@ import itertools
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import skew_join, stack
-from tillworks.sources.scratch import materialize, materialize_observed
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.scratch import materialize, materialize_observed
 
 LINKS_PER_TASK = 50_000
 PASSES_PER_STAGE = 3
@@ -29,20 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     renamings = []
     for seed in itertools.count():
-        shared = (
-            links.groupBy("group")
-            .agg(F.min_by("member", F.xxhash64(F.lit(seed), "member")).alias("first"), F.count("*").alias("members"))
-            .where(F.col("members") > 1)
-        )
-        open_links = skew_join(links, shared.drop("members"), "group")
-        choices = open_links.groupBy("member").agg(F.min_by("first", F.xxhash64(F.lit(seed), "first")).alias("component"))
-        renamed, observed = materialize_observed(
-            skew_join(open_links.drop("first"), choices, "member"), links=F.count("*")
+        groups = links.groupBy("group").agg(_first_at_random("member", seed).alias("first"), F.count("*").alias("size"))
+        shared, observed = materialize_observed(
+            skew_join(links, groups.where(F.col("size") > 1).drop("size"), "group"), links=F.count("*")
         )
         if renamings and not observed["links"]:
             break
-        renamings.append(renamed.select("member", "component").distinct())
-        links = renamed.select(F.col("component").alias("member"), "group").distinct()
+        renaming = shared.groupBy("member").agg(_first_at_random("first", seed).alias("component"))
+        renamings.append(renaming)
+        links = skew_join(shared, renaming, "member").select(F.col("component").alias("member"), "group").distinct()
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
@@ -114,10 +109,14 @@ def diffuse(links: DataFrame, sources: DataFrame, *, damping: float, passes: int
     return levels
 
 
+def _first_at_random(member: str, seed: int) -> Column:
+    return F.min_by(member, F.xxhash64(F.lit(seed), member))
+
+
 def _searched_in_tasks(links: DataFrame, first_hop: int) -> DataFrame:
     def search(component: pa.Table) -> pa.Table:
         groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
-        for member, group, is_source in zip(*(component[name].to_pylist() for name in ("member", "group", "is_source"))):
+        for member, group, is_source in zip(*component.select(["member", "group", "is_source"]).to_pydict().values()):
             groups_of[member].append(group)
             members_of[group].append(member)
             if is_source:

@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import skew_join, stack
-from tillworks.sources.scratch import materialize
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,15 +14,21 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([str(base).rstrip("/"), *parts])
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and ``path`` as a Hadoop ``Path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def is_within(spark: SparkSession, files: Iterable[str], folder: str) -> bool:
     """Whether any of ``files``, as ``DataFrame.inputFiles`` names them, is ``folder`` or lies inside it."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     outer = urlsplit(file_system.makeQualified(location).toUri().toString())
     prefix = outer.path.rstrip("/") + "/"
     return any(file.netloc == outer.netloc and f"{file.path}/".startswith(prefix) for file in map(urlsplit, files))
@@ -29,7 +36,7 @@ def is_within(spark: SparkSession, files: Iterable[str], folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -37,7 +44,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -47,7 +54,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text stored by ``write_note``; empty if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -55,8 +62,3 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,11 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillworks.sources.paths import join_path
+from tillworks.core.paths import hadoop_path, join_path
+
+_stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    if (made := _stages_made.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -47,3 +54,17 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` created inside the block, and nothing else."""
+    made: list[str] = []
+    token = _stages_made.set(made)
+    try:
+        yield
+    finally:
+        _stages_made.reset(token)
+        for folder in made:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of
 from tillworks.functions.text import folded
-from tillworks.operators.joins import skew_join
-from tillworks.sources.scratch import materialize
 
 HOURS_PER_BAND = 6
 
@@ -33,10 +33,11 @@ def login_anomaly_scores(logins: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"day": day_of("login_date"), **traits})
     )
+    surprise = F.zeroifnull(F.log2(F.col("days") / F.col("seen")))
     scored = skew_join(attempts, _day_numbers(attempts, "days"), ["customer_id", "day"])
     for trait in traits:
         scored = skew_join(scored, _day_numbers(attempts, "seen", trait), ["customer_id", "day", trait], "left")
-        scored = scored.withColumn(f"{trait}_surprise", F.zeroifnull(F.log2(F.col("days") / F.col("seen")))).drop("seen")
+        scored = scored.withColumn(f"{trait}_surprise", surprise).drop("seen")
     surprises = [f"{trait}_surprise" for trait in traits]
     return scored.select(*columns, *surprises, sum(map(F.col, surprises)).alias("anomaly_score"))
 

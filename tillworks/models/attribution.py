@@ -7,45 +7,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import materialize
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.scratch import materialize, materialize_observed
+from tillworks.functions.conditions import present
 
-MAX_CHANNELS = 2000
-EFFECTS = "channel string, touch_count bigint, removal_effect double, credit_share double"
+MAX_MATRIX_CHANNELS = 500
+NEGLIGIBLE_CHANCE = 1e-13
 
 
-def channel_removal_effects(steps: DataFrame, *, max_channels: int = MAX_CHANNELS) -> DataFrame:
+def channel_removal_effects(steps: DataFrame, *, max_matrix_channels: int = MAX_MATRIX_CHANNELS) -> DataFrame:
     """By what share the chance of a purchase falls without each channel, and that channel's share of all such falls.
 
-    ``steps`` comes from ``journey_steps``, which has done the work that grows with the data. What is left is a matrix
-    with a row per channel. Both figures are null if no journey ends in a purchase.
+    ``steps`` comes from ``journey_steps``. Removing a channel loses exactly the journeys that would have reached it and
+    then won, so the chain is solved once for all channels: as a matrix if they are few, and by joins otherwise. Both
+    figures are null if no journey ends in a purchase.
     """
-    steps = materialize(steps)
-    channel_count = steps.select(F.count_distinct("to_channel")).first()[0]
-    if channel_count > max_channels:
-        raise ValueError(f"Found {channel_count} channels, more than the {max_channels} that the model is sized for.")
-    counts = steps.collect()
-    channels = sorted({row.to_channel for row in counts} - {None})
-
-    # The last row is the start of a journey, and the last column is a purchase.
-    position = {channel: index for index, channel in enumerate([*channels, None])}
-    flows = np.zeros((len(position), len(position)), dtype=np.int64)
-    for row in counts:
-        flows[position[row.from_channel], position[row.to_channel]] = row.steps
-    touches, starts, purchases = flows[:, :-1].sum(axis=0), flows[-1, :-1], flows[:-1, -1]
-
-    effects = shares = pa.nulls(len(channels), pa.float64())
-    if purchases.any():
-        # visits[i, j] is the expected number of visits to j from i. Removing a channel loses the journeys that
-        # would have reached it and then won, so one inverse serves all channels.
-        visits = np.linalg.inv(np.eye(len(channels)) - flows[:-1, :-1] / touches[:, None])
-        wins_from = visits @ (purchases / touches)
-        reaching = starts @ visits / np.diag(visits)
-        effects = reaching * wins_from / (starts @ wins_from)
-        shares = effects / effects.sum()
-    columns = {
-        "channel": pa.array(channels, pa.string()),
-        "touch_count": touches,
-        "removal_effect": effects,
-        "credit_share": shares,
-    }
-    return steps.sparkSession.createDataFrame(pa.table(columns), EFFECTS)
+    steps, overall = materialize_observed(steps, won=F.sum(F.when(F.isnull("to_channel"), F.col("steps"))))
+    channels = (
+        steps.where(present("to_channel"))
+        .groupBy(F.col("to_channel").alias("channel"))
+        .agg(F.sum("steps").alias("touch_count"))
+    )
+    moves = skew_join(steps.withColumnRenamed("from_channel", "channel"), channels, "channel").select(
+        "channel", "to_channel", (F.col("steps") / F.col("touch_count")).alias("weight")
+    )
+    solve = _solve_as_matrix if channels.count() <= max_matrix_channels else _solve_by_squaring
+
+    journeys_reaching = F.col("touch_count") / F.col("own_visits")
+    effects = channels.join(solve(channels.select("channel"), moves), "channel").select(
+        *channels.columns, (journeys_reaching * F.col("win_chance") / F.lit(overall["won"])).alias("removal_effect")
+    )
+    return effects.withColumn("credit_share", F.col("removal_effect") / effects.agg(F.sum("removal_effect")).scalar())
+
+
+def _solve_as_matrix(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    """For a journey that is at a channel: its expected ``own_visits`` there in all, and its ``win_chance``."""
+    names = [row.channel for row in channels.collect()]
+    position = {name: index for index, name in enumerate([*names, None])}
+    transitions = np.zeros((len(position), len(position)))
+    for channel, to_channel, weight in moves.collect():
+        transitions[position[channel], position[to_channel]] = weight
+    visits = np.linalg.inv(np.eye(len(position)) - transitions)[:-1]
+    columns = {"channel": pa.array(names, pa.string()), "own_visits": np.diag(visits), "win_chance": visits[:, -1]}
+    return channels.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _solve_by_squaring(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    """The same figures from the sum of all powers of the transition matrix. Each pass doubles the steps covered."""
+    visits = channels.withColumns({"to_channel": F.col("channel"), "weight": F.lit(1.0)})
+    unfinished = 1.0
+    while unfinished > NEGLIGIBLE_CHANCE:
+        visits = materialize(_summed(stack([visits, _followed_by(visits, moves)])))
+        moves, observed = materialize_observed(_summed(_followed_by(moves, moves)), weight=F.sum("weight"))
+        unfinished = observed["weight"] or 0.0
+    return visits.groupBy("channel").agg(
+        F.sum(F.when(F.col("to_channel") == F.col("channel"), F.col("weight"))).alias("own_visits"),
+        F.sum(F.when(F.isnull("to_channel"), F.col("weight")).otherwise(0)).alias("win_chance"),
+    )
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    paths = skew_join(first.toDF("channel", "via", "first"), second.toDF("via", "to_channel", "second"), "via")
+    return paths.select("channel", "to_channel", (F.col("first") * F.col("second")).alias("weight"))
+
+
+def _summed(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("channel", "to_channel").agg(F.sum("weight").alias("weight"))

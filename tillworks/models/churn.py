@@ -9,12 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.models.classifier import fit_classifier, probability
 from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions
-from tillworks.operators.joins import side_by_side
-from tillworks.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 FEATURES = (

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, *, penalty: float = 0.003) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], label: str, *, penalty: float = 0.003
+) -> PipelineModel:
     """Learn the boolean column ``label`` from ``features``.
 
     One blank example of each outcome is added, so that a model exists even if the examples show only one or none.

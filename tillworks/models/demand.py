@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side, skew_join, zero_filled
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, each_day
-from tillworks.operators.joins import side_by_side, skew_join, zero_filled
 from tillworks.operators.sales import dated_items, product_categories
-from tillworks.sources.scratch import materialize
 
 LEVEL_HALF_LIFE_DAYS = 21
 PATTERN_HALF_LIFE_DAYS = 365
@@ -30,8 +30,8 @@ def daily_category_units(orders: DataFrame, items: DataFrame, products: DataFram
 def forecast_units(daily: DataFrame, first_day: date, *, horizon_days: int = 28) -> DataFrame:
     """Forecast each day from ``first_day`` on from the days before it, beside the units actually sold.
 
-    The weekday pattern is shared by all categories, so small ones borrow from large ones. A category's level is a fading
-    mean of square roots, quiet days included, which keeps a single bulk order from lifting it.
+    The weekday pattern is shared by all categories, so small ones borrow from large ones. A category's level is a
+    fading mean of square roots, quiet days included, which keeps a single bulk order from lifting it.
     """
     daily = materialize(daily)
     past = daily.where(F.col("day") < first_day)

@@ -6,13 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import stack
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import days
 from tillworks.models.classifier import fit_classifier, probability
-from tillworks.operators.cleaning import of_customers
-from tillworks.operators.joins import stack
-from tillworks.operators.timeline import state_at, timed
-from tillworks.sources.scratch import materialize
+from tillworks.operators.timeline import leading_up_to, state_at, timed
 
 PERIODS = (2, 7, 30)
 MEASURES = ("logins", "failures", "night_logins", "new_addresses", "new_devices", "orders", "spend")
@@ -25,31 +24,11 @@ def review_features(reviews: DataFrame, logins: DataFrame, orders: DataFrame) ->
 
     A period's total is the difference between two readings of the customer's running total.
     """
-    attempts = timed(of_customers(logins, reviews), "login_date", "succeeded", "ip_address", "device_id")
-    one = F.lit(1)
-    events = stack(
-        [
-            attempts.select(
-                "customer_id",
-                "at",
-                one.alias("logins"),
-                F.when(~F.col("succeeded"), 1).alias("failures"),
-                F.when(F.hour("at") < NIGHT_ENDS_AT, 1).alias("night_logins"),
-            ),
-            _first_uses(attempts, "ip_address", "new_addresses"),
-            _first_uses(attempts, "device_id", "new_devices"),
-            timed(
-                of_customers(orders, reviews),
-                "order_date",
-                one.alias("orders"),
-                F.greatest("total_amount", F.lit(0)).alias("spend"),
-            ),
-        ]
-    )
-    readings = reviews.withColumn("days_back", F.explode(F.lit([0, *PERIODS]))).withColumn(
-        "at", F.col("reviewed_at") - days(1) * F.col("days_back")
-    )
-    totals = state_at(readings, materialize(events), dict.fromkeys(MEASURES, F.sum), inclusive=False)
+    moments = reviews.withColumn("at", F.col("reviewed_at"))
+    events = materialize(leading_up_to(_events(logins, orders), moments, max(PERIODS)))
+    readings = moments.withColumn("days_back", F.explode(F.lit([0, *PERIODS])))
+    readings = readings.withColumn("at", F.col("at") - days(1) * F.col("days_back"))
+    totals = state_at(readings, events, dict.fromkeys(MEASURES, F.sum), inclusive=False)
     signs = {period: F.when(F.col("days_back") == 0, 1).when(F.col("days_back") == period, -1) for period in PERIODS}
     return totals.groupBy(*reviews.columns).agg(
         *(
@@ -70,6 +49,21 @@ def score_reviews(model: PipelineModel, features: DataFrame) -> DataFrame:
     return features.select("review_id", "customer_id", "is_fraud", probability(model).alias("fraud_score"))
 
 
-def _first_uses(attempts: DataFrame, column: str, name: str) -> DataFrame:
-    firsts = attempts.where(present(column)).groupBy("customer_id", column)
-    return firsts.agg(F.min("at").alias("at"), F.lit(1).alias(name)).drop(column)
+def _events(logins: DataFrame, orders: DataFrame) -> DataFrame:
+    """A timeline with what each login and order adds to the ``MEASURES``."""
+    attempts = timed(
+        logins,
+        "login_date",
+        F.lit(1).alias("logins"),
+        F.when(~F.col("succeeded"), 1).alias("failures"),
+        F.when(F.hour("login_date") < NIGHT_ENDS_AT, 1).alias("night_logins"),
+    )
+    spend = F.greatest("total_amount", F.lit(0)).alias("spend")
+    purchases = timed(orders, "order_date", F.lit(1).alias("orders"), spend)
+    novelties = (_first_uses(logins, "ip_address", "new_addresses"), _first_uses(logins, "device_id", "new_devices"))
+    return stack([attempts, purchases, *novelties])
+
+
+def _first_uses(logins: DataFrame, column: str, name: str) -> DataFrame:
+    uses = timed(logins.where(present(column)), "login_date", column).groupBy("customer_id", column)
+    return uses.agg(F.min("at").alias("at"), F.lit(1).alias(name)).drop(column)

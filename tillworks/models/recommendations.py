@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.ordered import running_by_range
+from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.operators.baskets import Baskets, frequent_pairs
-from tillworks.operators.joins import skew_join, stack
-from tillworks.operators.ordered import running_by_range
-from tillworks.sources.scratch import materialize, materialize_observed
 
 # What makes two products companions, how many the model keeps for each, and their weight against popularity.
 MIN_SHARED_BASKETS = 3
@@ -69,7 +69,8 @@ def _companions(history: DataFrame) -> DataFrame:
     return (
         frequent_pairs(baskets, MIN_SHARED_BASKETS)
         .where(F.col("pair_baskets") > MIN_LIFT * by_chance)
-        .select((F.col("pair_baskets") - by_chance).alias("excess"), both_ways.alias("product_id", "companion", "baskets"))
+        .withColumn("excess", F.col("pair_baskets") - by_chance)
+        .select("excess", both_ways.alias("product_id", "companion", "baskets"))
         .select("product_id", "companion", (F.col("excess") / F.col("baskets")).cast("decimal(10,9)").alias("pull"))
         .where(F.col("pull") >= MIN_PULL)
         .withColumn("place", F.row_number().over(strongest_first))

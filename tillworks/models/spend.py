@@ -13,10 +13,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.money import ABSURD_AMOUNT
 from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.cleaning import paid_orders
-from tillworks.sources.scratch import materialize_observed
 
 HALF_LIFE_DAYS = 180
 # Short histories are pulled towards the average as if they had this many more quiet days and typical orders.

@@ -16,14 +16,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import one_row, side_by_side
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.functions.money import ABSURD_AMOUNT
 from tillworks.models.classifier import fit_classifier, linear_score, probability
 from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.cleaning import is_accepted_customer, paid_orders
 from tillworks.operators.engagement import UNSUBSCRIBED, flatten_interactions
-from tillworks.operators.joins import one_row, side_by_side
-from tillworks.sources.scratch import materialize_observed
 
 FEATURES = ("orders_28d", "orders_365d", "spent_28d", "spent_365d", "idle_days", "touches_90d")
 MAX_IDLE_DAYS = 365
@@ -52,7 +52,8 @@ def campaign_uplift(
     usual = F.expm1("spent_365d") * horizon_days / 365 + (overall["spend"] or 1.0)
     panel = panel.withColumn("usual", usual).withColumn("outcome", F.col("spend") / F.col("usual"))
 
-    panel = panel.withColumn("reach_probability", probability(fit_classifier(panel.where(training), FEATURES, "reached")))
+    reach_model = fit_classifier(panel.where(training), FEATURES, "reached")
+    panel = panel.withColumn("reach_probability", probability(reach_model))
     panel = panel.withColumn("expected", _fitted(panel.where(training), F.col("outcome"), F.lit(1.0)))
     unexpected_reach = F.col("reached").cast("double") - F.col("reach_probability")
     effect = F.zeroifnull(F.try_divide(F.col("outcome") - F.col("expected"), unexpected_reach))

@@ -9,9 +9,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
-from tillworks.operators.joins import skew_join, stack
-from tillworks.sources.scratch import materialize, materialize_observed
 
 LARGE_BASKET = 32
 MAX_SET_ASIDE = 8
@@ -78,7 +78,8 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
     missed = candidates.select(*PAIR, F.explode(F.array_union("aside_a", "aside_b")).alias("order_id"))
     for product in PAIR:
-        missed = skew_join(missed, baskets.large.withColumnRenamed("product_id", product), ["order_id", product], "semi")
+        holders = baskets.large.withColumnRenamed("product_id", product)
+        missed = skew_join(missed, holders, ["order_id", product], "left_semi")
     pairs = (
         stack([candidates, missed.withColumn("pair_baskets", F.lit(1))])
         .groupBy(*PAIR)

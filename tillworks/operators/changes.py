@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join, stack, zero_filled
+from tillworks.core.ordered import running, with_previous
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import month_label, month_of, time_slot
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.cleaning import ORDER_COLUMNS
-from tillworks.operators.joins import skew_join, stack, zero_filled
-from tillworks.operators.ordered import running, with_previous
 
 DELETE = "D"
 CHANGE_ORDER = ("changed_at", "change_id")

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import one_row, side_by_side, zero_filled
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, month_of, run_day, with_parsed_time
-from tillworks.operators.joins import one_row, side_by_side, zero_filled
 
 GAP_FACTOR = 2
 

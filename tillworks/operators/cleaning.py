@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.dates import run_day, with_parsed_time
 from tillworks.functions.money import PRICE
 from tillworks.functions.text import EMAIL_PATTERN, LENIENT_EMAIL_PATTERN, digits_only, folded, is_plausible_email
-from tillworks.operators.joins import skew_join
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "total_amount")
 

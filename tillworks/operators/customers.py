@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
 from tillworks.functions.dates import last_days
-from tillworks.operators.joins import skew_join
 
 SPEND_FIGURES = ("total_spent", "total_orders", "last_purchase_date")
 

@@ -8,10 +8,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side, zero_filled
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import last_days
 from tillworks.operators.customers import customer_spend
-from tillworks.operators.joins import side_by_side, zero_filled
 
 PROFILE_DAYS = 90
 

@@ -8,14 +8,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import one_row, skew_join, stack, zero_filled
+from tillworks.core.ordered import running
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, days, time_slot
 from tillworks.functions.money import SPEND_TOTAL
-from tillworks.operators.cleaning import of_customers
 from tillworks.operators.fraud import DEFAULT_RULE, SIGNALS, FraudRule
-from tillworks.operators.joins import one_row, skew_join, stack, zero_filled
-from tillworks.operators.ordered import running
-from tillworks.operators.timeline import lasting, lasting_distinct, state_at, timed
+from tillworks.operators.timeline import lasting, lasting_distinct, leading_up_to, state_at, timed
 
 ADDITIVE_SIGNALS = ("total_attempts", "order_count", "total_spent")
 
@@ -112,8 +112,9 @@ def signals_before_reviews(
     reviews: DataFrame, logins: DataFrame, orders: DataFrame, *, period_days: int = DEFAULT_RULE.days
 ) -> DataFrame:
     """Each review with the rule's four figures over the ``period_days`` that end just before it."""
-    changes = _trailing_changes(of_customers(signal_events(logins, orders), reviews), period_days)
     moments = reviews.withColumn("at", F.col("reviewed_at"))
+    events = materialize(leading_up_to(signal_events(logins, orders), moments, period_days))
+    changes = _trailing_changes(events, period_days)
     return zero_filled(state_at(moments, changes, dict.fromkeys(SIGNALS, F.sum), inclusive=False), *SIGNALS).drop("at")
 
 
@@ -158,7 +159,8 @@ def threshold_sweep(
 def order_login_context(orders: DataFrame, logins: DataFrame, *, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Each order with the last successful login before it, whether that device was new, and the failed attempts."""
     successes = logins.where("succeeded")
-    latest = timed(successes, "login_date", F.struct("login_date", "login_id", "ip_address", "device_id").alias("login"))
+    details = F.struct("login_date", "login_id", "ip_address", "device_id")
+    latest = timed(successes, "login_date", details.alias("login"))
     failures = (
         timed(logins.where(~F.col("succeeded")), "login_date", "login_id")
         .distinct()

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.graph import LINKS_PER_TASK, connected_components, diffuse, hops_from_sources
+from tillworks.core.joins import skew_join
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
-from tillworks.operators.graph import LINKS_PER_TASK, connected_components, diffuse, hops_from_sources
-from tillworks.operators.joins import skew_join
-from tillworks.sources.scratch import materialize
 
 
 def fraud_rings(logins: DataFrame, reviews: DataFrame, *, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.graph import connected_components
+from tillworks.core.joins import skew_join
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.text import digits_only, folded, is_plausible_email
-from tillworks.operators.graph import connected_components
-from tillworks.operators.joins import skew_join
-from tillworks.sources.scratch import materialize
 
 MIN_PHONE_DIGITS = 10
 MAX_EDITS = 2
@@ -78,7 +78,8 @@ def similar_records(customers: DataFrame, *, crowded_postcode: int = CROWDED_POS
         .where(F.col("edit_distance").between(0, MAX_EDITS))
     )
     for side in "ab":
-        similar = skew_join(similar, holders.toDF(f"id_{side}", "zip_code", f"name_{side}"), ["zip_code", f"name_{side}"])
+        key = ["zip_code", f"name_{side}"]
+        similar = skew_join(similar, holders.toDF(f"id_{side}", *key), key)
     return (
         similar.where(F.col("id_a") != F.col("id_b"))
         .groupBy(F.least("id_a", "id_b").alias("customer_a"), F.greatest("id_a", "id_b").alias("customer_b"))

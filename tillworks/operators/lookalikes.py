@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
+from tillworks.core.ordered import running
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
-from tillworks.operators.joins import skew_join
-from tillworks.operators.ordered import running
-from tillworks.sources.scratch import materialize
 
 FINGERPRINT = tuple(f"bits_{word}" for word in range(4))
 SHARDS_PER_RARITY = 256

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import stack
+from tillworks.core.ordered import with_previous
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import time_slot
 from tillworks.operators.cleaning import paid_orders
 from tillworks.operators.engagement import CLICKED, OPENED, UNSUBSCRIBED, flatten_interactions
-from tillworks.operators.joins import stack
-from tillworks.operators.ordered import with_previous
 from tillworks.operators.timeline import state_at, timed
 
 
@@ -51,8 +51,8 @@ def last_click_attribution(
     Of clicks at the same instant, the smallest campaign and then the smallest channel wins.
     """
     clicks = (
-        timed(flatten_interactions(campaigns).where(F.col("action") == CLICKED), "occurred_at", "campaign_id", "channel")
-        .where(present("campaign_id", "channel"))
+        timed(flatten_interactions(campaigns), "occurred_at", "campaign_id", "channel", "action")
+        .where(present("campaign_id", "channel") & (F.col("action") == CLICKED))
         .groupBy("customer_id", "at")
         .agg(F.min(F.struct("at", "campaign_id", "channel")).alias("click"))
     )

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import last_days
 from tillworks.functions.text import folded
@@ -15,7 +16,6 @@ from tillworks.operators.cleaning import accepted_customers
 from tillworks.operators.customers import customer_spend
 from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions, support_activity
 from tillworks.operators.fraud import login_activity
-from tillworks.operators.joins import side_by_side
 from tillworks.operators.segments import OCCASIONAL, customer_segments
 
 

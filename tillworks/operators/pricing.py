@@ -46,9 +46,8 @@ def category_price_index(orders: DataFrame, items: DataFrame, products: DataFram
         )
     )
     chained = 100 * F.product("price_link").over(Window.partitionBy("category").orderBy("month"))
-    return links.select(
-        "category", month_label("month").alias("year_month"), "matched_products", "price_link", chained.alias("price_index")
-    )
+    year_month = month_label("month").alias("year_month")
+    return links.select("category", year_month, "matched_products", "price_link", chained.alias("price_index"))
 
 
 def price_elasticity(items: DataFrame, *, min_lines: int = 30, min_prices: int = 3) -> DataFrame:
@@ -66,7 +65,8 @@ def price_elasticity(items: DataFrame, *, min_lines: int = 30, min_prices: int =
         )
     )
     enough = (F.col("line_count") >= min_lines) & (F.col("price_count") >= min_prices) & F.col("quantity_varies")
-    tidied = {name: F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)) for name in ("elasticity", "intercept")}
+    coefficients = ("elasticity", "intercept")
+    tidied = {name: F.when(F.abs(name) < NEGLIGIBLE, 0.0).otherwise(F.col(name)) for name in coefficients}
     return fits.where(enough).withColumns(tidied).drop("quantity_varies")
 
 

@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import one_row, skew_join, stack, zero_filled
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.money import LINE_AMOUNT, PRICE, line_amount
-from tillworks.operators.joins import one_row, skew_join, stack, zero_filled
 
 
 class DataQualityError(Exception):
@@ -115,7 +115,7 @@ def order_total_reconciliation(
 
 
 def archive_audit(archive: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Per year, the archived lines with a wrong period or amount, an unlisted product or an order that is still live."""
+    """Per year, the archived lines with a wrong period or amount, an unlisted product or a live order."""
     booked_on_time = F.year("order_date").eqNullSafe(F.col("order_year")) & F.month("order_date").eqNullSafe(
         F.col("order_month")
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
+from tillworks.core.ordered import running_by_range
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.money import SALES_TOTAL
-from tillworks.operators.joins import skew_join
-from tillworks.operators.ordered import running_by_range
 from tillworks.operators.sales import product_categories
-from tillworks.sources.scratch import materialize_observed
 
 LEVELS = ("sales_year", "country", "category")
 

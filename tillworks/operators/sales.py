@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
+from tillworks.core.joins import skew_join
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import with_parsed_time
 from tillworks.functions.money import LINE_AMOUNT, PRICE, line_amount
-from tillworks.operators.joins import skew_join
 
 # The columns of a sales line, with their types.
 LINE_TYPES: dict[str, str | DataType] = {

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import stack, zero_filled
+from tillworks.core.ordered import magnitude_block, running
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.dates import last_days, month_label, month_number, month_of, run_day
 from tillworks.operators.cleaning import paid_orders
-from tillworks.operators.joins import skew_join, stack, zero_filled
-from tillworks.operators.ordered import magnitude_block, running
-from tillworks.sources.scratch import materialize_observed
 
 
 class Segment(NamedTuple):

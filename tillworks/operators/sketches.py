@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import stack
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, month_label, month_of
-from tillworks.operators.joins import stack
 from tillworks.operators.timeline import timed
-from tillworks.sources.scratch import materialize_observed
 
 # Sketch sizes as powers of two. They give standard errors of about 0.8 and 0.4 percent.
 HLL_SIZE = 14

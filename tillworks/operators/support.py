@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side, zero_filled
+from tillworks.core.ordered import exact_median
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, each_day, seconds_between
-from tillworks.operators.joins import side_by_side, zero_filled
-from tillworks.operators.ordered import exact_median
-from tillworks.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
 

@@ -12,10 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.ordered import Aggregate, running
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, days, time_slot
-from tillworks.operators.joins import stack
-from tillworks.operators.ordered import Aggregate, running
 
 
 def timed(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
@@ -23,6 +23,13 @@ def timed(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
     return rows.where(present("customer_id", time)).select("customer_id", F.col(time).alias("at"), *columns)
 
 
+def leading_up_to(events: DataFrame, moments: DataFrame, span_days: int) -> DataFrame:
+    """The events that can matter to a look back of ``span_days`` from one of their customer's ``moments``."""
+    reach = moments.groupBy("customer_id").agg((F.min("at") - days(span_days)).alias("_from"), F.max("at").alias("_to"))
+    near = skew_join(events, reach, "customer_id").where(F.col("at").between(F.col("_from"), F.col("_to")))
+    return near.drop("_from", "_to")
+
+
 def lasting(events: DataFrame, span: Column) -> DataFrame:
     """Changes that add each event's figures at its time and take them away ``span`` later."""
     edges = F.array(

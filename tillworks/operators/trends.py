@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import month_label, month_of
 from tillworks.functions.money import growth_pct, growth_pct_from_ratio
-from tillworks.operators.joins import skew_join
 
 BOOKED_PERIOD = ("order_year", "order_month")
 

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import side_by_side, skew_join, zero_filled
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, days, run_day, time_slot
-from tillworks.operators.joins import side_by_side, skew_join, zero_filled
 
 VIEW, CART, CHECKOUT = "view", "cart", "checkout"
 IDLE_MINUTES = 30

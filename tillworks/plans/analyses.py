@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import materialize
 from tillworks.operators import trends
 from tillworks.operators.churn import churn_risk
 from tillworks.operators.customers import top_customers_by_country
@@ -12,8 +14,6 @@ from tillworks.operators.fraud import high_risk_customers
 from tillworks.operators.sales import all_sales, sales_lines
 from tillworks.operators.segments import customer_segments
 from tillworks.plans.job import JobConfig, Output, RowCounts, audited, publish, publish_result, read_inputs
-from tillworks.sources.paths import join_path
-from tillworks.sources.scratch import materialize
 
 
 @audited

@@ -1,4 +1,4 @@
-"""Data that enters or leaves as files: outlets' orders in, support tickets out."""
+"""Data that enters or leaves as files: outlets' orders in, support tickets and customers out."""
 
 from __future__ import annotations
 
@@ -8,17 +8,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
+from tillworks.operators.cleaning import clean_customers
 from tillworks.operators.engagement import flatten_tickets
 from tillworks.sources.files import Options, read_files, write_files
 from tillworks.sources.order_files import read_order_files
-from tillworks.sources.schemas import SUPPORT_TICKETS
-from tillworks.sources.scratch import materialize
+from tillworks.sources.schemas import CLEAN_CUSTOMERS, SUPPORT_TICKETS
 
 log = logging.getLogger(__name__)
 
 TICKET_EXPORT_SCHEMA = f"{SUPPORT_TICKETS}, status string"
 
+# Addresses can hold line breaks and quotes, and an empty phone number is not the same as a missing one.
+CUSTOMER_CSV = {"multiLine": True, "escape": '"', "nullValue": "\\N", "lineSep": "\n"}
+
 
 class IngestCounts(NamedTuple):
     """How many lines were loaded, and how many were set aside."""
@@ -48,3 +52,13 @@ def export_tickets(tickets: DataFrame, path: str, *, file_format: str = "json",
 def read_ticket_export(spark: SparkSession, path: str, *, file_format: str = "json") -> DataFrame:
     """Read back what ``export_tickets`` wrote."""
     return read_files(spark, path, file_format=file_format, schema=TICKET_EXPORT_SCHEMA)
+
+
+def export_customers(customers: DataFrame, path: str, *, mode: str = "overwrite") -> int:
+    """Write the cleaned customers as CSV files with a header, and return how many were written."""
+    return write_files(clean_customers(customers), path, file_format="csv", mode=mode, options=CUSTOMER_CSV)
+
+
+def read_customer_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``export_customers`` wrote."""
+    return read_files(spark, path, schema=CLEAN_CUSTOMERS, options=CUSTOMER_CSV)

@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import concurrently
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import temporary_stages
+from tillworks.core.session import concurrently
 from tillworks.sources.audit import AUDIT_FOLDER, FAILURE, SUCCESS, append_audit
 from tillworks.sources.catalog import create_database, publish_table
 from tillworks.sources.legacy import read_shop_table
-from tillworks.sources.paths import join_path
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,8 @@ def audited(job: Job) -> Job:
             append_audit(spark, config.target_path, config.job_name, status, rows, started, ended)
 
         try:
-            counts = job(spark, config)
+            with temporary_stages(spark):
+                counts = job(spark, config)
         except Exception as error:
             log.error("Job %s failed: %s", config.job_name, str(error).partition("\n")[0])
             try:

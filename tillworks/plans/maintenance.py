@@ -9,18 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.paths import is_within, join_path
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.changes import CHANGE_ORDER, apply_changes, deciding_changes, monthly_spend
 from tillworks.operators.cleaning import ORDER_COLUMNS
-from tillworks.operators.joins import skew_join, stack
 from tillworks.operators.sales import LINE_TYPES, all_sales, sales_lines
 from tillworks.sources.files import write_files
 from tillworks.sources.incremental import KeyedTable
-from tillworks.sources.paths import is_within, join_path
 from tillworks.sources.schemas import ORDERS
-from tillworks.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,14 +9,14 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillworks.core.paths import join_path, read_note, write_note
+from tillworks.core.session import concurrently
 from tillworks.operators.quality import enforce_quality
 from tillworks.plans import analyses
 from tillworks.plans.job import Job, JobConfig, RowCounts, audited
 from tillworks.plans.prepare import CLEANED_TABLES, prepare_tables
-from tillworks.session import concurrently
 from tillworks.sources.catalog import table_exists
 from tillworks.sources.legacy import read_shop_table
-from tillworks.sources.paths import join_path, read_note, write_note
 from tillworks.sources.schemas import INPUT_KEYS
 
 log = logging.getLogger(__name__)

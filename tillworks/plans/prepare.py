@@ -6,11 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.core.paths import join_path
 from tillworks.operators.cleaning import accepted_customers, clean_customers, clean_orders
 from tillworks.plans.job import JobConfig, Output, RowCounts, audited, publish, read_inputs
 from tillworks.sources.catalog import read_table
 from tillworks.sources.legacy import stored_name
-from tillworks.sources.paths import join_path
 from tillworks.sources.schemas import INPUT_TABLES
 
 CLEANED_TABLES = ("shop_customers", "shop_orders")

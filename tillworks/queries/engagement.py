@@ -71,7 +71,8 @@ def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the chance of an order falls without each marketing channel."""
-    return channel_removal_effects(marketing.journey_steps(*tables(spark, data_dir, "campaign_responses", "shop_orders")))
+    steps = marketing.journey_steps(*tables(spark, data_dir, "campaign_responses", "shop_orders"))
+    return channel_removal_effects(steps)
 
 
 def ticket_backlog_daily(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -82,3 +83,13 @@ def ticket_backlog_daily(spark: SparkSession, data_dir: str, *, run_date: date =
 def usage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who went from viewing to cart to checkout, per day and platform."""
     return usage.usage_funnel(table(spark, data_dir, "usage_history"))
+
+
+def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's visits, worked out from the whole usage table at once."""
+    return usage.usage_sessions(table(spark, data_dir, "usage_history"))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The cart additions that no order followed within a day, worked out from the whole tables at once."""
+    return usage.abandoned_carts(*tables(spark, data_dir, "usage_history", "shop_orders"), as_of=run_date)

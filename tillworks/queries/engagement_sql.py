@@ -9,7 +9,7 @@ count(*) FILTER (channel IN ('Web', 'App') AND action = 'Opened') AS ad_views,
 count(*) FILTER (channel IN ('Web', 'App') AND action = 'Clicked') AS ad_clicks
 """
 
-FLAT_TICKETS = "SELECT * EXCLUDE (issue), issue.status, issue.category, issue.priority, issue.description FROM support_tickets"
+FLAT_TICKETS = "SELECT * EXCLUDE (issue), issue.* FROM support_tickets"
 
 _CHANNELS = f"""
 SELECT customer_id, {CHANNEL_COUNTS} FROM ({INTERACTIONS}) WHERE occurred_at >= TIMESTAMP '2025-04-01' GROUP BY ALL
@@ -49,7 +49,8 @@ GROUP BY customer_id, block
 """
 
 ENGAGEMENT_PROFILE_CHAINED = f"""
-SELECT CASE WHEN purchases IS NOT NULL THEN customer_id END AS customer_id, coalesce(COLUMNS(* EXCLUDE (customer_id)), 0)
+SELECT CASE WHEN purchases IS NOT NULL THEN customer_id END AS customer_id,
+       coalesce(COLUMNS(* EXCLUDE (customer_id)), 0)
 FROM ({ENGAGEMENT_PROFILE_NULLABLE})
 """
 
@@ -107,3 +108,24 @@ SELECT usage_day, platform, count(DISTINCT customer_id) AS visitors,
        count(DISTINCT customer_id) FILTER (feature = 'checkout' AND used_at > cart_at) AS checked_out
 FROM carting GROUP BY usage_day, platform
 """
+
+USAGE_SESSIONS = """
+WITH marked AS (
+    SELECT *, used_at > lag(used_at) OVER (PARTITION BY customer_id ORDER BY used_at) + INTERVAL 30 MINUTE AS opens
+    FROM (SELECT DISTINCT * FROM usage_history WHERE customer_id IS NOT NULL AND used_at IS NOT NULL)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY used_at) AS visit FROM marked
+)
+SELECT customer_id, min(used_at) AS session_start, max(used_at) AS session_end, count(*) AS action_count,
+       count(DISTINCT product_id) FILTER (feature = 'view') AS products_viewed,
+       count(*) FILTER (feature = 'checkout') > 0 AS checked_out
+FROM numbered GROUP BY customer_id, visit
+"""
+
+ABANDONED_CARTS = """
+SELECT DISTINCT usage_id, customer_id, product_id, used_at FROM usage_history u
+WHERE feature = 'cart' AND customer_id IS NOT NULL AND used_at <= TIMESTAMP '2025-06-29' AND NOT EXISTS (
+    FROM shop_orders o
+    WHERE o.customer_id = u.customer_id AND o.order_date BETWEEN u.used_at AND u.used_at + INTERVAL 24 HOUR
+)
+"""

@@ -21,7 +21,9 @@ FROM ({EVENTS}) WHERE happened >= TIMESTAMP '2025-05-31' GROUP BY customer_id
 
 SUSPICIOUS_LOGINS = f"SELECT customer_id, unique_ips, total_attempts FROM ({_RECENT}) WHERE {LOGINS_SUSPICIOUS}"
 
-HIGH_RISK_ORDERS = f"SELECT customer_id, order_count, spent_or_null AS total_spent FROM ({_RECENT}) WHERE {ORDERS_RISKY}"
+HIGH_RISK_ORDERS = f"""
+SELECT customer_id, order_count, spent_or_null AS total_spent FROM ({_RECENT}) WHERE {ORDERS_RISKY}
+"""
 
 FRAUD_SIGNAL_EVIDENCE = f"""
 SELECT * EXCLUDE (spent_or_null), {LOGINS_SUSPICIOUS} AS suspicious_logins, {ORDERS_RISKY} AS high_risk_orders

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import stack
+from tillworks.core.joins import stack
 from tillworks.plans import analyses, prepare
 from tillworks.plans.nightly import PREPARATION, nightly_refresh
 from tillworks.queries.shop import RUN_DATE, Workspace, run_and_read, table_sizes
@@ -106,5 +106,6 @@ def job_audit_log(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DA
 
 def _rows_and_customers(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:
     published = {name: read_table(spark, database, name) for name in names}
-    customers = F.count_distinct("customer_id").alias("customer_count")
-    return table_sizes(published, {name: customers for name, rows in published.items() if "customer_id" in rows.columns})
+    with_customers = [name for name, rows in published.items() if "customer_id" in rows.columns]
+    customer_count = F.count_distinct("customer_id").alias("customer_count")
+    return table_sizes(published, dict.fromkeys(with_customers, customer_count))

@@ -9,11 +9,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.models import anomalies, churn, clusters, demand, fraud, recommendations, spend, tickets, uplift
 from tillworks.operators.support import distinct_tickets
 from tillworks.queries.shop import RUN_DATE, Workspace, live_lines, table, tables
-from tillworks.sources.scratch import materialize, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,9 @@ REVIEW_CUTOFF = RUN_DATE - timedelta(60)
 DEMAND_CUTOFF = RUN_DATE - timedelta(28)
 
 
-def churn_model(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, model_path: str | None = None) -> DataFrame:
+def churn_model(
+    spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF, model_path: str | None = None
+) -> DataFrame:
     """Each customer's probability of placing no order in the 90 days from the cutoff."""
     inputs = tables(spark, data_dir, "shop_orders", "support_tickets", "campaign_responses")
     model = churn.fit_churn_model(*inputs, cutoff)
@@ -35,7 +37,8 @@ def fraud_model(
     spark: SparkSession, data_dir: str, *, cutoff: date = REVIEW_CUTOFF, model_path: str | None = None
 ) -> DataFrame:
     """A fraud score for every review from the cutoff on, learned from the earlier verdicts."""
-    features = materialize(fraud.review_features(*tables(spark, data_dir, "fraud_reviews", "login_history", "shop_orders")))
+    inputs = tables(spark, data_dir, "fraud_reviews", "login_history", "shop_orders")
+    features = materialize(fraud.review_features(*inputs))
     is_earlier = F.col("reviewed_at") < cutoff
     model = fraud.fit_fraud_model(features.where(is_earlier))
     _save(spark, model, model_path)
@@ -95,7 +98,8 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_uplift(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The extra spending that reaching each customer would cause in the next 28 days, and whom to contact."""
-    return uplift.campaign_uplift(*tables(spark, data_dir, "campaign_responses", "shop_orders", "shop_customers"), run_date)
+    inputs = tables(spark, data_dir, "campaign_responses", "shop_orders", "shop_customers")
+    return uplift.campaign_uplift(*inputs, run_date)
 
 
 def _save(spark: SparkSession, model: PipelineModel, path: str | None) -> None:

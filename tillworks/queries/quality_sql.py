@@ -114,8 +114,10 @@ WITH named AS (
     FROM named a JOIN named b ON a.zip_code = b.zip_code AND a.customer_id < b.customer_id
 )
 SELECT customer_a, customer_b,
-       min(levenshtein(array_to_string([chr(list_position(alphabet, letter)) FOR letter IN one], ''),
-                       array_to_string([chr(list_position(alphabet, letter)) FOR letter IN other], ''))) AS edit_distance
+       min(levenshtein(
+           array_to_string([chr(list_position(alphabet, letter)) FOR letter IN one], ''),
+           array_to_string([chr(list_position(alphabet, letter)) FOR letter IN other], '')
+       )) AS edit_distance
 FROM pairs GROUP BY customer_a, customer_b HAVING edit_distance <= 2
 """
 

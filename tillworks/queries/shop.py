@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import stack
+from tillworks.core.joins import stack
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import new_folder
 from tillworks.operators.sales import all_sales, sales_lines
 from tillworks.plans.job import Job, JobConfig
 from tillworks.sources.catalog import create_database, read_table, register_raw_tables
-from tillworks.sources.paths import join_path
 from tillworks.sources.schemas import SCHEMAS
-from tillworks.sources.scratch import new_folder
 from tillworks.streaming.runtime import replay
 
 # The day on which the shop's tables were taken. Queries that depend on the date take another as ``run_date``.

@@ -7,9 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import stack
 from tillworks.functions.dates import day_of
 from tillworks.operators.changes import status_history
-from tillworks.operators.joins import stack
 from tillworks.plans import exchange, maintenance
 from tillworks.queries.shop import RUN_DATE, Workspace, table, tables
 from tillworks.sources.catalog import publish_table, read_table
@@ -34,6 +34,13 @@ def ticket_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the cleaned customers as CSV files with a header, and read them back."""
+    folder = Workspace(spark).path("customers")
+    exchange.export_customers(table(spark, data_dir, "shop_customers"), folder)
+    return exchange.read_customer_export(spark, folder)
+
+
 def login_table_append(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the older logins as a table, append those from the run date's month on, and count them by day."""
     workspace = Workspace(spark)

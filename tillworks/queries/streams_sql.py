@@ -31,24 +31,3 @@ SELECT occurred_at::DATE AS activity_day, campaign_id, {CHANNEL_COUNTS},
        ) AS other_interactions
 FROM ({DISTINCT_INTERACTIONS}) WHERE occurred_at IS NOT NULL GROUP BY activity_day, campaign_id
 """
-
-USAGE_SESSIONS = """
-WITH marked AS (
-    SELECT *, used_at > lag(used_at) OVER (PARTITION BY customer_id ORDER BY used_at) + INTERVAL 30 MINUTE AS opens
-    FROM (SELECT DISTINCT * FROM usage_history WHERE customer_id IS NOT NULL AND used_at IS NOT NULL)
-), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY used_at) AS visit FROM marked
-)
-SELECT customer_id, min(used_at) AS session_start, max(used_at) AS session_end, count(*) AS action_count,
-       count(DISTINCT product_id) FILTER (feature = 'view') AS products_viewed,
-       count(*) FILTER (feature = 'checkout') > 0 AS checked_out
-FROM numbered GROUP BY customer_id, visit
-"""
-
-ABANDONED_CARTS = """
-SELECT DISTINCT usage_id, customer_id, product_id, used_at FROM usage_history u
-WHERE feature = 'cart' AND customer_id IS NOT NULL AND used_at <= TIMESTAMP '2025-06-29' AND NOT EXISTS (
-    FROM shop_orders o
-    WHERE o.customer_id = u.customer_id AND o.order_date BETWEEN u.used_at AND u.used_at + INTERVAL 24 HOUR
-)
-"""

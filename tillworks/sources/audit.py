@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.sources.paths import join_path
+from tillworks.core.paths import join_path
 
 AUDIT_FOLDER = "audit_log"
 AUDIT_SCHEMA = (

@@ -7,8 +7,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.core.paths import join_path
 from tillworks.sources.files import LOSSLESS_WRITE_OPTIONS, counted
-from tillworks.sources.paths import join_path
 from tillworks.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -47,15 +47,19 @@ def publish_table(
     file_format: str = "parquet",
     mode: str = "overwrite",
     partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, str] | None = None,
 ) -> int:
     """Write ``rows`` to ``path`` once, register that folder as a table and return the number of rows written.
 
-    ``mode="append"`` adds files and leaves the earlier ones as they are.
+    ``mode="append"`` adds files and leaves the earlier ones as they are. ``bucket_by`` is a number of buckets and a
+    column; tables bucketed alike are joined on that column without a shuffle.
     """
     if mode.lower() == "ignore" and table_exists(rows.sparkSession, database, table):
         return 0
-    rows, counter = counted(rows)
+    rows, counter = counted(rows.repartition(*bucket_by) if bucket_by else rows)
     writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
+    if bucket_by:
+        writer = writer.bucketBy(*bucket_by)
     writer.saveAsTable(qualified(database, table), file_format, mode, list(partition_by) or None, path=path)
     written = counter.get["rows"]
     log.info("Published %d rows as %s.%s at %s", written, database, table, path)

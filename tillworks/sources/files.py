@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.sources.paths import exists
+from tillworks.core.paths import exists
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import skew_join, stack
-from tillworks.sources.paths import child_names, exists, join_path
+from tillworks.core.joins import skew_join, stack
+from tillworks.core.paths import child_names, exists, join_path
 
 _PREFIX = "batch="
 
@@ -30,10 +30,12 @@ class AppendTable:
         writer.parquet(self._folder(batch), mode="overwrite")
 
     def batches(self, *, after: float = -math.inf, before: float = math.inf) -> list[int]:
-        """The numbers of the complete batches, rising."""
-        names = (name for name in child_names(self.spark, self.path) if name.startswith(_PREFIX))
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return [n for n in numbers if after < n < before and exists(self.spark, join_path(self._folder(n), "_SUCCESS"))]
+        """The numbers of the batches, rising. They are written in order, so only the last can be incomplete."""
+        names = (name.removeprefix(_PREFIX) for name in child_names(self.spark, self.path) if name.startswith(_PREFIX))
+        numbers = sorted(number for number in map(int, names) if after < number < before)
+        while numbers and not exists(self.spark, join_path(self._folder(numbers[-1]), "_SUCCESS")):
+            numbers.pop()
+        return numbers
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""

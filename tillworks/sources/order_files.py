@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType, TimestampNTZType
 
-from tillworks.sources.files import Options, read_files, with_default_options
+from tillworks.sources.files import Options, with_default_options
 from tillworks.sources.schemas import ORDERS
 
 # How a value of each type must be written. Other types are free text.
@@ -25,12 +25,12 @@ VALUE_PATTERNS = {
 
 
 def write_landing_files(lines: DataFrame, landing: str) -> None:
-    """Lay out a table of ``file_name``, ``line_id`` and ``raw_line`` as text files, in the order of the ids.
+    """Lay out a table of ``file_name``, ``line_id`` and ``raw_line`` in a new folder, in the order of the ids.
 
     Each file becomes a folder of consecutive parts, so that a very large one is not written by a single task.
     """
     in_order = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
-    in_order.select("file_name", "raw_line").write.mode("overwrite").partitionBy("file_name").text(landing)
+    in_order.select("file_name", "raw_line").write.partitionBy("file_name").text(landing)
 
 
 def read_order_files(
@@ -44,15 +44,6 @@ def read_order_files(
     settings = {"sep": ",", "quote": '"', "linesep": "\n"} | with_default_options("csv", options)
     sep, quote = settings["sep"], settings["quote"]
     fields = StructType.fromDDL(schema)
-
-    lines = read_files(spark, landing, file_format="text", options={"lineSep": settings["linesep"]})
-    if "file_name" in lines.columns:
-        # Declared, so that a name such as 007 is not taken for a number.
-        declared = "value string, file_name string"
-        lines = read_files(spark, landing, file_format="text", schema=declared, options={"lineSep": settings["linesep"]})
-        lines = lines.fillna("", subset="file_name")
-    else:
-        lines = lines.withColumn("file_name", F.col("_metadata.file_name"))
     skipped = ["", sep.join(fields.names)] if str(settings["header"]).lower() == "true" else [""]
 
     grammar = re.escape(sep).join(_field_pattern(field.dataType, sep, quote) for field in fields)
@@ -63,7 +54,8 @@ def read_order_files(
     for name, value in values.items():
         good &= F.col("texts")[name].isNull() | value.isNotNull()
     return (
-        lines.where(~F.col("value").isin(skipped))
+        _read_lines(spark, landing, settings["linesep"])
+        .where(~F.col("value").isin(skipped))
         .withColumn("texts", F.when(F.col("value").rlike(rf"\A{grammar}\z"), split))
         .withColumn("good", good)
         .select(
@@ -74,6 +66,14 @@ def read_order_files(
     )
 
 
+def _read_lines(spark: SparkSession, landing: str, line_end: str) -> DataFrame:
+    """Each line as ``value``, with the ``file_name`` of its plain file or of its folder of parts."""
+    if "file_name" not in spark.read.text(landing).columns:
+        return spark.read.text(landing, lineSep=line_end).withColumn("file_name", F.col("_metadata.file_name"))
+    # The type is declared, so that a name such as 007 is not taken for a number.
+    return spark.read.schema("value string, file_name string").text(landing, lineSep=line_end).fillna("")
+
+
 def _field_pattern(data_type: DataType, sep: str, quote: str) -> str:
     sep, quote = re.escape(sep), re.escape(quote)
     for kind, value in VALUE_PATTERNS.items():

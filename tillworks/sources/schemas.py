@@ -4,6 +4,7 @@ CUSTOMERS = (
     "customer_id bigint, first_name string, last_name string, email string, phone string, address string, "
     "city string, state string, zip_code int, country string, created_at timestamp_ntz"
 )
+CLEAN_CUSTOMERS = CUSTOMERS.replace("zip_code int", "zip_code string")
 PRODUCTS = "product_id bigint, name string, category string"
 ORDERS = "order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, total_amount decimal(14,4)"
 ORDER_ITEMS = "order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2)"

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.core.paths import join_path
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of
 from tillworks.operators.engagement import INTERACTION_FIGURES, interaction_counts
 from tillworks.operators.marketing import distinct_interactions
 from tillworks.sources.incremental import KeyedTable
-from tillworks.sources.paths import join_path
 from tillworks.streaming.runtime import start
 
 DAILY_ENGAGEMENT = (

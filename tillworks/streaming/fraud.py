@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.core.joins import stack
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.cleaning import of_customers
 from tillworks.operators.fraud import DEFAULT_RULE, FraudRule
 from tillworks.operators.fraud_history import could_be_flagged, first_flagged_moments, signal_events
-from tillworks.operators.joins import stack
 from tillworks.sources.incremental import AppendTable, KeyedTable
-from tillworks.sources.paths import join_path
-from tillworks.sources.scratch import materialize
 from tillworks.streaming.runtime import start
 
-BURSTS = "customer_id bigint, period_start timestamp_ntz, total_attempts bigint, failed_attempts bigint, unique_ips bigint"
+BURSTS = (
+    "customer_id bigint, period_start timestamp_ntz, total_attempts bigint, failed_attempts bigint, unique_ips bigint"
+)
 EVENTS = (
     "customer_id bigint, at timestamp_ntz, ip_address string, total_attempts int, order_count int, "
     "total_spent decimal(14,4)"

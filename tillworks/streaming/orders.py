@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import materialize
 from tillworks.functions.money import PRICE
 from tillworks.operators.churn import is_overdue, order_rhythm, with_days_idle
 from tillworks.operators.cleaning import accepted_customers, of_customers, valid_orders
 from tillworks.sources.incremental import AppendTable, KeyedTable
-from tillworks.sources.paths import join_path
-from tillworks.sources.scratch import materialize
 from tillworks.streaming.runtime import start
 
 CLEAN_ORDERS = f"order_id bigint, customer_id bigint, order_date timestamp_ntz, status string, total_amount {PRICE}"

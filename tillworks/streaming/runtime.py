@@ -10,8 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.sources.paths import join_path
-from tillworks.sources.scratch import new_folder
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import new_folder, temporary_stages
 
 # Without a watermark, state outgrows the heap, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
@@ -56,10 +56,16 @@ def start(
 
     The query ends when it has caught up, unless ``every`` gives an interval such as ``"1 minute"`` to keep going.
     """
+    spark = rows.sparkSession
+
+    def store(batch_rows: DataFrame, batch: int) -> None:
+        with temporary_stages(spark):
+            store_batch(batch_rows, batch)
+
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", join_path(folder, "checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _start_lock, _state_on_disk(rows.sparkSession):
-        return writer.foreachBatch(store_batch).start()
+    with _start_lock, _state_on_disk(spark):
+        return writer.foreachBatch(store).start()
 
 
 @contextmanager

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.core.joins import stack
+from tillworks.core.paths import join_path
+from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of
 from tillworks.operators import usage as operators
-from tillworks.operators.joins import stack
 from tillworks.sources.incremental import AppendTable, KeyedTable
-from tillworks.sources.paths import join_path
-from tillworks.sources.scratch import materialize_observed
 from tillworks.streaming.runtime import start
 
 ACTIONS = "customer_id bigint, used_at timestamp_ntz, viewed_product bigint, checked_out boolean, day date"
