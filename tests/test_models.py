@@ -12,6 +12,7 @@ from tests.messy_shop import messy_shop
 from tests.support import RUN_DATE, assert_same_rows, rows_of, run_sql, write_shop
 from tillworks.models import churn, clusters, tickets
 from tillworks.models.anomalies import login_anomaly_scores
+from tillworks.models.demand import forecast_units
 from tillworks.models.recommendations import recommend_products
 from tillworks.models.uplift import campaign_uplift
 from tillworks.queries import predictions
@@ -170,6 +171,15 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, shop):
     assert errors.forecast_units < 0.9 * errors.last_week
 
 
+def test_one_bulk_order_barely_moves_the_demand_forecast(frame):
+    start = date(2025, 6, 2)
+    days = [start + timedelta(offset) for offset in range(-200, 28)]
+    units = {day: 200 if day.weekday() >= 5 else 100 for day in days} | {start - timedelta(10): 1_000_000}
+    daily = frame("category string, day date, units bigint", *(("Toys", *sold) for sold in units.items()))
+    forecast = forecast_units(daily, start).collect()
+    assert [row.forecast_units for row in forecast] == pytest.approx([row.actual_units for row in forecast], rel=0.2)
+
+
 def test_ticket_categories_beat_the_commonest_one_and_ignore_case(spark, frame, shop, tmp_path):
     cases = facts(
         shop,
@@ -239,26 +249,44 @@ def test_a_burst_from_a_new_place_at_a_new_hour_scores_highest(frame):
     burst = [(100 + n, 1, f"2025-06-16 03:{n:02d}", "198.51.100.7", "other", False) for n in range(30)]
     others = [(200, 2, "2025-06-16 03:00", None, None, None), (201, None, "2025-06-16", None, None, None), usual[0]]
     logins = frame(LOGINS, *usual, travelling, *burst, *others)
-    expected = [*((day, 0.0) for day in range(1, 16)), (16, 4.0), *((100 + n, 12.0) for n in range(30)), (200, 0.0)]
-    assert_same_rows(rows_of(login_anomaly_scores(logins), "login_id", "anomaly_score"), expected)
+    rows = rows_of(login_anomaly_scores(logins), "login_id", "anomaly_score")
+    scores = dict(rows)
+    assert [login for login, _ in rows] == [*range(1, 17), *range(100, 130), 200]
+    assert [scores[100 + n] for n in range(30)] == pytest.approx([6 + 8 + 10] * 30)
+    assert scores[15] < 1 < scores[2] < scores[16] < scores[1] < scores[100]
+    assert scores[200] == pytest.approx(2)
+
+
+def test_logins_before_confirmed_fraud_score_higher_than_others(spark, sample):
+    expected = facts(
+        sample("sf0.1"),
+        """
+        SELECT login_id, count(review_id) > 0 AS before_fraud FROM login_history l LEFT JOIN fraud_reviews r
+            ON is_fraud AND r.customer_id = l.customer_id
+            AND login_date BETWEEN reviewed_at - INTERVAL 7 DAY AND reviewed_at
+        WHERE l.customer_id IS NOT NULL AND login_date IS NOT NULL GROUP BY login_id
+        """,
+    )
+    rows = paired(predictions.login_anomaly_scores(spark, sample("sf0.1")), expected, "login_id")
+    assert roc_area(rows.anomaly_score, rows.before_fraud) > 0.8
 
 
 @pytest.mark.parametrize("effect", [0, 30])
-def test_uplift_recovers_a_planted_effect_although_keen_buyers_are_reached_more(frame, effect):
+def test_uplift_recovers_a_planted_effect_despite_targeting_and_a_busy_season(frame, effect):
+    """Keen buyers get more campaigns, only they react, and after each launch everyone orders twice as often anyway."""
     rng = np.random.default_rng(0)
-    orders, responses = [], [(1, "C", None, [("i", "2020-01-01", "Email", "Unsubscribed")])]
-    for customer in range(600):
+    orders, responses = [], [(1, None, None, [("i", "2020-01-01", "Email", "Unsubscribed")])]
+    for customer in range(400):
         keen = customer % 2
-        for period in range(1, 27):
-            day = str(RUN_DATE - timedelta(28 * period - 3))
-            reached = rng.random() < (0.7 if keen else 0.2)
-            responses += [(customer, "C", None, [("i", day, "Email", "Opened")])] * int(reached)
-            amount = (200 if keen else 40) * rng.uniform(0.9, 1.1) + effect * reached * keen
-            orders.append((len(orders), customer, day, "New", f"{amount:.2f}"))
-    customers = frame(CUSTOMERS, *({"customer_id": customer, "email": "a@shop.example"} for customer in range(600)))
-    result = campaign_uplift(
-        frame(CAMPAIGN_RESPONSES, *responses), frame(ORDERS, *orders), customers, RUN_DATE, contact_cost=10
-    )
+        for launch in (RUN_DATE - timedelta(30 * period) for period in range(1, 20)):
+            sent = rng.random() < (0.7 if keen else 0.2)
+            if sent:
+                responses.append((customer, str(launch), None, [("i", str(launch), "Email", "Opened")]))
+            for offset, extra in ((-5, 0), (2, 0), (5, effect * sent * keen)):
+                amount = (200 if keen else 40) * rng.uniform(0.9, 1.1) + extra
+                orders.append((len(orders), customer, str(launch + timedelta(offset)), "New", f"{amount:.2f}"))
+    customers = frame(CUSTOMERS, *({"customer_id": customer, "email": "a@shop.example"} for customer in range(400)))
+    result = campaign_uplift(frame(CAMPAIGN_RESPONSES, *responses), frame(ORDERS, *orders), customers, RUN_DATE)
     rows = pd.DataFrame(result.collect(), columns=result.columns)
-    assert list(rows.groupby(rows.customer_id % 2).uplift.mean()) == pytest.approx([0, effect], abs=4)
-    assert set(rows.customer_id[rows.contact]) == (set(range(3, 600, 2)) if effect else set())
+    assert list(rows.groupby(rows.customer_id % 2).uplift.mean()) == pytest.approx([0, effect], abs=2)
+    assert set(rows.customer_id[rows.contact]) == (set(range(3, 400, 2)) if effect else set())

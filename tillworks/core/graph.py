@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import materialize, materialize_observed
 
-LINKS_PER_TASK = 50_000
+LINKS_PER_TASK = 10_000
 PASSES_PER_STAGE = 3
 
 

@@ -13,13 +13,17 @@ from tillworks.functions.text import folded
 
 HOURS_PER_BAND = 6
 
+# The chance given to a value before anything is known about the customer.
+PRIORS = {"time": 1 / 4, "address": 1 / 16, "device": 1 / 64}
+
 
 def login_anomaly_scores(logins: DataFrame) -> DataFrame:
     """Every login with a customer and a time, scored by how surprising its time of day, address and device are.
 
-    A surprise is ``log2((days + 1) / (seen + 1))``, where the customer logged in on ``days`` earlier days and used that
-    value on ``seen`` of them. It is 0 for a constant habit, a missing value or a new customer. Days are counted and not
-    logins, so a burst of attempts cannot make itself look usual, and later logins never change a score.
+    A surprise is ``log2((days + 1) / (seen + prior))`` bits, where the customer logged in on ``days`` earlier days and
+    used that value on ``seen`` of them. It is near 0 for a habit and 0 for a missing value; for a new value it grows
+    with the length of the history. Days are counted and not logins, so a burst of attempts cannot make itself look
+    usual, and later logins never change a score.
     """
     traits = {
         "time": F.floor(F.hour("login_date") / HOURS_PER_BAND),
@@ -33,16 +37,16 @@ def login_anomaly_scores(logins: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"day": day_of("login_date"), **traits})
     )
-    surprise = F.zeroifnull(F.log2(F.col("days") / F.col("seen")))
-    scored = skew_join(attempts, _day_numbers(attempts, "days"), ["customer_id", "day"])
+    scored = skew_join(attempts, _earlier_days(attempts, "days"), ["customer_id", "day"])
     for trait in traits:
-        scored = skew_join(scored, _day_numbers(attempts, "seen", trait), ["customer_id", "day", trait], "left")
+        surprise = F.zeroifnull(F.log2((F.col("days") + 1) / (F.col("seen") + PRIORS[trait])))
+        scored = skew_join(scored, _earlier_days(attempts, "seen", trait), ["customer_id", "day", trait], "left")
         scored = scored.withColumn(f"{trait}_surprise", surprise).drop("seen")
     surprises = [f"{trait}_surprise" for trait in traits]
     return scored.select(*columns, *surprises, sum(map(F.col, surprises)).alias("anomaly_score"))
 
 
-def _day_numbers(attempts: DataFrame, name: str, *traits: str) -> DataFrame:
-    """Number the days on which a customer logged in, from 1, separately for each value of ``traits``."""
+def _earlier_days(attempts: DataFrame, name: str, *traits: str) -> DataFrame:
+    """For each day on which a customer logged in, how many such days came before, per value of ``traits``."""
     in_order = Window.partitionBy("customer_id", *traits).orderBy("day")
-    return attempts.select("customer_id", "day", *traits).distinct().withColumn(name, F.row_number().over(in_order))
+    return attempts.select("customer_id", "day", *traits).distinct().withColumn(name, F.row_number().over(in_order) - 1)

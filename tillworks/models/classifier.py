@@ -29,13 +29,8 @@ def fit_classifier(
     return PipelineModel([assembler, regression.fit(assembler.transform(training))])
 
 
-def linear_score(model: PipelineModel) -> Column:
-    """An assembler and a fitted linear model as one plain expression, which needs no vector per row."""
-    assembler, fitted = model.stages
-    terms = (F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), fitted.coefficients))
-    return sum(terms, F.lit(fitted.intercept))
-
-
 def probability(model: PipelineModel) -> Column:
-    """The probability that a model from ``fit_classifier`` gives to a true label."""
-    return 1 / (1 + F.exp(-linear_score(model)))
+    """The chance of a true label under a model from ``fit_classifier``, as a plain expression that needs no vectors."""
+    assembler, regression = model.stages
+    terms = (F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), regression.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))

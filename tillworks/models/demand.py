@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import side_by_side, skew_join, zero_filled
@@ -15,6 +15,7 @@ from tillworks.operators.sales import dated_items, product_categories
 
 LEVEL_HALF_LIFE_DAYS = 21
 PATTERN_HALF_LIFE_DAYS = 365
+PEAK_QUANTILE = 0.9
 
 
 def daily_category_units(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,10 +32,12 @@ def forecast_units(daily: DataFrame, first_day: date, *, horizon_days: int = 28)
     """Forecast each day from ``first_day`` on from the days before it, beside the units actually sold.
 
     The weekday pattern is shared by all categories, so small ones borrow from large ones. A category's level is a
-    fading mean of square roots, quiet days included, which keeps a single bulk order from lifting it.
+    fading mean of square roots, quiet days included, which stays close to the typical day. Both learn from a freak day
+    only up to twice the category's usual peak, so that one bulk order cannot bend them.
     """
     daily = materialize(daily)
-    past = daily.where(F.col("day") < first_day)
+    usual_peak = F.percentile_approx("units", PEAK_QUANTILE).over(Window.partitionBy("category"))
+    past = daily.where(F.col("day") < first_day).withColumn("units", F.least("units", 2 * usual_peak))
     age = F.datediff(F.lit(first_day), "day")
     by_weekday = past.groupBy(F.weekday("day")).agg(F.sum(F.col("units") * F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS)))
     # One unit is added to each weekday, so that none has a factor of zero.

@@ -1,32 +1,31 @@
-"""The extra spending that reaching a customer with a campaign causes.
+"""The extra spending that sending a customer a campaign causes.
 
-Campaigns have no control group, and keen buyers are also likelier to respond. So this uses the R-learner (Nie and
-Wager, 2021): predict from a customer's past both whether they are reached and what they spend, and explain what is
-unexpected in the one by what is unexpected in the other. Influences that the past does not show remain as bias.
+Campaigns go to keen buyers and have no control group, so comparing recipients with others would flatter them. This is
+a difference in differences instead: a recipient's spend after a launch is set against their own spend just before it,
+scaled by how everyone else's buying moved meanwhile. A send counts whether or not the customer reacted to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.core.joins import one_row, side_by_side
-from tillworks.core.scratch import materialize_observed
+from tillworks.core.joins import side_by_side, skew_join, zero_filled
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
+from tillworks.functions.dates import day_of
 from tillworks.functions.money import ABSURD_AMOUNT
-from tillworks.models.classifier import fit_classifier, linear_score, probability
-from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.cleaning import is_accepted_customer, paid_orders
-from tillworks.operators.engagement import UNSUBSCRIBED, flatten_interactions
+from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions
 
-FEATURES = ("orders_28d", "orders_365d", "spent_28d", "spent_365d", "idle_days", "touches_90d")
-MAX_IDLE_DAYS = 365
+# Customers are alike if they agree in these, which are all taken from before the days being compared.
+PEER_GROUP = ("order_grade", "spend_grade", "click_grade", "is_newcomer")
+HISTORY_DAYS = 180
+# Estimates are pulled towards zero as if this many more sends had shown no effect.
+PRIOR_SENDS = 20
+LONGEST_CAMPAIGN_DAYS = 28
 
 
 def campaign_uplift(
@@ -35,96 +34,110 @@ def campaign_uplift(
     customers: DataFrame,
     as_of: date,
     *,
-    horizon_days: int = 28,
-    periods: int = 12,
-    contact_cost: float = 1.0,
+    horizon_days: int = 14,
+    contact_cost: float = 5.0,
 ) -> DataFrame:
-    """For every customer: their expected spend in the next horizon if left alone, and the uplift if reached.
+    """For every customer, the ``uplift`` in spend over the horizon that past sends to customers like them have had.
 
-    ``contact`` marks those whose uplift exceeds ``contact_cost``, who have a plausible email and never unsubscribed.
+    ``contact`` marks those whose uplift exceeds ``contact_cost`` by more than its standard error, who have a plausible
+    email and who never unsubscribed.
     """
-    training = F.col("cutoff") < as_of
-    panel, overall = materialize_observed(
-        _panel(campaigns, orders, customers, [as_of, *earlier_cutoffs(as_of, horizon_days, periods)], horizon_days),
-        spend=F.avg(F.when(training, F.col("spend"))),
+    interactions = flatten_interactions(campaigns).where(present("customer_id") & (F.col("occurred_at") < as_of))
+    spending = materialize(
+        paid_orders(orders.where(F.col("order_date") < as_of), below=ABSURD_AMOUNT)
+        .groupBy("customer_id", day_of("order_date").alias("day"))
+        .agg(F.sum("total_amount").cast("double").alias("spend"), F.lit(1).alias("bought"))
     )
-    # Spend is modelled as a multiple of the customer's usual spend, so that one huge account does not decide the fit.
-    usual = F.expm1("spent_365d") * horizon_days / 365 + (overall["spend"] or 1.0)
-    panel = panel.withColumn("usual", usual).withColumn("outcome", F.col("spend") / F.col("usual"))
-
-    reach_model = fit_classifier(panel.where(training), FEATURES, "reached")
-    panel = panel.withColumn("reach_probability", probability(reach_model))
-    panel = panel.withColumn("expected", _fitted(panel.where(training), F.col("outcome"), F.lit(1.0)))
-    unexpected_reach = F.col("reached").cast("double") - F.col("reach_probability")
-    effect = F.zeroifnull(F.try_divide(F.col("outcome") - F.col("expected"), unexpected_reach))
-    panel = panel.withColumn("effect", _fitted(panel.where(training), effect, unexpected_reach**2))
-
-    uplift = F.col("effect") * F.col("usual")
-    left_alone = F.col("expected") * F.col("usual") - F.col("reach_probability") * uplift
-    return panel.where(~training).select(
-        "customer_id",
-        "reach_probability",
-        F.greatest(left_alone, F.lit(0.0)).alias("baseline_spend"),
-        uplift.alias("uplift"),
-        (F.col("contactable") & (uplift > contact_cost)).alias("contact"),
+    sends = _sends(campaigns, interactions).where(F.date_add("day", horizon_days) <= as_of)
+    moments = materialize(_moments(sends, spending, interactions, customers, as_of, horizon_days))
+
+    past = moments.where("sent")
+    excess = F.col("spend_after") - F.col("spend_before") * F.coalesce("trend", F.lit(1.0))
+    effects = (
+        skew_join(past, _trend_of_others(past, spending, horizon_days), "day", "left")
+        .groupBy(*PEER_GROUP)
+        .agg(
+            (F.sum(excess) / (F.count("*") + PRIOR_SENDS)).alias("uplift"),
+            (F.stddev(excess) / F.sqrt(F.count("*"))).alias("standard_error"),
+            F.count("*").alias("comparable_sends"),
+        )
     )
+    today = skew_join(moments.where(present("has_email")), effects, PEER_GROUP, "left")
+    pays = (F.col("uplift") - F.col("standard_error") > contact_cost).eqNullSafe(True)
+    contact = pays & F.col("has_email") & ~F.col("unsubscribed")
+    return zero_filled(today, "uplift", "comparable_sends").select(
+        "customer_id", "uplift", "standard_error", "comparable_sends", contact.alias("contact")
+    )
+
+
+def _sends(campaigns: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Who was sent a campaign on which day. A campaign is dated by its early reactions; a permanent one has no date."""
+    first, last = (F.percentile_approx(day_of("occurred_at"), share) for share in (0.05, 0.9))
+    launches = interactions.groupBy("campaign_id").agg(first.alias("day"), F.datediff(last, first).alias("length"))
+    recipients = campaigns.where(present("customer_id")).select("customer_id", "campaign_id")
+    dated = skew_join(recipients, launches.where(F.col("length") <= LONGEST_CAMPAIGN_DAYS), "campaign_id")
+    return dated.select("customer_id", "day", F.lit(True).alias("sent")).distinct()
 
 
-def _panel(
-    campaigns: DataFrame, orders: DataFrame, customers: DataFrame, cutoffs: Sequence[date], horizon_days: int
+def _moments(
+    sends: DataFrame, spending: DataFrame, interactions: DataFrame, customers: DataFrame, as_of: date, horizon: int
 ) -> DataFrame:
-    """One row per cutoff and customer who had signed up by then: features from before it, outcomes from after."""
-    key = ["customer_id", "cutoff"]
-    accounts = (
-        customers.where(present("customer_id"))
-        .groupBy("customer_id")
-        .agg(F.min("created_at").alias("created_at"), F.bool_or(is_accepted_customer()).alias("has_email"))
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .where(F.isnull("created_at") | (F.col("created_at") < F.col("cutoff")))
-    )
-    amount = F.col("total_amount")
-    buying = (
-        seen_from(paid_orders(orders, below=ABSURD_AMOUNT), "order_date", cutoffs)
-        .where(in_last(365) | in_next(horizon_days))
-        .groupBy(*key)
+    """Each send, and each customer on ``as_of``, with their peer group and their buying on either side of the day."""
+    reactions = (
+        interactions.where(F.col("action").isin(CLICKED, UNSUBSCRIBED))
+        .groupBy("customer_id", day_of("occurred_at").alias("day"))
         .agg(
-            *(F.count_if(in_last(days)).alias(f"orders_{days}d") for days in (28, 365)),
-            *(F.sum(F.when(in_last(days), amount)).alias(f"spent_{days}d") for days in (28, 365)),
-            F.min(F.when(in_past(), F.col("age"))).alias("idle_days"),
-            F.sum(F.when(in_next(horizon_days), amount)).cast("double").alias("spend"),
+            F.max(F.col("action") == CLICKED).cast("int").alias("clicked"),
+            F.max(F.col("action") == UNSUBSCRIBED).alias("unsubscribed"),
         )
     )
-    unsubscribed = in_past() & (F.col("action") == UNSUBSCRIBED)
-    responding = (
-        seen_from(flatten_interactions(campaigns), "occurred_at", cutoffs)
-        .where(in_last(90) | in_next(horizon_days) | unsubscribed)
-        .groupBy(*key)
-        .agg(
-            F.count_if(in_last(90)).alias("touches_90d"),
-            F.count_if(unsubscribed).alias("unsubscribes"),
-            F.count_if(in_next(horizon_days)).alias("touches"),
-        )
+    accounts = (
+        customers.where(present("customer_id"))
+        .groupBy("customer_id", F.lit(as_of).alias("day"))
+        .agg(F.min("created_at").alias("created_at"), F.bool_or(is_accepted_customer()).alias("has_email"))
     )
+    customer = Window.partitionBy("customer_id")
+
+    def total(column: str, first: int, last: int) -> Column:
+        return F.zeroifnull(F.sum(column).over(customer.orderBy("day_no").rangeBetween(first, last)))
+
+    def grade(column: str, step: float = 2.0) -> Column:
+        return F.ceil(F.log(step, 1 + total(column, -horizon - HISTORY_DAYS, -horizon - 1)))
+
+    account_days = F.datediff("day", F.max("created_at").over(customer))
     return (
-        side_by_side(key, accounts.drop("created_at"), buying, responding)
-        .where(present("has_email"))
-        .fillna(MAX_IDLE_DAYS, subset="idle_days")
-        .fillna(0)
-        .select(
-            *key,
-            *(F.log1p(name).alias(name) for name in FEATURES),
-            "spend",
-            (F.col("touches") > 0).alias("reached"),
-            (F.col("has_email") & (F.col("unsubscribes") == 0)).alias("contactable"),
+        side_by_side(["customer_id", "day"], sends, spending, reactions, accounts)
+        .withColumn("day_no", F.unix_date("day"))
+        .withColumns(
+            {
+                **{f"{name}_before": total(name, -horizon, -1) for name in ("spend", "bought")},
+                **{f"{name}_after": total(name, 0, horizon - 1) for name in ("spend", "bought")},
+                "order_grade": grade("bought"),
+                "spend_grade": grade("spend", step=5.0),
+                "click_grade": grade("clicked"),
+                "is_newcomer": (account_days < HISTORY_DAYS).eqNullSafe(True),
+                "unsubscribed": F.max("unsubscribed").over(customer).eqNullSafe(True),
+            }
         )
+        .where(present("sent") | present("has_email"))
     )
 
 
-def _fitted(examples: DataFrame, target: Column, weight: Column) -> Column:
-    """The prediction of a weighted ridge regression of ``target``. One blank example keeps it solvable."""
-    blank = one_row(examples.sparkSession, F.lit(1.0).alias("weight"))
-    examples = examples.select(*FEATURES, target.alias("label"), weight.alias("weight"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
-    fitted = regression.fit(assembler.transform(examples.unionByName(blank, allowMissingColumns=True).fillna(0)))
-    return linear_score(PipelineModel([assembler, fitted]))
+def _trend_of_others(sends: DataFrame, spending: DataFrame, horizon: int) -> DataFrame:
+    """By what factor non-recipients' buying changed across each launch.
+
+    Days with a purchase are counted and not money, so that a single large account does not set the trend.
+    """
+    everyone = (
+        spending.groupBy("day")
+        .count()
+        .withColumn("since", F.explode(F.sequence(F.lit(-horizon), F.lit(horizon - 1))))
+        .groupBy(F.date_sub("day", "since").alias("day"))
+        .agg(
+            F.sum(F.when(F.col("since") < 0, F.col("count")).otherwise(0)).alias("all_before"),
+            F.sum(F.when(F.col("since") >= 0, F.col("count")).otherwise(0)).alias("all_after"),
+        )
+    )
+    recipients = sends.groupBy("day").agg(F.sum("bought_before").alias("before"), F.sum("bought_after").alias("after"))
+    trend = (F.col("all_after") - F.col("after") + 1) / (F.col("all_before") - F.col("before") + 1)
+    return recipients.join(everyone, "day").select("day", trend.alias("trend"))

@@ -56,7 +56,7 @@ def churn_risk(
 ) -> DataFrame:
     """The overdue customers, longest absence first if ``ordered``. A single dated order gives no gap to exceed."""
     overdue = order_cadence(orders, as_of=as_of).where(is_overdue(gap_factor))
-    return overdue.orderBy(F.desc("days_since_last_purchase")) if ordered else overdue
+    return overdue.orderBy(F.desc("days_since_last_purchase"), "customer_id") if ordered else overdue
 
 
 def churn_rule_backtest(

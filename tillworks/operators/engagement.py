@@ -107,7 +107,7 @@ def engagement_profile(
 ) -> DataFrame:
     """One zero-filled row per recently active customer, highest spend first if ``ordered``. Null ids share a row."""
     profile = zero_filled(_merged_sources(campaigns, orders, tickets, as_of, days), *PROFILE_FIGURES)
-    return profile.orderBy(F.desc("total_spent")) if ordered else profile
+    return _by_spend(profile) if ordered else profile
 
 
 def engagement_profile_nullable(
@@ -117,7 +117,7 @@ def engagement_profile_nullable(
 
     In that layout only a known customer with interactions has a single row; anyone else has a row per block.
     """
-    return _older_layout(_merged_sources(campaigns, orders, tickets, as_of, days)).orderBy(F.desc("total_spent"))
+    return _by_spend(_older_layout(_merged_sources(campaigns, orders, tickets, as_of, days)))
 
 
 def engagement_profile_chained(
@@ -125,8 +125,13 @@ def engagement_profile_chained(
 ) -> DataFrame:
     """The older row layout as existing readers get it: zero-filled, with an id only on rows that hold orders."""
     rows = _older_layout(_merged_sources(campaigns, orders, tickets, as_of, days))
-    buyers_named = rows.withColumn("customer_id", F.when(present("purchases"), F.col("customer_id")))
-    return zero_filled(buyers_named, *PROFILE_FIGURES).orderBy(F.desc("total_spent"))
+    filled = zero_filled(rows.withColumn("buyer", F.when(present("purchases"), F.col("customer_id"))), *PROFILE_FIGURES)
+    return _by_spend(filled).select(F.col("buyer").alias("customer_id"), *PROFILE_FIGURES)
+
+
+def _by_spend(profile: DataFrame) -> DataFrame:
+    # The id spreads the many customers who spent nothing over several tasks.
+    return profile.orderBy(F.desc("total_spent"), "customer_id")
 
 
 def _merged_sources(

@@ -2,7 +2,8 @@
 
 Every window here runs over monthly or yearly totals, so its size follows the calendar and not the number of lines.
 "Previous" always means the last period with sales, however long ago that was. The large reports take
-``ordered=False`` to skip their final sort, which is wasted on a table.
+``ordered=False`` to skip their final sort, which is wasted on a table. Sorts break ties by an id where a run of
+equal values could otherwise fill one task.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def spender_months(sales: DataFrame, products: DataFrame, *, places: int = 5) ->
 def top_spender_purchases(months: DataFrame, *, ordered: bool = True) -> DataFrame:
     """What each top spender bought in each month, largest purchases first. ``months`` is from ``spender_months``."""
     year_month = month_label("month").alias("year_month")
-    purchases = months.select("customer_id", year_month, "line_count", "product_name", "category", "monthly_sales")
-    return purchases.orderBy("customer_id", F.desc("monthly_sales")) if ordered else purchases
+    rows = months.orderBy("customer_id", F.desc("monthly_sales"), "product_id") if ordered else months
+    return rows.select("customer_id", year_month, "line_count", "product_name", "category", "monthly_sales")
 
 
 def top_spender_yoy(months: DataFrame, *, ordered: bool = True) -> DataFrame:
@@ -69,7 +70,7 @@ def top_spender_yoy(months: DataFrame, *, ordered: bool = True) -> DataFrame:
     across_years = Window.partitionBy(*entry, "sales_month").orderBy("sales_year")
     compared = dated.withColumn("prev_year_sales", F.lag("monthly_sales").over(across_years))
     compared = compared.withColumn("yoy_growth_percent", growth_pct_from_ratio("monthly_sales", "prev_year_sales"))
-    return compared.orderBy("customer_id", F.desc("yoy_growth_percent")) if ordered else compared
+    return compared.orderBy("customer_id", F.desc("yoy_growth_percent"), "product_id") if ordered else compared
 
 
 def customer_monthly_trend(sales: DataFrame, *, ordered: bool = True) -> DataFrame:

@@ -51,7 +51,7 @@ def top_customers_job(spark: SparkSession, data_dir: str, *, run_date: date = RU
 def churn_risk_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the customers who are overdue for an order, longest absence first."""
     published = run_and_read(spark, data_dir, analyses.churn_risk_job, "shop_orders", run_date=run_date)
-    return published.orderBy(F.desc("days_since_last_purchase"))
+    return published.orderBy(F.desc("days_since_last_purchase"), "customer_id")
 
 
 def fraud_screening_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -64,7 +64,7 @@ def engagement_profile_job(spark: SparkSession, data_dir: str, *, run_date: date
     """Publish one 90-day profile per active customer, highest spend first."""
     inputs = ("campaign_responses", "shop_orders", "support_tickets")
     published = run_and_read(spark, data_dir, analyses.engagement_profile_job, *inputs, run_date=run_date)
-    return published.orderBy(F.desc("total_spent"))
+    return published.orderBy(F.desc("total_spent"), "customer_id")
 
 
 def sales_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The extra spending that reaching each customer would cause in the next 28 days, and whom to contact."""
+    """The extra spending that a campaign would cause for each customer in the next 14 days, and whom to contact."""
     inputs = tables(spark, data_dir, "campaign_responses", "shop_orders", "shop_customers")
     return uplift.campaign_uplift(*inputs, run_date)
 

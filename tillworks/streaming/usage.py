@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,13 +41,13 @@ def start_usage_sessions(
     sessions = sessions_table(spark, folder)
 
     def store(new_actions: DataFrame, batch: int) -> None:
-        days = _append_by_day(history, new_actions.withColumn("day", day_of("used_at")), batch)
-        if not days:
+        first_day = _append_by_day(history, new_actions.withColumn("day", day_of("used_at")), batch)["first_day"]
+        if first_day is None:
             return
         spans = operators.activity_spans(history.read([batch]), idle_minutes=idle_minutes)
         nearby = (
             sessions.read(before=batch)
-            .where(F.col("session_end") >= min(days) - timedelta(1))
+            .where(F.col("session_end") >= first_day - timedelta(1))
             .join(spans, "customer_id", "left_semi")
         )
         pieces = stack([nearby, spans.withColumn("is_new", F.lit(True))])
@@ -82,14 +83,16 @@ def start_abandoned_carts(
     waiting = _unanswered_table(spark, folder)
 
     def store(new_events: DataFrame, batch: int) -> None:
-        days = _append_by_day(history, new_events, batch)
-        if not days:
+        cart_days = F.collect_set(F.when(present("usage_id"), F.col("day"))).alias("cart_days")
+        seen = _append_by_day(history, new_events, batch, cart_days)
+        if seen["first_day"] is None:
             return
         arrived = history.read([batch])
         carts = arrived.where(present("usage_id")).select(*CART_COLUMNS).distinct()
-        orders_nearby = history.read().where(F.col("day").isin({*days, *(day + timedelta(1) for day in days)}))
+        deciding_days = {day + timedelta(later) for day in seen["cart_days"] for later in (0, 1)}
+        orders_nearby = history.read().where(F.col("day").isin(deciding_days))
         unanswered = operators.with_order_followed(carts, orders_nearby).where(~F.col("ordered")).drop("ordered")
-        stored = waiting.read(before=batch).where(F.col("used_at") >= min(days) - timedelta(1))
+        stored = waiting.read(before=batch).where(F.col("used_at") >= seen["first_day"] - timedelta(1))
         waiting.merge(unanswered, batch, deletes=operators.with_order_followed(stored, arrived).where("ordered"))
 
     placed = orders.where(present("customer_id", "order_date")).select("customer_id", "order_date")
@@ -107,8 +110,9 @@ def _unanswered_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, join_path(folder, "carts"), CARTS, ["usage_id", "used_at"])
 
 
-def _append_by_day(history: AppendTable, rows: DataFrame, batch: int) -> list[date]:
-    """Store a batch sorted by ``day``, so that later scans skip the days they do not need, and return its days."""
+def _append_by_day(history: AppendTable, rows: DataFrame, batch: int, *aggregates: Column) -> dict[str, Any]:
+    """Store a batch sorted by ``day``, so that scans can skip days; return its ``first_day`` and ``aggregates``."""
     observation = Observation()
-    history.write(rows.sortWithinPartitions("day").observe(observation, F.collect_set("day").alias("days")), batch)
-    return observation.get["days"]
+    by_day = rows.sortWithinPartitions("day")
+    history.write(by_day.observe(observation, F.min("day").alias("first_day"), *aggregates), batch)
+    return observation.get
