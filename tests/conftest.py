@@ -1,12 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.support import make_frame
-from tillworks.core.session import build_session
+from tillworks.core.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler, and many of them share generated code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -39,13 +43,5 @@ def sample():
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))

@@ -112,7 +112,7 @@ def messy_shop(seed):
     def csv_line(number):
         line = ",".join(map(rng.choice, CSV_FIELDS))
         odd_lines = ["", " ", ",,,,", line[:9], line + "\r", "order_id,customer_id,order_date,status,total_amount"]
-        return (number, rng.choice(["a.csv", "007", "_b c/d=%.csv", ""]), rng.choice([line] * 30 + odd_lines))
+        return (number, rng.choice(["a.csv", "007", "_é c/d=%.csv", ""]), rng.choice([line] * 30 + odd_lines))
 
     return {
         "shop_customers": table(34, customer),

@@ -1,13 +1,14 @@
 """The publishing jobs, their audit trail and the nightly refresh. The people and contact details are made up."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import RUN_DATE, assert_same_rows, rows_of, run_sql, write_shop
+from tests.support import RUN_DATE, assert_same_rows, land, rows_of, run_sql, write_shop
 from tillworks import cli
 from tillworks.operators.quality import DataQualityError
 from tillworks.plans import analyses, nightly, prepare
@@ -19,6 +20,7 @@ from tillworks.queries.shop import Workspace, table
 from tillworks.sources.audit import read_audit_log
 from tillworks.sources.catalog import publish_table, read_table
 from tillworks.sources.schemas import INPUT_TABLES, ORDERS
+from tillworks.streaming.orders import read_order_cadence
 
 
 @pytest.fixture
@@ -54,6 +56,13 @@ def test_preparing_twice_changes_nothing_and_copies_are_exact(spark, data_dir):
         assert all(f"/prepare/{name}_clean/" in file for file in copy.inputFiles())
 
 
+def test_a_relative_folder_is_found_and_a_missing_one_is_not_taken_for_empty(spark, data_dir, tmp_path):
+    raw = Workspace(spark).raw_database(os.path.relpath(data_dir), "products")
+    assert read_table(spark, raw, "products").count() == table(spark, data_dir, "products").count()
+    with pytest.raises(FileNotFoundError):
+        Workspace(spark).raw_database(str(tmp_path), "products")
+
+
 def test_a_failure_is_logged_and_passed_on_and_the_last_result_stays(spark, data_dir):
     config = Workspace(spark).job_config("churn", data_dir, "shop_orders")
     counts = analyses.churn_risk_job(spark, config)
@@ -144,3 +153,18 @@ def test_the_command_line_writes_and_lists_reports(spark, data_dir, tmp_path, ca
     assert json.loads(capsys.readouterr().out) == {"quality_gate": 9}
     cli.main(["list"])
     assert "quality_gate: " in capsys.readouterr().out
+
+
+def test_the_command_line_loads_order_files(spark, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "north.csv").write_text("1;2;;New;3\nnot an order\n")
+    folders = (f"--{name}={tmp_path / name}" for name in ("landing", "output", "quarantine"))
+    cli.main(["ingest_order_files", "--sep=;", *folders])
+    assert json.loads(capsys.readouterr().out) == {"good": 1, "bad": 1}
+
+
+def test_the_command_line_catches_a_stream_up(spark, tmp_path):
+    for day in ("2025-06-01", "2025-06-05"):
+        land(tmp_path / "shop_orders.parquet", ORDERS, (1, 7, day, "New", 5))
+        cli.main(["stream", "order_cadence", f"--data-dir={tmp_path}", f"--folder={tmp_path / 'job'}"])
+    assert rows_of(read_order_cadence(spark, str(tmp_path / "job")), "total_orders", "avg_order_gap") == [(2, 4.0)]

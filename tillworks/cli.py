@@ -1,4 +1,4 @@
-"""The command line: run a publishing job or the nightly refresh, or write one report to a folder."""
+"""The command line: run a publishing job, the nightly refresh, a file load or a stream, or write one report."""
 
 from __future__ import annotations
 
@@ -14,14 +14,21 @@ from pyspark.sql import SparkSession
 from tillworks.core.paths import exists, join_path
 from tillworks.core.scratch import temporary_stages
 from tillworks.core.session import build_session
+from tillworks.plans.exchange import ingest_order_files
 from tillworks.plans.job import JobConfig
 from tillworks.plans.nightly import ANALYSES, PREPARATION, nightly_refresh
 from tillworks.plans.prepare import prepare_tables_job
 from tillworks.plans.quarantine import customer_quarantine_job, order_quarantine_job
 from tillworks.queries.index import all_queries
+from tillworks.queries.shop import table
 from tillworks.sources.catalog import create_database, register_raw_tables
 from tillworks.sources.files import write_files
-from tillworks.sources.schemas import INPUT_TABLES
+from tillworks.sources.schemas import INPUT_TABLES, SCHEMAS
+from tillworks.streaming.engagement import start_channel_engagement
+from tillworks.streaming.fraud import start_fraud_alerts, start_login_bursts
+from tillworks.streaming.orders import start_clean_orders, start_order_cadence
+from tillworks.streaming.runtime import read_stream
+from tillworks.streaming.usage import start_abandoned_carts, start_usage_sessions
 
 JOBS = {
     PREPARATION: prepare_tables_job,
@@ -30,9 +37,20 @@ JOBS = {
     "order_quarantine_job": order_quarantine_job,
 }
 
+# Each streaming job, with the tables that it reads as streams.
+STREAMS = {
+    "clean_orders": (start_clean_orders, ["shop_orders"]),
+    "order_cadence": (start_order_cadence, ["shop_orders"]),
+    "login_bursts": (start_login_bursts, ["login_history"]),
+    "fraud_alerts": (start_fraud_alerts, ["login_history", "shop_orders"]),
+    "channel_engagement": (start_channel_engagement, ["campaign_responses"]),
+    "usage_sessions": (start_usage_sessions, ["usage_history"]),
+    "abandoned_carts": (start_abandoned_carts, ["usage_history", "shop_orders"]),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print its row counts as JSON. A failure is raised, so the exit status is not zero."""
+    """Run one command and print its outcome as JSON. A failure is raised, so the exit status is not zero."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -42,6 +60,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "report" and args.run_date:
         if "run_date" not in inspect.signature(all_queries()[args.name]).parameters:
             parser.error(f"{args.name} does not take a run date")
+    if args.command == "stream" and args.name == "fraud_alerts" and not args.since:
+        parser.error("fraud_alerts needs --since")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
     print(json.dumps(args.run(build_session(f"tillworks {args.command}"), args)))
@@ -65,10 +85,28 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> dict:
         return {args.name: write_files(report, args.output, file_format=args.format, mode=args.mode)}
 
 
+def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
+    return ingest_order_files(spark, args.landing, args.output, args.quarantine, options={"sep": args.sep})._asdict()
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> dict:
+    start, names = STREAMS[args.name]
+    folders = {name: join_path(args.data_dir, f"{name}.parquet") for name in names}
+    sources = [read_stream(spark, folders[name], SCHEMAS[name], files_per_batch=args.files_per_batch) for name in names]
+    options = {"folder": args.folder, "every": args.every}
+    if args.name == "clean_orders":
+        options["customers"] = table(spark, args.data_dir, "shop_customers")
+    if args.name == "fraud_alerts":
+        options["since"] = args.since
+    query = start(*sources, **options)
+    query.awaitTermination()
+    return {"last_batch": query.lastProgress and query.lastProgress.batchId}
+
+
 def _register_inputs(spark: SparkSession, data_dir: str | None, database: str) -> None:
     if data_dir:
         create_database(spark, database)
-        found = [table for table in INPUT_TABLES if exists(spark, join_path(data_dir, f"{table}.parquet"))]
+        found = [name for name in INPUT_TABLES if exists(spark, join_path(data_dir, f"{name}.parquet"))]
         register_raw_tables(spark, data_dir, database, found)
 
 
@@ -96,6 +134,21 @@ def _parser() -> argparse.ArgumentParser:
         nightly.add_argument(database, required=True)
     nightly.set_defaults(run=_run_nightly)
 
+    ingest = commands.add_parser("ingest_order_files", help=_summary(ingest_order_files))
+    for folder in ("--landing", "--output", "--quarantine"):
+        ingest.add_argument(folder, required=True)
+    ingest.add_argument("--sep", default=",")
+    ingest.set_defaults(run=_run_ingest)
+
+    stream = commands.add_parser("stream", help="Bring a streaming job up to date with the files that have landed.")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--data-dir", required=True, help="new files land in its folders <table>.parquet")
+    stream.add_argument("--folder", required=True, help="where the job keeps its checkpoint and its tables")
+    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--since", type=date.fromisoformat, help="for fraud_alerts: the first day that counts")
+    stream.set_defaults(run=_run_stream)
+
     report = commands.add_parser("report", help="Write the result of one query to a folder.")
     report.add_argument("name", choices=all_queries(), metavar="name", help="a name shown by the list command")
     report.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each table")

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillworks.core.paths import hadoop_path, join_path
+from tillworks.core.session import is_single_machine
 
 _stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
 
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
     return context.getCheckpointDir()

@@ -11,11 +11,10 @@ from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.operators.baskets import Baskets, frequent_pairs
 
-# What makes two products companions, how many the model keeps for each, and their weight against popularity.
+# What makes two products companions, and their weight against popularity.
 MIN_SHARED_BASKETS = 3
 MIN_LIFT = 5
 MIN_PULL = 0.01
-COMPANIONS_PER_PRODUCT = 20
 COMPANION_WEIGHT = 0.4
 
 RANKS_PER_ROW = 1024
@@ -61,11 +60,10 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
 
 
 def _companions(history: DataFrame) -> DataFrame:
-    """Each product's strongest companions. ``pull`` is decimal, so its sums and their ties are repeatable."""
+    """Each product's companions. ``pull``, the extra share of its baskets that hold one, is decimal to sum exactly."""
     baskets = Baskets.of(history)
     by_chance = F.col("baskets_a") / baskets.count * F.col("baskets_b")
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
-    strongest_first = Window.partitionBy("product_id").orderBy(F.desc("pull"), "companion")
     return (
         frequent_pairs(baskets, MIN_SHARED_BASKETS)
         .where(F.col("pair_baskets") > MIN_LIFT * by_chance)
@@ -73,8 +71,6 @@ def _companions(history: DataFrame) -> DataFrame:
         .select("excess", both_ways.alias("product_id", "companion", "baskets"))
         .select("product_id", "companion", (F.col("excess") / F.col("baskets")).cast("decimal(10,9)").alias("pull"))
         .where(F.col("pull") >= MIN_PULL)
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= COMPANIONS_PER_PRODUCT)
     )
 
 

@@ -13,6 +13,7 @@ from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 
+# These sizes only decide how the work is divided. Results do not depend on them.
 LARGE_BASKET = 32
 MAX_SET_ASIDE = 8
 PRODUCTS_PER_SHARD = 256
@@ -167,7 +168,10 @@ def _pairs_in_shards(large: DataFrame) -> DataFrame:
 
 
 def _partner_lists(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """One-product sets ``ids``, their commoner frequent partners ``rest`` in a basket, and how often that occurs."""
+    """One-product sets ``ids``, their commoner frequent partners ``rest`` in a basket, and how often that occurs.
+
+    A list cannot outgrow the number of frequent products, which is at most the mean basket size over ``min_share``.
+    """
     a_is_rarer = F.col("baskets_a") <= F.col("baskets_b")
     partners = pairs.select(
         F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("product_id"),

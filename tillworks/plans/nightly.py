@@ -7,6 +7,7 @@ import logging
 import threading
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillworks.core.paths import join_path, read_note, write_note
@@ -76,7 +77,7 @@ class _Progress:
         self._lock = threading.Lock()
         try:
             note = json.loads(read_note(spark, path))
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, Py4JJavaError):
             note = {}
         self.finished: dict[str, RowCounts] = note["finished"] if note.get("settings") == settings else {}
 

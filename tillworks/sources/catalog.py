@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.core.paths import join_path
+from tillworks.core.paths import absolute, exists, join_path
 from tillworks.sources.files import LOSSLESS_WRITE_OPTIONS, counted
 from tillworks.sources.schemas import SCHEMAS
 
@@ -56,6 +56,7 @@ def publish_table(
     """
     if mode.lower() == "ignore" and table_exists(rows.sparkSession, database, table):
         return 0
+    path = absolute(rows.sparkSession, path)
     rows, counter = counted(rows.repartition(*bucket_by) if bucket_by else rows)
     writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
     if bucket_by:
@@ -67,11 +68,14 @@ def publish_table(
 
 
 def register_raw_tables(spark: SparkSession, data_dir: str, database: str, tables: Iterable[str]) -> None:
-    """Make ``<data_dir>/<table>.parquet`` readable as ``<database>.<table>``, without copying anything."""
+    """Make ``<data_dir>/<table>.parquet`` readable as ``<database>.<table>``, unless that table exists already."""
     for table in tables:
+        path = absolute(spark, join_path(data_dir, f"{table}.parquet"))
+        if not exists(spark, path):
+            raise FileNotFoundError(path)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({SCHEMAS[table]}) USING parquet LOCATION :path",
-            args={"path": join_path(data_dir, f"{table}.parquet")},
+            args={"path": path},
         )
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.core.paths import join_path
 from tillworks.core.scratch import new_folder, temporary_stages
+from tillworks.core.session import is_single_machine, overridden
 
 # Without a watermark, state outgrows the heap, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
@@ -64,18 +64,15 @@ def start(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", join_path(folder, "checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _start_lock, _state_on_disk(spark):
+    # A query copies the session's settings when it starts, so they need to hold only for that moment.
+    with _start_lock, overridden(spark, _state_settings(spark)):
         return writer.foreachBatch(store).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so these need to hold only for that moment."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and on one machine more of them than cores only add overhead.
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
