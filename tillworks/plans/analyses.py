@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.core.paths import join_path
 from tillworks.core.scratch import materialize
+from tillworks.core.session import concurrently
 from tillworks.operators import trends
 from tillworks.operators.churn import churn_risk
 from tillworks.operators.customers import top_customers_by_country
@@ -46,29 +49,43 @@ def engagement_profile_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 
 @audited
 def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
-    """Publish the seven sales reports, each as ``<job name>_<report>``."""
-    reports = sales_reports(*read_inputs(spark, config, "shop_orders", "order_items", "products", "sales_archive"))
-    outputs = {
-        f"{config.job_name}_{name}": Output(rows, join_path(config.folder, name)) for name, rows in reports.items()
-    }
-    return publish(spark, config, outputs)
-
+    """Publish seven reports on peak months, top spenders, growth, retention and segments.
 
-def sales_reports(orders: DataFrame, items: DataFrame, products: DataFrame, archive: DataFrame) -> dict[str, DataFrame]:
-    """The seven sales reports, by name.
-
-    The live lines are joined once and the top spenders chosen once. The archive needs only casts, so each report
-    scans the columns that it needs of it in place.
+    Each table is named ``<job name>_<report>``. The live lines are joined once and the top spenders chosen once. The
+    archive needs only casts, so each report scans the columns that it needs of it in place.
     """
+    orders, items, products, archive = read_inputs(
+        spark, config, "shop_orders", "order_items", "products", "sales_archive"
+    )
     live = materialize(sales_lines(orders, items, products))
     sales = all_sales(live, archive)
-    months = materialize(trends.spender_months(sales, products))
-    return {
-        "peak_sales_months": trends.peak_sales_months(sales),
-        "top_spender_purchases": trends.top_spender_purchases(months, ordered=False),
-        "customer_monthly_trend": trends.customer_monthly_trend(sales, ordered=False),
-        "yearly_retention": trends.yearly_retention(sales),
-        "product_monthly_growth": trends.product_monthly_growth(sales, products, ordered=False),
-        "top_spender_yoy": trends.top_spender_yoy(months, ordered=False),
-        "customer_segments": customer_segments(live),
+
+    def on_everyone() -> RowCounts:
+        return _publish_reports(
+            spark,
+            config,
+            customer_monthly_trend=trends.customer_monthly_trend(sales, ordered=False),
+            product_monthly_growth=trends.product_monthly_growth(sales, products, ordered=False),
+            peak_sales_months=trends.peak_sales_months(sales),
+            yearly_retention=trends.yearly_retention(sales),
+            customer_segments=customer_segments(live),
+        )
+
+    def on_top_spenders() -> RowCounts:
+        months = materialize(trends.spender_months(sales, products))
+        return _publish_reports(
+            spark,
+            config,
+            top_spender_purchases=trends.top_spender_purchases(months, ordered=False),
+            top_spender_yoy=trends.top_spender_yoy(months, ordered=False),
+        )
+
+    counts = concurrently(spark, operator.call, [on_everyone, on_top_spenders])
+    return counts[on_everyone] | counts[on_top_spenders]
+
+
+def _publish_reports(spark: SparkSession, config: JobConfig, **reports: DataFrame) -> RowCounts:
+    outputs = {
+        f"{config.job_name}_{name}": Output(rows, join_path(config.folder, name)) for name, rows in reports.items()
     }
+    return publish(spark, config, outputs)
