@@ -28,12 +28,14 @@ def test_components_of_every_shape(frame):
     assert sorted(found.values()) == [list(members) for members in expected]
 
 
-def test_hops_along_a_long_chain_count_from_the_nearer_source(frame):
+@pytest.mark.parametrize("links_per_task", [300, 10_000])
+def test_hops_along_a_long_chain_count_from_the_nearer_source(frame, links_per_task):
     links = frame(
         "component int, member bigint, group string, is_source boolean",
         *((0, member, group, member in (0, 700)) for member, group in chain(range(1000))),
     )
-    assert rows_of(hops_from_sources(links)) == [(member, min(member, abs(member - 700))) for member in range(1000)]
+    hops = hops_from_sources(links, links_per_task=links_per_task)
+    assert rows_of(hops) == [(member, min(member, abs(member - 700))) for member in range(1000)]
 
 
 @pytest.mark.parametrize("links_per_task", [0, 40])

@@ -8,15 +8,15 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import RUN_DATE, assert_same_rows, land, rows_of, run_sql, write_shop
+from tests.support import RUN_DATE, assert_matches_sql, assert_same_rows, land, rows_of, run_sql, write_shop
 from tillworks import cli
 from tillworks.operators.quality import DataQualityError
 from tillworks.plans import analyses, nightly, prepare
 from tillworks.plans.job import JobConfig, audited
 from tillworks.plans.quarantine import order_quarantine_job
-from tillworks.queries import customers_sql, jobs_sql, quality_sql
+from tillworks.queries import customers_sql, engagement_sql, jobs_sql, quality_sql
 from tillworks.queries.jobs import job_audit_log
-from tillworks.queries.shop import Workspace, table
+from tillworks.queries.shop import Workspace, run_and_read, table
 from tillworks.sources.audit import read_audit_log
 from tillworks.sources.catalog import publish_table, read_table
 from tillworks.sources.schemas import INPUT_TABLES, ORDERS
@@ -80,6 +80,11 @@ def test_the_audit_log_holds_counts_and_ordered_times(spark, data_dir):
     assert all(row.start_time <= row.end_time <= row.log_ts for row in log)
 
 
+def test_the_older_profile_layout_can_be_published_too(spark, data_dir):
+    published = run_and_read(spark, data_dir, analyses.chained_profile_job, *INPUT_TABLES, run_date=RUN_DATE)
+    assert_matches_sql(published, data_dir, engagement_sql.ENGAGEMENT_PROFILE_CHAINED)
+
+
 def test_quarantine_reports_its_rows_by_reason(spark, data_dir):
     config = Workspace(spark).job_config("rejected", data_dir, "shop_orders", "shop_customers")
     _, expected = run_sql(data_dir, f"SELECT reason, count(*) FROM ({quality_sql.ORDER_QUARANTINE}) GROUP BY reason")

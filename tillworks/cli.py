@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tillworks.core.paths import exists, join_path
 from tillworks.core.scratch import temporary_stages
 from tillworks.core.session import build_session
+from tillworks.plans.analyses import chained_profile_job
 from tillworks.plans.exchange import ingest_order_files
 from tillworks.plans.job import JobConfig
 from tillworks.plans.nightly import ANALYSES, PREPARATION, nightly_refresh
@@ -33,6 +34,7 @@ from tillworks.streaming.usage import start_abandoned_carts, start_usage_session
 JOBS = {
     PREPARATION: prepare_tables_job,
     **ANALYSES,
+    "chained_profile_job": chained_profile_job,
     "customer_quarantine_job": customer_quarantine_job,
     "order_quarantine_job": order_quarantine_job,
 }

@@ -17,6 +17,7 @@ from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import materialize, materialize_observed
 
 LINKS_PER_TASK = 10_000
+MAX_LINKS_PER_TASK = 500_000
 PASSES_PER_STAGE = 3
 
 
@@ -52,11 +53,13 @@ def hops_from_sources(links: DataFrame, *, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` also needs ``component`` and the member's ``is_source``, and every component must hold a source. Large
     components advance by one hop per pass, with joins. Once at most ``links_per_task`` of a component's links are
-    left, a single task finishes it, so that a long chain does not cost a pass per hop.
+    left, a single task finishes it, so that a long chain does not cost a pass per hop. A component that outlasts
+    several passes is long and thin, so that allowance doubles with each pass, up to ``MAX_LINKS_PER_TASK``.
     """
     found = []
     for hops in itertools.count():
-        sizes = links.groupBy("component").agg((F.count("*") > links_per_task).alias("is_large"))
+        allowance = min(links_per_task * 2**hops, MAX_LINKS_PER_TASK)
+        sizes = links.groupBy("component").agg((F.count("*") > allowance).alias("is_large"))
         sized, observed = materialize_observed(skew_join(links, sizes, "component"), large=F.count_if("is_large"))
         found.append(_searched_in_tasks(sized.where(~F.col("is_large")), hops))
         if not observed["large"]:

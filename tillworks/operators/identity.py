@@ -70,6 +70,7 @@ def similar_records(customers: DataFrame, *, crowded_postcode: int = CROWDED_POS
 
     shorter = _remainders(names, growing=False).toDF("zip_code", "name_a", "remainder")
     longer = _remainders(names, growing=True).toDF("zip_code", "name_b", "remainder")
+    # Spark's size estimates ignore that each name became many rows, so it must not be left to broadcast them.
     similar = (
         longer.join(shorter.hint("merge"), ["zip_code", "remainder"])
         .select("zip_code", "name_a", "name_b")
@@ -89,17 +90,7 @@ def similar_records(customers: DataFrame, *, crowded_postcode: int = CROWDED_POS
 
 def _remainders(names: DataFrame, *, growing: bool) -> DataFrame:
     """Hashes of what each mask leaves of a name, taking it as the longer name of a pair if ``growing``."""
-    sizes = range(-1, MAX_EDITS + 1) if growing else [0]
-    growths = [(one, two) for one in sizes for two in sizes if one + two >= 0 and abs(one) + abs(two) <= MAX_EDITS]
-    by_length = [Mask(0, NAME_PARTS, NAME_PARTS, NAME_PARTS, one, two) for one, two in growths if two == 0]
-    by_parts = [
-        Mask(first, first + 1, second, second + 1, one, two)
-        for first, second in combinations(range(NAME_PARTS), 2)
-        for one, two in growths
-        if second > first + 1 or two == 0
-    ]
-    masks = F.when(F.col("crowded"), _literal(by_parts)).otherwise(_literal(by_length))
-
+    masks = F.when(F.col("crowded"), _literal(_part_masks(growing))).otherwise(_literal(_whole_masks(growing)))
     growth = F.col("first_growth") + F.col("second_growth")
     length = F.length("name") - growth
 
@@ -119,5 +110,26 @@ def _remainders(names: DataFrame, *, growing: bool) -> DataFrame:
     return masked.select("zip_code", "name", remainder)
 
 
+def _growths(growing: bool) -> list[tuple[int, int]]:
+    """The changes in the lengths of two stretches that two edits can make without shortening the name."""
+    sizes = range(-1, MAX_EDITS + 1) if growing else [0]
+    return [(one, two) for one in sizes for two in sizes if one + two >= 0 and abs(one) + abs(two) <= MAX_EDITS]
+
+
+def _part_masks(growing: bool) -> list[Mask]:
+    """Masks for every two parts of a name. Neighbouring parts form one stretch, so only the first needs to grow."""
+    return [
+        Mask(first, first + 1, second, second + 1, one, two)
+        for first, second in combinations(range(NAME_PARTS), 2)
+        for one, two in _growths(growing)
+        if second > first + 1 or two == 0
+    ]
+
+
+def _whole_masks(growing: bool) -> list[Mask]:
+    """Masks that leave nothing of a name but its length."""
+    return [Mask(0, NAME_PARTS, NAME_PARTS, NAME_PARTS, one, two) for one, two in _growths(growing) if two == 0]
+
+
 def _literal(masks: list[Mask]) -> Column:
     return F.expr(f"array({', '.join(f'struct{tuple(mask)}' for mask in masks)})")

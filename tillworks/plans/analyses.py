@@ -1,4 +1,4 @@
-"""The five analysis jobs. Each returns the number of rows that it wrote to each table."""
+"""The analysis jobs. Each returns the number of rows that it wrote to each table."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from tillworks.core.session import concurrently
 from tillworks.operators import trends
 from tillworks.operators.churn import churn_risk
 from tillworks.operators.customers import top_customers_by_country
-from tillworks.operators.engagement import engagement_profile
+from tillworks.operators.engagement import engagement_profile, engagement_profile_chained
 from tillworks.operators.fraud import high_risk_customers
 from tillworks.operators.sales import all_sales, sales_lines
 from tillworks.operators.segments import customer_segments
@@ -47,6 +47,13 @@ def engagement_profile_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     return publish_result(spark, config, engagement_profile(*inputs, as_of=config.run_date, ordered=False))
 
 
+@audited
+def chained_profile_job(spark: SparkSession, config: JobConfig) -> RowCounts:
+    """Publish the engagement profile in its older layout, for readers that still depend on it."""
+    inputs = read_inputs(spark, config, "campaign_responses", "shop_orders", "support_tickets")
+    return publish_result(spark, config, engagement_profile_chained(*inputs, as_of=config.run_date))
+
+
 @audited
 def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish seven reports on peak months, top spenders, growth, retention and segments.
