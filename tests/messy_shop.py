@@ -28,6 +28,7 @@ OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 15, 30, 60, 75, 6
 NUDGES = [timedelta(microseconds=microseconds) for microseconds in (0, 0, 0, 1, -1)]
 
 CUSTOMER_IDS = [*range(-1, 22), *[1] * 12, *[2, 3, 4] * 3, 2**40]
+LAPSED = range(5, 11)
 PRODUCT_IDS = [*range(1, 19), *[1, 2, 3] * 4, 2**40]
 EMAILS = ["a@b.c", " A@B.c ", "a@bcd", "a@b@c", "a@bc", "", "\tÉ@ü.example"]
 EMAILS += [f"user{n}@shop.example" for n in range(40)]
@@ -52,8 +53,8 @@ def messy_shop(seed):
     def some(values, nulls=0.07):
         return None if rng.random() < nulls else rng.choice(values)
 
-    def time(nulls=0.05):
-        return some([rng.choice(MOMENTS) + rng.choice(OFFSETS) + rng.choice(NUDGES)], nulls)
+    def time(nulls=0.05, moments=MOMENTS):
+        return some([rng.choice(moments) + rng.choice(OFFSETS) + rng.choice(NUDGES)], nulls)
 
     def table(count, make_row, copies=0.1):
         rows = [make_row(number) for number in range(count)]
@@ -68,7 +69,8 @@ def messy_shop(seed):
         return (some(sorted(set(CUSTOMER_IDS))[:-3]), *names, some(EMAILS), some(PHONES), *place, country, time())
 
     def order_state():
-        return (some(CUSTOMER_IDS), time(), some(STATUSES), some(AMOUNTS))
+        buyer = some(CUSTOMER_IDS)
+        return (buyer, time(moments=MOMENTS[:2] if buyer in LAPSED else MOMENTS), some(STATUSES), some(AMOUNTS))
 
     def change(number):
         return (number, rng.choice([*range(195, 220), *[200] * 12]), time(0), rng.choice("IUUDd"), *order_state())

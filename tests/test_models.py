@@ -1,4 +1,7 @@
-"""The models beat simple baselines on held-out data, and nothing from the held-out period leaks into them."""
+"""The models beat simple baselines on held-out data, and nothing from the held-out period leaks into them.
+
+Addresses, emails and texts that a test writes out are made up.
+"""
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta

@@ -94,6 +94,7 @@ def test_query_matches_its_definition(results, shops, name, shop):
         assert isinstance(results[name, shop].exception(), DataQualityError)
         return
     columns, rows = results[name, shop].result()
+    assert rows or shop != "messy", "The messy shop must give every query something to get wrong."
     if sql := definition(name):
         expected_columns, expected_rows = run_sql(shops[shop], sql)
         assert columns == expected_columns

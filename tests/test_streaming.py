@@ -1,4 +1,4 @@
-"""The streaming jobs under stops, repeated batches and late rows."""
+"""The streaming jobs under stops, repeated batches and late rows. The addresses are made up."""
 
 from datetime import date
 
