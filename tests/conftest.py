@@ -14,6 +14,8 @@ from tillworks.core.session import build_session, overridden
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # Small tables would otherwise be merged into one partition, which hides mistakes at partition borders.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.driver.memory": "6g",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

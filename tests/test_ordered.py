@@ -1,4 +1,4 @@
-"""Block-wise windows give the results of plain windows."""
+"""Block-wise windows give the results of plain windows, and spread a busy key over many tasks."""
 
 import random
 
@@ -7,7 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillworks.core.ordered import exact_median, running, running_by_range, with_previous
+from tillworks.core.ordered import exact_median, running, with_previous
+from tillworks.operators.timeline import state_at
+
+
+@pytest.fixture(autouse=True)
+def many_blocks(configure):
+    """Small tables would otherwise fit into a single block."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"})
 
 
 @pytest.fixture
@@ -18,27 +25,24 @@ def rows(frame):
     return frame("key string, position int, value int", *made)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
+@pytest.mark.parametrize("blocks", ["1", "7", "60"])
 @pytest.mark.parametrize("aggregate", [F.sum, F.max])
-def test_running_aggregates(rows, block_size, aggregate):
-    block = F.floor(F.col("position") / block_size)
-    blockwise = running(rows, {"value": aggregate}, keys=["key"], order=["position"], block=block)
+def test_running_aggregates(rows, configure, blocks, aggregate):
+    configure({"spark.sql.shuffle.partitions": blocks})
     plain = rows.withColumn("value", aggregate("value").over(Window.partitionBy("key").orderBy("position")))
-    assert rows_of(blockwise) == rows_of(plain)
+    assert rows_of(running(rows, {"value": aggregate}, keys=["key"], order=["position"])) == rows_of(plain)
 
 
 def test_the_previous_row_is_found_across_blocks(rows):
-    block = F.floor(F.col("position") / 5)
-    marked = with_previous(rows, keys=["key"], order=["position"], block=block, carry=["value"])
+    marked = with_previous(rows, keys=["key"], order=["position"], carry=["value"])
     lagged = F.lag("value").over(Window.partitionBy("key").orderBy("position"))
     assert rows_of(marked, "position", "previous.value") == rows_of(rows, "position", lagged)
 
 
-def test_a_running_total_over_the_whole_table_spans_several_ranges(rows, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_running_total_can_span_the_whole_table(rows):
     order = [F.desc("key"), "position"]
     plain = rows.withColumn("value", F.sum("value").over(Window.orderBy(*order)))
-    assert rows_of(running_by_range(rows, {"value": F.sum}, order=order)) == rows_of(plain)
+    assert rows_of(running(rows, {"value": F.sum}, order=order)) == rows_of(plain)
 
 
 def test_the_median_is_exact_for_spread_close_and_equal_values(frame):
@@ -48,3 +52,12 @@ def test_the_median_is_exact_for_spread_close_and_equal_values(frame):
     rows = frame("key int, value double", *made)
     plain = rows.groupBy("key").agg(F.count("*"), F.median("value"))
     assert_same_rows(exact_median(rows, ["key"], "value").collect(), plain.collect())
+
+
+@pytest.mark.parametrize(("inclusive", "seen"), [(True, 20_000), (False, None)])
+def test_one_customer_with_everything_at_one_instant_is_still_spread_out(spark, inclusive, seen):
+    moments = spark.range(20_000).selectExpr("id", "1 AS customer_id", "TIMESTAMP_NTZ '2025-06-01' AS at")
+    states = state_at(moments, moments.withColumn("events", F.lit(1)), {"events": F.sum}, inclusive=inclusive)
+    per_task = states.withColumn("task", F.spark_partition_id()).groupBy("task", "events").count().collect()
+    assert {row.events for row in per_task} == {seen}
+    assert sum(row["count"] for row in per_task) == 20_000 > 4 * max(row["count"] for row in per_task)

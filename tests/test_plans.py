@@ -70,8 +70,8 @@ def test_engagement_profiles_need_no_join(plan):
 def test_timelines_are_never_sorted_by_key_alone_or_joined_on_a_range(plan, query):
     text = plan(query)
     windows = [line for line in text.splitlines() if " Window [" in line]
-    # A window runs within an hour's block, over block summaries, or over one row per day.
-    assert windows and all(re.search(r"_block#\d+L\], \[|\[(_block|day)#\d+L? ASC", window) for window in windows)
+    # A window runs within a block, over block summaries, or over one row per day.
+    assert windows and all(re.search(r"_block#\d+\], \[|\[(_block|day)#\d+ ASC", window) for window in windows)
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 

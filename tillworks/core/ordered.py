@@ -1,8 +1,9 @@
-"""Running totals, predecessors and ranks that never put a whole group into one task.
+"""Running totals, predecessors and medians that never put a whole group into one task.
 
-A plain window sends all rows of a key to one task, which fails for an account that owns a third of a table. Here
-each key's rows are cut into blocks along the sort order, such as the hours of a timeline. Windows run within the
-blocks, and a second window, over one summary row per block, supplies what each block inherits from earlier ones.
+A plain window sends all rows of a key to one task, which fails for an account that owns a third of a table. Here the
+rows are cut into ranges of even size along the key and the sort order, so a busy key spans many of these blocks.
+Windows run within the blocks, and a second window, over one summary row per key and block, supplies what each block
+inherits from earlier ones.
 """
 
 from __future__ import annotations
@@ -17,30 +18,31 @@ from tillworks.core.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
-BLOCKS_PER_DOUBLING = 256
-
 
 def running(
     rows: DataFrame,
     aggregates: Mapping[str, Aggregate],
     *,
-    keys: Sequence[str],
+    keys: Sequence[str] = (),
     order: Sequence[Column | str],
-    block: Column,
     include_current: bool = True,
 ) -> DataFrame:
     """Replace each column in ``aggregates`` by its aggregate over the key's rows so far, in ``order``.
 
     An aggregate must give the same result when applied to partial results, as ``F.sum``, ``F.min`` and ``F.max``
-    do. ``block`` must never fall along ``order``.
+    do. Rows that tie in ``order`` stay in one block, so large ties should be merged first. Without ``keys``, the
+    aggregates run over the whole table.
     """
-    blocked = rows.withColumn("_block", block)
+    # The ranges are chosen from a sample, so the assignment is stored before it is read twice.
+    blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         blocked.groupBy(*keys, "_block")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
         .withColumns({name: aggregate(name).over(earlier_blocks) for name, aggregate in aggregates.items()})
-        .withColumn("_inherited", F.lit(True))
+        .withColumn("_inherited", F.count("*").over(earlier_blocks) > 0)
+        .where("_inherited")
     )
     so_far = (
         Window.partitionBy(*keys, "_block")
@@ -50,65 +52,35 @@ def running(
     return (
         stack([blocked, inherited])
         .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
-        .where(F.col("_inherited").isNull())
+        .where(F.isnull("_inherited"))
         .drop("_block", "_inherited")
     )
 
 
 def with_previous(
-    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str] = ()
+    rows: DataFrame, *, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """Add the struct ``previous``: the ``order`` and ``carry`` columns of the key's preceding row, or null.
 
     ``order`` must tell a key's rows apart.
     """
     marked = rows.withColumn("previous", F.struct(*order, *carry))
-    return running(marked, {"previous": F.max}, keys=keys, order=order, block=block, include_current=False)
-
-
-def magnitude_block(value: Column | str) -> Column:
-    """A block for rows in rising order of a value that is not negative. Each block spans about 0.3 percent."""
-    return F.floor(F.log1p(value) / F.log(F.lit(2)) * BLOCKS_PER_DOUBLING)
+    return running(marked, {"previous": F.max}, keys=keys, order=order, include_current=False)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``count`` and the ``median`` of a value that is never null or negative.
+    """Per key, the ``count`` and the ``median`` of a value that is never null.
 
-    The built-in median holds all of a key's values in one task's memory. Here a histogram finds the blocks that hold
-    the middle, and only their values are sorted.
+    The built-in median would hold all of a key's values in one task's memory.
     """
-    blocked = rows.select(F.struct(*keys).alias("_key"), magnitude_block(value).alias("_block"), value)
-    whole_key = Window.partitionBy("_key")
-    size, before = F.col("_size"), F.col("_before")
-    middles = (F.floor((F.col("count") + 1) / 2), F.floor(F.col("count") / 2) + 1)
-    holds_middle = (before < middles[1]) & (before + size >= middles[0])
-    middle_blocks = (
-        blocked.groupBy("_key", "_block")
-        .agg(F.count("*").alias("_size"))
-        .withColumn("count", F.sum(size).over(whole_key))
-        .withColumn("_before", F.sum(size).over(whole_key.orderBy("_block")) - size)
-        .where(holds_middle)
-    )
-    within_block = Window.partitionBy("_key", "_block").orderBy(value)
+    keyed = rows.select(F.struct(*keys).alias("_key"), value)
+    frequencies = keyed.groupBy("_key", value).agg(F.count("*").alias("_equal"), F.count("*").alias("_at_most"))
+    cumulative = running(frequencies, {"_at_most": F.sum}, keys=["_key"], order=[value])
+    half = F.col("count") / 2
     return (
-        skew_join(blocked, middle_blocks.drop("_size"), ["_key", "_block"])
-        .groupBy("_key", "_block", "count", "_before", value)
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_before", before + F.sum(size).over(within_block) - size)
-        .where(holds_middle)
+        skew_join(cumulative, keyed.groupBy("_key").count(), "_key")
+        .where((F.col("_at_most") - F.col("_equal") <= half) & (half <= F.col("_at_most")))
         .groupBy("_key", "count")
         .agg(F.avg(value).alias("median"))
         .select("_key.*", "count", "median")
     )
-
-
-def running_by_range(
-    rows: DataFrame, aggregates: Mapping[str, Aggregate], *, order: Sequence[Column | str], keys: Sequence[str] = ()
-) -> DataFrame:
-    """``running`` for an order that has no natural blocks, or that spans the whole table.
-
-    Range partitioning supplies blocks of even size. Its bounds come from a sample, so the assignment is stored
-    before it is read twice.
-    """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return running(ranged, aggregates, keys=keys, order=order, block=F.col("_range")).drop("_range")

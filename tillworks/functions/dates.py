@@ -62,7 +62,7 @@ def month_number(time: Column | str) -> Column:
     return F.year(time) * 12 + F.month(time)
 
 
-def time_slot(time: Column | str, minutes: int = 60) -> Column:
+def time_slot(time: Column | str, minutes: int) -> Column:
     """The number of the slot that holds a time, when every day is cut into slots of ``minutes``."""
     if MINUTES_PER_DAY % minutes:
         raise ValueError(f"A day cannot be cut into slots of {minutes} minutes.")

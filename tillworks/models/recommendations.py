@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
-from tillworks.core.ordered import running_by_range
+from tillworks.core.ordered import running
 from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.operators.baskets import Baskets, frequent_pairs
@@ -38,7 +38,7 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
     shares = history.groupBy("product_id").agg(
         (F.count("*") / overall["purchases"]).alias("share"), F.lit(1).alias("sales_rank")
     )
-    ranked = materialize(running_by_range(shares, {"sales_rank": F.sum}, order=[F.desc("share"), "product_id"]))
+    ranked = materialize(running(shares, {"sales_rank": F.sum}, order=[F.desc("share"), "product_id"]))
 
     suggested = skew_join(owned, _companions(history), "product_id").select(
         "customer_id", F.col("companion").alias("product_id"), (F.col("times") * F.col("pull")).alias("pull")

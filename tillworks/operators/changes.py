@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import skew_join, stack, zero_filled
 from tillworks.core.ordered import running, with_previous
 from tillworks.functions.conditions import present
-from tillworks.functions.dates import month_label, month_of, time_slot
+from tillworks.functions.dates import month_label, month_of
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.cleaning import ORDER_COLUMNS
 
@@ -50,14 +50,13 @@ def status_history(changes: DataFrame) -> DataFrame:
     states = changes.select(
         "order_id", *CHANGE_ORDER, F.when(~deleted, F.col("status")).alias("status"), deleted.alias("is_deleted")
     ).distinct()
-    in_order = {"keys": ["order_id"], "order": CHANGE_ORDER, "block": time_slot("changed_at")}
     continues = F.col("previous.status").eqNullSafe(F.col("status")) & (
         F.col("previous.is_deleted") == F.col("is_deleted")
     )
-    marked = with_previous(states, carry=["status", "is_deleted"], **in_order).select(
+    marked = with_previous(states, keys=["order_id"], order=CHANGE_ORDER, carry=["status", "is_deleted"]).select(
         *states.columns, F.when(continues, 0).otherwise(1).alias("version_no")
     )
-    numbered = running(marked, {"version_no": F.sum}, **in_order)
+    numbered = running(marked, {"version_no": F.sum}, keys=["order_id"], order=CHANGE_ORDER)
 
     # Every change counts in its own period, and is also a candidate for the end of the period before.
     own = F.col("periods_back") == 0

@@ -12,7 +12,7 @@ from tillworks.core.joins import one_row, skew_join, stack, zero_filled
 from tillworks.core.ordered import running
 from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
-from tillworks.functions.dates import day_of, days, time_slot
+from tillworks.functions.dates import day_of, days
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.fraud import DEFAULT_RULE, SIGNALS, FraudRule
 from tillworks.operators.timeline import lasting, lasting_distinct, leading_up_to, state_at, timed
@@ -82,13 +82,8 @@ def first_flagged_moments(events: DataFrame, *, rule: FraudRule = DEFAULT_RULE)
         .groupBy("customer_id", "ip_address")
         .agg(F.min("at").alias("at"), F.lit(1).alias("unique_ips"))
     )
-    totals = running(
-        _net_changes(stack([events, new_addresses])),
-        dict.fromkeys(SIGNALS, F.sum),
-        keys=["customer_id"],
-        order=["at"],
-        block=time_slot("at"),
-    )
+    changes = _net_changes(stack([events, new_addresses]))
+    totals = running(changes, dict.fromkeys(SIGNALS, F.sum), keys=["customer_id"], order=["at"])
     return (
         totals.where(rule.holds())
         .groupBy("customer_id")

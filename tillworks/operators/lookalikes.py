@@ -11,7 +11,7 @@ from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 
 FINGERPRINT = tuple(f"bits_{word}" for word in range(4))
-SHARDS_PER_RARITY = 256
+RAREST_FIRST = ("buyers", "product_id")
 ROUNDING_ROOM = 1e-6
 
 
@@ -59,17 +59,11 @@ def _rarest_products(owned: DataFrame, similarity: float, min_products: int) ->
         )
         .where(F.col("size") >= min_products)
     )
-    # Any order works if all customers use the same one. This one is by rough popularity, in blocks of bounded number.
-    rarity = F.floor(2 * F.log2(F.count("*"))) * SHARDS_PER_RARITY + F.pmod(F.hash("product_id"), SHARDS_PER_RARITY)
-    rated = skew_join(owned, owned.groupBy("product_id").agg(rarity.alias("rarity")), "product_id")
+    rated = skew_join(owned, owned.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id")
     placed = running(
-        rated.withColumn("position", F.lit(1)),
-        {"position": F.sum},
-        keys=["customer_id"],
-        order=["product_id"],
-        block=F.col("rarity"),
+        rated.withColumn("position", F.lit(1)), {"position": F.sum}, keys=["customer_id"], order=RAREST_FIRST
     )
-    return skew_join(placed.drop("rarity"), sets, "customer_id").where(_in_prefix(similarity, similarity))
+    return skew_join(placed.drop("buyers"), sets, "customer_id").where(_in_prefix(similarity, similarity))
 
 
 def _candidates(rarest: DataFrame, similarity: float) -> DataFrame:

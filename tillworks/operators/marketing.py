@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import stack
 from tillworks.core.ordered import with_previous
 from tillworks.functions.conditions import present
-from tillworks.functions.dates import time_slot
 from tillworks.operators.cleaning import paid_orders
 from tillworks.operators.engagement import CLICKED, OPENED, UNSUBSCRIBED, flatten_interactions
 from tillworks.operators.timeline import state_at, timed
@@ -74,7 +73,7 @@ def journey_steps(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
     touches = timed(flatten_interactions(campaigns), "occurred_at", "channel").where(present("channel"))
     events = stack([touches, timed(orders, "order_date")]).distinct().withColumn("is_purchase", F.isnull("channel"))
     return (
-        with_previous(events, keys=["customer_id"], order=["at", "is_purchase", "channel"], block=time_slot("at"))
+        with_previous(events, keys=["customer_id"], order=["at", "is_purchase", "channel"])
         .where(present("previous.channel") | present("channel"))
         .groupBy(F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
         .agg(F.count("*").alias("steps"))

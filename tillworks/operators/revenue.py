@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join
-from tillworks.core.ordered import running_by_range
+from tillworks.core.ordered import running
 from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.money import SALES_TOTAL
@@ -64,7 +64,7 @@ def product_revenue_classes(sales: DataFrame) -> DataFrame:
         .where(F.col("total_sales") > 0),
         sales=F.sum("total_sales"),
     )
-    ranked = running_by_range(
+    ranked = running(
         totals.withColumns({"sales_rank": F.lit(1), "cumulative": F.col("total_sales")}),
         {"sales_rank": F.sum, "cumulative": F.sum},
         order=[F.desc("total_sales"), "product_id"],

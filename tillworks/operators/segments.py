@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import stack, zero_filled
-from tillworks.core.ordered import magnitude_block, running
+from tillworks.core.ordered import running
 from tillworks.core.scratch import materialize_observed
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.dates import last_days, month_label, month_number, month_of, run_day
@@ -99,9 +99,7 @@ def rfm_scores(orders: DataFrame, *, as_of: date | None = None, days: int = 365,
         .groupBy("figure", "value")
         .agg(F.count("*").alias("equal"), F.count("*").alias("at_most"))
     )
-    cumulative = running(
-        frequencies, {"at_most": F.sum}, keys=["figure"], order=["value"], block=magnitude_block("value")
-    )
+    cumulative = running(frequencies, {"at_most": F.sum}, keys=["figure"], order=["value"])
     buyers = F.lit(observed["buyers"])
     worse = F.when(F.col("figure") == "recency_days", buyers - F.col("at_most")).otherwise(
         F.col("at_most") - F.col("equal")

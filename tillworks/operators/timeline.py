@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.ordered import Aggregate, running
 from tillworks.functions.conditions import present
-from tillworks.functions.dates import day_of, days, time_slot
+from tillworks.functions.dates import day_of, days
 
 
 def timed(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
@@ -64,10 +64,10 @@ def state_at(
     ``inclusive`` also counts events at the very moment. ``F.sum`` over changes gives trailing totals, and ``F.max``
     over a struct that starts with the time gives an as-of join.
     """
-    timeline = stack([moments.withColumn("_moment", F.lit(True)), events.select("customer_id", "at", *aggregates)])
+    merged = (aggregate(name).alias(name) for name, aggregate in aggregates.items())
+    per_instant = events.groupBy("customer_id", "at").agg(*merged)
+    # The hash marks a row as a moment, and lets many moments at one instant spread over several blocks.
+    timeline = stack([moments.withColumn("_moment", F.hash(*moments.columns)), per_instant])
     tie_break = F.asc_nulls_first("_moment") if inclusive else F.asc_nulls_last("_moment")
-    return (
-        running(timeline, aggregates, keys=["customer_id"], order=["at", tie_break], block=time_slot("at"))
-        .where("_moment")
-        .drop("_moment")
-    )
+    states = running(timeline, aggregates, keys=["customer_id"], order=["at", tie_break])
+    return states.where(present("_moment")).drop("_moment")
