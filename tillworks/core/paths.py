@@ -48,16 +48,21 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short text as one file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store ``content`` as one file."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as one file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text stored by ``write_note``; empty if there is none."""
     file_system, location = hadoop_path(spark, path)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillworks.core.paths import hadoop_path, join_path
 from tillworks.core.session import is_single_machine
 
-_stages_made: ContextVar[list[str] | None] = ContextVar("stages_made", default=None)
+# For each open ``temporary_stages`` block, outermost first, the folders that it will remove.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,23 +38,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return join_path(shared_folder(spark), f"tillworks-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, *, outlast: bool = False, compression: str = "snappy"
+) -> DataFrame:
     """Compute ``rows`` once, into Parquet, and return a scan of the files, in ``spark`` if that is given.
 
     This cuts the lineage like ``checkpoint()``, and later plans also get column pruning and the true data size.
+    With ``outlast``, the files survive the innermost ``temporary_stages`` block.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    if (made := _stages_made.get()) is not None:
-        made.append(folder)
+    if owners := _open_blocks.get()[: -1 if outlast else None]:
+        owners[-1].append(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning whole-table aggregates that are taken during the same pass."""
+def materialize_observed(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store`` the rows, also returning whole-table aggregates that are taken during the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
 
 
@@ -61,11 +67,11 @@ def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the folders that ``materialize`` created inside the block, and nothing else."""
     made: list[str] = []
-    token = _stages_made.set(made)
+    token = _open_blocks.set((*_open_blocks.get(), made))
     try:
         yield
     finally:
-        _stages_made.reset(token)
+        _open_blocks.reset(token)
         for folder in made:
             file_system, location = hadoop_path(spark, folder)
             file_system.delete(location, True)
