@@ -38,6 +38,14 @@ def spare_name(docs: DataFrame) -> str:
     return "_" * max(map(len, docs.columns)) + "work"
 
 
+def growing(side: DataFrame) -> DataFrame:
+    """Mark the lesser side of a join as one that grows with the corpus, and so is not to be broadcast.
+
+    The join is then planned alike at every size, hashing this side per partition so that the other needs no sorting.
+    """
+    return side.hint("shuffle_hash")
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The bytes of each ``text`` under the key ``IDENTITY``, which also tells apart different texts of one id.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import temporary_stages
-from tillworks.llm.common.documents import IDENTITY, identified
+from tillworks.llm.common.documents import IDENTITY, growing, identified
 from tillworks.llm.common.neighbourhoods import Blocks, Comparison
 from tillworks.llm.common.tasks import Columns, map_batches, store, store_counting
 from tillworks.llm.common.union_find import components, unite
@@ -61,8 +61,8 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
         firsts = worded.groupBy(*_DIGEST).agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
         copies = store(skew_join(worded.select(*IDENTITY, *_DIGEST), firsts, _DIGEST).where("root < id"))
-        candidates = _neighbourhoods(worded.join(copies.select(*IDENTITY), IDENTITY, "left_anti"))
-        members = texts.join(store(candidates), IDENTITY).select("neighbourhood", F.col("id").alias("member"), "text")
+        candidates = store(_neighbourhoods(worded.join(growing(copies.select(*IDENTITY)), IDENTITY, "left_anti")))
+        members = texts.join(growing(candidates), IDENTITY).select("neighbourhood", F.col("id").alias("member"), "text")
         roots = _verified_components(store(members), copies.select(F.col("id").alias("member"), "root"), resemblance)
 
         component = F.coalesce("root", "id")
@@ -75,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its component, and those without an id."""
     dropped = near_duplicate_groups(docs, resemblance).where(~F.col("kept"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(growing(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _signed(resemblance: Resemblance, texts: pa.RecordBatch) -> Columns:
@@ -90,7 +90,7 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
     entries = signed.select(*IDENTITY, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("neighbourhood"), F.max("id").alias("last"))
     shared = buckets.where("neighbourhood < last")
-    return skew_join(entries, shared, "bucket").select("neighbourhood", *IDENTITY).distinct()
+    return skew_join(entries, growing(shared), "bucket").select("neighbourhood", *IDENTITY).distinct()
 
 
 def _verified_components(members: DataFrame, copies: DataFrame, resemblance: Resemblance) -> DataFrame:
