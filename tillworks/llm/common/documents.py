@@ -58,7 +58,7 @@ def attach(docs: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     """Add ``column`` of ``findings``, which has at most one row per ``IDENTITY``; null where there is none."""
     docs = docs.drop(column)
     same = [own == findings[name] for own, name in zip(_identity(docs), IDENTITY)]
-    return docs.join(findings, same, "left").select(docs["*"], findings[column])
+    return docs.join(growing(findings), same, "left").select(docs["*"], findings[column])
 
 
 def _identity(docs: DataFrame) -> tuple[Column, Column]:

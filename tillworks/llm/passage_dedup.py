@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import temporary_stages
-from tillworks.llm.common.documents import IDENTITY, attach, identified, let, text_of
+from tillworks.llm.common.documents import IDENTITY, attach, growing, identified, let, text_of
 from tillworks.llm.common.tasks import Columns, map_batches, map_groups, store, store_counting
 from tillworks.llm.kernels import anchors
 from tillworks.llm.kernels.arrays import Ragged, changes, run_offsets
@@ -101,7 +101,7 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, seed: int) -> DataF
         segments = store(map_batches(texts, partial(_segmented, window, seed), schema))
         sightings = F.sum(F.col("copies") + F.col("recurs").cast("long"))
         shared = segments.groupBy("anchor").agg(sightings.alias("sightings")).where(F.col("sightings") > 1)
-        return store(skew_join(segments.drop("recurs"), shared, "anchor", "left_semi"), outlast=True)
+        return store(skew_join(segments.drop("recurs"), growing(shared), "anchor", "left_semi"), outlast=True)
 
 
 def _distinct_segments(texts: DataFrame, places: DataFrame, hot_bytes: int | None) -> DataFrame:
@@ -118,7 +118,7 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, hot_bytes: int | Non
     def cut_out(text: Column) -> Column:
         return F.transform("wanted", lambda at: at.withField("text", text.substr(at["offset"] + 1, at["length"])))
 
-    sources = texts.select(*IDENTITY, "text").join(wanted, IDENTITY).dropDuplicates(IDENTITY)
+    sources = texts.select(*IDENTITY, "text").join(growing(wanted), IDENTITY).dropDuplicates(IDENTITY)
     return sources.select(F.inline(let(F.col("text"), cut_out))).drop("offset", "length")
 
 
