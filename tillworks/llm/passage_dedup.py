@@ -35,6 +35,8 @@ SHARD_BYTES = 256 << 10
 _SEGMENT = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
 _SEED_GROWTH = 8
+# A shard has room for at least this many anchors; one that needs more than its share is split.
+_ANCHORS_PER_SHARD = 4
 # In UTF-8: continuation bytes at the start, or a leading byte with too few of them at the end.
 _PARTIAL_CHARACTER = r"\A[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
 
@@ -80,7 +82,7 @@ def remove_repeated_passages(
 def _marks(texts: DataFrame, window: int, seed: int, shard_bytes: int) -> DataFrame:
     """Spans, possibly overlapping, that cover the repeated windows of ``texts``, each of which has some ``copies``."""
     places = _places_of_shared_anchors(texts, window, seed)
-    distinct = _distinct_segments(texts, places, shard_bytes if seed < window else None)
+    distinct = _distinct_segments(texts, places, shard_bytes // _ANCHORS_PER_SHARD if seed < window else None)
     distinct, hot_count = store_counting(distinct, F.col("is_hot"))
 
     sharded = distinct.where(~F.col("is_hot")).drop("is_hot")
