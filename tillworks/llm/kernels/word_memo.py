@@ -34,6 +34,8 @@ class WordMemo:
         chunks, offsets = cut_into_chunks(texts)
         known = len(self._chunks)
         coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        # Arrow would otherwise hold on to the memory of every size that its hash table grew through.
+        pa.default_memory_pool().release_unused()
         new = coded.dictionary[known:]
         values = pa.concat_arrays([self._values, *(work_out(new[at : at + 4096]) for at in range(0, len(new), 4096))])
         # Frequent words turn up early, so a full memo makes room by forgetting its later half.

@@ -5,6 +5,7 @@ Ids travel as one binary value per piece, little-endian and unsigned, which Spar
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -48,6 +49,8 @@ def token_pieces(
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(tokenizer, np.dtype(f"<u{id_bytes}")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A task has one core, so threads of the tokenizer's own would only add overhead.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         position = 0
         for batch in bounded(batches, MEMO_BATCH_BYTES):
             encoded = encoder.value.encode(batch["text"])
