@@ -1,16 +1,21 @@
 """Files, catalog tables, scratch space and incrementally kept tables."""
 
+from datetime import UTC, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import at, data_files, executed_plan, rows_of, values_of
 from tillworks.core.paths import exists
 from tillworks.core.scratch import materialize, shared_folder, temporary_stages
+from tillworks.core.session import concurrently
 from tillworks.plans.exchange import export_tickets, ingest_order_files, read_ticket_export
 from tillworks.queries.shop import Workspace
-from tillworks.sources.catalog import publish_table, read_table
+from tillworks.sources.audit import append_audit, read_audit_log
+from tillworks.sources.catalog import publish_table, read_table, standby_folder, table_layout
 from tillworks.sources.files import read_files, write_files
 from tillworks.sources.incremental import KeyedTable
 from tillworks.sources.order_files import read_order_files
@@ -54,6 +59,33 @@ def test_appending_to_a_partitioned_table_leaves_earlier_files_alone(spark, fram
     assert rows_of(read_table(spark, *table[1:])) == [(1, "a"), (2, "a"), (3, "b")]
 
 
+@pytest.mark.parametrize("layout", [{}, {"partition_by": ["value"]}, {"bucket_by": (2, "id")}, {"file_format": "orc"}])
+def test_a_failed_replacement_leaves_the_table_and_a_good_one_is_computed_once(spark, frame, tmp_path, layout):
+    path, name = str(tmp_path / "things"), (Workspace(spark).database("editions"), "things")
+    publish_table(frame(PAIRS, (1, "a")), path, *name, **layout)
+    with pytest.raises(PySparkException, match="broken"):
+        broken = frame(PAIRS, (2, "b")).repartition(2).withColumn("id", F.raise_error("broken").cast("int"))
+        publish_table(broken, path, *name, **layout)
+    assert rows_of(read_table(spark, *name)) == [(1, "a")]
+
+    calls = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda value: calls.add(1) or value, "int")
+    for edition in (3, 4):
+        rows = frame(PAIRS, (edition, f"v{edition}")).withColumn("id", counting("id"))
+        assert publish_table(rows, path, *name, **layout) == 1
+    by_path = (spark.read.load(folder, layout.get("file_format")) for folder in (path, standby_folder(path)))
+    assert [rows_of(read_table(spark, *name)), *map(rows_of, by_path)] == [[(4, "v4")], [(4, "v4")], [(3, "v3")]]
+    assert calls.value == 2 and all(table_layout(spark, *name)[key] == value for key, value in layout.items())
+    assert [table.name for table in spark.catalog.listTables(name[0])] == ["things"]
+
+
+def test_writers_without_a_shared_lock_all_keep_their_audit_row(spark, tmp_path):
+    now = datetime.now(UTC)
+    concurrently(spark, lambda run: append_audit(spark, str(tmp_path), "job", "SUCCESS", run, now, now), range(24))
+    assert values_of(read_audit_log(spark, str(tmp_path)), "record_count") == list(range(24))
+    assert not any(path.is_dir() for path in (tmp_path / "audit_log").iterdir())
+
+
 def test_tables_bucketed_alike_join_without_a_shuffle(spark, frame, tmp_path):
     database = Workspace(spark).database("buckets")
     for name in ("one", "other"):
@@ -111,6 +143,14 @@ def test_only_the_stages_made_inside_a_block_are_removed(spark, frame):
     assert rows_of(kept) == [(1, "a")]
 
 
+def test_a_stage_can_outlast_its_block_but_not_the_one_around_that(spark, frame):
+    with temporary_stages(spark):
+        with temporary_stages(spark):
+            files = materialize(frame(PAIRS, (1, "a")), outlast=True).inputFiles()
+        assert all(exists(spark, file) for file in files)
+    assert files and not any(exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -48,6 +48,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = hadoop_path(spark, target)
+    if file_system.exists(location) or not file_system.rename(hadoop_path(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store ``content`` as one file."""
     file_system, location = hadoop_path(spark, path)

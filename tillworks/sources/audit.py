@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.core.paths import join_path
+from tillworks.core.paths import child_names, hadoop_path, join_path, rename
 
 AUDIT_FOLDER = "audit_log"
 AUDIT_SCHEMA = (
@@ -17,9 +17,6 @@ AUDIT_SCHEMA = (
 SUCCESS = "SUCCESS"
 FAILURE = "FAILURE"
 
-# Appends to one folder share its staging area, so jobs that run side by side must take turns.
-_append_lock = threading.Lock()
-
 
 def append_audit(
     spark: SparkSession,
@@ -30,7 +27,11 @@ def append_audit(
     start_time: datetime,
     end_time: datetime,
 ) -> None:
-    """Add one row to ``<target_path>/audit_log``."""
+    """Add one row to ``<target_path>/audit_log``.
+
+    Plain appends to one folder share a staging area, where one application's commit can sweep away another's row. So
+    each row is written in a hidden folder of its own, and its file is then moved into the log.
+    """
     entry = spark.range(1, numPartitions=1).select(
         F.lit(job_name).alias("job_name"),
         F.lit(status).alias("status"),
@@ -39,8 +40,14 @@ def append_audit(
         F.lit(end_time).alias("end_time"),
         F.greatest(F.lit(end_time), F.lit(datetime.now(UTC))).alias("log_ts"),
     )
-    with _append_lock:
-        entry.write.mode("append").parquet(join_path(target_path, AUDIT_FOLDER))
+    folder = join_path(target_path, AUDIT_FOLDER)
+    pending = join_path(folder, f"_pending-{uuid.uuid4().hex}")
+    entry.write.parquet(pending)
+    for name in child_names(spark, pending):
+        if name.endswith(".parquet"):
+            rename(spark, join_path(pending, name), join_path(folder, name))
+    file_system, location = hadoop_path(spark, pending)
+    file_system.delete(location, True)
 
 
 def read_audit_log(spark: SparkSession, target_path: str) -> DataFrame:

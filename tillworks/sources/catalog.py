@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.core.paths import absolute, exists, join_path
+from tillworks.core.paths import absolute, exists, join_path, rename
 from tillworks.sources.files import LOSSLESS_WRITE_OPTIONS, counted
 from tillworks.sources.schemas import SCHEMAS
 
@@ -49,24 +52,57 @@ def publish_table(
     partition_by: Sequence[str] = (),
     bucket_by: tuple[int, str] | None = None,
 ) -> int:
-    """Write ``rows`` to ``path`` once, register that folder as a table and return the number of rows written.
+    """Write ``rows`` once, register them as a table at ``path`` and return the number of rows written.
+
+    A replacement is written to the table's standby folder, and only when it is complete do the two folders trade
+    places. So a failed write leaves the earlier table as it was, and after a good one the standby holds that edition.
 
     ``mode="append"`` adds files and leaves the earlier ones as they are. ``bucket_by`` is a number of buckets and a
     column; tables bucketed alike are joined on that column without a shuffle.
     """
-    if mode.lower() == "ignore" and table_exists(rows.sparkSession, database, table):
+    spark, name = rows.sparkSession, qualified(database, table)
+    path, is_known = absolute(spark, path), table_exists(spark, database, table)
+    if mode.lower() == "ignore" and is_known:
         return 0
-    path = absolute(rows.sparkSession, path)
     rows, counter = counted(rows.repartition(*bucket_by) if bucket_by else rows)
-    writer = rows.write.options(**LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
+    writer = rows.write.options(partitionOverwriteMode="static", **LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
     if bucket_by:
         writer = writer.bucketBy(*bucket_by)
-    writer.saveAsTable(qualified(database, table), file_format, mode, list(partition_by) or None, path=path)
+
+    if mode.lower() == "overwrite" and (is_known or exists(spark, path)):
+        draft = qualified(database, f"{table}_{uuid.uuid4().hex}")
+        _finish_trading_places(spark, path)
+        writer.saveAsTable(draft, file_format, mode, list(partition_by) or None, path=standby_folder(path))
+        _trade_places(spark, path)
+        spark.sql(f"ALTER TABLE {draft} SET LOCATION :path", args={"path": path})
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {draft} SYNC PARTITIONS")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    else:
+        writer.saveAsTable(name, file_format, mode, list(partition_by) or None, path=path)
     written = counter.get["rows"]
     log.info("Published %d rows as %s.%s at %s", written, database, table, path)
     return written
 
 
+def standby_folder(path: str) -> str:
+    """Where the edition before the current one lies, and where the next one is written. Scans pass over it."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return join_path(parent, "_standby", name)
+
+
+def table_layout(spark: SparkSession, database: str, table: str) -> dict[str, Any]:
+    """How a table is stored, as arguments of ``publish_table``."""
+    facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)} AS JSON").first()[0])
+    return {
+        "path": facts["location"],
+        "file_format": facts["provider"],
+        "partition_by": facts.get("partition_columns", ()),
+        "bucket_by": (facts["num_buckets"], *facts["bucket_columns"]) if "num_buckets" in facts else None,
+    }
+
+
 def register_raw_tables(spark: SparkSession, data_dir: str, database: str, tables: Iterable[str]) -> None:
     """Make ``<data_dir>/<table>.parquet`` readable as ``<database>.<table>``, unless that table exists already."""
     for table in tables:
@@ -79,5 +115,18 @@ def register_raw_tables(spark: SparkSession, data_dir: str, database: str, table
         )
 
 
+def _trade_places(spark: SparkSession, path: str) -> None:
+    if exists(spark, path):
+        rename(spark, path, f"{standby_folder(path)}.leaving")
+    rename(spark, standby_folder(path), path)
+    _finish_trading_places(spark, path)
+
+
+def _finish_trading_places(spark: SparkSession, path: str) -> None:
+    """Give the earlier edition whichever of the two folders is free, which also mends a trade that was cut short."""
+    if exists(spark, leaving := f"{standby_folder(path)}.leaving"):
+        rename(spark, leaving, standby_folder(path) if exists(spark, path) else path)
+
+
 def _quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -18,6 +18,16 @@ LEGACY_TABLES = {
     "support_tickets": "customersupport",
 }
 
+# Current name of a sales report, and the older name of the same report.
+LEGACY_REPORTS = {
+    "peak_sales_months": "peak_sales_months",
+    "top_spender_purchases": "top_customers",
+    "customer_monthly_trend": "customer_purchase_trend",
+    "yearly_retention": "retention_rate_pct",
+    "product_monthly_growth": "month_over_month_growth_pct",
+    "top_spender_yoy": "yoy_comparison",
+}
+
 # Older column and field names, in lower case, with their current names.
 LEGACY_COLUMNS = {
     "campaign_responses": {

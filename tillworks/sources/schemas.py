@@ -31,6 +31,8 @@ ORDER_CHANGES = (
 )
 ORDER_CSV_LINES = "line_id bigint, file_name string, raw_line string"
 FRAUD_REVIEWS = "review_id bigint, customer_id bigint, reviewed_at timestamp_ntz, is_fraud boolean"
+CAMPAIGN_SENDS = "customer_id bigint, campaign_id string, sent_at timestamp_ntz"
+CAMPAIGN_HOLDOUTS = "customer_id bigint, campaign_id string, assigned_at timestamp_ntz, contacted boolean"
 
 SCHEMAS = {
     "shop_customers": CUSTOMERS,
@@ -45,6 +47,8 @@ SCHEMAS = {
     "order_changes": ORDER_CHANGES,
     "order_csv_lines": ORDER_CSV_LINES,
     "fraud_reviews": FRAUD_REVIEWS,
+    "campaign_sends": CAMPAIGN_SENDS,
+    "campaign_holdouts": CAMPAIGN_HOLDOUTS,
 }
 
 # The nine tables that the nightly jobs read, each with the key that should never be null.
@@ -60,3 +64,5 @@ INPUT_KEYS = {
     "usage_history": None,
 }
 INPUT_TABLES = tuple(INPUT_KEYS)
+
+PERSONAL_TABLES = tuple(name for name, schema in SCHEMAS.items() if "customer_id" in schema)
