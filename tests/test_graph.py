@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tests.support import assert_matches_sql, rows_of, write_shop
+from tillworks.core import graph
 from tillworks.core.graph import connected_components, hops_from_sources
 from tillworks.operators.fraud_network import fraud_rings
 from tillworks.queries import fraud_sql
@@ -38,6 +39,17 @@ def test_hops_along_a_long_chain_count_from_the_nearer_source(frame, links_per_t
     assert rows_of(hops) == [(member, min(member, abs(member - 700))) for member in range(1000)]
 
 
+def test_a_chain_many_times_a_task_takes_few_passes(frame, monkeypatch):
+    passes, shrunk = [], graph._shrunk
+    monkeypatch.setattr(graph, "_shrunk", lambda *args: passes.append(1) or shrunk(*args))
+    links = frame(
+        "component int, member bigint, group string, is_source boolean",
+        *((0, member, group, member == 0) for member, group in chain(range(5000))),
+    )
+    assert rows_of(hops_from_sources(links, links_per_task=200)) == [(member, member) for member in range(5000)]
+    assert len(passes) <= 11
+
+
 @pytest.mark.parametrize("links_per_task", [0, 40])
 def test_rings_are_the_same_when_they_are_too_large_for_one_task(spark, tmp_path, links_per_task):
     rng = random.Random(2)

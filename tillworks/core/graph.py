@@ -6,6 +6,7 @@ members costs a million rows. Every pass is stored, which keeps plans short and
 
 from __future__ import annotations
 
+import heapq
 import itertools
 from collections import defaultdict
 
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import materialize, materialize_observed
 
-LINKS_PER_TASK = 10_000
-MAX_LINKS_PER_TASK = 500_000
+LINKS_PER_TASK = 50_000
 PASSES_PER_STAGE = 3
 
 
@@ -49,28 +49,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def hops_from_sources(links: DataFrame, *, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """The fewest ``hops`` from each member to a source, by breadth-first search.
+    """The fewest ``hops`` from each member to a source.
 
-    ``links`` also needs ``component`` and the member's ``is_source``, and every component must hold a source. Large
-    components advance by one hop per pass, with joins. Once at most ``links_per_task`` of a component's links are
-    left, a single task finishes it, so that a long chain does not cost a pass per hop. A component that outlasts
-    several passes is long and thin, so that allowance doubles with each pass, up to ``MAX_LINKS_PER_TASK``.
+    ``links`` also needs ``component`` and the member's ``is_source``, and every component must hold a source. A
+    component of at most ``links_per_task`` links is searched in one task. A larger one shrinks in passes that keep
+    all distances. Each pass settles the nodes nearest to the sources, which soon uses up a dense component, and
+    bypasses a share of the nodes with few neighbours, so that a long chain or tree takes a logarithmic number of
+    passes. The nodes that left then get their distances from their neighbours, last pass first.
     """
-    found = []
-    for hops in itertools.count():
-        allowance = min(links_per_task * 2**hops, MAX_LINKS_PER_TASK)
-        sizes = links.groupBy("component").agg((F.count("*") > allowance).alias("is_large"))
-        sized, observed = materialize_observed(skew_join(links, sizes, "component"), large=F.count_if("is_large"))
-        found.append(_searched_in_tasks(sized.where(~F.col("is_large")), hops))
+    member, group = F.concat(F.lit("m"), "member"), F.concat(F.lit("g"), "group")
+    # Members and groups are both nodes. A step without an ``other`` end is a known way to a source.
+    steps = stack(
+        [
+            links.select("component", F.stack(F.lit(2), member, group, group, member).alias("node", "other")),
+            links.where("is_source").select("component", member.alias("node"), F.lit(0).alias("length")),
+        ]
+    ).fillna(1, subset="length")
+
+    found, departures = [], []
+    for turn in itertools.count():
+        sizes = steps.groupBy("component").agg((F.count("*") > 2 * links_per_task).alias("is_large"))
+        sized, observed = materialize_observed(skew_join(steps, sizes, "component"), large=F.count_if("is_large"))
+        found.append(_searched_in_tasks(sized.where(~F.col("is_large"))))
         if not observed["large"]:
-            return stack(found)
-
-        frontier = sized.where(F.col("is_large") & F.col("is_source"))
-        found.append(frontier.select("member", F.lit(hops).alias("hops")).distinct())
-        ahead = sized.where(F.col("is_large") & ~F.col("is_source")).select("component", "member", "group")
-        reached = skew_join(ahead, frontier.select("group").distinct(), "group", "left_semi")
-        next_frontier = reached.select("member", F.lit(True).alias("is_source")).distinct()
-        links = skew_join(ahead, next_frontier, "member", "left").fillna(False, subset="is_source")
+            break
+        steps, departed = _shrunk(sized.where("is_large").drop("is_large"), turn)
+        departures.append(departed)
+
+    distances = materialize(stack(found)) if departures else found[0]
+    for departed in reversed(departures):
+        onward = skew_join(departed, distances.toDF("other", "beyond"), "other", "left")
+        nearest = onward.groupBy("node").agg(F.min(F.col("length") + F.zeroifnull("beyond")).alias("length"))
+        distances = distances.unionByName(materialize(nearest))
+    return distances.where(F.col("node").startswith("m")).select(
+        F.substr("node", F.lit(2)).cast(links.schema["member"].dataType).alias("member"),
+        (F.col("length") / 2).cast("int").alias("hops"),
+    )
 
 
 def diffuse(links: DataFrame, sources: DataFrame, *, damping: float, passes: int) -> DataFrame:
@@ -116,22 +130,48 @@ def _first_at_random(member: str, seed: int) -> Column:
     return F.min_by(member, F.xxhash64(F.lit(seed), member))
 
 
-def _searched_in_tasks(links: DataFrame, first_hop: int) -> DataFrame:
+def _shrunk(steps: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The steps among the nodes that stay, and the steps by which those that leave will find their distance.
+
+    A node's ``lot`` is -1 if it is nearest, random below 1 if it has few neighbours, and 1 otherwise. It is bypassed
+    if its lot is below all of its neighbours', so no two neighbours are. "Few" grows with each pass that was needed.
+    """
+    known = F.min(F.when(F.isnull("other"), F.col("length"))).alias("known")
+    nodes = steps.groupBy("component", "node").agg(known, F.count("other").alias("degree"))
+    nodes = skew_join(nodes, steps.groupBy("component").agg(known).toDF("component", "least"), "component")
+    chance = F.pmod(F.xxhash64(F.lit(turn), "node"), 2**50) / 2**50
+    lot = F.when(F.col("known") == F.col("least"), -1).when(F.col("degree") <= 3 + turn, chance).otherwise(1)
+    lots = materialize(nodes.select("node", lot.alias("lot")))
+    steps = materialize(skew_join(skew_join(steps, lots, "node"), lots.toDF("other", "other_lot"), "other", "left"))
+
+    is_nearest = F.col("lot") < 0
+    rivals = steps.groupBy("node", "lot").agg(F.least(F.min("other_lot"), F.lit(1)).alias("rival"))
+    leaving = materialize(rivals.where(is_nearest | (F.col("lot") < F.col("rival"))).select("node"))
+    theirs = skew_join(steps, leaving, "node", "left_semi")
+    departed = theirs.where(~is_nearest | F.isnull("other")).select("node", "other", "length").distinct()
+    entrances = theirs.where(F.col("other_lot") >= 0).select("component", "node", "other", "length")
+    bypasses = (
+        skew_join(entrances.toDF("component", "node", "start", "lead"), departed, "node")
+        .where(~F.col("start").eqNullSafe(F.col("other")))
+        .select("component", F.col("start").alias("node"), "other", (F.col("lead") + F.col("length")).alias("length"))
+    )
+    staying = skew_join(skew_join(steps, leaving, "node", "left_anti"), leaving.toDF("other"), "other", "left_anti")
+    shortest = stack([staying, bypasses]).groupBy("component", "node", "other").agg(F.min("length").alias("length"))
+    return shortest, departed
+
+
+def _searched_in_tasks(steps: DataFrame) -> DataFrame:
     def search(component: pa.Table) -> pa.Table:
-        groups_of, members_of, hops = defaultdict(list), defaultdict(list), {}
-        for member, group, is_source in zip(*component.select(["member", "group", "is_source"]).to_pydict().values()):
-            groups_of[member].append(group)
-            members_of[group].append(member)
-            if is_source:
-                hops[member] = first_hop
-        queue = list(hops)
-        for member in queue:
-            for group in groups_of[member]:
-                for neighbour in members_of.pop(group, ()):
-                    if neighbour not in hops:
-                        hops[neighbour] = hops[member] + 1
-                        queue.append(neighbour)
-        members = pa.array(hops.keys(), component["member"].type)
-        return pa.table({"member": members, "hops": pa.array(hops.values(), pa.int32())})
-
-    return links.groupBy("component").applyInArrow(search, f"member {dict(links.dtypes)['member']}, hops int")
+        ways_from, distances = defaultdict(list), {}
+        for node, other, length in zip(*component.select(["node", "other", "length"]).to_pydict().values()):
+            ways_from[other].append((length, node))
+        queue = sorted(ways_from[None])
+        while queue:
+            distance, node = heapq.heappop(queue)
+            if node not in distances:
+                distances[node] = distance
+                for length, neighbour in ways_from[node]:
+                    heapq.heappush(queue, (distance + length, neighbour))
+        return pa.table({"node": list(distances), "length": pa.array(distances.values(), pa.int32())})
+
+    return steps.groupBy("component").applyInArrow(search, "node string, length int")
