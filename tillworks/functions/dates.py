@@ -16,11 +16,15 @@ def run_day(as_of: date | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of)
 
 
+def parsed_time(rows: DataFrame, column: str) -> Column:
+    """``column``, parsed if it holds ISO text, as it does when read from CSV. Unreadable values become null."""
+    is_text = isinstance(rows.select(column).schema[0].dataType, StringType)
+    return F.col(column).try_cast("timestamp_ntz") if is_text else F.col(column)
+
+
 def with_parsed_time(rows: DataFrame, column: str) -> DataFrame:
-    """Parse ``column`` if it holds ISO text, as it does when read from CSV. Unreadable values become null."""
-    if isinstance(rows.select(column).schema[0].dataType, StringType):
-        return rows.withColumn(column, F.col(column).try_cast("timestamp_ntz"))
-    return rows
+    """``rows`` with ``parsed_time`` in place of ``column``."""
+    return rows.withColumn(column, parsed_time(rows, column))
 
 
 def last_days(rows: DataFrame, column: str, count: int, as_of: date | None) -> DataFrame:

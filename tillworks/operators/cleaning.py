@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join
 from tillworks.functions.conditions import first_that_applies, present
-from tillworks.functions.dates import run_day, with_parsed_time
+from tillworks.functions.dates import parsed_time, run_day, with_parsed_time
 from tillworks.functions.money import PRICE
 from tillworks.functions.text import EMAIL_PATTERN, LENIENT_EMAIL_PATTERN, digits_only, folded, is_plausible_email
 
@@ -42,12 +42,17 @@ def clean_customers(customers: DataFrame, *, email_pattern: str = EMAIL_PATTERN)
 
 
 def valid_orders(orders: DataFrame, *, as_of: date | None = None) -> DataFrame:
-    """Orders with both ids, a positive amount and a time no later than the start of the run date.
+    """Well-formed orders with a time no later than the start of the run date."""
+    return well_formed_orders(orders).where(F.col("order_date") <= run_day(as_of))
+
+
+def well_formed_orders(orders: DataFrame) -> DataFrame:
+    """Orders with both ids, a time and a positive amount.
 
     The amount is rounded to cents after the test, so 0.004 stays as 0.00; one too large for the type becomes null.
     """
     kept = with_parsed_time(orders, "order_date").select(*ORDER_COLUMNS)
-    for requirement in _order_requirements(as_of).values():
+    for requirement in _order_requirements(present("order_date")).values():
         kept = kept.where(requirement)
     return kept.withColumn("total_amount", F.col("total_amount").try_cast(PRICE))
 
@@ -86,7 +91,8 @@ def rejected_customers(customers: DataFrame) -> DataFrame:
 def rejected_orders(orders: DataFrame, customers: DataFrame, *, as_of: date | None = None) -> DataFrame:
     """Every raw row that ``clean_orders`` drops, with the first rule that it breaks. ``customers`` is the raw table."""
     standing = customers.groupBy("customer_id").agg(F.bool_or(is_accepted_customer()).alias("accepted"))
-    reasons = {reason: ~met.eqNullSafe(True) for reason, met in _order_requirements(as_of).items()}
+    requirements = _order_requirements(parsed_time(orders, "order_date") <= run_day(as_of))
+    reasons = {reason: ~met.eqNullSafe(True) for reason, met in requirements.items()}
     reasons["unknown_customer"] = F.col("accepted").isNull()
     reasons["rejected_customer"] = ~F.col("accepted")
     return (
@@ -96,11 +102,11 @@ def rejected_orders(orders: DataFrame, customers: DataFrame, *, as_of: date | No
     )
 
 
-def _order_requirements(as_of: date | None) -> dict[str, Column]:
+def _order_requirements(date_is_good: Column) -> dict[str, Column]:
     """What an order row must meet, under the reason given when it does not."""
     return {
         "missing_order_id": present("order_id"),
         "missing_customer_id": present("customer_id"),
         "bad_amount": F.col("total_amount") > 0,
-        "bad_date": F.col("order_date") <= run_day(as_of),
+        "bad_date": date_is_good,
     }

@@ -93,14 +93,18 @@ def first_flagged_moments(events: DataFrame, *, rule: FraudRule = DEFAULT_RULE)
 
 
 def could_be_flagged(events: DataFrame, *, rule: FraudRule = DEFAULT_RULE) -> DataFrame:
-    """The customers who meet the rule on cheap upper bounds of its figures. Nobody else meets it at any moment."""
+    """The customers who meet the rule on cheap upper bounds of its figures, with their ``active_days``.
+
+    Nobody else meets it at any moment. This is one aggregation, so it works on a stream as well.
+    """
     bounds = events.groupBy("customer_id").agg(
         F.count("ip_address").alias("unique_ips"),
         F.sum("total_attempts").alias("total_attempts"),
         F.sum("order_count").alias("order_count"),
         F.sum(F.when(F.col("total_spent") > 0, F.col("total_spent"))).alias("total_spent"),
+        F.collect_set(day_of("at")).alias("active_days"),
     )
-    return zero_filled(bounds, *SIGNALS).where(rule.holds()).select("customer_id")
+    return zero_filled(bounds, *SIGNALS).where(rule.holds()).select("customer_id", "active_days")
 
 
 def signals_before_reviews(

@@ -7,12 +7,14 @@ it, and a job that reads only the batches ``before`` its own gets the same input
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.core.joins import skew_join, stack
+from tillworks.core.joins import one_row, skew_join, stack
 from tillworks.core.paths import child_names, exists, join_path
 
 _PREFIX = "batch="
@@ -29,14 +31,18 @@ class AppendTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch), mode="overwrite")
 
-    def batches(self, *, after: float = -math.inf, before: float = math.inf) -> list[int]:
+    def batches(self, *, after: float = -math.inf) -> list[int]:
         """The numbers of the batches, rising. They are written in order, so only the last can be incomplete."""
         names = (name.removeprefix(_PREFIX) for name in child_names(self.spark, self.path) if name.startswith(_PREFIX))
-        numbers = sorted(number for number in map(int, names) if after < number < before)
-        while numbers and not exists(self.spark, join_path(self._folder(numbers[-1]), "_SUCCESS")):
+        numbers = sorted(number for number in map(int, names) if number > after)
+        while numbers and not self.has(numbers[-1]):
             numbers.pop()
         return numbers
 
+    def has(self, batch: int) -> bool:
+        """Whether a batch is stored completely."""
+        return exists(self.spark, join_path(self._folder(batch), "_SUCCESS"))
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         numbers = self.batches() if batches is None else batches
@@ -50,13 +56,21 @@ class KeyedTable:
     """A table whose rows are replaced and deleted by key. Null is a key like any other.
 
     It is a snapshot plus the changes since. After ``compact_every`` batches they are folded into a new snapshot;
-    folders numbered below the last two snapshots are never read again and can be left to a retention policy.
+    folders numbered below the last two snapshots are never read again and can be left to a retention policy. A snapshot
+    is sorted by ``clustered_by``, if given, so that a filter on that column skips most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], *, compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        *,
+        compact_every: int = 50,
+        clustered_by: str | None = None,
     ) -> None:
-        self.key, self.compact_every = list(key), compact_every
+        self.key, self.compact_every, self.clustered_by = list(key), compact_every, clustered_by
         self._snapshots = AppendTable(spark, join_path(path, "snapshots"), schema)
         self._changes = AppendTable(spark, join_path(path, "changes"), f"{schema}, _batch bigint, _deleted boolean")
 
@@ -71,7 +85,8 @@ class KeyedTable:
             changes.append(deletes.select(*self.key, F.lit(True).alias("_deleted")))
         self._changes.write(stack(changes).withColumn("_batch", F.lit(batch).cast("bigint")), batch)
         if len(self._parts(batch + 1)[1]) >= self.compact_every:
-            self._snapshots.write(self.read(before=batch + 1), batch)
+            rows = self.read(before=batch + 1)
+            self._snapshots.write(rows.orderBy(self.clustered_by) if self.clustered_by else rows, batch)
 
     def read(self, *, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch."""
@@ -97,5 +112,41 @@ class KeyedTable:
         return max([*snapshot, *batches], default=-1) + 1
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before=before)[-1:]
-        return snapshot, self._changes.batches(after=max(snapshot, default=-math.inf), before=before)
+        if before == math.inf:
+            snapshot = self._snapshots.batches()[-1:]
+            return snapshot, self._changes.batches(after=max(snapshot, default=-math.inf))
+        # A running job walks back to its last snapshot instead of listing every folder that it ever wrote.
+        changes: list[int] = []
+        for batch in reversed(range(int(before))):
+            if self._snapshots.has(batch):
+                return [batch], changes
+            if self._changes.has(batch):
+                changes.append(batch)
+        return [], changes
+
+
+class History:
+    """Batches of rows with a ``day``, and a list of the days in each, so that some days are read without the rest."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._rows = AppendTable(spark, join_path(path, "rows"), schema)
+        self._days = KeyedTable(spark, join_path(path, "days"), "day date, holder bigint", ["day", "holder"])
+
+    def write(self, rows: DataFrame, batch: int, *order: str, **aggregates: Column) -> dict[str, Any]:
+        """Store a batch, sorted by day and ``order`` so that scans can skip; return its ``days`` and ``aggregates``."""
+        observation = Observation()
+        named = (value.alias(name) for name, value in {"days": F.collect_set("day"), **aggregates}.items())
+        self._rows.write(rows.sortWithinPartitions("day", *order).observe(observation, *named), batch)
+        days = F.explode(F.lit(list(observation.get["days"])).cast("array<date>")).alias("day")
+        self._days.merge(one_row(self._rows.spark, days, F.lit(batch).cast("bigint").alias("holder")), batch)
+        return observation.get
+
+    def batch(self, batch: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._rows.read([batch])
+
+    def on_days(self, days: Iterable[date], *, through: int) -> DataFrame:
+        """The rows of these days in the batches up to ``through``."""
+        wanted = F.col("day").isin(list(days))
+        holders = self._days.read(before=through + 1).where(wanted).select("holder").distinct().collect()
+        return self._rows.read([holder for (holder,) in holders]).where(wanted)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.core.joins import stack
 from tillworks.core.paths import join_path
-from tillworks.core.scratch import materialize
+from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
+from tillworks.functions.dates import day_of
 from tillworks.functions.money import SPEND_TOTAL
 from tillworks.operators.cleaning import of_customers
 from tillworks.operators.fraud import DEFAULT_RULE, FraudRule
 from tillworks.operators.fraud_history import could_be_flagged, first_flagged_moments, signal_events
-from tillworks.sources.incremental import AppendTable, KeyedTable
+from tillworks.sources.incremental import History, KeyedTable
 from tillworks.streaming.runtime import start
 
 BURSTS = (
@@ -24,8 +26,9 @@ BURSTS = (
 )
 EVENTS = (
     "customer_id bigint, at timestamp_ntz, ip_address string, total_attempts int, order_count int, "
-    "total_spent decimal(14,4)"
+    "total_spent decimal(14,4), day date, part int"
 )
+CUSTOMER_PARTS = 1024
 ALERTS = (
     "customer_id bigint, flagged_at timestamp_ntz, unique_ips bigint, total_attempts bigint, order_count bigint, "
     f"total_spent {SPEND_TOTAL}"
@@ -80,28 +83,39 @@ def start_fraud_alerts(
 ) -> StreamingQuery:
     """Keep one alert per customer: the first moment at which their activity from ``since`` on met the rule.
 
-    A late row can move that moment either way, or withdraw the alert, so the events are kept in a table and not in one
-    state row per customer. A batch judges again only its own customers, and only if it reaches back to their alert.
+    A late row can move that moment either way, or withdraw the alert, so the events are kept in a table. The stream's
+    state holds only each customer's running bounds and active days. A batch judges those of its own customers whose
+    bounds meet the rule and whose alert it reaches back to, and reads only their days and their part of each file.
     """
     spark = logins.sparkSession
-    history = AppendTable(spark, join_path(folder, "events"), EVENTS)
+    history = History(spark, join_path(folder, "events"), EVENTS)
     alerts = alerts_table(spark, folder)
+    part = F.pmod(F.hash("customer_id"), CUSTOMER_PARTS)
 
-    def store(new_events: DataFrame, batch: int) -> None:
-        history.write(new_events, batch)
-        unsettled = (
-            history.read([batch])
-            .groupBy("customer_id")
-            .agg(F.min("at").alias("earliest"))
+    def store(events_and_suspects: DataFrame, batch: int) -> None:
+        arrived, observed = materialize_observed(
+            events_and_suspects, partial(materialize, spark=spark), suspects=F.count("active_days")
+        )
+        new_events = arrived.where(F.isnull("active_days")).drop("active_days")
+        history.write(new_events.withColumns({"day": day_of("at"), "part": part}), batch, "part")
+        if not observed["suspects"]:
+            return
+        unsettled = materialize(
+            arrived.where(present("active_days"))
+            .select("customer_id", "active_days")
+            .join(new_events.groupBy("customer_id").agg(F.min("at").alias("earliest")), "customer_id")
             .join(alerts.read(before=batch), "customer_id", "left")
             .where(F.isnull("flagged_at") | (F.col("earliest") <= F.col("flagged_at")))
         )
-        events = history.read()
-        suspects = could_be_flagged(of_customers(events, unsettled), rule=rule)
-        judged = first_flagged_moments(materialize(of_customers(events, suspects)), rule=rule)
-        alerts.merge(judged, batch, deletes=unsettled.where(present("flagged_at")))
-
-    return start(signal_events(logins, orders).where(F.col("at") >= since), folder, store, every=every)
+        places = unsettled.select(part.alias("part"), F.explode("active_days").alias("day"))
+        parts, days = places.agg(F.collect_set("part"), F.collect_set("day")).first()
+        if days:
+            theirs = of_customers(history.on_days(days, through=batch).where(F.col("part").isin(parts)), unsettled)
+            judged = first_flagged_moments(materialize(theirs), rule=rule)
+            alerts.merge(judged, batch, deletes=unsettled.where(present("flagged_at")))
+
+    events = signal_events(logins, orders).where(F.col("at") >= since)
+    return start(stack([events, could_be_flagged(events, rule=rule)]), folder, store, output_mode="update", every=every)
 
 
 def alerts_table(spark: SparkSession, folder: str) -> KeyedTable:

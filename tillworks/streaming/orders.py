@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.core.joins import one_row
 from tillworks.core.paths import join_path
 from tillworks.core.scratch import materialize
 from tillworks.functions.money import PRICE
 from tillworks.operators.churn import is_overdue, order_rhythm, with_days_idle
-from tillworks.operators.cleaning import accepted_customers, of_customers, valid_orders
+from tillworks.operators.cleaning import ORDER_COLUMNS, accepted_customers, of_customers, well_formed_orders
 from tillworks.sources.incremental import AppendTable, KeyedTable
 from tillworks.streaming.runtime import start
 
@@ -20,21 +23,35 @@ RHYTHM = "customer_id bigint, total_orders bigint, last_order_date timestamp_ntz
 
 
 def start_clean_orders(
-    orders: DataFrame, customers: DataFrame, folder: str, *, as_of: date | None = None, every: str | None = None
+    orders: DataFrame,
+    customers: DataFrame | Callable[[], DataFrame],
+    folder: str,
+    *,
+    as_of: date | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each valid order of an accepted customer once, however far apart its copies arrive.
 
-    ``customers`` is the static raw table, judged once when the query starts.
+    An order is due once its time has come, or with ``as_of`` if it is no later than the start of that day. Until then
+    it is held, and the first batch that finds it due appends it, also after a restart with a later date.
+
+    ``customers`` is the raw table, or a function that reads it afresh for each batch.
     """
     spark = orders.sparkSession
     table = clean_orders_table(spark, folder)
-    accepted = materialize(accepted_customers(customers).select("customer_id"))
+    held = KeyedTable(spark, join_path(folder, "held"), CLEAN_ORDERS, ORDER_COLUMNS, clustered_by="order_date")
 
     def store(new_orders: DataFrame, batch: int) -> None:
+        accepted = accepted_customers(customers() if callable(customers) else customers)
         # A stateful query runs without adaptive execution. Outside it, the join can split a busy customer.
-        table.write(of_customers(materialize(new_orders, spark), accepted), batch)
-
-    return start(valid_orders(orders, as_of=as_of).dropDuplicates(), folder, store, every=every)
+        arrived = materialize(of_customers(materialize(new_orders, spark), accepted))
+        limit = as_of or one_row(spark, F.localtimestamp().cast("string")).first()[0]
+        is_due = F.col("order_date") <= F.lit(limit).cast("timestamp_ntz")
+        released = held.read(before=batch).where(is_due)
+        table.write(arrived.where(is_due).unionByName(released), batch)
+        held.merge(arrived.where(~is_due), batch, deletes=released)
+
+    return start(well_formed_orders(orders).dropDuplicates(), folder, store, every=every)
 
 
 def clean_orders_table(spark: SparkSession, folder: str) -> AppendTable:

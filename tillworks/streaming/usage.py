@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Collection
 from datetime import date, timedelta
-from typing import Any
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.core.joins import stack
 from tillworks.core.paths import join_path
-from tillworks.core.scratch import materialize_observed
+from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of
 from tillworks.operators import usage as operators
-from tillworks.sources.incremental import AppendTable, KeyedTable
+from tillworks.sources.incremental import History, KeyedTable
 from tillworks.streaming.runtime import start
 
 ACTIONS = "customer_id bigint, used_at timestamp_ntz, viewed_product bigint, checked_out boolean, day date"
@@ -26,6 +28,7 @@ SESSIONS = (
 CART_COLUMNS = ("usage_id", "customer_id", "product_id", "used_at")
 CARTS = "usage_id bigint, customer_id bigint, product_id bigint, used_at timestamp_ntz"
 CART_EVENTS = f"{CARTS}, order_date timestamp_ntz, day date"
+STRETCH_GAP = timedelta(7)
 
 
 def start_usage_sessions(
@@ -37,28 +40,24 @@ def start_usage_sessions(
     spans, which are merged with the stored sessions that they touch; all other sessions are left alone.
     """
     spark = usage.sparkSession
-    history = AppendTable(spark, join_path(folder, "actions"), ACTIONS)
+    history = History(spark, join_path(folder, "actions"), ACTIONS)
     sessions = sessions_table(spark, folder)
 
     def store(new_actions: DataFrame, batch: int) -> None:
-        first_day = _append_by_day(history, new_actions.withColumn("day", day_of("used_at")), batch)["first_day"]
-        if first_day is None:
+        days = history.write(new_actions.withColumn("day", day_of("used_at")), batch)["days"]
+        if not days:
             return
-        spans = operators.activity_spans(history.read([batch]), idle_minutes=idle_minutes)
-        nearby = (
-            sessions.read(before=batch)
-            .where(F.col("session_end") >= first_day - timedelta(1))
-            .join(spans, "customer_id", "left_semi")
-        )
-        pieces = stack([nearby, spans.withColumn("is_new", F.lit(True))])
-        touched, observed = materialize_observed(
+        spans = operators.activity_spans(history.batch(batch), idle_minutes=idle_minutes)
+        nearby = sessions.read(before=batch).where(_within_a_day_of(days, "session_start", "session_end"))
+        pieces = stack([nearby.join(spans, "customer_id", "left_semi"), spans.withColumn("is_new", F.lit(True))])
+        touched = materialize(
             operators.numbered_by_session(pieces, idle_minutes=idle_minutes)
             .withColumn("touched", F.max("is_new").over(Window.partitionBy("customer_id", "session_no")))
-            .where("touched"),
-            first_day=F.min(day_of("session_start")),
+            .where("touched")
         )
         merged = touched.groupBy("customer_id", "session_no").agg(*operators.session_totals())
-        actions = history.read().where(F.col("day") >= observed["first_day"])
+        covered = touched.select(F.explode(F.sequence(day_of("session_start"), day_of("session_end")))).distinct()
+        actions = history.on_days((day for (day,) in covered.collect()), through=batch)
         complete = operators.with_products_viewed(merged, actions, idle_minutes=idle_minutes)
         sessions.merge(complete, batch, deletes=touched.where(F.isnull("is_new")))
 
@@ -67,7 +66,8 @@ def start_usage_sessions(
 
 def sessions_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_usage_sessions`` keeps."""
-    return KeyedTable(spark, join_path(folder, "sessions"), SESSIONS, operators.SESSION_KEY)
+    path = join_path(folder, "sessions")
+    return KeyedTable(spark, path, SESSIONS, operators.SESSION_KEY, clustered_by="session_start")
 
 
 def start_abandoned_carts(
@@ -79,20 +79,19 @@ def start_abandoned_carts(
     one of its orders answers, however late that order came.
     """
     spark = usage.sparkSession
-    history = AppendTable(spark, join_path(folder, "events"), CART_EVENTS)
+    history = History(spark, join_path(folder, "events"), CART_EVENTS)
     waiting = _unanswered_table(spark, folder)
 
     def store(new_events: DataFrame, batch: int) -> None:
-        cart_days = F.collect_set(F.when(present("usage_id"), F.col("day"))).alias("cart_days")
-        seen = _append_by_day(history, new_events, batch, cart_days)
-        if seen["first_day"] is None:
+        seen = history.write(new_events, batch, cart_days=F.collect_set(F.when(present("usage_id"), F.col("day"))))
+        if not seen["days"]:
             return
-        arrived = history.read([batch])
+        arrived = history.batch(batch)
         carts = arrived.where(present("usage_id")).select(*CART_COLUMNS).distinct()
         deciding_days = {day + timedelta(later) for day in seen["cart_days"] for later in (0, 1)}
-        orders_nearby = history.read().where(F.col("day").isin(deciding_days))
+        orders_nearby = history.on_days(deciding_days, through=batch)
         unanswered = operators.with_order_followed(carts, orders_nearby).where(~F.col("ordered")).drop("ordered")
-        stored = waiting.read(before=batch).where(F.col("used_at") >= seen["first_day"] - timedelta(1))
+        stored = waiting.read(before=batch).where(_within_a_day_of(seen["days"], "used_at", "used_at"))
         waiting.merge(unanswered, batch, deletes=operators.with_order_followed(stored, arrived).where("ordered"))
 
     placed = orders.where(present("customer_id", "order_date")).select("customer_id", "order_date")
@@ -107,12 +106,16 @@ def read_abandoned_carts(spark: SparkSession, folder: str, *, as_of: date | None
 
 def _unanswered_table(spark: SparkSession, folder: str) -> KeyedTable:
     # The id alone is unique. With the time in the key, a filter on it is applied before versions are compared.
-    return KeyedTable(spark, join_path(folder, "carts"), CARTS, ["usage_id", "used_at"])
-
-
-def _append_by_day(history: AppendTable, rows: DataFrame, batch: int, *aggregates: Column) -> dict[str, Any]:
-    """Store a batch sorted by ``day``, so that scans can skip days; return its ``first_day`` and ``aggregates``."""
-    observation = Observation()
-    by_day = rows.sortWithinPartitions("day")
-    history.write(by_day.observe(observation, F.min("day").alias("first_day"), *aggregates), batch)
-    return observation.get
+    return KeyedTable(spark, join_path(folder, "carts"), CARTS, ["usage_id", "used_at"], clustered_by="used_at")
+
+
+def _within_a_day_of(days: Collection[date], start: str, end: str) -> Column:
+    """Whether a period comes within a day of any of ``days``: one range per stretch of them, for scans to skip by."""
+    stretches: list[list[date]] = []
+    for day in sorted(days):
+        if stretches and day - stretches[-1][1] <= STRETCH_GAP:
+            stretches[-1][1] = day
+        else:
+            stretches.append([day, day])
+    near = ((F.col(end) >= first - timedelta(1)) & (F.col(start) < last + timedelta(2)) for first, last in stretches)
+    return reduce(operator.or_, near)
