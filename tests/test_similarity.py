@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, write_shop
-from tillworks.operators.baskets import bought_together, frequent_product_sets
+from tests.support import assert_matches_sql, values_of, write_shop
+from tillworks.operators import lookalikes
+from tillworks.operators.baskets import Baskets, bought_together, frequent_product_sets
 from tillworks.operators.identity import similar_records
 from tillworks.operators.lookalikes import lookalike_customers
 from tillworks.queries import products_sql, quality_sql
@@ -53,6 +55,35 @@ def test_a_huge_basket_counts_without_being_paired_out(spark, frame):
     assert bought_together(huge.union(small)).collect() == [(7, 8, 5, 5, 5, 1.0, 1.0)]
 
 
+def test_infrequent_products_are_gone_before_any_pairing(frame):
+    lines = [(order, product) for order in range(6) for product in (1, 2, 100 + order)] + [(5, 200), (6, 300)]
+    baskets = Baskets.of(frame("order_id bigint, product_id bigint", *lines), 5, large_basket=3)
+    assert baskets.count == 7
+    assert values_of(baskets.small, "products") == [[1, 2]] * 5 and values_of(baskets.large, "product_id") == [1, 2]
+
+
+def test_lookalikes_in_a_small_catalogue_meet_rarely_and_in_bounded_cells(spark, tmp_path, monkeypatch):
+    rng, cells, meetings = random.Random(3), [], lookalikes._meetings
+    sets = [rng.sample(range(200), rng.randrange(5, 12)) for _ in range(1500)] + [range(6)] * 100
+
+    def watched(*args):
+        rows = meetings(*args)
+        cells.extend(rows.groupBy("key", "cell_x", "cell_y", F.spark_partition_id().alias("task")).count().collect())
+        return rows
+
+    monkeypatch.setattr(lookalikes, "_meetings", watched)
+    shop = write_shop(
+        tmp_path,
+        shop_orders=[(customer, customer, None, None, None) for customer in range(len(sets))],
+        order_items=[(customer, product, 1, None) for customer, products in enumerate(sets) for product in products],
+    )
+    pairs = lookalike_customers(*tables(spark, shop, "shop_orders", "order_items"), cell_side=20)
+    assert_matches_sql(pairs, shop, products_sql.LOOKALIKE_CUSTOMERS)
+    per_task = [sum(cell["count"] for cell in cells if cell.task == task) for task in range(4)]
+    assert max(cell["count"] for cell in cells) <= 35**2
+    assert sum(per_task) < 60 * len(sets) and max(per_task) < 0.35 * sum(per_task)
+
+
 @pytest.mark.parametrize("similarity", [0.3, 0.5, 0.8])
 def test_lookalikes_are_exact_for_small_and_large_sets(spark, tmp_path, similarity):
     rng = random.Random(2)

@@ -11,21 +11,23 @@ from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.operators.baskets import Baskets, frequent_pairs
 
-# What makes two products companions, and their weight against popularity.
-MIN_SHARED_BASKETS = 3
-MIN_LIFT = 5
-MIN_PULL = 0.01
+# The weight of companions against popularity.
 COMPANION_WEIGHT = 0.4
 
 RANKS_PER_ROW = 1024
 
 
-def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
+def recommend_products(
+    purchases: DataFrame, *, offers: int = 10, min_shared_baskets: int = 3, min_lift: float = 5
+) -> DataFrame:
     """The best ``offers`` products that each customer has not bought; fewer only if no more exist.
 
     ``purchases`` has ``customer_id``, ``order_id`` and ``product_id``. A product's score is its share of all purchases,
     plus how much likelier it is in a basket with the customer's products. Only companions and the leading best sellers
     can win, so customers are never crossed with the catalogue.
+
+    Two products are companions if they share ``min_shared_baskets`` baskets, and over ``min_lift`` times as many as
+    chance would give. Weaker evidence is taken for noise; such products still compete on their popularity.
     """
     history, overall = materialize_observed(
         purchases.where(present("customer_id", "order_id", "product_id"))
@@ -40,7 +42,7 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
     )
     ranked = materialize(running(shares, {"sales_rank": F.sum}, order=[F.desc("share"), "product_id"]))
 
-    suggested = skew_join(owned, _companions(history), "product_id").select(
+    suggested = skew_join(owned, _companions(history, min_shared_baskets, min_lift), "product_id").select(
         "customer_id", F.col("companion").alias("product_id"), (F.col("times") * F.col("pull")).alias("pull")
     )
     candidates = (
@@ -59,18 +61,17 @@ def recommend_products(purchases: DataFrame, *, offers: int = 10) -> DataFrame:
     )
 
 
-def _companions(history: DataFrame) -> DataFrame:
+def _companions(history: DataFrame, min_shared_baskets: int, min_lift: float) -> DataFrame:
     """Each product's companions. ``pull``, the extra share of its baskets that hold one, is decimal to sum exactly."""
-    baskets = Baskets.of(history)
+    baskets = Baskets.of(history, min_shared_baskets)
     by_chance = F.col("baskets_a") / baskets.count * F.col("baskets_b")
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
     return (
-        frequent_pairs(baskets, MIN_SHARED_BASKETS)
-        .where(F.col("pair_baskets") > MIN_LIFT * by_chance)
+        frequent_pairs(baskets)
+        .where(F.col("pair_baskets") > min_lift * by_chance)
         .withColumn("excess", F.col("pair_baskets") - by_chance)
         .select("excess", both_ways.alias("product_id", "companion", "baskets"))
         .select("product_id", "companion", (F.col("excess") / F.col("baskets")).cast("decimal(10,9)").alias("pull"))
-        .where(F.col("pull") >= MIN_PULL)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from numbers import Rational
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,40 +23,56 @@ PAIR = ("product_a", "product_b")
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct products of every order, stored. Only baskets of bounded size are gathered into one row."""
+    """The distinct frequent products of every order, stored. Only baskets of bounded size are gathered into one row."""
 
     count: int
-    small: DataFrame  # order_id and its sorted products
+    threshold: int  # the number of baskets from which something is frequent
+    small: DataFrame  # order_id, its sorted products, and those of them that are also_in_large baskets
     large: DataFrame  # order_id, its number of lines, and one product_id per row
     popularity: DataFrame  # product_id and the number of baskets that hold it
 
     @classmethod
-    def of(cls, purchases: DataFrame, *, large_basket: int = LARGE_BASKET) -> Baskets:
-        """From rows of ``order_id`` and ``product_id``. An order of more than ``large_basket`` rows is large."""
+    def of(
+        cls, purchases: DataFrame, min_baskets: int, *, min_share: Rational = 0, large_basket: int = LARGE_BASKET
+    ) -> Baskets:
+        """From rows of ``order_id`` and ``product_id``. An order of more than ``large_basket`` products is large.
+
+        A product is frequent if ``min_baskets``, and ``min_share`` of all baskets, hold it. The others can be part of
+        nothing frequent and are left out, though their orders count as baskets.
+        """
         lines = purchases.where(present("order_id", "product_id")).select("order_id", "product_id")
+        lines = materialize(lines.distinct())
         sizes, observed = materialize_observed(
             lines.groupBy("order_id").agg(F.count("*").alias("lines")), baskets=F.count("*")
         )
-        oversized = materialize(sizes.where(F.col("lines") > large_basket))
-        large = materialize(skew_join(lines, oversized, "order_id").distinct())
+        threshold = max(min_baskets, math.ceil(observed["baskets"] * min_share))
+        sized = skew_join(lines, materialize(sizes.where(F.col("lines") > large_basket)), "order_id", "left")
+        common = materialize(
+            sized.groupBy("product_id")
+            .agg(F.count("*").alias("baskets"), (F.count("lines") > 0).alias("in_large"))
+            .where(F.col("baskets") >= threshold)
+        )
+        kept = skew_join(sized, common, "product_id")
+        large = materialize(kept.where(present("lines")).select("order_id", "product_id", "lines"))
         small = materialize(
-            skew_join(lines, oversized, "order_id", "left_anti")
+            kept.where(F.isnull("lines"))
             .groupBy("order_id")
-            .agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+            .agg(
+                F.sort_array(F.collect_list("product_id")).alias("products"),
+                F.collect_list(F.when(F.col("in_large"), F.col("product_id"))).alias("also_in_large"),
+            )
         )
-        popularity = materialize(_entries(small, large).groupBy("product_id").agg(F.count("*").alias("baskets")))
-        return cls(observed["baskets"], small, large, popularity)
+        return cls(observed["baskets"], threshold, small, large, common.drop("in_large"))
 
 
-def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` baskets, with each product's own number of baskets.
+def frequent_pairs(baskets: Baskets) -> DataFrame:
+    """The frequent pairs of products, with their shared and each product's own number of baskets.
 
     A small basket gives a bounded number of pairs per line. Pairing out a huge one would be quadratic, but a frequent
-    pair also occurs outside any ``min_baskets - 1`` baskets. So each product sets its largest baskets aside and is
+    pair also occurs outside any ``threshold - 1`` baskets. So each product sets its largest baskets aside and is
     paired only in the others, and pairs that could still be frequent are looked up in the few that were set aside.
     """
-    common = baskets.popularity.where(F.col("baskets") >= min_baskets)
-    large = skew_join(baskets.large, common, "product_id", "left_semi")
+    min_baskets, large = baskets.threshold, baskets.large
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
     set_aside = materialize(
         large.withColumn("place", F.row_number().over(largest_first))
@@ -65,38 +82,40 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     )
     is_aside = F.array_contains("aside", F.col("order_id")).eqNullSafe(True)
     still_paired = skew_join(large, set_aside, "product_id", "left").where(~is_aside)
-    counts = (
-        stack([_pairs_in_arrays(baskets.small), _pairs_in_shards(still_paired)])
-        .groupBy(*PAIR)
+    # Only a pair of products that both lie in large baskets can have been missed there. Any other count is final.
+    counts = materialize(
+        stack([_pairs_in_arrays(baskets.small), _pairs_in_shards(still_paired).withColumn("may_rise", F.lit(True))])
+        .groupBy(*PAIR, "may_rise")
         .agg(F.count("*").alias("pair_baskets"))
-        .where(F.col("pair_baskets") + MAX_SET_ASIDE >= min_baskets)
+        .where(F.col("pair_baskets") + F.when(F.col("may_rise"), MAX_SET_ASIDE).otherwise(0) >= min_baskets)
     )
+    candidates = counts.where("may_rise")
     for side in "ab":
-        counts = skew_join(counts, set_aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}", "left")
+        candidates = skew_join(candidates, set_aside.toDF(f"product_{side}", f"aside_{side}"), f"product_{side}")
     # Both products set aside their largest baskets, so no more are missed than the shorter of the two lists holds.
-    missed_at_most = F.least(*(F.zeroifnull(F.array_size(f"aside_{side}")) for side in "ab"))
-    candidates = materialize(counts.where(F.col("pair_baskets") + missed_at_most >= min_baskets))
+    missed_at_most = F.least(F.array_size("aside_a"), F.array_size("aside_b"))
+    candidates = candidates.where(F.col("pair_baskets") + missed_at_most >= min_baskets)
 
     missed = candidates.select(*PAIR, F.explode(F.array_union("aside_a", "aside_b")).alias("order_id"))
     for product in PAIR:
         holders = baskets.large.withColumnRenamed("product_id", product)
         missed = skew_join(missed, holders, ["order_id", product], "left_semi")
     pairs = (
-        stack([candidates, missed.withColumn("pair_baskets", F.lit(1))])
+        stack([counts, missed.withColumn("pair_baskets", F.lit(1))])
         .groupBy(*PAIR)
         .agg(F.sum("pair_baskets").alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
     )
     for side in "ab":
-        pairs = skew_join(pairs, common.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+        pairs = skew_join(pairs, baskets.popularity.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     return pairs.select(*PAIR, "pair_baskets", "baskets_a", "baskets_b")
 
 
 def bought_together(items: DataFrame, *, min_baskets: int = 5, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
-    baskets = Baskets.of(items.where(F.col("quantity") > 0), large_basket=large_basket)
+    baskets = Baskets.of(items.where(F.col("quantity") > 0), min_baskets, large_basket=large_basket)
     return (
-        frequent_pairs(baskets, min_baskets)
+        frequent_pairs(baskets)
         .withColumn("confidence", F.col("pair_baskets") / F.col("baskets_a"))
         .withColumn("lift", F.col("confidence") / (F.col("baskets_b") / baskets.count))
     )
@@ -115,9 +134,9 @@ def frequent_product_sets(
     form a frequent pair with it, which is a short list even for a huge basket, and equal lists are counted together.
     Each pass then moves one more product from the list into the set, and keeps the sets that are still frequent.
     """
-    baskets = Baskets.of(items.where(F.col("quantity") > 0), large_basket=large_basket)
-    threshold = max(min_baskets, math.ceil(baskets.count * min_share))
-    pairs = materialize(frequent_pairs(baskets, threshold))
+    sold = items.where(F.col("quantity") > 0)
+    baskets = Baskets.of(sold, min_baskets, min_share=min_share, large_basket=large_basket)
+    threshold, pairs = baskets.threshold, materialize(frequent_pairs(baskets))
     found = [pairs.select(F.array(*PAIR).alias("ids"), F.col("pair_baskets").alias("basket_count"))]
 
     growing = _grown(_partner_lists(baskets, pairs))
@@ -148,8 +167,11 @@ def _entries(small: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _pairs_in_arrays(small: DataFrame) -> DataFrame:
-    return small.select("products", F.posexplode("products").alias("lower", "product_b")).select(
-        F.explode(F.slice("products", 1, F.col("lower"))).alias("product_a"), "product_b"
+    first, second = (F.array_contains("also_in_large", F.col(product)) for product in PAIR)
+    return (
+        small.select("*", F.posexplode("products").alias("lower", "product_b"))
+        .withColumn("product_a", F.explode(F.slice("products", 1, F.col("lower"))))
+        .select(*PAIR, (first & second).alias("may_rise"))
     )
 
 

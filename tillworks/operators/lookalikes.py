@@ -12,17 +12,20 @@ from tillworks.functions.conditions import present
 
 FINGERPRINT = tuple(f"bits_{word}" for word in range(4))
 RAREST_FIRST = ("buyers", "product_id")
+SET_COLUMNS = ("customer_id", "size", *FINGERPRINT)
 ROUNDING_ROOM = 1e-6
+MAX_PAIRED_SET = 32
 
 
 def lookalike_customers(
-    orders: DataFrame, items: DataFrame, *, min_similarity: float = 0.5, min_products: int = 5
+    orders: DataFrame, items: DataFrame, *, min_similarity: float = 0.5, min_products: int = 5, cell_side: int = 512
 ) -> DataFrame:
     """Every pair of customers whose sets of products have a Jaccard similarity of at least ``min_similarity``.
 
     This is an exact prefix-filter join (Xiao et al., 2008): two similar sets must share some of their rarest
-    products, so customers meet only on those, and a best seller brings nobody together. No set is ever gathered into
-    one row; the overlap of the remaining candidates is counted by joins.
+    products, so customers meet only on those, and a best seller brings nobody together. Small sets meet on two such
+    products at once, which stays selective in a small catalogue, and about ``cell_side`` customers from either side
+    meet in one place. No large set is gathered into one row; the overlap of the candidates is counted by joins.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1.")
@@ -30,7 +33,8 @@ def lookalike_customers(
     bought = skew_join(items.where(present("product_id")).select("order_id", "product_id"), buyers, "order_id")
     owned = materialize(bought.select("customer_id", "product_id").distinct())
 
-    candidates = _candidates(materialize(_rarest_products(owned, min_similarity, min_products)), min_similarity)
+    rarest = materialize(_rarest_products(owned, min_similarity, min_products))
+    candidates = _candidates(rarest, min_similarity, cell_side)
     to_check = skew_join(candidates, owned.toDF("customer_id_x", "product_id"), "customer_id_x")
     return (
         skew_join(to_check, owned.toDF("customer_id_y", "product_id"), ["customer_id_y", "product_id"], "left_semi")
@@ -66,30 +70,74 @@ def _rarest_products(owned: DataFrame, similarity: float, min_products: int) ->
     return skew_join(placed.drop("buyers"), sets, "customer_id").where(_in_prefix(similarity, similarity))
 
 
-def _candidates(rarest: DataFrame, similarity: float) -> DataFrame:
+def _candidates(rarest: DataFrame, similarity: float, cell_side: int) -> DataFrame:
     """Pairs of a smaller set x and a larger set y that no cheap test rules out."""
-    smaller = rarest.where(_in_prefix(2 * similarity / (1 + similarity), similarity))
-    x, y = (
-        side.withColumnsRenamed({name: f"{name}_{suffix}" for name in side.columns if name != "product_id"})
-        for side, suffix in ((smaller, "x"), (rarest, "y"))
-    )
     size_x, size_y = F.col("size_x"), F.col("size_y")
     # Each product in only one of the sets flips one bit, so the bits that differ never outnumber such products.
     differing = sum(F.bit_count(F.col(f"{name}_x").bitwiseXOR(F.col(f"{name}_y"))) for name in FINGERPRINT)
     return (
-        y.join(x.hint("merge"), "product_id")
+        _meetings(rarest, similarity, cell_side)
         .where((size_x < size_y) | ((size_x == size_y) & (F.col("customer_id_x") < F.col("customer_id_y"))))
         .where(size_x + ROUNDING_ROOM >= similarity * size_y)
         .where(differing <= (size_x + size_y) * ((1 - similarity) / (1 + similarity)) + ROUNDING_ROOM)
         .groupBy("customer_id_x", "customer_id_y", "size_x", "size_y")
         .agg(F.count("*").alias("meetings"))
-        .where(F.col("meetings") >= _meetings_needed(size_x, similarity))
+        .where(_meets_on_pairs(size_x, similarity) | (F.col("meetings") >= _meetings_needed(size_x, similarity)))
+    )
+
+
+def _meetings(rarest: DataFrame, similarity: float, cell_side: int) -> DataFrame:
+    """One row for each key that an x and a y share. A crowded key is cut into cells, which go to different tasks."""
+    size, on_pairs = F.col("size"), _meets_on_pairs(F.col("size"), similarity)
+    smaller = rarest.where(_in_prefix(2 * similarity / (1 + similarity), similarity))
+    smallest_partner = F.ceil(size * similarity - ROUNDING_ROOM)
+    partners_use_pairs = on_pairs & _meets_on_pairs(smallest_partner, similarity)
+    x = _keys(smaller.where(on_pairs), smaller.where(~on_pairs)).withColumn("is_x", F.lit(True))
+    y = _keys(rarest.where(size <= MAX_PAIRED_SET), rarest.where(~partners_use_pairs)).withColumn("is_x", F.lit(False))
+    keys = materialize(x.unionByName(y))
+
+    sides = {"x": F.col("is_x"), "y": ~F.col("is_x")}
+    grid = keys.groupBy("key").agg(*(F.ceil(F.count_if(sides[s]) / cell_side).alias(f"cells_{s}") for s in sides))
+    placed = skew_join(keys, grid.where("cells_x > 0 and cells_y > 0"), "key")
+    # The input is small and the output is not, so the partitions are given and cannot be merged for their size.
+    partitions, cell = int(rarest.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["key", "cell_x", "cell_y"]
+    x, y = (
+        placed.where(sides[own])
+        .select(
+            "key",
+            F.pmod(F.xxhash64("customer_id"), f"cells_{own}").alias(f"cell_{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"cells_{other}") - 1)).alias(f"cell_{other}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in SET_COLUMNS),
+        )
+        .repartition(partitions, *cell)
+        for own, other in ("xy", "yx")
+    )
+    return y.join(x.hint("merge"), cell)
+
+
+def _keys(in_pairs: DataFrame, singly: DataFrame) -> DataFrame:
+    """A key for every two products of a customer ``in_pairs``, and for each product of a customer ``singly``."""
+    pairs = (
+        in_pairs.groupBy(*SET_COLUMNS)
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+        .select("*", F.posexplode("products").alias("lower", "second"))
+        .withColumn("first", F.explode(F.slice("products", 1, F.col("lower"))))
+        .select(*SET_COLUMNS, F.xxhash64("first", "second").alias("key"))
     )
+    return pairs.unionByName(singly.select(*SET_COLUMNS, F.xxhash64("product_id").alias("key")))
+
+
+def _meets_on_pairs(size: Column, similarity: float) -> Column:
+    return _shares_two(size, similarity) & (size <= MAX_PAIRED_SET * similarity)
+
+
+def _shares_two(size: Column, similarity: float) -> Column:
+    return size * (2 * similarity / (1 + similarity)) > 1 + ROUNDING_ROOM
 
 
 def _meetings_needed(size: Column, similarity: float) -> Column:
     """Large sets fill their fingerprints. They use a slightly longer prefix and must then meet on several products."""
-    return 1 + F.floor(size * (similarity / 8))
+    return F.greatest(1 + F.floor(size * (similarity / 8)), F.when(_shares_two(size, similarity), 2))
 
 
 def _in_prefix(overlap_share: float, similarity: float) -> Column:
