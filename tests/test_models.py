@@ -15,13 +15,14 @@ from tests.messy_shop import messy_shop
 from tests.support import RUN_DATE, assert_same_rows, rows_of, run_sql, write_shop
 from tillworks.models import churn, clusters, tickets
 from tillworks.models.anomalies import login_anomaly_scores
+from tillworks.models.classifier import fit_classifier
 from tillworks.models.demand import forecast_units
 from tillworks.models.recommendations import recommend_products
 from tillworks.models.uplift import campaign_uplift
 from tillworks.queries import predictions
 from tillworks.queries.shop import tables
 from tillworks.queries.shop_sql import CATEGORIES, LIVE_LINES, PAID_ORDERS
-from tillworks.sources.schemas import CAMPAIGN_RESPONSES, CUSTOMERS, LOGINS, ORDERS
+from tillworks.sources.schemas import CAMPAIGN_HOLDOUTS, CAMPAIGN_RESPONSES, CUSTOMERS, LOGINS, ORDERS
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -183,6 +184,25 @@ def test_one_bulk_order_barely_moves_the_demand_forecast(frame):
     assert [row.forecast_units for row in forecast] == pytest.approx([row.actual_units for row in forecast], rel=0.2)
 
 
+@pytest.mark.parametrize(("days_since_change", "factor"), [(60, 10), (10, 10), (20, 0.1)])
+def test_the_demand_forecast_follows_a_lasting_change(frame, days_since_change, factor):
+    rng, start = np.random.default_rng(0), date(2025, 6, 2)
+    means = {offset: 100 * (factor if offset >= -days_since_change else 1) for offset in range(-900, 28)}
+    units = {(name, offset): int(rng.normal(mean, mean / 10)) for name in "ABCD" for offset, mean in means.items()}
+    sold = ((name, start + timedelta(offset), count) for (name, offset), count in units.items())
+    forecast = forecast_units(frame("category string, day date, units bigint", *sold), start).collect()
+    last_week = [units[row.category, (row.forecast_day - start).days % 7 - 7] - row.actual_units for row in forecast]
+    assert sum(abs(row.forecast_units - row.actual_units) for row in forecast) < sum(map(abs, last_week))
+
+
+def test_a_fit_that_is_cut_short_says_so_and_no_example_is_invented(frame, caplog):
+    examples = frame("x double, y boolean", *[(0.0, True)] * 3, (0.0, False), (1.0, True), *[(1.0, False)] * 2)
+    assert fit_classifier(examples, ["x"], "y", penalty=0).stages[-1].intercept == pytest.approx(np.log(3), abs=0.01)
+    assert not caplog.records
+    fit_classifier(examples, ["x"], "y", max_iterations=1)
+    assert "had not converged" in caplog.text
+
+
 def test_ticket_categories_beat_the_commonest_one_and_ignore_case(spark, frame, shop, tmp_path):
     cases = facts(
         shop,
@@ -254,10 +274,19 @@ def test_a_burst_from_a_new_place_at_a_new_hour_scores_highest(frame):
     logins = frame(LOGINS, *usual, travelling, *burst, *others)
     rows = rows_of(login_anomaly_scores(logins), "login_id", "anomaly_score")
     scores = dict(rows)
-    assert [login for login, _ in rows] == [*range(1, 17), *range(100, 130), 200]
-    assert [scores[100 + n] for n in range(30)] == pytest.approx([6 + 8 + 10] * 30)
-    assert scores[15] < 1 < scores[2] < scores[16] < scores[1] < scores[100]
-    assert scores[200] == pytest.approx(2)
+    assert [login for login, _ in rows] == [*range(1, 17), *range(100, 130), 200, 201]
+    # Of the shop's 48 timed logins, 32 are at night and 16 in the morning.
+    assert [scores[100 + n] for n in range(30)] == pytest.approx([np.log2(16 * 48 / 32) + 8 + 10] * 30)
+    assert scores[15] < 1 < scores[1] < scores[16] < scores[100]
+    assert [scores[1], scores[200], scores[201]] == pytest.approx([np.log2(48 / 16), np.log2(48 / 32), 0])
+
+
+def test_a_first_day_scores_below_a_new_device_unless_it_changes_devices_itself(frame):
+    visits = [(1, "01 09:00", "phone"), (1, "01 09:30", "phone"), (1, "02 09:00", "tablet")]
+    visits += [(2, "01 09:00", "phone"), (2, "01 09:01", "other")]
+    rows = ((key, who, f"2025-06-{time}", None, device, True) for key, (who, time, device) in enumerate(visits))
+    scores = [score for _, score in rows_of(login_anomaly_scores(frame(LOGINS, *rows)), "login_id", "anomaly_score")]
+    assert scores == pytest.approx([0, 0, 7, 0, 7])
 
 
 def test_logins_before_confirmed_fraud_score_higher_than_others(spark, sample):
@@ -267,29 +296,38 @@ def test_logins_before_confirmed_fraud_score_higher_than_others(spark, sample):
         SELECT login_id, count(review_id) > 0 AS before_fraud FROM login_history l LEFT JOIN fraud_reviews r
             ON is_fraud AND r.customer_id = l.customer_id
             AND login_date BETWEEN reviewed_at - INTERVAL 7 DAY AND reviewed_at
-        WHERE l.customer_id IS NOT NULL AND login_date IS NOT NULL GROUP BY login_id
+        GROUP BY login_id
         """,
     )
     rows = paired(predictions.login_anomaly_scores(spark, sample("sf0.1")), expected, "login_id")
     assert roc_area(rows.anomaly_score, rows.before_fraud) > 0.8
 
 
-@pytest.mark.parametrize("effect", [0, 30])
-def test_uplift_recovers_a_planted_effect_despite_targeting_and_a_busy_season(frame, effect):
-    """Keen buyers get more campaigns, only they react, and after each launch everyone orders twice as often anyway."""
+def uplift_of_a_shop(frame, effect, held_out_share=0.4):
+    """One permanent campaign draws customers just as they become active. Only keen ones, the odd ids, react to it."""
     rng = np.random.default_rng(0)
-    orders, responses = [], [(1, None, None, [("i", "2020-01-01", "Email", "Unsubscribed")])]
-    for customer in range(400):
-        keen = customer % 2
-        for launch in (RUN_DATE - timedelta(30 * period) for period in range(1, 20)):
-            sent = rng.random() < (0.7 if keen else 0.2)
-            if sent:
-                responses.append((customer, str(launch), None, [("i", str(launch), "Email", "Opened")]))
-            for offset, extra in ((-5, 0), (2, 0), (5, effect * sent * keen)):
-                amount = (200 if keen else 40) * rng.uniform(0.9, 1.1) + extra
-                orders.append((len(orders), customer, str(launch + timedelta(offset)), "New", f"{amount:.2f}"))
-    customers = frame(CUSTOMERS, *({"customer_id": customer, "email": "a@shop.example"} for customer in range(400)))
-    result = campaign_uplift(frame(CAMPAIGN_RESPONSES, *responses), frame(ORDERS, *orders), customers, RUN_DATE)
-    rows = pd.DataFrame(result.collect(), columns=result.columns)
+    orders, draws, responses = [], [], [(1, None, None, [("i", "2020-01-01", "Email", "Unsubscribed")])]
+    for customer in range(2000):
+        keen, contacted = customer % 2, bool(rng.random() >= held_out_share)
+        drawn = RUN_DATE - timedelta(20 + int(rng.integers(10)))
+        draws.append((customer, "always", str(drawn), contacted))
+        responses += [(customer, "always", None, [("i", str(drawn), "Email", "Opened")])] * contacted
+        earlier = [(-offset, 50) for offset in range(30, 39)] * keen + [(-60, 20), (-61, 20)] * (1 - keen)
+        for offset, amount in (*earlier, (2, rng.normal(100 + 100 * keen, 5) + effect * contacted * keen)):
+            orders.append((len(orders), customer, str(drawn + timedelta(offset)), "New", f"{amount:.2f}"))
+    customers = frame(CUSTOMERS, *({"customer_id": customer, "email": "a@shop.example"} for customer in range(2000)))
+    inputs = frame(CAMPAIGN_HOLDOUTS, *draws), frame(CAMPAIGN_RESPONSES, *responses), frame(ORDERS, *orders), customers
+    result = campaign_uplift(*inputs, RUN_DATE)
+    return pd.DataFrame(result.collect(), columns=result.columns)
+
+
+@pytest.mark.parametrize("effect", [0, 30])
+def test_uplift_recovers_a_planted_effect_when_sends_coincide_with_waking_up(frame, effect):
+    rows = uplift_of_a_shop(frame, effect)
     assert list(rows.groupby(rows.customer_id % 2).uplift.mean()) == pytest.approx([0, effect], abs=2)
-    assert set(rows.customer_id[rows.contact]) == (set(range(3, 400, 2)) if effect else set())
+    assert set(rows.customer_id[rows.contact]) == (set(range(3, 2000, 2)) if effect else set())
+
+
+def test_without_controls_nobody_is_recommended(frame):
+    rows = uplift_of_a_shop(frame, 30, held_out_share=0)
+    assert len(rows) == 2000 and not (rows.contact.any() or rows.uplift.any() or rows.comparable_controls.any())

@@ -2,51 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join
-from tillworks.core.scratch import materialize
+from tillworks.core.ordered import running
+from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of
 from tillworks.functions.text import folded
 
-HOURS_PER_BAND = 6
+BANDS_PER_DAY = 4
 
-# The chance given to a value before anything is known about the customer.
-PRIORS = {"time": 1 / 4, "address": 1 / 16, "device": 1 / 64}
+# How many occasions an address or a device that the customer has never used counts for.
+NOVELTY_PRIORS = {"address": 1 / 16, "device": 1 / 64}
 
 
 def login_anomaly_scores(logins: DataFrame) -> DataFrame:
-    """Every login with a customer and a time, scored by how surprising its time of day, address and device are.
+    """Every login once, scored by how surprising its time of day, address and device are for its customer.
 
-    A surprise is ``log2((days + 1) / (seen + prior))`` bits, where the customer logged in on ``days`` earlier days and
-    used that value on ``seen`` of them. It is near 0 for a habit and 0 for a missing value; for a new value it grows
-    with the length of the history. Days are counted and not logins, so a burst of attempts cannot make itself look
-    usual, and later logins never change a score.
+    A surprise is ``log2((occasions + 1) / (seen + prior))`` bits. The occasions are the customer's earlier days and
+    the other values that they already used today, and the value was ``seen`` on some of those days. So it is near 0
+    for a habit, and for a new value it grows with the history. Attempts are not counted, so a burst cannot make itself
+    look usual. The prior of a time of day is its share of the whole shop's logins.
+
+    A surprise is null if there is nothing to compare: no value, no customer or no time, and for an address or device
+    also no earlier occasion. The score is the sum of the others, so a first login is judged by its hour alone.
     """
     traits = {
-        "time": F.floor(F.hour("login_date") / HOURS_PER_BAND),
+        "time": F.floor(F.hour("login_date") * BANDS_PER_DAY / 24).cast("string"),
         "address": folded("ip_address"),
         "device": F.col("device_id"),
     }
     columns = ("login_id", "customer_id", "login_date", "ip_address", "device_id")
-    attempts = materialize(
-        logins.where(present("customer_id", "login_date"))
-        .select(*columns)
-        .distinct()
-        .withColumns({"day": day_of("login_date"), **traits})
+    attempts, shop = materialize_observed(
+        logins.select(*columns).distinct().withColumns({"day": day_of("login_date"), **traits}),
+        shares=F.array(*(F.avg((F.col("time") == str(band)).cast("int")) for band in range(BANDS_PER_DAY))),
     )
-    scored = skew_join(attempts, _earlier_days(attempts, "days"), ["customer_id", "day"])
+    priors = {"time": F.lit([share or 1.0 for share in shop["shares"]])[F.col("time").cast("int")], **NOVELTY_PRIORS}
+
+    timed = attempts.where(present("customer_id", "day"))
+    days = timed.select("customer_id", "day").distinct().withColumn("earlier_days", _days_before())
+    scored, uses = skew_join(attempts, days, ["customer_id", "day"], "left"), materialize(_uses(timed, list(traits)))
     for trait in traits:
-        surprise = F.zeroifnull(F.log2((F.col("days") + 1) / (F.col("seen") + PRIORS[trait])))
-        scored = skew_join(scored, _earlier_days(attempts, "seen", trait), ["customer_id", "day", trait], "left")
-        scored = scored.withColumn(f"{trait}_surprise", surprise).drop("seen")
+        own = uses.where(F.col("trait") == trait).select("customer_id", "day", "value", "place", "seen")
+        occasions = F.col("earlier_days") + F.col("place") - 1
+        surprise = F.log2((occasions + 1) / (F.col("seen") + priors[trait]))
+        scored = (
+            skew_join(scored, own.withColumnRenamed("value", trait), ["customer_id", "day", trait], "left")
+            .withColumn(f"{trait}_surprise", F.when(occasions > 0, surprise) if trait in NOVELTY_PRIORS else surprise)
+            .drop("place", "seen")
+        )
     surprises = [f"{trait}_surprise" for trait in traits]
-    return scored.select(*columns, *surprises, sum(map(F.col, surprises)).alias("anomaly_score"))
+    return scored.select(*columns, "earlier_days", *surprises, sum(map(F.zeroifnull, surprises)).alias("anomaly_score"))
+
+
+def _uses(attempts: DataFrame, traits: list[str]) -> DataFrame:
+    """Each value that a customer used on a day: its ``place`` in that day, and the days it was ``seen`` before."""
+    day = ["customer_id", "day", "trait"]
+    firsts = (
+        attempts.unpivot(["customer_id", "day", "login_date"], traits, "trait", "value")
+        .where(present("value"))
+        .groupBy(*day, "value")
+        .agg(F.min("login_date").alias("first_used"), F.lit(1).alias("place"))
+    )
+    placed = running(firsts, {"place": F.sum}, keys=day, order=["first_used", "value"])
+    return placed.withColumn("seen", _days_before("trait", "value"))
 
 
-def _earlier_days(attempts: DataFrame, name: str, *traits: str) -> DataFrame:
-    """For each day on which a customer logged in, how many such days came before, per value of ``traits``."""
-    in_order = Window.partitionBy("customer_id", *traits).orderBy("day")
-    return attempts.select("customer_id", "day", *traits).distinct().withColumn(name, F.row_number().over(in_order) - 1)
+def _days_before(*keys: str) -> Column:
+    return F.row_number().over(Window.partitionBy("customer_id", *keys).orderBy("day")) - 1

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import side_by_side
-from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
-from tillworks.models.classifier import fit_classifier, probability
+from tillworks.models.classifier import MAX_ITERATIONS, fit_classifier, probability
 from tillworks.models.cutoffs import earlier_cutoffs, in_last, in_next, in_past, seen_from
 from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions
 
@@ -70,11 +69,17 @@ def churn_examples(orders: DataFrame, tickets: DataFrame, campaigns: DataFrame,
 
 
 def fit_churn_model(
-    orders: DataFrame, tickets: DataFrame, campaigns: DataFrame, cutoff: date, *, periods: int = 2
+    orders: DataFrame,
+    tickets: DataFrame,
+    campaigns: DataFrame,
+    cutoff: date,
+    *,
+    periods: int = 2,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> PipelineModel:
     """Learn from the last ``periods`` horizons whose outcome was already known at ``cutoff``."""
     examples = churn_examples(orders, tickets, campaigns, earlier_cutoffs(cutoff, HORIZON_DAYS, periods))
-    return fit_classifier(materialize(examples), FEATURES, "lapsed")
+    return fit_classifier(examples, FEATURES, "lapsed", max_iterations=max_iterations)
 
 
 def score_churn(

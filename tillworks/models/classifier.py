@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -10,23 +11,37 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.core.joins import one_row, stack
+from tillworks.core.scratch import materialize_observed
+
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
+
 
 def fit_classifier(
-    examples: DataFrame, features: Sequence[str], label: str, *, penalty: float = 0.003
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    *,
+    penalty: float = 0.003,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> PipelineModel:
-    """Learn the boolean column ``label`` from ``features``.
+    """Learn the boolean column ``label`` from ``features``, with a warning if ``max_iterations`` cut the fit short.
 
-    One blank example of each outcome is added, so that a model exists even if the examples show only one or none.
+    An outcome that no example shows gets one blank example, so that a model exists all the same.
     """
-    blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
-    training = (
-        examples.select(*features, F.col(label).cast("bigint").alias("label"))
-        .unionByName(blanks, allowMissingColumns=True)
-        .fillna(0)
+    training, seen = materialize_observed(
+        examples.select(*features, F.col(label).cast("bigint").alias("label")), labels=F.collect_set("label")
     )
+    if absent := sorted({0, 1} - set(seen["labels"])):
+        training = stack([training, one_row(examples.sparkSession, F.explode(F.lit(absent)).alias("label"))])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4, family="binomial")
-    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
+    regression = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4, family="binomial")
+    fitted = regression.fit(assembler.transform(training.fillna(0)))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("The model of %s had not converged after %d iterations", label, max_iterations)
+    return PipelineModel([assembler, fitted])
 
 
 def probability(model: PipelineModel) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -14,6 +15,8 @@ from tillworks.functions.money import ABSURD_AMOUNT
 from tillworks.operators.cleaning import paid_orders
 from tillworks.operators.segments import rfm_figures
 
+log = logging.getLogger(__name__)
+
 FIGURES = ("recency_days", "order_count", "total_spent")
 
 
@@ -22,10 +25,11 @@ def cluster_figures(orders: DataFrame, *, as_of: date | None = None) -> DataFram
     return rfm_figures(paid_orders(orders, below=ABSURD_AMOUNT), as_of=as_of)
 
 
-def fit_clusters(figures: DataFrame, *, clusters: int = 5, seed: int = 1) -> PipelineModel:
+def fit_clusters(figures: DataFrame, *, clusters: int = 5, seed: int = 1, max_iterations: int = 200) -> PipelineModel:
     """K-means on the standardised logarithms of the figures, with clusters numbered by rising mean spend.
 
-    The model holds the scaling, the centres and the numbering, so a saved copy can place new customers.
+    The model holds the scaling, the centres and the numbering, so a saved copy can place new customers. A warning
+    is logged if ``max_iterations`` cut the fit short.
     """
     logarithms = [f"log_{name}" for name in FIGURES]
     selected = ", ".join(f"log1p({name}) AS log_{name}" for name in FIGURES)
@@ -34,9 +38,11 @@ def fit_clusters(figures: DataFrame, *, clusters: int = 5, seed: int = 1) -> Pip
             SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
             VectorAssembler(inputCols=logarithms, outputCol="point"),
             StandardScaler(inputCol="point", outputCol="features", withMean=True),
-            KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01),
+            KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=0.01),
         ]
     ).fit(figures)
+    if fitted.stages[-1].summary.numIter >= max_iterations:
+        log.warning("The clusters had not settled after %d iterations", max_iterations)
     means = fitted.transform(figures).groupBy("prediction").agg(F.avg("total_spent").alias("spend")).collect()
     by_spend = [row.prediction for row in sorted(means, key=lambda row: (row.spend, row.prediction))]
     in_order = ", ".join(map(str, [*by_spend, *sorted(set(range(clusters)) - set(by_spend))]))

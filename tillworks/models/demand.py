@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.core.joins import side_by_side, skew_join, zero_filled
+from tillworks.core.joins import skew_join
 from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import day_of, each_day
 from tillworks.operators.sales import dated_items, product_categories
 
-LEVEL_HALF_LIFE_DAYS = 21
-PATTERN_HALF_LIFE_DAYS = 365
-PEAK_QUANTILE = 0.9
+LEVEL_SPANS = (42, 28, 14, 7)
+PATTERN_WEEKS = 104
 
 
 def daily_category_units(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,26 +31,27 @@ def daily_category_units(orders: DataFrame, items: DataFrame, products: DataFram
 def forecast_units(daily: DataFrame, first_day: date, *, horizon_days: int = 28) -> DataFrame:
     """Forecast each day from ``first_day`` on from the days before it, beside the units actually sold.
 
-    The weekday pattern is shared by all categories, so small ones borrow from large ones. A category's level is a
-    fading mean of square roots, quiet days included, which stays close to the typical day. Both learn from a freak day
-    only up to twice the category's usual peak, so that one bulk order cannot bend them.
+    The weekday pattern is shared by all categories, so small ones borrow from large ones. A category's level is the
+    median of its recent days, adjusted for their weekdays and with quiet days included, so that a bulk order does not
+    move it. Of the ``LEVEL_SPANS``, the longest is used whose median lies within the last week's range; after a
+    lasting rise or fall that is a span which began after the change.
     """
     daily = materialize(daily)
-    usual_peak = F.percentile_approx("units", PEAK_QUANTILE).over(Window.partitionBy("category"))
-    past = daily.where(F.col("day") < first_day).withColumn("units", F.least("units", 2 * usual_peak))
-    age = F.datediff(F.lit(first_day), "day")
-    by_weekday = past.groupBy(F.weekday("day")).agg(F.sum(F.col("units") * F.pow(0.5, age / PATTERN_HALF_LIFE_DAYS)))
-    # One unit is added to each weekday, so that none has a factor of zero.
-    totals = dict.fromkeys(range(7), 1.0) | {weekday: units + 1 for weekday, units in by_weekday.collect()}
-    factor = F.lit([7 * totals[weekday] / sum(totals.values()) for weekday in range(7)])[F.weekday("day")]
-
-    since_first_sale = F.sequence(F.min("day"), F.lit(first_day - timedelta(1)))
-    calendar = past.groupBy("category").agg(F.explode(since_first_sale).alias("day"))
-    weight = F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS)
+    past = daily.where(F.col("day") < first_day)
+    factor = F.lit(_weekday_factors(past, first_day))[F.weekday("day")]
+
+    oldest = F.greatest(F.min("day"), F.lit(first_day - timedelta(max(LEVEL_SPANS))))
+    calendar = past.groupBy("category").agg(F.explode(F.sequence(oldest, F.lit(first_day - timedelta(1)))).alias("day"))
+
+    def in_last(days: int) -> Column:
+        return F.when(F.col("day") >= first_day - timedelta(days), F.try_divide(F.zeroifnull("units"), factor))
+
+    medians = (F.median(in_last(days)) for days in LEVEL_SPANS)
+    plausible = (F.when(median.between(F.min(in_last(7)), F.max(in_last(7))), median) for median in medians)
     forecasts = (
-        zero_filled(side_by_side(["category", "day"], calendar, past), "units")
+        calendar.join(past, ["category", "day"], "left")
         .groupBy("category")
-        .agg(F.pow(F.sum(weight * F.sqrt(F.col("units") / factor)) / F.sum(weight), 2).alias("level"))
+        .agg(F.coalesce(*plausible, F.lit(0.0)).alias("level"))
         .withColumn("day", each_day(first_day, first_day + timedelta(horizon_days - 1)))
     )
     return forecasts.join(daily, ["category", "day"], "left").select(
@@ -59,3 +60,14 @@ def forecast_units(daily: DataFrame, first_day: date, *, horizon_days: int = 28)
         F.zeroifnull("units").alias("actual_units"),
         (F.col("level") * factor).alias("forecast_units"),
     )
+
+
+def _weekday_factors(past: DataFrame, first_day: date) -> list[float]:
+    """From Monday on, each weekday's median share of the shop's week, scaled to a mean of 1."""
+    weeks = np.zeros((PATTERN_WEEKS, 7))
+    recent = past.where(F.col("day") >= first_day - timedelta(weeks=PATTERN_WEEKS))
+    for day, units in recent.groupBy("day").sum("units").collect():
+        weeks[((first_day - day).days - 1) // 7, day.weekday()] = units
+    weeks = weeks[weeks.any(axis=1)]
+    shares = np.median(weeks / weeks.sum(axis=1, keepdims=True), axis=0) if len(weeks) else np.zeros(7)
+    return (shares / shares.mean() if shares.any() else np.ones(7)).tolist()

@@ -10,7 +10,7 @@ from tillworks.core.joins import stack
 from tillworks.core.scratch import materialize
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import days
-from tillworks.models.classifier import fit_classifier, probability
+from tillworks.models.classifier import MAX_ITERATIONS, fit_classifier, probability
 from tillworks.operators.timeline import leading_up_to, state_at, timed
 
 PERIODS = (2, 7, 30)
@@ -39,9 +39,10 @@ def review_features(reviews: DataFrame, logins: DataFrame, orders: DataFrame) ->
     )
 
 
-def fit_fraud_model(features: DataFrame) -> PipelineModel:
+def fit_fraud_model(features: DataFrame, *, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn from the decided reviews among ``review_features``."""
-    return fit_classifier(features.where(present("is_fraud")), FEATURES, "is_fraud", penalty=0.02)
+    decided = features.where(present("is_fraud"))
+    return fit_classifier(decided, FEATURES, "is_fraud", penalty=0.02, max_iterations=max_iterations)
 
 
 def score_reviews(model: PipelineModel, features: DataFrame) -> DataFrame:

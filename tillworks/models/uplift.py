@@ -1,8 +1,8 @@
-"""The extra spending that sending a customer a campaign causes.
+"""The extra spending that putting a customer on a campaign's list causes.
 
-Campaigns go to keen buyers and have no control group, so comparing recipients with others would flatter them. This is
-a difference in differences instead: a recipient's spend after a launch is set against their own spend just before it,
-scaled by how everyone else's buying moved meanwhile. A send counts whether or not the customer reacted to it.
+Campaigns go to customers who are about to buy anyway, so their records say little about cause. The effect is learned
+from the randomised tests instead: contacted customers are compared with held-out ones who were drawn on the same day
+and were alike until then. Each draw has its own date, so a permanent campaign counts like any other.
 """
 
 from __future__ import annotations
@@ -19,76 +19,73 @@ from tillworks.functions.dates import day_of
 from tillworks.functions.money import ABSURD_AMOUNT
 from tillworks.operators.cleaning import is_accepted_customer, paid_orders
 from tillworks.operators.engagement import CLICKED, UNSUBSCRIBED, flatten_interactions
+from tillworks.operators.experiments import finished_trials
 
-# Customers are alike if they agree in these, which are all taken from before the days being compared.
-PEER_GROUP = ("order_grade", "spend_grade", "click_grade", "is_newcomer")
+# Customers are alike if they agree in these, which are all taken from the days before a draw.
+PEER_GROUP = ("order_grade", "has_clicked", "is_newcomer")
 HISTORY_DAYS = 180
-# Estimates are pulled towards zero as if this many more sends had shown no effect.
-PRIOR_SENDS = 20
-LONGEST_CAMPAIGN_DAYS = 28
 
 
 def campaign_uplift(
+    holdouts: DataFrame,
     campaigns: DataFrame,
     orders: DataFrame,
     customers: DataFrame,
     as_of: date,
     *,
-    horizon_days: int = 14,
     contact_cost: float = 5.0,
+    min_controls: int = 30,
 ) -> DataFrame:
-    """For every customer, the ``uplift`` in spend over the horizon that past sends to customers like them have had.
+    """For every customer, the ``uplift`` in spend over a test's 14 days that contact has had on customers like them.
 
-    ``contact`` marks those whose uplift exceeds ``contact_cost`` by more than its standard error, who have a plausible
-    email and who never unsubscribed.
+    ``comparable_controls`` counts the held-out draws behind the estimate; without any, the uplift is 0. ``contact``
+    marks those with ``min_controls`` of them, an uplift above ``contact_cost`` by more than its standard error, a
+    plausible email and no unsubscription.
     """
-    interactions = flatten_interactions(campaigns).where(present("customer_id") & (F.col("occurred_at") < as_of))
-    spending = materialize(
-        paid_orders(orders.where(F.col("order_date") < as_of), below=ABSURD_AMOUNT)
-        .groupBy("customer_id", day_of("order_date").alias("day"))
-        .agg(F.sum("total_amount").cast("double").alias("spend"), F.lit(1).alias("bought"))
-    )
-    sends = _sends(campaigns, interactions).where(F.date_add("day", horizon_days) <= as_of)
-    moments = materialize(_moments(sends, spending, interactions, customers, as_of, horizon_days))
+    trials = materialize(finished_trials(holdouts, orders, as_of=as_of).withColumn("day", day_of("assigned_at")))
+    moments = materialize(_moments(trials, campaigns, orders, customers, as_of))
 
-    past = moments.where("sent")
-    excess = F.col("spend_after") - F.col("spend_before") * F.coalesce("trend", F.lit(1.0))
-    effects = (
-        skew_join(past, _trend_of_others(past, spending, horizon_days), "day", "left")
-        .groupBy(*PEER_GROUP)
+    contacted, held_out = F.when(F.col("contacted"), F.col("spend")), F.when(~F.col("contacted"), F.col("spend"))
+    same_day = (
+        skew_join(trials, moments, ["customer_id", "day"])
+        .groupBy(*PEER_GROUP, "day")
         .agg(
-            (F.sum(excess) / (F.count("*") + PRIOR_SENDS)).alias("uplift"),
-            (F.stddev(excess) / F.sqrt(F.count("*"))).alias("standard_error"),
-            F.count("*").alias("comparable_sends"),
+            (F.avg(contacted) - F.avg(held_out)).alias("difference"),
+            (F.count(contacted) * (F.count(held_out) / F.count("*"))).alias("weight"),
+            F.var_samp("spend").alias("variance"),
+            F.count(held_out).alias("controls"),
         )
+        .where(F.col("weight") > 0)
+    )
+    effects = same_day.groupBy(*PEER_GROUP).agg(
+        (F.sum(F.col("weight") * F.col("difference")) / F.sum("weight")).alias("uplift"),
+        (F.sqrt(F.sum(F.col("weight") * F.col("variance"))) / F.sum("weight")).alias("standard_error"),
+        F.sum("controls").alias("comparable_controls"),
     )
     today = skew_join(moments.where(present("has_email")), effects, PEER_GROUP, "left")
-    pays = (F.col("uplift") - F.col("standard_error") > contact_cost).eqNullSafe(True)
-    contact = pays & F.col("has_email") & ~F.col("unsubscribed")
-    return zero_filled(today, "uplift", "comparable_sends").select(
-        "customer_id", "uplift", "standard_error", "comparable_sends", contact.alias("contact")
+    pays = (F.col("comparable_controls") >= min_controls) & (F.col("uplift") - F.col("standard_error") > contact_cost)
+    contact = pays.eqNullSafe(True) & F.col("has_email") & ~F.col("unsubscribed")
+    return zero_filled(today, "uplift", "comparable_controls").select(
+        "customer_id", "uplift", "standard_error", "comparable_controls", contact.alias("contact")
     )
 
 
-def _sends(campaigns: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Who was sent a campaign on which day. A campaign is dated by its early reactions; a permanent one has no date."""
-    first, last = (F.percentile_approx(day_of("occurred_at"), share) for share in (0.05, 0.9))
-    launches = interactions.groupBy("campaign_id").agg(first.alias("day"), F.datediff(last, first).alias("length"))
-    recipients = campaigns.where(present("customer_id")).select("customer_id", "campaign_id")
-    dated = skew_join(recipients, launches.where(F.col("length") <= LONGEST_CAMPAIGN_DAYS), "campaign_id")
-    return dated.select("customer_id", "day", F.lit(True).alias("sent")).distinct()
-
-
 def _moments(
-    sends: DataFrame, spending: DataFrame, interactions: DataFrame, customers: DataFrame, as_of: date, horizon: int
+    trials: DataFrame, campaigns: DataFrame, orders: DataFrame, customers: DataFrame, as_of: date
 ) -> DataFrame:
-    """Each send, and each customer on ``as_of``, with their peer group and their buying on either side of the day."""
+    """The peer group of each customer on each day of a draw, and on ``as_of``."""
+    draws = trials.select("customer_id", "day", F.lit(True).alias("drawn"))
+    buying = paid_orders(orders.where(F.col("order_date") < as_of), below=ABSURD_AMOUNT).select(
+        "customer_id", day_of("order_date").alias("day"), F.lit(1).alias("bought")
+    )
     reactions = (
-        interactions.where(F.col("action").isin(CLICKED, UNSUBSCRIBED))
-        .groupBy("customer_id", day_of("occurred_at").alias("day"))
-        .agg(
-            F.max(F.col("action") == CLICKED).cast("int").alias("clicked"),
-            F.max(F.col("action") == UNSUBSCRIBED).alias("unsubscribed"),
+        flatten_interactions(campaigns)
+        .where(present("customer_id") & F.col("action").isin(CLICKED, UNSUBSCRIBED))
+        .select(
+            "customer_id",
+            day_of("occurred_at").alias("day"),
+            (F.col("action") == CLICKED).cast("int").alias("clicked"),
+            (F.col("action") == UNSUBSCRIBED).alias("unsubscribed"),
         )
     )
     accounts = (
@@ -98,46 +95,19 @@ def _moments(
     )
     customer = Window.partitionBy("customer_id")
 
-    def total(column: str, first: int, last: int) -> Column:
-        return F.zeroifnull(F.sum(column).over(customer.orderBy("day_no").rangeBetween(first, last)))
-
-    def grade(column: str, step: float = 2.0) -> Column:
-        return F.ceil(F.log(step, 1 + total(column, -horizon - HISTORY_DAYS, -horizon - 1)))
+    def days_with(column: str) -> Column:
+        return F.zeroifnull(F.sum(column).over(customer.orderBy(F.unix_date("day")).rangeBetween(-HISTORY_DAYS, -1)))
 
     account_days = F.datediff("day", F.max("created_at").over(customer))
     return (
-        side_by_side(["customer_id", "day"], sends, spending, reactions, accounts)
-        .withColumn("day_no", F.unix_date("day"))
+        side_by_side(["customer_id", "day"], draws, buying, reactions, accounts)
         .withColumns(
             {
-                **{f"{name}_before": total(name, -horizon, -1) for name in ("spend", "bought")},
-                **{f"{name}_after": total(name, 0, horizon - 1) for name in ("spend", "bought")},
-                "order_grade": grade("bought"),
-                "spend_grade": grade("spend", step=5.0),
-                "click_grade": grade("clicked"),
+                "order_grade": F.ceil(F.log2(1 + days_with("bought"))),
+                "has_clicked": days_with("clicked") > 0,
                 "is_newcomer": (account_days < HISTORY_DAYS).eqNullSafe(True),
                 "unsubscribed": F.max("unsubscribed").over(customer).eqNullSafe(True),
             }
         )
-        .where(present("sent") | present("has_email"))
-    )
-
-
-def _trend_of_others(sends: DataFrame, spending: DataFrame, horizon: int) -> DataFrame:
-    """By what factor non-recipients' buying changed across each launch.
-
-    Days with a purchase are counted and not money, so that a single large account does not set the trend.
-    """
-    everyone = (
-        spending.groupBy("day")
-        .count()
-        .withColumn("since", F.explode(F.sequence(F.lit(-horizon), F.lit(horizon - 1))))
-        .groupBy(F.date_sub("day", "since").alias("day"))
-        .agg(
-            F.sum(F.when(F.col("since") < 0, F.col("count")).otherwise(0)).alias("all_before"),
-            F.sum(F.when(F.col("since") >= 0, F.col("count")).otherwise(0)).alias("all_after"),
-        )
+        .where(present("drawn") | present("has_email"))
     )
-    recipients = sends.groupBy("day").agg(F.sum("bought_before").alias("before"), F.sum("bought_after").alias("after"))
-    trend = (F.col("all_after") - F.col("after") + 1) / (F.col("all_before") - F.col("before") + 1)
-    return recipients.join(everyone, "day").select("day", trend.alias("trend"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
@@ -13,10 +12,9 @@ from tillworks.core.scratch import materialize, materialize_observed
 from tillworks.functions.conditions import present
 from tillworks.models import anomalies, churn, clusters, demand, fraud, recommendations, spend, tickets, uplift
 from tillworks.operators.support import distinct_tickets
+from tillworks.plans.scoring import save_model
 from tillworks.queries.shop import RUN_DATE, Workspace, live_lines, table, tables
 
-log = logging.getLogger(__name__)
-
 # Where the held-out period starts: 90 days before the run date, 60 for reviews and 28 for daily demand.
 CUTOFF = RUN_DATE - timedelta(90)
 REVIEW_CUTOFF = RUN_DATE - timedelta(60)
@@ -98,11 +96,9 @@ def login_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_uplift(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The extra spending that a campaign would cause for each customer in the next 14 days, and whom to contact."""
-    inputs = tables(spark, data_dir, "campaign_responses", "shop_orders", "shop_customers")
+    inputs = tables(spark, data_dir, "campaign_holdouts", "campaign_responses", "shop_orders", "shop_customers")
     return uplift.campaign_uplift(*inputs, run_date)
 
 
 def _save(spark: SparkSession, model: PipelineModel, path: str | None) -> None:
-    path = path or Workspace(spark).path("model")
-    model.save(path)
-    log.info("Saved the fitted model to %s", path)
+    save_model(model, path or Workspace(spark).path("model"))
