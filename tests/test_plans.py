@@ -75,6 +75,19 @@ def test_timelines_are_never_sorted_by_key_alone_or_joined_on_a_range(plan, quer
     assert not re.search("Cartesian|NestedLoop|Python", text)
 
 
+def test_products_are_not_shuffled_again_after_their_window(plan):
+    above_window = plan(sales.product_monthly_growth).partition(" Window [")[0]
+    assert "Join" in above_window and "hashpartitioning" not in above_window
+
+
+@pytest.mark.parametrize("query", [sales.top_spender_purchases, sales.top_spender_yoy])
+def test_the_top_spender_reports_join_orders_and_items_once(plan, monkeypatch, query):
+    stored, materialize = [], sales.materialize
+    monkeypatch.setattr(sales, "materialize", lambda rows: stored.append(executed_plan(rows)) or materialize(rows))
+    assert "order_items" not in plan(query)
+    assert [text.count("order_items") for text in stored] == [1]
+
+
 def test_only_the_top_spenders_are_broadcast_by_force(plan):
     assert "Broadcast" not in plan(sales.product_monthly_growth)
     text = plan(sales.top_spender_purchases)

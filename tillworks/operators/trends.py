@@ -19,9 +19,20 @@ from tillworks.functions.money import growth_pct, growth_pct_from_ratio
 BOOKED_PERIOD = ("order_year", "order_month")
 
 
-def peak_sales_months(sales: DataFrame) -> DataFrame:
-    """Total sales of every calendar month, highest first."""
-    monthly = sales.groupBy(month_of("order_date").alias("month")).agg(F.sum("sales_amount").alias("total"))
+def customer_months(sales: DataFrame) -> DataFrame:
+    """Sales summed per customer, month and booked year; enough for peak months, top spenders and retention."""
+    month = month_of("order_date").alias("order_date")
+    return sales.groupBy("customer_id", month, "order_year").agg(F.sum("sales_amount").alias("sales_amount"))
+
+
+def peak_sales_months(sales: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
+    """Total sales of every calendar month, highest first.
+
+    If ``sales`` is already summed in part, pass the lines as ``like`` to keep the total's type from widening again.
+    """
+    total_type = (sales if like is None else like).agg(F.sum("sales_amount")).schema[0].dataType
+    total = F.sum("sales_amount").cast(total_type)
+    monthly = sales.groupBy(month_of("order_date").alias("month")).agg(total.alias("total"))
     labelled = monthly.select(month_label("month").alias("year_month"), F.col("total").alias("monthly_product_sales"))
     return labelled.orderBy(F.desc("monthly_product_sales"))
 
@@ -32,13 +43,17 @@ def top_spenders(sales: DataFrame, *, places: int = 5) -> DataFrame:
     return totals.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("customer_id")).limit(places)
 
 
-def spender_months(sales: DataFrame, products: DataFrame, *, places: int = 5) -> DataFrame:
+def spender_months(
+    sales: DataFrame, products: DataFrame, *, places: int = 5, totals: DataFrame | None = None
+) -> DataFrame:
     """The top spenders' lines and sales per month and catalogue entry: the base of both top-spender reports.
 
     An entry that the catalogue lists twice counts twice, and a product that it does not list is left out.
+    Unless ``totals`` from ``customer_months`` choose the spenders, ``sales`` is read twice and should be stored.
     """
     # The broadcast side has at most ``places`` rows.
-    theirs = sales.join(F.broadcast(top_spenders(sales, places=places)), "customer_id", "left_semi")
+    spenders = F.broadcast(top_spenders(sales if totals is None else totals, places=places))
+    theirs = sales.join(spenders, "customer_id", "left_semi")
     monthly = theirs.groupBy("customer_id", "product_id", month_of("order_date").alias("month")).agg(
         F.count("*").alias("lines"), F.sum("sales_amount").alias("amount")
     )
@@ -95,7 +110,8 @@ def product_monthly_growth(sales: DataFrame, products: DataFrame, *, ordered: bo
         .withColumn("month_over_month_growth_pct", growth_pct("total_sales_amount", "previous_month_sales"))
     )
     figures = monthly.drop("product_id", *BOOKED_PERIOD).columns
-    named = skew_join(_catalogue(products), monthly, "product_id")
+    # A product has one row per month at most, so the join can stay on the partitions that the window made.
+    named = monthly.join(_catalogue(products), "product_id")
     named = named.select(*BOOKED_PERIOD, "product_id", "product_name", "category", *figures)
     return named.orderBy("product_id", *BOOKED_PERIOD) if ordered else named
 

@@ -6,7 +6,6 @@ import operator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.core.paths import join_path
 from tillworks.core.scratch import materialize
 from tillworks.core.session import concurrently
 from tillworks.operators import trends
@@ -16,28 +15,31 @@ from tillworks.operators.engagement import engagement_profile, engagement_profil
 from tillworks.operators.fraud import high_risk_customers
 from tillworks.operators.sales import all_sales, sales_lines
 from tillworks.operators.segments import customer_segments
-from tillworks.plans.job import JobConfig, Output, RowCounts, audited, publish, publish_result, read_inputs
+from tillworks.plans.job import JobConfig, RowCounts, audited, publish_parts, publish_result, read_inputs
+from tillworks.sources.legacy import LEGACY_REPORTS
 
 
 @audited
 def top_customers_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish each country's ten highest-spending customers of the last 365 days."""
     inputs = read_inputs(spark, config, "shop_orders", "shop_customers")
-    return publish_result(spark, config, top_customers_by_country(*inputs, as_of=config.run_date))
+    leaders = top_customers_by_country(*inputs, as_of=config.run_date, places=config.places_per_country)
+    return publish_result(spark, config, leaders)
 
 
 @audited
 def churn_risk_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish the customers who have been away for more than twice their usual gap between orders."""
     inputs = read_inputs(spark, config, "shop_orders")
-    return publish_result(spark, config, churn_risk(*inputs, as_of=config.run_date, ordered=False))
+    overdue = churn_risk(*inputs, as_of=config.run_date, gap_factor=config.gap_factor, ordered=False)
+    return publish_result(spark, config, overdue)
 
 
 @audited
 def fraud_screening_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish the customers whose logins and orders of the last 30 days both look suspicious."""
     inputs = read_inputs(spark, config, "login_history", "shop_orders")
-    return publish_result(spark, config, high_risk_customers(*inputs, as_of=config.run_date))
+    return publish_result(spark, config, high_risk_customers(*inputs, as_of=config.run_date, rule=config.fraud_rule))
 
 
 @audited
@@ -58,8 +60,8 @@ def chained_profile_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     """Publish seven reports on peak months, top spenders, growth, retention and segments.
 
-    Each table is named ``<job name>_<report>``. The live lines are joined once and the top spenders chosen once. The
-    archive needs only casts, so each report scans the columns that it needs of it in place.
+    Each table is named ``<job name>_<report>``. The live lines are joined once, and one stored total per customer and
+    month gives the peak months, retention and the top spenders. The archive needs only casts and is scanned in place.
     """
     orders, items, products, archive = read_inputs(
         spark, config, "shop_orders", "order_items", "products", "sales_archive"
@@ -67,32 +69,31 @@ def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     live = materialize(sales_lines(orders, items, products))
     sales = all_sales(live, archive)
 
-    def on_everyone() -> RowCounts:
+    def from_lines() -> RowCounts:
         return _publish_reports(
             spark,
             config,
             customer_monthly_trend=trends.customer_monthly_trend(sales, ordered=False),
             product_monthly_growth=trends.product_monthly_growth(sales, products, ordered=False),
-            peak_sales_months=trends.peak_sales_months(sales),
-            yearly_retention=trends.yearly_retention(sales),
             customer_segments=customer_segments(live),
         )
 
-    def on_top_spenders() -> RowCounts:
-        months = materialize(trends.spender_months(sales, products))
+    def from_totals() -> RowCounts:
+        totals = materialize(trends.customer_months(sales))
+        months = materialize(trends.spender_months(sales, products, totals=totals))
         return _publish_reports(
             spark,
             config,
+            peak_sales_months=trends.peak_sales_months(totals, like=sales),
+            yearly_retention=trends.yearly_retention(totals),
             top_spender_purchases=trends.top_spender_purchases(months, ordered=False),
             top_spender_yoy=trends.top_spender_yoy(months, ordered=False),
         )
 
-    counts = concurrently(spark, operator.call, [on_everyone, on_top_spenders])
-    return counts[on_everyone] | counts[on_top_spenders]
+    counts = concurrently(spark, operator.call, [from_totals, from_lines])
+    return counts[from_totals] | counts[from_lines]
 
 
 def _publish_reports(spark: SparkSession, config: JobConfig, **reports: DataFrame) -> RowCounts:
-    outputs = {
-        f"{config.job_name}_{name}": Output(rows, join_path(config.folder, name)) for name, rows in reports.items()
-    }
-    return publish(spark, config, outputs)
+    names = LEGACY_REPORTS if config.legacy_names else {}
+    return publish_parts(spark, config, {names.get(name, name): rows for name, rows in reports.items()})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import UTC, date, datetime
 from functools import wraps
 from typing import NamedTuple
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.core.paths import join_path
 from tillworks.core.scratch import temporary_stages
 from tillworks.core.session import concurrently
+from tillworks.functions.text import EMAIL_PATTERN
+from tillworks.operators.churn import GAP_FACTOR
+from tillworks.operators.fraud import DEFAULT_RULE, FraudRule
 from tillworks.sources.audit import AUDIT_FOLDER, FAILURE, SUCCESS, append_audit
 from tillworks.sources.catalog import create_database, publish_table
 from tillworks.sources.legacy import read_shop_table
@@ -24,13 +27,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobConfig:
-    """Where a job reads and publishes. Its files go to ``<target_path>/<job_name>``."""
+    """Where a job reads and publishes, and the rules that it applies. Its files go to ``<target_path>/<job_name>``.
+
+    ``file_format`` and ``mode`` hold for every table that it publishes. With ``legacy_names``, the prepared tables and
+    the sales reports get their older names.
+    """
 
     job_name: str
     target_path: str
     input_db: str
     output_db: str
     run_date: date = field(default_factory=date.today)
+    _: KW_ONLY
+    file_format: str = "parquet"
+    mode: str = "overwrite"
+    legacy_names: bool = False
+    email_pattern: str = EMAIL_PATTERN
+    places_per_country: int = 10
+    gap_factor: float = GAP_FACTOR
+    fraud_rule: FraudRule = DEFAULT_RULE
 
     def __post_init__(self) -> None:
         # The job replaces its folder, so the name must not lead to the target itself, out of it, or to the log.
@@ -89,9 +104,18 @@ def read_inputs(spark: SparkSession, config: JobConfig, *tables: str) -> list[Da
 
 
 def publish(spark: SparkSession, config: JobConfig, outputs: Mapping[str, Output]) -> RowCounts:
-    """Publish tables side by side in the output database, replacing earlier ones, and count their rows."""
+    """Publish tables side by side in the output database, and count their rows."""
     create_database(spark, config.output_db)
-    return concurrently(spark, lambda table: publish_table(*outputs[table], config.output_db, table), outputs)
+    options = {"file_format": config.file_format, "mode": config.mode}
+    return concurrently(spark, lambda name: publish_table(*outputs[name], config.output_db, name, **options), outputs)
+
+
+def publish_parts(spark: SparkSession, config: JobConfig, parts: Mapping[str, DataFrame]) -> RowCounts:
+    """Publish a job's several results, each as ``<job name>_<part>`` in a folder of its own."""
+    outputs = {
+        f"{config.job_name}_{name}": Output(rows, join_path(config.folder, name)) for name, rows in parts.items()
+    }
+    return publish(spark, config, outputs)
 
 
 def publish_result(spark: SparkSession, config: JobConfig, rows: DataFrame) -> RowCounts:

@@ -38,6 +38,10 @@ class OrdersTable:
         schema = f"{ORDERS}, changed_at timestamp_ntz, change_id bigint, is_deleted boolean"
         self._table = KeyedTable(spark, path, schema, ["order_id"], compact_every=compact_every)
 
+    def is_published(self) -> bool:
+        """Whether the table has been started."""
+        return self._table.next_batch() > 0
+
     def publish(self, orders: DataFrame) -> None:
         """Start the table afresh from a full copy of the orders."""
         self._table.start_with(orders.select(*ORDER_COLUMNS))

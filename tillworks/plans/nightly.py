@@ -6,6 +6,7 @@ import json
 import logging
 import threading
 from datetime import date
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -34,21 +35,28 @@ PROGRESS_FILE = "_nightly_progress.json"
 
 
 def nightly_refresh(
-    spark: SparkSession, target_path: str, raw_db: str, clean_db: str, result_db: str, run_date: date | None = None
+    spark: SparkSession,
+    target_path: str,
+    raw_db: str,
+    clean_db: str,
+    result_db: str,
+    run_date: date | None = None,
+    **options: Any,
 ) -> dict[str, RowCounts]:
-    """Run the six jobs and return the rows that each wrote to each table.
+    """Run the six jobs and return the rows that each wrote to each table. ``options`` are those of ``JobConfig``.
 
     After a stop or a failure, calling this again with the same arguments runs only the jobs that had not finished.
     Once all have, the next call starts afresh. Every job replaces its output, so repeating one doubles nothing.
     """
     run_date = run_date or date.today()
-    progress = _Progress(spark, join_path(target_path, PROGRESS_FILE), [raw_db, clean_db, result_db, str(run_date)])
+    settings = [raw_db, clean_db, result_db, str(run_date), repr(sorted(options.items()))]
+    progress = _Progress(spark, join_path(target_path, PROGRESS_FILE), settings)
 
     def run(name: str, job: Job, input_db: str, output_db: str) -> None:
         if progress.is_finished(name, output_db):
             log.info("Job %s finished before the restart and is skipped", name)
         else:
-            progress.record(name, job(spark, JobConfig(name, target_path, input_db, output_db, run_date)))
+            progress.record(name, job(spark, JobConfig(name, target_path, input_db, output_db, run_date, **options)))
 
     if not progress.is_finished(PREPARATION, clean_db):
         progress.reset()

@@ -10,7 +10,7 @@ from tillworks.core.paths import join_path
 from tillworks.operators.cleaning import accepted_customers, clean_customers, clean_orders
 from tillworks.plans.job import JobConfig, Output, RowCounts, audited, publish, read_inputs
 from tillworks.sources.catalog import read_table
-from tillworks.sources.legacy import stored_name
+from tillworks.sources.legacy import LEGACY_TABLES, stored_name
 from tillworks.sources.schemas import INPUT_TABLES
 
 CLEANED_TABLES = ("shop_customers", "shop_orders")
@@ -26,7 +26,10 @@ def prepare_tables_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 def prepare_tables(spark: SparkSession, config: JobConfig) -> RowCounts:
     """The work of ``prepare_tables_job`` without its audit row, for jobs that build on it."""
     customers, orders = read_inputs(spark, config, *CLEANED_TABLES)
-    cleaned = (clean_customers(customers), clean_orders(orders, accepted_customers(customers), as_of=config.run_date))
+    accepted = accepted_customers(customers, email_pattern=config.email_pattern)
+    # Within each file, orders are put back in order of time, so that jobs on recent days can skip the rest.
+    kept_orders = clean_orders(orders, accepted, as_of=config.run_date).sortWithinPartitions("order_date")
+    cleaned = (clean_customers(customers, email_pattern=config.email_pattern), kept_orders)
     tables = {stored_name(spark, config.input_db, table): rows for table, rows in zip(CLEANED_TABLES, cleaned)}
     return _publish_clean(spark, config, tables | _as_stored(spark, config, COPIED_TABLES))
 
@@ -42,5 +45,7 @@ def _as_stored(spark: SparkSession, config: JobConfig, tables: Iterable[str]) ->
 
 
 def _publish_clean(spark: SparkSession, config: JobConfig, tables: dict[str, DataFrame]) -> RowCounts:
+    if config.legacy_names:
+        tables = {LEGACY_TABLES.get(name, name): rows for name, rows in tables.items()}
     outputs = {name: Output(rows, join_path(config.folder, f"{name}_clean")) for name, rows in tables.items()}
     return publish(spark, config, outputs)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.core.scratch import materialize
 from tillworks.operators import revenue, sales, trends
 from tillworks.queries.shop import all_lines, live_lines, table, tables
 
@@ -69,4 +70,7 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spender_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.spender_months(all_lines(spark, data_dir), table(spark, data_dir, "products"))
+    needed = ("customer_id", "product_id", "order_date", "sales_amount")
+    live = materialize(live_lines(spark, data_dir).select(*needed))
+    lines = live.unionByName(conform_history(spark, data_dir).select(*needed))
+    return trends.spender_months(lines, table(spark, data_dir, "products"))
