@@ -1,5 +1,6 @@
 """Each stage of the pipeline takes effect on what the one before it kept."""
 
+import json
 import random
 
 import pytest
@@ -7,6 +8,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tillworks.core.scratch import materialize
+from tillworks.llm.__main__ import main
+from tillworks.llm.training_shards import read_manifest
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -70,3 +73,11 @@ def test_the_whole_pipeline_packs_most_of_the_sample(spark, sample, sample_texts
     packed = {row.doc_id for row in corpus_pipeline.run(spark, sample("sf0.001")).collect()}
     assert 0.6 * len(sample_texts) < len(packed) < 0.9 * len(sample_texts)
     assert len({sample_texts[doc_id] for doc_id in packed}) == len(packed)
+
+
+def test_the_command_line_runs_a_job_with_its_own_options(spark, sample, tmp_path, capsys):
+    places = f"--data-dir={sample('sf0.001')}", f"--output={tmp_path / 'list'}", f"--folder={tmp_path / 'shards'}"
+    main(["training_order_shards", *places, "--key=second"])
+    manifest = read_manifest(str(tmp_path / "shards"))
+    assert json.loads(capsys.readouterr().out) == {"training_order_shards": manifest.n_sequences}
+    assert manifest.key == "second"
