@@ -47,7 +47,7 @@ CSV_FIELDS = (
 
 
 def messy_shop(seed):
-    """The rows of all twelve tables, by table name."""
+    """The rows of all fourteen tables, by table name."""
     rng = random.Random(seed)
 
     def some(values, nulls=0.07):
@@ -131,4 +131,8 @@ def messy_shop(seed):
         "fraud_reviews": table(
             50, lambda n: (n, rng.choice(CUSTOMER_IDS), time(0), some([True, *[False] * 9])), copies=0
         ),
+        "campaign_sends": table(90, lambda _: (some(CUSTOMER_IDS), some(["C1", "C2", "c1"]), time())),
+        "campaign_holdouts": table(
+            200, lambda _: (some(CUSTOMER_IDS), some([f"C{n}" for n in range(9)]), time(), some([True, False]))
+        ),
     }

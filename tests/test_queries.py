@@ -4,8 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.messy_shop import messy_shop
+from tests.result_schemas import HIGHEST_FIRST, RESULT_SCHEMAS
 from tests.support import assert_same_rows, run_sql, write_shop
 from tillworks.operators.quality import DataQualityError
 from tillworks.queries import (
@@ -32,6 +34,9 @@ DEFINED_ELSEWHERE = {
     "engagement_profile_job": engagement_sql.ENGAGEMENT_PROFILE,
     "sales_trends_job": jobs_sql.SALES_CONTROL_TOTALS,
     "nightly_refresh_job": jobs_sql.NIGHTLY_TABLE_SIZES,
+    "migration_comparison_job": jobs_sql.MIGRATION_DIFFERENCES,
+    "customer_master_job": jobs_sql.MASTER_RECORDS,
+    "customer_erasure_job": jobs_sql.ERASURE_COUNTS,
     "flatten_interactions": shop_sql.INTERACTIONS,
     "flatten_tickets": engagement_sql.FLAT_TICKETS,
     "sales_lines": shop_sql.LIVE_LINES,
@@ -79,7 +84,7 @@ def results(request, spark, shops):
 
     def compute(name, shop):
         result = QUERIES[name](spark, shops[shop])
-        return result.columns, result.collect()
+        return result.schema, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -93,9 +98,14 @@ def test_query_matches_its_definition(results, shops, name, shop):
     if (name, shop) == ("nightly_refresh_job", "empty"):
         assert isinstance(results[name, shop].exception(), DataQualityError)
         return
-    columns, rows = results[name, shop].result()
+    schema, rows = results[name, shop].result()
     assert rows or shop != "messy", "The messy shop must give every query something to get wrong."
+    if name in RESULT_SCHEMAS:
+        assert schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString()
+    if name in HIGHEST_FIRST:
+        values = [row[HIGHEST_FIRST[name]] for row in rows]
+        assert values == sorted(values, key=lambda value: (value is None, -(value or 0)))
     if sql := definition(name):
         expected_columns, expected_rows = run_sql(shops[shop], sql)
-        assert columns == expected_columns
+        assert schema.names == expected_columns
         assert_same_rows(rows, expected_rows)

@@ -1,15 +1,18 @@
 """The streaming jobs under stops, repeated batches and late rows. The addresses are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.messy_shop import messy_shop
-from tests.support import RUN_DATE, assert_matches_sql, at, land, rows_of, write_shop
+from tests.support import RUN_DATE, assert_matches_sql, at, land, rows_of, values_of, write_shop
+from tillworks import cli
 from tillworks.queries import customers_sql, engagement_sql, quality_sql, streams_sql
 from tillworks.queries.shop import table
-from tillworks.sources.schemas import LOGINS, ORDERS, SCHEMAS, USAGE
+from tillworks.sources import incremental
+from tillworks.sources.schemas import CUSTOMERS, LOGINS, ORDERS, SCHEMAS, USAGE
 from tillworks.streaming import engagement, fraud, orders, runtime, usage
 
 SINCE = date(2025, 5, 31)
@@ -127,6 +130,47 @@ def test_only_an_earlier_refund_withdraws_an_alert(spark, tmp_path):
     assert after("2025-06-09", -1000) == []
 
 
+def test_live_orders_are_appended_once_when_they_are_due(spark, tmp_path):
+    now = spark.range(1).select(F.localtimestamp()).first()[0]
+    just_now, tomorrow = now - timedelta(seconds=5), now + timedelta(1)
+
+    def after(customer, rows, *options):
+        land(tmp_path / "shop_customers.parquet", CUSTOMERS, {"customer_id": customer, "email": "a@shop.example"})
+        land(tmp_path / "shop_orders.parquet", ORDERS, *((*row, "New", 5) for row in rows))
+        cli.main(["stream", "clean_orders", f"--data-dir={tmp_path}", f"--folder={tmp_path / 'job'}", *options])
+        return values_of(orders.clean_orders_table(spark, str(tmp_path / "job")).read(), "order_id")
+
+    assert after(1, [(1, 1, "2020-01-01"), (2, 1, just_now)], "--run-date=2021-01-01") == [1]
+    assert after(2, [(2, 1, just_now), (3, 2, just_now), (4, 2, tomorrow)]) == [1, 2, 3]
+    assert after(3, [(4, 2, tomorrow)], f"--run-date={now.date() + timedelta(2)}") == [1, 2, 3, 4]
+    assert after(4, [(3, 2, just_now)], f"--run-date={now.date() + timedelta(3)}") == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("job", ["fraud_alerts", "usage_sessions", "abandoned_carts"])
+def test_a_small_batch_reads_no_more_history_as_that_grows(spark, tmp_path, monkeypatch, job):
+    _, streamed, start, read, _ = JOBS[job]
+    for batch in range(4):
+        day, ids = at("2025-06-01 10:00") + timedelta(5 * batch), range(10 * batch, 10 * batch + 4)
+        land(tmp_path / "login_history", LOGINS, *((key, batch, day, f"192.0.2.{key}", None, True) for key in ids))
+        land(tmp_path / "usage_history", USAGE, (batch, batch, day, "Web", "cart", 5))
+        land(tmp_path / "shop_orders", ORDERS, (batch, batch, day - timedelta(hours=1), "New", 6000))
+    opened, on_days = [], incremental.History.on_days
+
+    def watched(history, days, *, through):
+        rows = on_days(history, days, through=through)
+        folders = {file.rpartition("/")[0] for file in rows.inputFiles()}
+        opened.append((len(folders), spark.read.parquet(*folders).count()))
+        return rows
+
+    sources = [runtime.read_stream(spark, str(tmp_path / name), SCHEMAS[name], files_per_batch=1) for name in streamed]
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.History, "on_days", watched)
+        patch.setattr(incremental, "child_names", None)
+        start(sources, str(tmp_path / "job"), None).awaitTermination()
+    assert opened == [(1, opened[0][1])] * 4
+    assert read(spark, str(tmp_path / "job")).count() == 4
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_settings_alone(spark, sample, tmp_path):
     sizes = []
     source = runtime.replay(spark, f"{sample('sf0.001')}/shop_orders.parquet", ORDERS, batches=4)

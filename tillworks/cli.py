@@ -1,4 +1,4 @@
-"""The command line: run a publishing job, the nightly refresh, a file load or a stream, or write one report."""
+"""The command line: publish tables, keep them current, run streams, fit and apply models, or write one report."""
 
 from __future__ import annotations
 
@@ -6,22 +6,31 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
+from decimal import Decimal
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from tillworks.core.paths import exists, join_path
 from tillworks.core.scratch import temporary_stages
 from tillworks.core.session import build_session
+from tillworks.functions.text import EMAIL_PATTERN, LENIENT_EMAIL_PATTERN
+from tillworks.operators.fraud import FraudRule
+from tillworks.plans import maintenance
 from tillworks.plans.analyses import chained_profile_job
 from tillworks.plans.exchange import ingest_order_files
 from tillworks.plans.job import JobConfig
+from tillworks.plans.migration import Databases, compare_migration
 from tillworks.plans.nightly import ANALYSES, PREPARATION, nightly_refresh
+from tillworks.plans.people import customer_master_job, erase_customers
 from tillworks.plans.prepare import prepare_tables_job
 from tillworks.plans.quarantine import customer_quarantine_job, order_quarantine_job
+from tillworks.plans.scoring import MODELS, save_model
 from tillworks.queries.index import all_queries
-from tillworks.queries.shop import table
+from tillworks.queries.shop import table, tables
 from tillworks.sources.catalog import create_database, register_raw_tables
 from tillworks.sources.files import write_files
 from tillworks.sources.schemas import INPUT_TABLES, SCHEMAS
@@ -35,6 +44,7 @@ JOBS = {
     PREPARATION: prepare_tables_job,
     **ANALYSES,
     "chained_profile_job": chained_profile_job,
+    "customer_master_job": customer_master_job,
     "customer_quarantine_job": customer_quarantine_job,
     "order_quarantine_job": order_quarantine_job,
 }
@@ -50,6 +60,10 @@ STREAMS = {
     "abandoned_carts": (start_abandoned_carts, ["usage_history", "shop_orders"]),
 }
 
+EMAIL_RULES = {"strict": EMAIL_PATTERN, "lenient": LENIENT_EMAIL_PATTERN}
+WRITE_MODES = ("errorifexists", "overwrite", "append", "ignore")
+REPORT_OPTIONS = ("run_date", "model_path", "sketch_path")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its outcome as JSON. A failure is raised, so the exit status is not zero."""
@@ -59,36 +73,83 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {_summary(query)}")
         return
-    if args.command == "report" and args.run_date:
-        if "run_date" not in inspect.signature(all_queries()[args.name]).parameters:
-            parser.error(f"{args.name} does not take a run date")
+    if args.command == "report":
+        for option in _report_options(args).keys() - inspect.signature(all_queries()[args.name]).parameters.keys():
+            parser.error(f"{args.name} does not take a {option.replace('_', ' ')}")
     if args.command == "stream" and args.name == "fraud_alerts" and not args.since:
         parser.error("fraud_alerts needs --since")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    print(json.dumps(args.run(build_session(f"tillworks {args.command}"), args)))
+    spark = build_session(f"tillworks {args.command}")
+    with temporary_stages(spark):
+        print(json.dumps(args.run(spark, args)))
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> dict:
     _register_inputs(spark, args.data_dir, args.input_db)
-    config = JobConfig(args.job_name or args.command, args.target_path, args.input_db, args.output_db, args.run_date)
-    return JOBS[args.command](spark, config)
+    places = (args.job_name or args.command, args.target_path, args.input_db, args.output_db)
+    return JOBS[args.command](spark, JobConfig(*places, args.run_date, **_job_options(args)))
 
 
 def _run_nightly(spark: SparkSession, args: argparse.Namespace) -> dict:
     _register_inputs(spark, args.data_dir, args.raw_db)
-    return nightly_refresh(spark, args.target_path, args.raw_db, args.clean_db, args.result_db, args.run_date)
+    databases = (args.raw_db, args.clean_db, args.result_db)
+    return nightly_refresh(spark, args.target_path, *databases, args.run_date, **_job_options(args))
+
+
+def _run_migration(spark: SparkSession, args: argparse.Namespace) -> dict:
+    _register_inputs(spark, args.data_dir, args.input_db)
+    runs, storage = map(Databases._make, (args.legacy_dbs, args.default_dbs)), _storage_options(args)
+    differences = compare_migration(spark, args.target_path, args.input_db, *runs, args.run_date, **storage)
+    return {name: counts._asdict() for name, counts in differences.items()}
+
+
+def _run_erasure(spark: SparkSession, args: argparse.Namespace) -> dict:
+    erased = erase_customers(spark, args.database, spark.table(args.ids_table), args.journal)
+    return {name: counts._asdict() for name, counts in erased.items()}
+
+
+def _run_order_merge(spark: SparkSession, args: argparse.Namespace) -> dict:
+    stored = maintenance.OrdersTable(spark, args.folder)
+    if is_new := not stored.is_published():
+        stored.publish(table(spark, args.data_dir, "shop_orders"))
+    stored.merge(table(spark, args.data_dir, "order_changes"))
+    return {"started_afresh": is_new}
+
+
+def _run_spend_refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
+    orders, changes = tables(spark, args.data_dir, "shop_orders", "order_changes")
+    if not exists(spark, join_path(args.folder, "_SUCCESS")):
+        maintenance.store_monthly_spend(orders, args.folder)
+    return {"months_rewritten": maintenance.refresh_monthly_spend(orders, changes, args.folder)}
+
+
+def _run_rollover(spark: SparkSession, args: argparse.Namespace) -> dict:
+    inputs = tables(spark, args.data_dir, "shop_orders", "order_items", "products", "sales_archive")
+    outputs = {"archive_path": args.archive_output, "orders_path": args.orders_output}
+    return maintenance.roll_over_archive(*inputs, closed_year=args.closed_year, **outputs)._asdict()
+
+
+def _run_fit(spark: SparkSession, args: argparse.Namespace) -> dict:
+    model = MODELS[args.name]
+    save_model(model.fit(tables(spark, args.data_dir, *model.inputs), args.run_date), args.model_path)
+    return {"saved": args.model_path}
+
+
+def _run_scoring(spark: SparkSession, args: argparse.Namespace) -> dict:
+    model, fitted = MODELS[args.name], PipelineModel.load(args.model_path)
+    scores = model.score(fitted, tables(spark, args.data_dir, *model.inputs), args.run_date)
+    return {args.name: write_files(scores, args.output, **_storage_options(args))}
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> dict:
-    dated = {"run_date": args.run_date} if args.run_date else {}
-    with temporary_stages(spark):
-        report = all_queries()[args.name](spark, args.data_dir, **dated)
-        return {args.name: write_files(report, args.output, file_format=args.format, mode=args.mode)}
+    report = all_queries()[args.name](spark, args.data_dir, **_report_options(args))
+    return {args.name: write_files(report, args.output, **_storage_options(args))}
 
 
 def _run_ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
-    return ingest_order_files(spark, args.landing, args.output, args.quarantine, options={"sep": args.sep})._asdict()
+    options = {"sep": args.sep, "lineSep": "\r\n" if args.crlf else "\n"}
+    return ingest_order_files(spark, args.landing, args.output, args.quarantine, options=options)._asdict()
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -97,7 +158,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace) -> dict:
     sources = [read_stream(spark, folders[name], SCHEMAS[name], files_per_batch=args.files_per_batch) for name in names]
     options = {"folder": args.folder, "every": args.every}
     if args.name == "clean_orders":
-        options["customers"] = table(spark, args.data_dir, "shop_customers")
+        options |= {"customers": lambda: table(spark, args.data_dir, "shop_customers"), "as_of": args.run_date}
     if args.name == "fraud_alerts":
         options["since"] = args.since
     query = start(*sources, **options)
@@ -112,53 +173,97 @@ def _register_inputs(spark: SparkSession, data_dir: str | None, database: str) -
         register_raw_tables(spark, data_dir, database, found)
 
 
+def _storage_options(args: argparse.Namespace) -> dict:
+    return {"file_format": args.format, "mode": args.mode}
+
+
+def _job_options(args: argparse.Namespace) -> dict:
+    return _storage_options(args) | {
+        "legacy_names": args.legacy_names,
+        "email_pattern": EMAIL_RULES[args.email_rule],
+        "places_per_country": args.places_per_country,
+        "gap_factor": args.gap_factor,
+        "fraud_rule": FraudRule(*(getattr(args, f"fraud_{limit.name}") for limit in fields(FraudRule))),
+    }
+
+
+def _report_options(args: argparse.Namespace) -> dict:
+    return {name: value for name in REPORT_OPTIONS if (value := getattr(args, name))}
+
+
 def _summary(function: object) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
 def _parser() -> argparse.ArgumentParser:
-    publishing = argparse.ArgumentParser(add_help=False)
+    parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    dated, publishing, rules, reading, writing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+
+    def command(name: str, run: Callable, summary: str, parents: list, *required: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=summary)
+        for option in required:
+            added.add_argument(option, required=True)
+        added.set_defaults(run=run)
+        return added
+
+    dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    reading.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each table")
+    writing.add_argument("--output", required=True)
     publishing.add_argument("--target-path", required=True, help="folder under which tables and the audit log go")
-    publishing.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     publishing.add_argument("--data-dir", help="first register this folder's <table>.parquet files as the input")
+    for options, mode in ((writing, "errorifexists"), (publishing, "overwrite")):
+        options.add_argument("--format", default="parquet")
+        options.add_argument("--mode", default=mode, choices=WRITE_MODES)
+    rules.add_argument("--legacy-names", action="store_true", help="publish tables under their older names")
+    rules.add_argument("--email-rule", default="strict", choices=EMAIL_RULES, help="lenient does not insist on a dot")
+    rules.add_argument("--places-per-country", type=int, default=JobConfig.places_per_country)
+    rules.add_argument("--gap-factor", type=float, default=JobConfig.gap_factor, help="usual gaps until churn")
+    for limit in fields(FraudRule):
+        kind = Decimal if limit.name == "spend_limit" else int
+        rules.add_argument(f"--fraud-{limit.name.replace('_', '-')}", type=kind, default=limit.default)
 
-    parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, parents=[publishing], help=_summary(job))
-        command.add_argument("--job-name", help="names the output folder and tables; default: the command")
-        command.add_argument("--input-db", required=True)
-        command.add_argument("--output-db", required=True)
-        command.set_defaults(run=_run_job)
-
-    nightly = commands.add_parser("nightly_refresh_job", parents=[publishing], help="Prepare, check and analyse.")
-    for database in ("--raw-db", "--clean-db", "--result-db"):
-        nightly.add_argument(database, required=True)
-    nightly.set_defaults(run=_run_nightly)
-
-    ingest = commands.add_parser("ingest_order_files", help=_summary(ingest_order_files))
-    for folder in ("--landing", "--output", "--quarantine"):
-        ingest.add_argument(folder, required=True)
-    ingest.add_argument("--sep", default=",")
-    ingest.set_defaults(run=_run_ingest)
-
-    stream = commands.add_parser("stream", help="Bring a streaming job up to date with the files that have landed.")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--data-dir", required=True, help="new files land in its folders <table>.parquet")
-    stream.add_argument("--folder", required=True, help="where the job keeps its checkpoint and its tables")
-    stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--since", type=date.fromisoformat, help="for fraud_alerts: the first day that counts")
-    stream.set_defaults(run=_run_stream)
-
-    report = commands.add_parser("report", help="Write the result of one query to a folder.")
-    report.add_argument("name", choices=all_queries(), metavar="name", help="a name shown by the list command")
-    report.add_argument("--data-dir", required=True, help="folder that holds <table>.parquet for each table")
-    report.add_argument("--output", required=True)
-    report.add_argument("--format", default="parquet")
-    report.add_argument("--mode", default="errorifexists", choices=("errorifexists", "overwrite", "append"))
-    report.add_argument("--run-date", type=date.fromisoformat)
-    report.set_defaults(run=_run_report)
+        added = command(name, _run_job, _summary(job), [dated, publishing, rules], "--input-db", "--output-db")
+        added.add_argument("--job-name", help="names the output folder and tables; default: the command")
+    databases = ("--raw-db", "--clean-db", "--result-db")
+    command("nightly_refresh_job", _run_nightly, "Prepare, check and analyse.", [dated, publishing, rules], *databases)
+    summary = _summary(compare_migration)
+    added = command("migration_comparison_job", _run_migration, summary, [dated, publishing], "--input-db")
+    for option in ("--legacy-dbs", "--default-dbs"):
+        added.add_argument(option, required=True, nargs=2, metavar=("CLEAN", "RESULTS"))
+    places = ("--database", "--ids-table", "--journal")
+    command("customer_erasure_job", _run_erasure, _summary(erase_customers), [], *places)
+
+    command("merge_order_changes", _run_order_merge, "Merge changes into the stored orders.", [reading], "--folder")
+    command("refresh_monthly_spend", _run_spend_refresh, "Rewrite the months that changed.", [reading], "--folder")
+    places = ("--archive-output", "--orders-output")
+    added = command("roll_over_archive", _run_rollover, "Move a closed year into the archive.", [reading], *places)
+    added.add_argument("--closed-year", type=int, required=True)
+    places = ("--landing", "--output", "--quarantine")
+    added = command("ingest_order_files", _run_ingest, _summary(ingest_order_files), [], *places)
+    added.add_argument("--sep", default=",")
+    added.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
+
+    added = command("stream", _run_stream, "Bring a streaming job up to date with the files that landed.", [reading])
+    added.add_argument("name", choices=STREAMS)
+    added.add_argument("--folder", required=True, help="where the job keeps its checkpoint and its tables")
+    added.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    added.add_argument("--files-per-batch", type=int)
+    added.add_argument("--since", type=date.fromisoformat, help="for fraud_alerts: the first day that counts")
+    added.add_argument("--run-date", type=date.fromisoformat, help="for clean_orders: hold later orders; default: now")
+
+    for added in (
+        command("fit", _run_fit, "Fit a model and save it.", [dated, reading], "--model-path"),
+        command("score", _run_scoring, "Score with a saved model.", [dated, reading, writing], "--model-path"),
+    ):
+        added.add_argument("name", choices=MODELS)
+
+    added = command("report", _run_report, "Write the result of one query to a folder.", [reading, writing])
+    added.add_argument("name", choices=all_queries(), metavar="name", help="a name shown by the list command")
+    added.add_argument("--run-date", type=date.fromisoformat)
+    added.add_argument("--model-path", help="where a report that fits a model saves it")
+    added.add_argument("--sketch-path", help="where approx_active_customers keeps its daily sketches")
 
     commands.add_parser("list", help="List the queries that the report command can run.")
     return parser

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models.attribution import channel_removal_effects
-from tillworks.operators import engagement, marketing, support, usage
+from tillworks.operators import engagement, experiments, marketing, support, usage
 from tillworks.queries.shop import RUN_DATE, table, tables
 
 PROFILE_INPUTS = ("campaign_responses", "shop_orders", "support_tickets")
@@ -64,6 +64,12 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.campaign_performance(table(spark, data_dir, "campaign_responses"))
 
 
+def campaign_lift_report(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Each campaign's randomised test: the extra spending, how certain it is, and whether the arms began alike."""
+    inputs = tables(spark, data_dir, "campaign_holdouts", "shop_orders")
+    return experiments.campaign_lift(experiments.finished_trials(*inputs, as_of=run_date))
+
+
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the campaign and channel of the last click in the week before each order."""
     return marketing.last_click_attribution(*tables(spark, data_dir, "shop_orders", "campaign_responses"))

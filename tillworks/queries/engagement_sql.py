@@ -129,3 +129,23 @@ WHERE feature = 'cart' AND customer_id IS NOT NULL AND used_at <= TIMESTAMP '202
     WHERE o.customer_id = u.customer_id AND o.order_date BETWEEN u.used_at AND u.used_at + INTERVAL 24 HOUR
 )
 """
+
+CAMPAIGN_LIFT_REPORT = """
+WITH trials AS (
+    SELECT customer_id, campaign_id, min(assigned_at) AS drawn, min(contacted) AS arm FROM campaign_holdouts
+    WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL HAVING count(DISTINCT contacted) = 1 AND drawn <= TIMESTAMP '2025-06-16'
+), spending AS (
+    SELECT customer_id, campaign_id, arm,
+           coalesce(sum(total_amount) FILTER (order_date >= drawn AND order_date < drawn + INTERVAL 14 DAY), 0) AS x,
+           coalesce(sum(total_amount) FILTER (order_date < drawn AND order_date >= drawn - INTERVAL 14 DAY), 0) AS p
+    FROM trials LEFT JOIN (SELECT DISTINCT * FROM shop_orders WHERE total_amount > 0 AND total_amount < 100000000)
+    USING (customer_id) GROUP BY customer_id, campaign_id, arm
+)
+SELECT campaign_id, count(*) FILTER (arm) AS contacted_customers, count(*) FILTER (NOT arm) AS held_out_customers,
+       avg(x) FILTER (arm) AS contacted_mean, avg(x) FILTER (NOT arm) AS held_out_mean,
+       contacted_mean - held_out_mean AS lift,
+       sqrt(var_samp(x) FILTER (arm) / contacted_customers + var_samp(x) FILTER (NOT arm) / held_out_customers)
+           AS lift_std_error,
+       avg(p) FILTER (arm) - avg(p) FILTER (NOT arm) AS prior_lift, lift * contacted_customers AS extra_revenue
+FROM spending GROUP BY campaign_id
+"""

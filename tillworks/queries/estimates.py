@@ -9,10 +9,10 @@ from tillworks.queries.shop import Workspace, table, tables
 from tillworks.sources.files import read_files, write_files
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, *, sketch_path: str | None = None) -> DataFrame:
     """Store one sketch per day, and estimate the daily, weekly and monthly active customers from them."""
     daily = sketches.daily_activity_sketches(*tables(spark, data_dir, "login_history", "usage_history", "shop_orders"))
-    folder = Workspace(spark).path("daily_activity")
+    folder = sketch_path or Workspace(spark).path("daily_activity")
     write_files(daily, folder)
     return sketches.rolling_active_customers(read_files(spark, folder, file_format="parquet", schema=daily.schema))
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.core.joins import stack
-from tillworks.plans import analyses, prepare
+from tillworks.core.joins import one_row, stack
+from tillworks.core.session import concurrently
+from tillworks.operators.engagement import UNSUBSCRIBED, flatten_interactions
+from tillworks.plans import analyses, people, prepare
+from tillworks.plans.migration import Databases, compare_migration
 from tillworks.plans.nightly import PREPARATION, nightly_refresh
-from tillworks.queries.shop import RUN_DATE, Workspace, run_and_read, table_sizes
+from tillworks.queries.shop import RUN_DATE, Workspace, run_and_read, table, table_sizes
 from tillworks.sources.audit import read_audit_log
-from tillworks.sources.catalog import read_table
-from tillworks.sources.schemas import INPUT_TABLES
+from tillworks.sources.catalog import publish_table, read_table
+from tillworks.sources.schemas import INPUT_TABLES, PERSONAL_TABLES
 
 # The column of each sales report whose sum serves as a control total.
 CONTROL_COLUMNS = {
@@ -33,14 +37,16 @@ CONTROL_COLUMNS = {
 
 def prepare_tables_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Clean and publish the nine shop tables; report the rows and the customers in each."""
-    config = Workspace(spark).job_config("prepare_tables_job", data_dir, *INPUT_TABLES, run_date=run_date)
-    return _rows_and_customers(spark, config.output_db, prepare.prepare_tables_job(spark, config))
+    with Workspace(spark) as workspace:
+        config = workspace.job_config("prepare_tables_job", data_dir, *INPUT_TABLES, run_date=run_date)
+        return _rows_and_customers(spark, config.output_db, prepare.prepare_tables_job(spark, config))
 
 
 def promote_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the seven tables that need no cleaning to another database; report the rows and the customers in each."""
-    config = Workspace(spark).job_config("promote_tables", data_dir, *prepare.COPIED_TABLES)
-    return _rows_and_customers(spark, config.output_db, prepare.promote_tables(spark, config))
+    with Workspace(spark) as workspace:
+        config = workspace.job_config("promote_tables", data_dir, *prepare.COPIED_TABLES)
+        return _rows_and_customers(spark, config.output_db, prepare.promote_tables(spark, config))
 
 
 def top_customers_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -69,39 +75,80 @@ def engagement_profile_job(spark: SparkSession, data_dir: str, *, run_date: date
 
 def sales_trends_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven sales reports; report the rows and a control total of each."""
-    inputs = ("shop_orders", "order_items", "products", "sales_archive")
-    config = Workspace(spark).job_config("sales_trends_job", data_dir, *inputs)
-    analyses.sales_trends_job(spark, config)
-    reports = {name: read_table(spark, config.output_db, f"{config.job_name}_{name}") for name in CONTROL_COLUMNS}
-    totals = {
-        name: F.zeroifnull(F.sum(column)).cast("decimal(38,2)").alias("control_total")
-        for name, column in CONTROL_COLUMNS.items()
-    }
-    return table_sizes(reports, totals)
+    with Workspace(spark) as workspace:
+        inputs = ("shop_orders", "order_items", "products", "sales_archive")
+        config = workspace.job_config("sales_trends_job", data_dir, *inputs)
+        analyses.sales_trends_job(spark, config)
+        reports = {name: read_table(spark, config.output_db, f"{config.job_name}_{name}") for name in CONTROL_COLUMNS}
+        totals = {
+            name: F.zeroifnull(F.sum(column)).cast("decimal(38,2)").alias("control_total")
+            for name, column in CONTROL_COLUMNS.items()
+        }
+        return table_sizes(reports, totals)
 
 
 def nightly_refresh_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Prepare the tables and run all five analyses on them; report the rows of all twenty published tables."""
-    workspace = Workspace(spark)
-    raw = workspace.raw_database(data_dir, *INPUT_TABLES)
-    clean, results = workspace.database("clean"), workspace.database("results")
-    sizes = []
-    for job, names in nightly_refresh(spark, workspace.path("published"), raw, clean, results, run_date).items():
-        database = clean if job == PREPARATION else results
-        published = {name.removeprefix(f"{job}_"): read_table(spark, database, name) for name in names}
-        sizes.append(table_sizes(published).select(F.lit(job).alias("job_name"), "*"))
-    return stack(sizes)
+    with Workspace(spark) as workspace:
+        raw = workspace.raw_database(data_dir, *INPUT_TABLES)
+        clean, results = workspace.database("clean"), workspace.database("results")
+        sizes = []
+        for job, names in nightly_refresh(spark, workspace.path("published"), raw, clean, results, run_date).items():
+            database = clean if job == PREPARATION else results
+            published = {name.removeprefix(f"{job}_"): read_table(spark, database, name) for name in names}
+            sizes.append(table_sizes(published).select(F.lit(job).alias("job_name"), "*"))
+        return stack(sizes)
 
 
 def job_audit_log(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A drill of the audit trail: the log after a good churn run, one whose input is missing, and a good one again."""
-    workspace = Workspace(spark)
-    config = workspace.job_config("churn_risk_job", data_dir, "shop_orders", run_date=run_date)
-    analyses.churn_risk_job(spark, config)
-    with suppress(AnalysisException):
-        analyses.churn_risk_job(spark, replace(config, input_db=workspace.database("empty")))
-    analyses.churn_risk_job(spark, config)
-    return read_audit_log(spark, config.target_path)
+    with Workspace(spark) as workspace:
+        config = workspace.job_config("churn_risk_job", data_dir, "shop_orders", run_date=run_date)
+        analyses.churn_risk_job(spark, config)
+        with suppress(AnalysisException):
+            analyses.churn_risk_job(spark, replace(config, input_db=workspace.database("empty")))
+        analyses.churn_risk_job(spark, config)
+        return read_audit_log(spark, config.target_path)
+
+
+def migration_comparison_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish the tables and sales reports under the older rules and the defaults; count the rows that differ."""
+    with Workspace(spark) as workspace:
+        raw = workspace.raw_database(data_dir, *INPUT_TABLES)
+        legacy, default = (Databases(*map(workspace.database, Databases._fields)) for _ in range(2))
+        differences = compare_migration(spark, workspace.path("published"), raw, legacy, default, run_date)
+        return _counts_by_table(spark, differences)
+
+
+def customer_master_job(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish one master record per person, merged from all their accounts, with their combined orders."""
+    with Workspace(spark) as workspace:
+        config = workspace.job_config("customer_master_job", data_dir, *prepare.CLEANED_TABLES, run_date=run_date)
+        people.customer_master_job(spark, config)
+        return read_table(spark, config.output_db, f"{config.job_name}_records")
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase everyone who unsubscribed from published copies of the tables, and account for what was removed."""
+    interactions = flatten_interactions(table(spark, data_dir, "campaign_responses"))
+    with Workspace(spark) as workspace:
+        database = workspace.database("published")
+
+        def copy(name: str) -> int:
+            return publish_table(table(spark, data_dir, name), workspace.path(name), database, name)
+
+        concurrently(spark, copy, PERSONAL_TABLES)
+        unsubscribed = interactions.where(F.col("action") == UNSUBSCRIBED)
+        erased = people.erase_customers(spark, database, unsubscribed, workspace.path("journal"))
+        return _counts_by_table(spark, erased).join(_rows_and_customers(spark, database, erased), "table_name")
+
+
+def _counts_by_table(spark: SparkSession, counts: Mapping[str, NamedTuple]) -> DataFrame:
+    def row(name: str) -> Column:
+        figures = (F.lit(value).cast("bigint").alias(field) for field, value in counts[name]._asdict().items())
+        return F.struct(F.lit(name).alias("table_name"), *figures)
+
+    return one_row(spark, F.inline(F.array(*map(row, counts))))
 
 
 def _rows_and_customers(spark: SparkSession, database: str, names: Iterable[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """SQL definitions of the sizes and control totals of the published tables."""
 
-from tillworks.plans.prepare import COPIED_TABLES
+from tillworks.plans.prepare import CLEANED_TABLES, COPIED_TABLES
 from tillworks.queries import customers_sql, engagement_sql, fraud_sql, quality_sql, sales_sql
 from tillworks.queries.jobs import CONTROL_COLUMNS
-from tillworks.sources.schemas import INPUT_TABLES, SCHEMAS
+from tillworks.queries.shop_sql import INTERACTIONS
+from tillworks.sources.legacy import LEGACY_REPORTS, LEGACY_TABLES
+from tillworks.sources.schemas import INPUT_TABLES, PERSONAL_TABLES, SCHEMAS
 
 _SALES_REPORTS = {
     "peak_sales_months": sales_sql.PEAK_SALES_MONTHS,
@@ -23,10 +25,11 @@ _SINGLE_RESULTS = {
 }
 
 
-def _on_clean_tables(query: str) -> str:
-    """``query`` with the names of the two raw tables standing for their cleaned rows."""
+def _on_clean_tables(query: str, customers: str = quality_sql.CLEAN_CUSTOMERS) -> str:
+    """``query`` with the names of the two raw tables standing for the given ``customers`` and their cleaned orders."""
+    orders = quality_sql.CLEAN_ORDERS.replace(quality_sql.CLEAN_CUSTOMERS, customers)
     return f"""
-    WITH kept_customers AS ({quality_sql.CLEAN_CUSTOMERS}), kept_orders AS ({quality_sql.CLEAN_ORDERS})
+    WITH kept_customers AS ({customers}), kept_orders AS ({orders})
     FROM (WITH shop_customers AS (FROM kept_customers), shop_orders AS (FROM kept_orders) {query})
     """
 
@@ -63,3 +66,58 @@ _NIGHTLY_COUNTS = " UNION ALL ".join(
 )
 
 NIGHTLY_TABLE_SIZES = _on_clean_tables(_NIGHTLY_COUNTS)
+
+MIGRATION_DIFFERENCES = " UNION ALL ".join(
+    f"""(
+    WITH legacy AS ({_on_clean_tables(rows, quality_sql.CLEAN_CUSTOMERS_LENIENT)}),
+         usual AS ({_on_clean_tables(rows)})
+    SELECT '{name}' AS table_name,
+           (SELECT count(*) FROM legacy) AS legacy_rows, (SELECT count(*) FROM usual) AS default_rows,
+           (SELECT count(*) FROM (FROM legacy EXCEPT ALL FROM usual)) AS only_legacy,
+           (SELECT count(*) FROM (FROM usual EXCEPT ALL FROM legacy)) AS only_default
+    )"""
+    for name, rows in (
+        *((LEGACY_TABLES[table], f"FROM {table}") for table in CLEANED_TABLES),
+        *((older, f"FROM ({_SALES_REPORTS[report]})") for report, older in LEGACY_REPORTS.items()),
+    )
+)
+
+MASTER_RECORDS = f"""
+WITH people AS ({quality_sql.CUSTOMER_IDENTITY_GROUPS}), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY person_id ORDER BY created_at DESC NULLS LAST, customer_id DESC,
+        first_name, last_name, email, phone, address, city, state, zip_code, country
+    ) AS place
+    FROM ({quality_sql.CLEAN_CUSTOMERS}) JOIN people USING (customer_id)
+), contacts AS (
+    SELECT person_id, account_count, min(created_at) AS earliest,
+           first(first_name ORDER BY place) FILTER (first_name <> '') AS first_name,
+           first(last_name ORDER BY place) FILTER (last_name <> '') AS last_name,
+           first(email ORDER BY place) FILTER (email <> '') AS email,
+           first(phone ORDER BY place) FILTER (phone <> '') AS phone
+    FROM ranked GROUP BY person_id, account_count
+), addresses AS (
+    FROM ranked QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY coalesce(address, '') = '', place) = 1
+), totals AS (
+    SELECT person_id, count(*) AS placed, sum(total_amount) AS spent
+    FROM ({quality_sql.CLEAN_ORDERS}) JOIN people USING (customer_id) GROUP BY person_id
+)
+SELECT contacts.* EXCLUDE (earliest), address, city, state, zip_code, country, earliest AS created_at,
+       coalesce(placed, 0) AS order_count, coalesce(spent, 0) AS total_spent
+FROM contacts JOIN addresses USING (person_id) LEFT JOIN totals USING (person_id)
+"""
+
+ERASURE_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) FILTER (listed AND NOT is_sales) AS rows_deleted,
+           count(*) FILTER (listed AND is_sales) AS rows_unlinked, count(*) - rows_deleted AS row_count,
+           count(DISTINCT customer_id) FILTER (NOT listed) AS customer_count
+    FROM (
+        SELECT customer_id, '{table}' IN ('shop_orders', 'sales_archive', 'order_changes') AS is_sales,
+               coalesce(customer_id IN (SELECT customer_id FROM ({INTERACTIONS}) WHERE action = 'Unsubscribed'), false)
+                   AS listed
+        FROM {table}
+    )
+    """
+    for table in PERSONAL_TABLES
+)

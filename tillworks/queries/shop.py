@@ -48,11 +48,23 @@ def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class Workspace:
-    """A new folder and new databases under the shared scratch folder, so that runs never disturb one another."""
+    """A new folder and new databases under the shared scratch folder, so that runs never disturb one another.
+
+    As a context manager it takes its databases out of the catalog again. Their tables are external, so the files
+    stay, and so does any DataFrame that was already read from them.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = new_folder(spark, "workspace")
+        self._databases: list[str] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for name in self._databases:
+            self.spark.sql(f"DROP DATABASE {name} CASCADE")
 
     def path(self, name: str) -> str:
         """A path inside the workspace."""
@@ -62,6 +74,7 @@ class Workspace:
         """Create an empty database and return its name."""
         name = f"{role}_{uuid.uuid4().hex}"
         create_database(self.spark, name, self.path(f"{name}.db"))
+        self._databases.append(name)
         return name
 
     def raw_database(self, data_dir: str, *names: str) -> str:
@@ -78,9 +91,10 @@ class Workspace:
 
 def run_and_read(spark: SparkSession, data_dir: str, job: Job, *inputs: str, run_date: date) -> DataFrame:
     """Run a job that publishes one table, and read that table back."""
-    config = Workspace(spark).job_config(job.__name__, data_dir, *inputs, run_date=run_date)
-    job(spark, config)
-    return read_table(spark, config.output_db, config.job_name)
+    with Workspace(spark) as workspace:
+        config = workspace.job_config(job.__name__, data_dir, *inputs, run_date=run_date)
+        job(spark, config)
+        return read_table(spark, config.output_db, config.job_name)
 
 
 def table_sizes(published: Mapping[str, DataFrame], figures: Mapping[str, Column] | None = None) -> DataFrame:

@@ -43,21 +43,18 @@ def customer_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_table_append(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the older logins as a table, append those from the run date's month on, and count them by day."""
-    workspace = Workspace(spark)
-    database = workspace.database("published")
-    destination = (workspace.path("login_history"), database, "login_history")
     logins = table(spark, data_dir, "login_history")
     is_new = F.col("login_date") >= run_date.replace(day=1)
-    publish_table(logins.where(F.isnull("login_date") | ~is_new), *destination)
-    publish_table(logins.where(is_new), *destination, mode="append")
-    return (
-        read_table(spark, database, "login_history")
-        .groupBy(day_of("login_date").alias("login_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("login_id").alias("login_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
+    with Workspace(spark) as workspace:
+        database = workspace.database("published")
+        destination = (workspace.path("login_history"), database, "login_history")
+        publish_table(logins.where(F.isnull("login_date") | ~is_new), *destination)
+        publish_table(logins.where(is_new), *destination, mode="append")
+        published = read_table(spark, database, "login_history")
+    return published.groupBy(day_of("login_date").alias("login_day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("login_id").alias("login_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
     )
 
 
