@@ -50,6 +50,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TAGS}
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -103,7 +104,7 @@ class _Builder:
         self.tokens: list[Element | Block] = [self._stack[0][1]]
 
     def add_text(self, raw: str) -> None:
-        self._parts.append(text := unescape(raw))
+        self._parts.append(text := unescape(_HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
         if self._depths["a"]:
             self._linked += len(text) + 1
 
