@@ -3,6 +3,9 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on all that the
 stage before it kept. All but the last return the columns of ``docs``. Each result is stored as Parquet in the
 checkpoint folder, so a lost executor never costs more than part of one stage.
+
+Nulls, repeated rows and ties are treated as each stage's operator describes. Other columns pass through untouched,
+whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tillworks.llm.line_dedup import remove_repeated_lines
 from tillworks.llm.near_dedup import drop_near_duplicates
 from tillworks.llm.passage_dedup import remove_repeated_passages
 from tillworks.llm.quality import keep_good_documents
-from tillworks.llm.queries import learned_rules, packing_plan, read_table
+from tillworks.llm.queries import learned_rules, packed, read_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Turn every document into pieces of token ids, and give each piece its place in a training sequence."""
+    return packed(docs)
 
 
 STAGES = [

@@ -70,7 +70,9 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, sample, stage):
 
 
 def test_the_whole_pipeline_packs_most_of_the_sample(spark, sample, sample_texts):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, sample("sf0.001")).collect()}
+    pieces = corpus_pipeline.run(spark, sample("sf0.001")).collect()
+    assert all(len(piece.ids) == 4 * piece.length for piece in pieces)
+    packed = {piece.doc_id for piece in pieces}
     assert 0.6 * len(sample_texts) < len(packed) < 0.9 * len(sample_texts)
     assert len({sample_texts[doc_id] for doc_id in packed}) == len(packed)
 

@@ -107,4 +107,4 @@ def test_sequences_hold_every_token_of_odd_rows(documents, ids_of):
 
 
 def test_an_empty_table_has_no_pieces(documents):
-    assert queries.packing_plan(documents([])).collect() == []
+    assert queries.packed(documents([])).collect() == []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.core.scratch import temporary_stages
-from tillworks.llm.common.documents import spare_name
+from tillworks.llm.common.documents import growing, spare_name
 from tillworks.llm.common.tasks import Columns, map_groups, store, store_counting
 from tillworks.llm.kernels.bin_evolution import Island
 from tillworks.llm.token_ids import load_tokenizer, token_pieces
@@ -76,7 +76,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: E
     is_full = pieces["length"] == capacity
     sequence_id = F.coalesce(places["sequence_id"], F.when(is_full, pieces[number])).alias("sequence_id")
     offset = F.coalesce(places["offset"], F.when(is_full, 0)).alias("offset")
-    joined = pieces.join(places, pieces[number] == places["number"], "left")
+    joined = pieces.join(growing(places), pieces[number] == places["number"], "left")
     return joined.select(pieces["*"], sequence_id, offset).drop(number)
 
 

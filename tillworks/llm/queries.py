@@ -105,14 +105,14 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of ``docs`` in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    return pack_documents(docs, vocabulary_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0, keep_ids=False)
+def packed(docs: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = True) -> DataFrame:
+    """The pieces of ``docs``, each ended by id 0, with their places in sequences of 2,048 tokens."""
+    return pack_documents(docs, vocabulary_file(BYTE_TOKENIZER, tokenizer_dir), end_id=0, keep_ids=keep_ids)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each document goes when all are packed into as few sequences as possible."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each document goes when all are packed into as few sequences as possible, with checksums of its ids."""
+    return packed(read_table(spark, data_dir, "documents"), tokenizer_dir, keep_ids=False)
 
 
 def training_order_shards(
