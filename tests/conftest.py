@@ -37,6 +37,8 @@ def frame(spark):
 @pytest.fixture(scope="session")
 def sample():
     """Gives the folder of a sample data set, such as ``sample("sf0.01")``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda name: str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

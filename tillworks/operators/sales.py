@@ -40,6 +40,23 @@ def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     )
 
 
+def sales_by_order(orders: DataFrame, items: DataFrame, products: DataFrame, archive: DataFrame) -> DataFrame:
+    """The customers, times and amounts of ``all_sales``, with the lines of each live order row summed.
+
+    A repeated catalogue entry becomes a weight, and items are added up before they meet their order, so keys that
+    repeat on both sides multiply amounts and never rows. Reports that do not tell products apart read this.
+    """
+    listings = products.groupBy("product_id").agg(F.count("*").cast("int").alias("listings"))
+    totals = (
+        skew_join(items, listings, "product_id")
+        .groupBy("order_id")
+        .agg(F.sum(line_amount() * F.col("listings")).alias("sales_amount"))
+    )
+    live = skew_join(with_parsed_time(orders, "order_date"), totals, "order_id")
+    live = live.select("customer_id", "order_date", F.year("order_date").alias("order_year"), "sales_amount")
+    return live.unionByName(conform_history(archive).select(*live.columns))
+
+
 def conform_history(archive: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
     """The archive in the types of a sales line. Values that do not fit become null; nothing is recomputed.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.core.joins import skew_join
 from tillworks.functions.conditions import present
 from tillworks.functions.dates import month_label, month_of
-from tillworks.functions.money import growth_pct, growth_pct_from_ratio
+from tillworks.functions.money import SALES_TOTAL, growth_pct, growth_pct_from_ratio
 
 BOOKED_PERIOD = ("order_year", "order_month")
 
@@ -25,21 +25,16 @@ def customer_months(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id", month, "order_year").agg(F.sum("sales_amount").alias("sales_amount"))
 
 
-def peak_sales_months(sales: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-    """Total sales of every calendar month, highest first.
-
-    If ``sales`` is already summed in part, pass the lines as ``like`` to keep the total's type from widening again.
-    """
-    total_type = (sales if like is None else like).agg(F.sum("sales_amount")).schema[0].dataType
-    total = F.sum("sales_amount").cast(total_type)
-    monthly = sales.groupBy(month_of("order_date").alias("month")).agg(total.alias("total"))
+def peak_sales_months(sales: DataFrame) -> DataFrame:
+    """Total sales of every calendar month, highest first."""
+    monthly = sales.groupBy(month_of("order_date").alias("month")).agg(_total_sales().alias("total"))
     labelled = monthly.select(month_label("month").alias("year_month"), F.col("total").alias("monthly_product_sales"))
     return labelled.orderBy(F.desc("monthly_product_sales"))
 
 
 def top_spenders(sales: DataFrame, *, places: int = 5) -> DataFrame:
     """The customers with the highest sales of all time. Ties go to the lower id; the null id can take a place."""
-    totals = sales.groupBy("customer_id").agg(F.sum("sales_amount").alias("total_sales"))
+    totals = sales.groupBy("customer_id").agg(_total_sales().alias("total_sales"))
     return totals.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("customer_id")).limit(places)
 
 
@@ -135,6 +130,11 @@ def yearly_retention(sales: DataFrame) -> DataFrame:
     return yearly.withColumn("retention_rate_pct", share.cast("decimal(5,2)")).orderBy("current_year")
 
 
+def _total_sales() -> Column:
+    """The sum of the amounts, in the same type whether they are single lines or already partial sums."""
+    return F.sum("sales_amount").cast(SALES_TOTAL)
+
+
 def _catalogue(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.col("name").alias("product_name"), "category")
 

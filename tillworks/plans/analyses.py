@@ -84,7 +84,7 @@ def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
         return _publish_reports(
             spark,
             config,
-            peak_sales_months=trends.peak_sales_months(totals, like=sales),
+            peak_sales_months=trends.peak_sales_months(totals),
             yearly_retention=trends.yearly_retention(totals),
             top_spender_purchases=trends.top_spender_purchases(months, ordered=False),
             top_spender_yoy=trends.top_spender_yoy(months, ordered=False),

@@ -26,12 +26,12 @@ def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's sales, highest first."""
-    return trends.peak_sales_months(all_lines(spark, data_dir))
+    return trends.peak_sales_months(_by_order(spark, data_dir))
 
 
 def top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the highest sales of all time."""
-    return trends.top_spenders(all_lines(spark, data_dir))
+    return trends.top_spenders(_by_order(spark, data_dir))
 
 
 def top_spender_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def customer_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each year's customers who also bought in the year before."""
-    return trends.yearly_retention(all_lines(spark, data_dir))
+    return trends.yearly_retention(_by_order(spark, data_dir))
 
 
 def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +69,10 @@ def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.product_revenue_classes(all_lines(spark, data_dir))
 
 
+def _by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.sales_by_order(*tables(spark, data_dir, "shop_orders", "order_items", "products", "sales_archive"))
+
+
 def _spender_months(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ("customer_id", "product_id", "order_date", "sales_amount")
     live = materialize(live_lines(spark, data_dir).select(*needed))
