@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import temporary_stages
+from tillworks.core.session import overridden
 from tillworks.llm.common.documents import IDENTITY, attach, has_words, identified, let, spare_name
 from tillworks.llm.common.neighbourhoods import Blocks, Comparison
 from tillworks.llm.common.tasks import Columns, map_batches, map_groups, store, store_counting
@@ -31,6 +32,8 @@ from tillworks.llm.kernels.arrays import Ragged, run_offsets
 
 _PLACE = [*IDENTITY, "line"]
 _SIGHTINGS_OF_HOT_TOKEN = 100
+# Spark measures an Arrow batch after every row unless this limit is off. Prefix entries are many and of bounded size.
+_BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,8 @@ def _original_lines(texts: DataFrame, join: LineJoin) -> DataFrame:
     threshold = word_sets.exact_ratio(join.threshold)
     with temporary_stages(texts.sparkSession):
         lines = store(_distinct_lines(texts, threshold, join.counter_bits))
-        candidates = store(_neighbourhoods(lines, threshold, join.hot_token_lines))
+        with overridden(texts.sparkSession, _BATCHES_BY_ROW_COUNT):
+            candidates = store(_neighbourhoods(lines, threshold, join.hot_token_lines))
         places = store(lines.select("member", *_PLACE), outlast=True)
         wanted = store(candidates.join(places, "member"), outlast=True)
 
