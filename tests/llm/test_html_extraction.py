@@ -80,12 +80,13 @@ def test_sample_articles(spark, sample):
         ("<article><p>a <a href=x>b</a><p><a href=y>c</a><svg/><p>d</article><p>outside", "a b c d"),
         ("<main><h1>T</h1><div><section><h2>A</h2><p>a</section><section><p>b</section></div></main>", "T A a b"),
         ("no such &#" + "9" * 5000 + "; character", "no such \ufffd character"),
+        ("<div class=sidebar-left><article class=comments-open><h1>T</h1><p>a<div class=comments><p>no", "T a"),
         ("<b><p>mis</b>nested</p>", "misnested"),
         ("<nav>menu</nav><article></article><div>elsewhere</div><footer>foot</footer>", ""),
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_single_pages(page, text):
     assert main_text(outline(page), ()) == text

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from tillworks.llm.kernels.html_outline import Block, Element
+from tillworks.llm.kernels.html_outline import FURNITURE_TAGS, Block, Element
 
 # Tags that hold the running text of an article, as opposed to the article as a whole.
 PASSAGE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
@@ -123,18 +123,13 @@ def _settings(page: Sequence[Element | Block], template: dict[int, TokenClass])
     root, *elements = (item for item in page if isinstance(item, Element))
     counts = Counter(element.token for element in elements)
     repeating = {token for token, count in counts.items() if count > 1 or token in template and template[token].repeats}
-
-    # Some sites wrap whole pages in a form, which then is not furniture.
-    around_content = set()
-    for element in reversed(elements):
-        if element.is_article or element.tag == "h1" or element in around_content:
-            around_content.add(element.parent)
+    wrappers = _wrappers(elements)
 
     settings = {root: _Setting(False, None, root, False)}
     for element in elements:
         parent, outer = element.parent, settings[element.parent]
         is_box = element.token not in repeating and element.tag not in PASSAGE_TAGS and outer.box is parent
-        is_furniture = element.is_furniture and not (element.tag == "form" and element in around_content)
+        is_furniture = element.is_furniture and element not in wrappers
         takes_over = element.is_article and (not outer.article or outer.article.tag != "article")
         in_record = outer.in_record or parent.token in repeating and parent.tag not in PASSAGE_TAGS
         settings[element] = _Setting(
@@ -146,6 +141,18 @@ def _settings(page: Sequence[Element | Block], template: dict[int, TokenClass])
     return settings
 
 
+def _wrappers(elements: Sequence[Element]) -> set[Element]:
+    """Elements that only look like furniture: a form around the content, or a box named "sidebar-left" around it."""
+    around_headline, around_article = set(), set()
+    for element in reversed(elements):
+        if element.tag == "h1" or element in around_headline:
+            around_headline.add(element.parent)
+        if element.tag == "main" or element.is_article and element in around_headline or element in around_article:
+            around_article.update((element, element.parent))
+    forms = {element for element in around_headline | around_article if element.tag == "form"}
+    return forms | {element for element in around_article if element.tag not in FURNITURE_TAGS}
+
+
 def _mostly_wording(blocks: Sequence[Block], slots: Sequence[Block]) -> bool:
     """Whether the template claims most of the prose even in the roles that have slots."""
     roles = {block.parent.token for block in slots if block.prose}
