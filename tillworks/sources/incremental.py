@@ -84,7 +84,7 @@ class KeyedTable:
         if deletes is not None:
             changes.append(deletes.select(*self.key, F.lit(True).alias("_deleted")))
         self._changes.write(stack(changes).withColumn("_batch", F.lit(batch).cast("bigint")), batch)
-        if batch - max(self._parts(batch)[0], default=-1) >= self.compact_every:
+        if batch - max(self._parts(batch + 1)[0], default=-1) >= self.compact_every:
             rows = self.read(before=batch + 1)
             self._snapshots.write(rows.orderBy(self.clustered_by) if self.clustered_by else rows, batch)
 
