@@ -95,6 +95,14 @@ def test_a_stopped_erasure_finishes_with_the_same_counts_and_leaves_no_trace(spa
     assert all(data_files(tmp_path / name).items() <= files.items() for name in ("shop_orders", "visits"))
 
 
+def test_erasure_also_reaches_a_managed_table_with_the_older_column_name(spark, frame, tmp_path):
+    database = Workspace(spark).database("erasure")
+    frame("TicketID string, CustomerID bigint", ("a", 7), ("b", 8)).write.saveAsTable(f"{database}.customersupport")
+    erased = people.erase_customers(spark, database, frame("customer_id bigint", (7,)), str(tmp_path))
+    assert erased == {"customersupport": (1, 0)}
+    assert read_table(spark, database, "customersupport").first().asDict() == {"TicketID": "b", "CustomerID": 8}
+
+
 def test_an_erasure_that_did_not_take_effect_fails(spark, frame, tmp_path, monkeypatch):
     database, listed = Workspace(spark).database("erasure"), frame("customer_id bigint", (7,))
     publish_table(listed, str(tmp_path / "visits"), database, "visits")

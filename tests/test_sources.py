@@ -1,5 +1,7 @@
 """Files, catalog tables, scratch space and incrementally kept tables."""
 
+import sys
+import zipfile
 from datetime import UTC, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -12,6 +14,7 @@ from tests.support import at, data_files, executed_plan, rows_of, values_of
 from tillworks.core.paths import exists
 from tillworks.core.scratch import materialize, shared_folder, temporary_stages
 from tillworks.core.session import concurrently
+from tillworks.core.shipping import ship_package
 from tillworks.plans.exchange import export_tickets, ingest_order_files, read_ticket_export
 from tillworks.queries.shop import Workspace
 from tillworks.sources.audit import append_audit, read_audit_log
@@ -151,6 +154,16 @@ def test_a_stage_can_outlast_its_block_but_not_the_one_around_that(spark, frame)
     assert files and not any(exists(spark, file) for file in files)
 
 
+def test_tasks_find_one_shipped_copy_of_the_library(spark):
+    def archives(_):
+        shipped = {entry for entry in sys.path if "tillworks-code-" in entry}
+        return [zipfile.Path(entry, "tillworks/core/graph.py").exists() for entry in shipped]
+
+    for _ in range(2):
+        ship_package(spark)
+    assert spark.range(1).select(F.udf(archives, "array<boolean>")("id")).first()[0] == [True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

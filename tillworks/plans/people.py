@@ -55,7 +55,7 @@ def customer_master_job(spark: SparkSession, config: JobConfig) -> RowCounts:
 def erase_customers(
     spark: SparkSession, database: str, customers: DataFrame, journal: str, *, unlinked: Sequence[str] = UNLINKED_TABLES
 ) -> dict[str, Erased]:
-    """Erase the listed customers from every published table that has a ``customer_id``.
+    """Erase the listed customers from every table of a database that holds their id, under either spelling.
 
     Their rows are deleted, or in the ``unlinked`` tables lose the id, and each table's earlier edition is emptied. The
     stored tables are then checked, and ``ErasureError`` is raised if an id remains.
@@ -63,19 +63,28 @@ def erase_customers(
     A table's count goes to the ``journal`` folder before it is rewritten, under a digest of the list. So a run that
     was stopped can simply be repeated: it leaves finished tables alone and reports the same counts.
     """
+    id_columns = {
+        table.name: column
+        for table in spark.catalog.listTables(database)
+        if table.tableType in ("EXTERNAL", "MANAGED")
+        for column in read_table(spark, database, table.name).columns
+        if column.lower() in ("customer_id", "customerid")
+    }
     with temporary_stages(spark):
         ids = customers.where(present("customer_id")).select("customer_id", F.lit(True).alias("_listed")).distinct()
         listed, seen = materialize_observed(ids, digest=F.hex(F.bit_xor(F.xxhash64("customer_id"))), size=F.count("*"))
 
         def count_listed(table: str) -> int:
-            return skew_join(read_table(spark, database, table), listed, "customer_id", "left_semi").count()
+            holders = read_table(spark, database, table).select(F.col(id_columns[table]).alias("customer_id"))
+            return skew_join(holders, listed, "customer_id", "left_semi").count()
 
         def erase(table: str) -> Erased:
             entry = join_path(journal, f"{seen['size']}-{seen['digest']}", f"{database}.{table}")
             rows, layout = read_table(spark, database, table), table_layout(spark, database, table)
             if count := count_listed(table):
                 write_note(spark, entry, str(count))
-                publish_table(_without(rows, listed, table in unlinked), database=database, table=table, **layout)
+                remaining = _without(rows, id_columns[table], listed, keep_rows=table in unlinked)
+                publish_table(remaining, database=database, table=table, **layout)
                 if left := count_listed(table):
                     raise ErasureError(f"{left} rows of {database}.{table} still belong to erased customers.")
             if exists(spark, standby := standby_folder(layout["path"])):
@@ -84,13 +93,10 @@ def erase_customers(
             log.info("Erased the customer from %d rows of %s.%s", count, database, table)
             return Erased(0, count) if table in unlinked else Erased(count, 0)
 
-        names = (table.name for table in spark.catalog.listTables(database) if table.tableType == "EXTERNAL")
-        personal = [name for name in names if "customer_id" in read_table(spark, database, name).columns]
-        return concurrently(spark, erase, personal)
+        return concurrently(spark, erase, id_columns)
 
 
-def _without(rows: DataFrame, listed: DataFrame, keep_rows: bool) -> DataFrame:
-    marked, is_other = skew_join(rows, listed, "customer_id", "left"), F.isnull("_listed")
-    if keep_rows:
-        return marked.withColumn("customer_id", F.when(is_other, F.col("customer_id"))).select(*rows.columns)
-    return marked.where(is_other).select(*rows.columns)
+def _without(rows: DataFrame, column: str, listed: DataFrame, *, keep_rows: bool) -> DataFrame:
+    marked, is_other = skew_join(rows, listed.toDF(column, "_listed"), column, "left"), F.isnull("_listed")
+    remaining = marked.withColumn(column, F.when(is_other, F.col(column))) if keep_rows else marked.where(is_other)
+    return remaining.select(*rows.columns)

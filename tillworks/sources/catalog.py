@@ -73,6 +73,9 @@ def publish_table(
         draft = qualified(database, f"{table}_{uuid.uuid4().hex}")
         _finish_trading_places(spark, path)
         writer.saveAsTable(draft, file_format, mode, list(partition_by) or None, path=standby_folder(path))
+        if is_known and spark.catalog.getTable(name).tableType == "MANAGED":
+            # The catalog owns such a table's folder and would take the new files along if it were dropped later.
+            spark.sql(f"DROP TABLE {name}")
         _trade_places(spark, path)
         spark.sql(f"ALTER TABLE {draft} SET LOCATION :path", args={"path": path})
         if partition_by:
