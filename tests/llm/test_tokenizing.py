@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -20,7 +21,7 @@ from tillworks.llm.token_ids import load_tokenizer
 
 FRAGMENTS = [*" \n\t.,!?;:'  　\u0085  \x1f́", "  ", "'s", "the", "É", "42", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(
-    st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs", "Cn"]), max_size=25).map("".join),
+    st.lists(st.sampled_from(FRAGMENTS) | st.characters(exclude_categories=["Cs"]), max_size=25).map("".join),
     min_size=1,
 )
 ODD_ROWS = [*enumerate([*ODD_TEXTS, prose(random.Random(6), 100_000)]), (None, "no id"), (4, "one")]
@@ -110,6 +111,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(codec, encoding, texts):
     assert codec.round_trip(pa.array(texts)).to_pylist() == expected
 
 
+def test_characters_that_unicode_added_lately_split_as_in_the_library(codec, encoding):
+    characters = (chr(code) for code in range(0x34000) if unicodedata.category(chr(code)) == "Cn")
+    texts = [f"a{character}'s 1{character}'ll" for character in characters]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(encoding.encode_ordinary, texts))
+
+
 def test_sample_round_trip(spark, sample, sample_texts, encoding):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()

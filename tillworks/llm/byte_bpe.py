@@ -15,9 +15,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillworks.llm.common.documents import spare_name, valid_utf8
 from tillworks.llm.common.tasks import mapped_column
@@ -26,7 +27,7 @@ from tillworks.llm.kernels.perfect_hash import PerfectHash
 from tillworks.llm.kernels.word_memo import MEMO_BATCH_BYTES, WordMemo
 
 # Pre-tokens: contractions; letters, digits or other signs with one space before them; white space. Which characters
-# are letters or digits follows the Unicode version of the installed ``regex`` package.
+# are letters or digits depends on the regex engine; that of ``tokenizers`` has the same Unicode tables as tiktoken's.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -82,7 +83,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
-        self._ranks, self._splitter, self._memo = ranks, regex.compile(SPLIT_PATTERN), WordMemo(pa.binary())
+        self._ranks, self._splitter, self._memo = ranks, Split(Regex(SPLIT_PATTERN), "isolated"), WordMemo(pa.binary())
         tokens = pa.array(ranks.keys(), pa.binary())
         self._whole = PerfectHash(tokens)
         self._rank_in_slot = np.zeros(len(ranks), np.int32)
@@ -111,8 +112,8 @@ class Codec:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        split = [self._splitter.findall(chunk) for chunk in chunks.cast(pa.string()).to_numpy(False)]
-        pre_tokens = pa.array(chain.from_iterable(split), pa.string()).cast(pa.binary())
+        split = list(map(self._splitter.pre_tokenize_str, chunks.cast(pa.string()).to_numpy(False)))
+        pre_tokens = pa.array([part for parts in split for part, _ in parts], pa.string()).cast(pa.binary())
         slots = self._whole.slots(pre_tokens)
         missed = slots < 0
         merged = [merge_bytes(pre_token, self._ranks) for pre_token in pre_tokens.filter(missed).to_numpy(False)]
