@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -57,7 +57,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store ``content`` as one file."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _plain_file(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -72,7 +72,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text stored by ``write_note``; empty if there is none."""
-    file_system, location = hadoop_path(spark, path)
+    file_system, location = _plain_file(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -80,3 +80,11 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _plain_file(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Like ``hadoop_path``, without the hidden checksum that makes a local file unreadable once a person edits it."""
+    file_system, location = hadoop_path(spark, path)
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        return file_system.getRawFileSystem(), location
+    return file_system, location
