@@ -1,6 +1,8 @@
 """Shards read back to the exact token stream, in an order that only the key decides."""
 
+import os
 import random
+import shutil
 import zlib
 from pathlib import Path
 
@@ -9,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tillworks.llm import queries
+from tillworks.llm import queries, training_shards
 from tillworks.llm.kernels.feistel import permute
 from tillworks.llm.queries import BYTE_TOKENIZER, END_OF_TEXT_ID, vocabulary_file
 from tillworks.llm.training_shards import read_manifest, read_sequences, write_training_shards
@@ -73,6 +75,32 @@ def test_odd_rows_give_the_same_resumable_files_in_any_layout(documents, configu
         write(documents(rows), first)
 
 
+@pytest.mark.parametrize("missing", [training_shards.MANIFEST, training_shards.INDEX])
+def test_a_job_stopped_while_finishing_can_be_repeated(documents, tmp_path, monkeypatch, missing):
+    text, rename = prose(random.Random(2), 600), training_shards.rename
+
+    def stopping_rename(spark, source, target):
+        if target.endswith(missing):
+            raise InterruptedError
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training_shards, "rename", stopping_rename)
+        write(documents([(1, text)]), tmp_path)
+    assert write(documents([(1, text)]), tmp_path).count() == read_manifest(str(tmp_path)).n_sequences
+    assert unshuffled(str(tmp_path)) == token_stream([text])
+
+
+def test_a_copy_without_its_index_is_not_overwritten_and_a_cut_shard_is_noticed(documents, tmp_path):
+    write(documents([(1, prose(random.Random(3), 100))]), tmp_path / "whole")
+    copy = shutil.copytree(tmp_path / "whole", tmp_path / "copy", ignore=shutil.ignore_patterns(training_shards.INDEX))
+    with pytest.raises(FileExistsError, match="other shards"):
+        write(documents([(1, "another corpus")]), copy)
+    os.truncate(copy / "shard-0000000.bin", 100)
+    with pytest.raises(EOFError):
+        list(read_sequences(str(copy)))
+
+
 def test_an_empty_table_gives_a_manifest_and_no_shards(documents, tmp_path):
     assert write(documents([]), tmp_path).collect() == []
     assert list(read_sequences(str(tmp_path))) == []

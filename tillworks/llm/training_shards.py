@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import stack
-from tillworks.core.paths import exists, hadoop_path, join_path, write_note
+from tillworks.core.paths import exists, hadoop_path, join_path, read_note, rename, write_note
 from tillworks.core.scratch import temporary_stages
 from tillworks.llm.common.documents import text_of
 from tillworks.llm.common.tasks import Columns, map_batches, map_partitions, store
@@ -83,18 +83,22 @@ def write_training_shards(
     shard_sequences: int = 8192,
     waves: int = 3,
 ) -> DataFrame:
-    """Write the shards, an ``index`` table with one row per sequence, which is returned, and last the manifest.
+    """Write the shards, their manifest, and last an ``index`` table with one row per sequence, which is returned.
 
     Each document ends with ``end_id``, which also pads the stream's last sequence; a null text is just that id. Rows
     without an id come first, and rows that share one are all written, ordered by text. The bytes depend only on the
     rows and the arguments, not on the cluster. An empty table gives no shards.
 
-    Shards are written in ``waves``, so that shuffle files never hold more than that share of the tokens. A file gets
-    its name only once it is complete, so a task or the whole job can be repeated; a finished ``folder`` is refused.
+    Shards are written in ``waves``, so that shuffle files never hold more than that share of the tokens. Shards,
+    manifest and index get their names only once they are complete, so a task or the whole job can be repeated after a
+    stop at any point. A finished ``folder`` is refused, and so is one whose manifest describes other shards.
     Executors reach the folder through PyArrow's file systems.
     """
+    if min(sequence_tokens, shard_sequences, waves) < 1:
+        raise ValueError("Sequences, shards and waves must each number at least one.")
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
-    if any(exists(spark, join_path(folder, name)) for name in (INDEX, MANIFEST)):
+    index_path, manifest_path = join_path(folder, INDEX), join_path(folder, MANIFEST)
+    if exists(spark, index_path):
         raise FileExistsError(f"{folder} already holds a finished set of shards.")
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
@@ -110,6 +114,9 @@ def write_training_shards(
         block_tokens = dict(pieces.groupBy("block").sum("length").collect())
         block_starts = offsets_of(np.array([block_tokens.get(at, 0) for at in range(max(block_tokens, default=0) + 1)]))
         manifest = Manifest(int(block_starts[-1]), sequence_tokens, shard_sequences, id_bytes, end_id, key)
+        description, earlier = json.dumps(asdict(manifest), indent=2), read_note(spark, manifest_path)
+        if earlier not in ("", description):
+            raise FileExistsError(f"{folder} already holds the manifest of other shards.")
         cut = partial(_fragments, manifest, spark.sparkContext.broadcast(block_starts))
 
         written = [spark.createDataFrame([], _INDEX)]
@@ -120,9 +127,12 @@ def write_training_shards(
             by_shard = fragments.repartitionById(len(shards), F.expr(f"int(slot div {shard_sequences} - {first})"))
             in_order = by_shard.sortWithinPartitions("slot", "offset")
             written.append(store(map_partitions(in_order, partial(_written, manifest, uri), _INDEX)))
-        stack(written).write.parquet(join_path(folder, INDEX))
-    write_note(spark, join_path(folder, MANIFEST), json.dumps(asdict(manifest), indent=2))
-    return spark.read.schema(_INDEX).parquet(join_path(folder, INDEX))
+        stack(written).write.parquet(index_draft := _draft(folder, INDEX))
+    if not earlier:
+        write_note(spark, manifest_draft := _draft(folder, MANIFEST), description)
+        rename(spark, manifest_draft, manifest_path)
+    rename(spark, index_draft, index_path)
+    return spark.read.schema(_INDEX).parquet(index_path)
 
 
 def read_manifest(folder: str) -> Manifest:
@@ -133,11 +143,16 @@ def read_manifest(folder: str) -> Manifest:
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """For a trainer, without Spark: the sequences in training order, from ``first_slot`` on."""
+    """For a trainer, without Spark: the sequences in training order, from ``first_slot`` on.
+
+    A shard that was cut short, as by an interrupted copy, raises ``EOFError`` at its first incomplete sequence.
+    """
     manifest, (file_system, path) = read_manifest(folder), _file_system(folder)
     for name, places in groupby(map(manifest.locate, range(first_slot, manifest.n_sequences)), itemgetter(0)):
         with file_system.open_input_file(join_path(path, name)) as shard:
             for _, byte_offset in places:
+                if byte_offset + manifest.stride > shard.size():
+                    raise EOFError(f"{name} ends before the sequence at byte {byte_offset} does.")
                 yield np.frombuffer(shard.read_at(manifest.stride, byte_offset), f"<u{manifest.id_bytes}")
 
 
@@ -161,7 +176,7 @@ def _written(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]) ->
     padding = manifest.end_id.to_bytes(manifest.id_bytes, "little") * manifest.sequence_tokens
     fragments = (fragment for batch in batches for fragment in zip(*batch.to_pydict().values()))
     for name, in_shard in groupby(fragments, lambda fragment: manifest.locate(fragment[0])[0]):
-        unfinished, index = join_path(path, f".{name}.{uuid.uuid4().hex}"), []
+        unfinished, index = _draft(path, name), []
         with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as shard:
             for (slot, sequence), in_sequence in groupby(in_shard, itemgetter(0, 1)):
                 *_, doc_ids, parts = zip(*in_sequence)
@@ -173,5 +188,9 @@ def _written(manifest: Manifest, uri: str, batches: Iterator[pa.RecordBatch]) ->
         yield list(zip(*index))
 
 
+def _draft(folder: str, name: str) -> str:
+    return join_path(folder, f".{name}.{uuid.uuid4().hex}")
+
+
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder))
