@@ -85,8 +85,13 @@ def test_sample_articles(spark, sample):
         ("<nav>menu</nav><article></article><div>elsewhere</div><footer>foot</footer>", ""),
         ("<p>cut off <a href='x", "cut off"),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep"),
+        ("<header><h1>Site</h1></header><article><header><div><h1>T</h1></div><p>by me</header><p>a", "T a"),
+        ("<article><p>a<div class=comments><header><h1>no</h1></header></div><header hidden><h1>no", "a"),
+        ("<article><h2 id=related-work>A</h2><p>a<h2 class=section-header>B</h2><h2 class=comments>no", "A a B"),
+        ("<article><pre><code>x = 1 <span class=comment># one</span></code></pre><p class=comment>no", "x = 1 # one"),
+        ("<article><p class=hasSidebar>a<p class=userComments>no<p id=sideBar>no<p><video>no player</video>b", "a b"),
     ],
-    ids=range(12),
+    ids=range(17),
 )
 def test_single_pages(page, text):
     assert main_text(outline(page), ()) == text

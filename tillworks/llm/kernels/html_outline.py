@@ -34,7 +34,9 @@ ENDED_BY = {
 }
 
 # How markup declares furniture, the parts around an article: by tag, by ARIA role, or by a word in a class or id.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
+)
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
@@ -43,6 +45,7 @@ FURNITURE_WORDS = frozenset(
 )
 # A class that starts like these, such as "has-sidebar", describes an element instead of naming it.
 DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
@@ -52,6 +55,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +67,7 @@ class Element:
     parent: Element | None
     is_furniture: bool = False
     is_article: bool = False
+    is_header: bool = False
 
 
 class Block(NamedTuple):
@@ -118,7 +123,9 @@ class _Builder:
         if tag in VOID_TAGS:
             self._parts.append("" if tag in INLINE_TAGS else " ")
             return
-        label, is_furniture, is_article = _declared(tag, attributes)
+        # Inside source code, a class such as "comment" is only syntax colouring.
+        is_colouring = tag in INLINE_TAGS and (self._depths["pre"] or self._depths["code"])
+        label, is_furniture, *kinds = _declared(tag, "" if is_colouring else attributes)
         if tag not in INLINE_TAGS and self._stack[-1][1].tag == "p":
             self.close("p")
         for sibling in ENDED_BY.get(tag, ()):
@@ -127,7 +134,7 @@ class _Builder:
         element = self._stack[-1][1]
         if is_furniture or tag not in INLINE_TAGS:
             self.end_block()
-            self.tokens.append(element := Element(_token(element, label), tag, element, is_furniture, is_article))
+            self.tokens.append(element := Element(_token(element, label), tag, element, is_furniture, *kinds))
         self._depths[tag].append(len(self._stack))
         self._stack.append((tag, element))
         if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
@@ -154,12 +161,26 @@ def _token(parent: Element, content: str) -> int:
 
 
 @lru_cache(maxsize=4096)
-def _declared(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A label for an element's role, without the numbers that vary from page to page; is it furniture; an article."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [re.findall("[a-z]+", name) for name in f"{values.get('class', '')} {values.get('id', '')}".split()]
-    named = any(words[0] not in DESCRIBING_WORDS for words in names if not FURNITURE_WORDS.isdisjoint(words))
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
-    is_furniture = bool(named or hidden or tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES)
+def _declared(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
+    """A label for an element's role, without the numbers that vary from page to page, and the flags of ``Element``."""
+    written = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = {name: value.lower() for name, value in written.items()}
+    # A heading's id usually spells its text, and so says nothing about its role.
+    own_id = "" if tag in HEADING_TAGS else written.get("id", "")
+    names = [_name_words(name) for name in f"{written.get('class', '')} {own_id}".split()]
+    signs = {word for words in names for word in words if word in FURNITURE_WORDS and words[0] not in DESCRIBING_WORDS}
+    signs |= FURNITURE_TAGS & {tag} | FURNITURE_ROLES & {values.get("role")}
+    if "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", "")):
+        signs.add("hidden")
+
+    is_header = signs == {"header"}
+    is_content = tag in ("html", "body", "main") or is_header and tag in HEADING_TAGS
     is_article = tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    return f"<{tag} {names}>", is_furniture and tag not in ("html", "body", "main"), is_article
+    return f"<{tag} {names}>", bool(signs) and not is_content, is_article, is_header
+
+
+def _name_words(name: str) -> list[str]:
+    """The words of a class or id. Capitals start new ones, as in "cookieBar", unless that would split "sideBar"."""
+    runs = re.findall("[A-Za-z]+", name)
+    parts = ([run] if run.lower() in FURNITURE_WORDS else _NAME_WORD.findall(run) for run in runs)
+    return [word.lower() for words in parts for word in words]

@@ -117,6 +117,7 @@ class _Setting(NamedTuple):
     article: Element | None
     box: Element
     in_record: bool
+    in_article_header: bool = False
 
 
 def _settings(page: Sequence[Element | Block], template: dict[int, TokenClass]) -> dict[Element, _Setting]:
@@ -132,11 +133,16 @@ def _settings(page: Sequence[Element | Block], template: dict[int, TokenClass])
         is_furniture = element.is_furniture and element not in wrappers
         takes_over = element.is_article and (not outer.article or outer.article.tag != "article")
         in_record = outer.in_record or parent.token in repeating and parent.tag not in PASSAGE_TAGS
+        # An article's own header is furniture, with bylines and dates, except for the headline.
+        in_open_article = not outer.in_furniture and outer.article is not None and outer.article.tag == "article"
+        stays_in_header = outer.in_article_header and (element.is_header or not is_furniture)
+        in_article_header = stays_in_header or element.is_header and in_open_article
         settings[element] = _Setting(
-            outer.in_furniture or is_furniture,
+            (outer.in_furniture or is_furniture) and not (in_article_header and element.tag == "h1"),
             element if takes_over else outer.article,
             element if is_box else outer.box,
             in_record,
+            in_article_header,
         )
     return settings
 
