@@ -85,6 +85,17 @@ def test_rules_hold_on_held_out_documents(spark, sample):
     assert learned > 0.96 and learned > base + 0.03
 
 
+def test_saved_rules_can_be_edited_and_judge_a_corpus_without_labels(spark, sample, documents, tmp_path):
+    saved = tmp_path / "rules.json"
+    learned = queries.learned_rules(spark, sample("sf0.01"), str(saved))
+    assert learned.rules and DecisionList.from_json(saved.read_text()) == learned
+
+    saved.write_text(DecisionList((SHORT_SHOUTING,)).to_json())
+    documents(enumerate(["A B C D E F G H I J", "a b c d e f g h i j"])).write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = queries.quality_verdicts(spark, str(tmp_path), str(saved)).select("doc_id", "rejected_by")
+    assert sorted(verdicts.collect()) == [(0, str(SHORT_SHOUTING)), (1, None)]
+
+
 def test_missing_conflicting_and_absent_labels_give_no_rules(documents, frame):
     docs = with_clashing_columns(documents((number, prose(random.Random(number), 30)) for number in range(4)))
     labels = frame("doc_id long, quality int", (0, 1), (1, 0), (1, 1), (2, None), (None, 0), (99, 0))

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.core.paths import join_path
+from tillworks.core.paths import join_path, read_note, write_note
 from tillworks.core.scratch import new_folder
 from tillworks.llm import byte_bpe, quality
 from tillworks.llm.common.documents import text_of
@@ -47,14 +47,23 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_articles(read_table(spark, data_dir, "pages"))
 
 
-def learned_rules(spark: SparkSession, data_dir: str) -> DecisionList:
-    """The quality rules that the folder's labelled documents teach."""
-    return quality.learn_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+def learned_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DecisionList:
+    """The quality rules that the folder's labelled documents teach.
 
+    With ``rules_path`` they are saved there as JSON. Once that file exists it is used as it stands, so rules can be
+    read, edited and applied to a corpus that has no labels.
+    """
+    if rules_path and (saved := read_note(spark, rules_path)):
+        return DecisionList.from_json(saved)
+    rules = quality.learn_quality_rules(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    if rules_path:
+        write_note(spark, rules_path, rules.to_json())
+    return rules
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def quality_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Every document's text statistics, whether it is kept, and the learned rule that rejects it."""
-    judged = quality.judge(read_table(spark, data_dir, "documents"), learned_rules(spark, data_dir))
+    judged = quality.judge(read_table(spark, data_dir, "documents"), learned_rules(spark, data_dir, rules_path))
     counts = (f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
