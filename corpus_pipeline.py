@@ -10,16 +10,21 @@ whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.core.paths import exists
 from tillworks.core.scratch import temporary_stages
+from tillworks.core.session import build_session
 from tillworks.llm.common.documents import has_words
 from tillworks.llm.common.tasks import store
 from tillworks.llm.line_dedup import remove_repeated_lines
 from tillworks.llm.near_dedup import drop_near_duplicates
+from tillworks.llm.packing import assemble_sequences
 from tillworks.llm.passage_dedup import remove_repeated_passages
 from tillworks.llm.quality import keep_good_documents
 from tillworks.llm.queries import learned_rules, packed, read_table
@@ -72,9 +77,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return after(STAGES)
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a corpus as Parquet with one row per training sequence, and print the numbers of sequences and tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options, totals = parser.parse_args(argv), Observation()
+    spark = build_session("tillworks corpus_pipeline")
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    with temporary_stages(spark):
+        counts = F.count("*").alias("sequences"), F.zeroifnull(F.sum("n_tokens")).alias("tokens")
+        assemble_sequences(run(spark, options.data_dir)).observe(totals, *counts).write.parquet(options.output)
+    print(json.dumps(totals.get))
+
+
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame], was_cut: Column) -> DataFrame:
     """``docs`` with their new text, and ``n_chars`` to match. The other columns pass out of ``rewrite``'s sight."""
     result = rewrite(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     renewed = {"text": F.col("text"), "n_chars": F.when(was_cut, F.length("text")).otherwise(F.col("others.n_chars"))}
     columns = (renewed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     return result.where(~was_cut | has_words(F.col("text"))).select(*columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -83,3 +83,13 @@ def test_the_command_line_runs_a_job_with_its_own_options(spark, sample, tmp_pat
     manifest = read_manifest(str(tmp_path / "shards"))
     assert json.loads(capsys.readouterr().out) == {"training_order_shards": manifest.n_sequences}
     assert manifest.key == "second"
+
+
+def test_the_pipeline_command_writes_whole_sequences_and_keeps_an_earlier_result(spark, sample, tmp_path, capsys):
+    arguments = [f"--data-dir={sample('sf0.001')}", f"--output={tmp_path / 'packed'}"]
+    corpus_pipeline.main(arguments)
+    sizes = [len(row.ids) // 4 for row in spark.read.parquet(str(tmp_path / "packed")).collect()]
+    assert json.loads(capsys.readouterr().out) == {"sequences": len(sizes), "tokens": sum(sizes)}
+    assert max(sizes) == 2048 and len(sizes) <= sum(sizes) / 2048 + 2
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
