@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
-from tillworks.llm import queries
+from tillworks.llm import neighbours, queries
+from tillworks.llm.common.tasks import store_counting
 from tillworks.llm.neighbours import Blocking, Quantised, nearest_neighbours
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -37,6 +38,11 @@ def test_true_distances_lie_within_narrow_bounds(dimensions):
     assert (least <= exact).all() and (exact <= most).all()
     assert np.median((most - least) / exact) < 0.03
 
+    reach = np.append(np.sort(exact)[:-1, 5], np.inf)
+    survives = np.zeros(exact.shape, bool)
+    survives[Quantised.of(left).pairs_within(Quantised.of(right), reach)] = True
+    assert (survives == (least <= reach[:, None])).all()
+
 
 def test_sample_recall_is_complete(spark, sample):
     table = pq.read_table(f"{sample('sf0.1')}/embeddings.parquet")
@@ -57,6 +63,32 @@ def test_ties_crowds_and_mixed_scales(spark, blocking):
     assert sorted(found.collect()) == by_all_distances(vectors, range(0, 450, 7))
 
 
+def test_later_waves_report_only_what_beats_the_best_so_far(spark, monkeypatch):
+    reported, search = [], neighbours.map_groups
+
+    def counted_search(*args, **options):
+        found, count = store_counting(search(*args, **options))
+        reported.append(count)
+        return found
+
+    monkeypatch.setattr(neighbours, "map_groups", counted_search)
+    chance = np.random.default_rng(11)
+    points = chance.permutation(np.vstack([chance.normal(size=(2000, 4)), np.ones((1000, 4))]))
+    vectors, query_ids, blocks = dict(enumerate(points.astype(np.float32).tolist())), range(0, 3000, 100), 100
+    table = spark.createDataFrame(vectors.items(), VECTORS)
+    found = nearest_neighbours(table.where("vec_id % 100 = 0"), table, 10, Blocking(points.size // blocks))
+    assert sorted(found.collect()) == by_all_distances(vectors, query_ids)
+    assert sum(reported[1:]) < 0.15 * 10 * len(query_ids) * blocks
+
+
+@pytest.mark.parametrize("query_blocks, candidate_blocks", [(1, 9), (1, 10**6), (36, 3600), (500, 7)])
+def test_waves_cover_every_block_once_and_stay_bounded(query_blocks, candidate_blocks):
+    waves = neighbours._waves(query_blocks, candidate_blocks, cores=6)
+    assert [block for wave in waves for block in wave] == list(range(candidate_blocks))
+    assert max(map(len, waves)) * query_blocks <= max(96, candidate_blocks, query_blocks)
+    assert len(waves) <= query_blocks + 7
+
+
 def test_unusable_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1.0, 2.0]), (2, [1.0, 2.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]

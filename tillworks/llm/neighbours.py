@@ -4,6 +4,9 @@ Queries and candidates are dealt into blocks, and each query block meets each ca
 of integer products give the distances between the quantised vectors. By the triangle inequality, a true distance is
 off by at most the two quantisation errors, so nearly all pairs are proven too far. The survivors are recomputed in
 double precision, and heaps merge them, first across tiles and then across blocks. No true neighbour is ever lost.
+
+Candidate blocks take their turns in waves of growing size, and each query brings along the last of its best so far. A
+task reports only what beats that, so a query's partial results grow with the logarithm of the number of blocks.
 """
 
 from __future__ import annotations
@@ -21,13 +24,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.core.scratch import materialize_observed
+from tillworks.core.joins import stack
+from tillworks.core.scratch import materialize_observed, temporary_stages
+from tillworks.llm.common.documents import growing
 from tillworks.llm.common.tasks import Columns, map_groups, map_partitions, store
+from tillworks.llm.kernels.arrays import Ragged, ranges
 
 _LARGEST_CODE = 127
 # Products of codes are summed by the float32 matrix routines, which are exact for this many terms.
 _EXACT_TERMS = 2**24 // _LARGEST_CODE**2
 _ROUNDING_SHARE = 1e-6
+_VALUES_AT_ONCE = 1 << 18
+_WAVE_GROWTH = 8
+_CELLS_PER_CORE = 16
+_RANKED = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -58,15 +68,33 @@ class Quantised(NamedTuple):
 
     def distance_bounds(self, other: Quantised) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest possible distance between each own and each other original vector."""
-        products = np.zeros((len(self.codes), len(other.codes)))
-        for first in range(0, self.codes.shape[1], _EXACT_TERMS):
-            own, others = (side.codes[:, first : first + _EXACT_TERMS].astype(np.float32) for side in (self, other))
-            products += own @ others.T
-        products *= np.outer(-2 * self.scales, other.scales)
+        products = self._products(other) * np.outer(-2 * self.scales, other.scales)
         distances = np.sqrt(np.maximum(products + np.add.outer(self.squares, other.squares), 0))
         slack = np.add.outer(self.errors, other.errors)
         return distances - slack, distances + slack
 
+    def pairs_within(self, other: Quantised, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The own and other rows of the pairs whose least possible distance is within the own row's ``reach``.
+
+        Solved for the product of codes, that bound is a matrix of rank three, so a pair costs a single comparison.
+        """
+        radii = reach + self.errors
+        own = np.stack([self.squares - radii**2, np.ones(len(radii)), -2 * radii]) / (2 * self.scales)
+        others = np.stack([np.ones(len(other.codes)), other.squares - other.errors**2, other.errors]) / other.scales
+        with np.errstate(invalid="ignore"):
+            too_far = self._products(other) < own.T @ others
+        return np.divmod(np.flatnonzero(~too_far), len(other.codes))
+
+    def _products(self, other: Quantised) -> np.ndarray:
+        def from_term(first: int) -> np.ndarray:
+            own, others = (side.codes[:, first : first + _EXACT_TERMS].astype(np.float32) for side in (self, other))
+            return own @ others.T
+
+        products = from_term(0)
+        for first in range(_EXACT_TERMS, self.codes.shape[1], _EXACT_TERMS):
+            products = np.add(products, from_term(first), dtype=np.float64)
+        return products
+
 
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, k: int = 10, blocking: Blocking = Blocking()
@@ -78,23 +106,41 @@ def nearest_neighbours(
     that are null, empty or zero or have a null or non-finite component. Equal rows count once; different vectors under
     one query id share one list.
     """
-    queries, query_values = _usable(queries)
-    candidates, candidate_values = _usable(candidates)
-    query_blocks = max(1, -(-query_values // blocking.block_values))
-    idle_cores = queries.sparkSession.sparkContext.defaultParallelism // query_blocks
-    candidate_blocks = max(1, -(-candidate_values // blocking.block_values), idle_cores)
-
-    own_row = F.pmod(F.xxhash64("vec_id"), query_blocks) * candidate_blocks
-    own_column = F.pmod(F.xxhash64("vec_id"), candidate_blocks)
-    across = F.sequence(own_row, own_row + candidate_blocks - 1)
-    down = F.sequence(own_column, F.lit(query_blocks * candidate_blocks - 1), F.lit(candidate_blocks))
-    cells = _dealt(queries, across, is_query=True).unionByName(_dealt(candidates, down, is_query=False))
-
-    search = partial(_nearest_in_cell, k, blocking.tile_rows)
-    schema = "query_id long, score double, vec_id long"
-    found = map_groups(cells, "cell", search, schema, ["vec_id"], batch_bytes=0, spread=True)
-    by_query = found.repartition("query_id").sortWithinPartitions("query_id")
-    return map_partitions(by_query, partial(_merged, k), "query_id long, rank int, vec_id long, score double")
+    spark = queries.sparkSession
+    with temporary_stages(spark):
+        queries, query_values = _usable(queries)
+        candidates, candidate_values = _usable(candidates)
+        query_blocks = max(1, -(-query_values // blocking.block_values))
+        cores = spark.sparkContext.defaultParallelism
+        waves = _waves(query_blocks, -(-candidate_values // blocking.block_values), cores)
+        candidate_blocks = waves[-1].stop
+
+        own_row = F.pmod(F.xxhash64("vec_id"), query_blocks) * candidate_blocks
+        own_column = F.pmod(F.xxhash64("vec_id"), candidate_blocks)
+        down = F.sequence(own_column, F.lit(query_blocks * candidate_blocks - 1), F.lit(candidate_blocks))
+        search, best = partial(_nearest_in_cell, k, blocking.tile_rows), spark.createDataFrame([], _RANKED).limit(0)
+        for wave in waves:
+            lasts = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "last_id", "reach")
+            across = F.sequence(own_row + wave[0], own_row + wave[-1])
+            asking = _dealt(queries.join(growing(lasts), "vec_id", "left"), across, is_query=True)
+            offered = _dealt(candidates.where(own_column.between(wave[0], wave[-1])), down, is_query=False)
+            schema = "query_id long, score double, vec_id long"
+            found = map_groups(stack([asking, offered]), "cell", search, schema, ["vec_id"], batch_bytes=0, spread=True)
+            by_query = stack([found, best.drop("rank")]).repartition("query_id").sortWithinPartitions("query_id")
+            best = store(map_partitions(by_query, partial(_merged, k), _RANKED), outlast=wave == waves[-1])
+        return best
+
+
+def _waves(query_blocks: int, candidate_blocks: int, cores: int) -> list[range]:
+    """The candidate blocks of each wave. Small tables get more blocks than they need, so that all cores have work.
+
+    A wave has a few cells per core, or as many as there are candidate blocks, which bounds the shuffle files on disk.
+    """
+    waves = [range(max(1, cores // query_blocks))]
+    widest = max(1, max(_CELLS_PER_CORE * cores, candidate_blocks) // query_blocks)
+    while (done := waves[-1].stop) < candidate_blocks:
+        waves.append(range(done, min(done * _WAVE_GROWTH, done + widest, candidate_blocks)))
+    return waves
 
 
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -118,29 +164,47 @@ def _nearest_in_cell(k: int, tile_rows: int, cell: pa.RecordBatch) -> Columns:
         parts = (rows[first : first + tile_rows] for first in range(0, len(rows), tile_rows))
         return [(part, Quantised.of(vectors[part])) for part in parts]
 
-    found, candidate_tiles = [], tiles(np.flatnonzero(~is_query))
+    reaches = cell["reach"].fill_null(np.inf).to_numpy()
+    last_ids = cell["last_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    # Equal vectors tie, so only those with the smallest ids can rank; one of them may be the query's own.
+    found, candidate_tiles = [], tiles(_first_copies(vectors, np.flatnonzero(~is_query), k + 1))
     for queries, query_codes in tiles(np.flatnonzero(is_query)):
         # Each heap holds a query's best so far, negated so that the worst is on top.
         heaps: list[list[tuple[float, int]]] = [[] for _ in queries]
-        reach = np.full(len(queries), np.inf)
+        reach, last_id = reaches[queries], last_ids[queries]
         for candidates, candidate_codes in candidate_tiles:
-            least, most = query_codes.distance_bounds(candidate_codes)
-            own = ids[queries, None] == ids[candidates]
-            if len(candidates) > k and np.isinf(reach).any():
-                reach = np.fmin(reach, np.partition(np.where(own, np.inf, most), k - 1)[:, k - 1])
-            survives = ~(own | (least > reach[:, None]))
-            for query in np.flatnonzero(survives.any(axis=1)):
-                survivors, heap = candidates[survives[query]], heaps[query]
-                scores = np.sqrt(((vectors[survivors] - vectors[queries[query]]) ** 2).cumsum(axis=1)[:, -1])
-                best = np.argsort(scores, kind="stable")[:k]
-                for score, vec_id in zip(scores[best].tolist(), ids[survivors[best]].tolist()):
-                    (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (-score, -vec_id))
+            if len(candidates) > k and (is_open := np.isinf(reach)).any():
+                _, most = query_codes.distance_bounds(candidate_codes)
+                most[ids[queries, None] == ids[candidates]] = np.inf
+                np.fmin(reach, np.partition(most, k - 1)[:, k - 1], out=reach, where=is_open)
+            rows, columns = query_codes.pairs_within(candidate_codes, reach)
+            scores, others = _distances(vectors, queries[rows], candidates[columns]), ids[candidates[columns]]
+            better = (scores < reach[rows]) | (scores == reach[rows]) & (others <= last_id[rows])
+            better &= others != ids[queries[rows]]
+            for row, score, vec_id in zip(rows[better].tolist(), scores[better].tolist(), others[better].tolist()):
+                heap = heaps[row]
+                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (-score, -vec_id))
                 if len(heap) == k:
-                    reach[query] = -heap[0][0]
+                    reach[row], last_id[row] = -heap[0][0], -heap[0][1]
         found += [(query_id, -score, -vec_id) for query_id, heap in zip(ids[queries], heaps) for score, vec_id in heap]
     return list(zip(*found)) or [[], [], []]
 
 
+def _first_copies(vectors: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Those of ``rows`` that are among the first ``count`` with their vector, in their order."""
+    contents = Ragged(vectors[rows].ravel(), np.arange(len(rows) + 1) * vectors.shape[1]).to_binary()
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    return np.sort(rows[np.argsort(kinds, kind="stable")][ranges(0, np.bincount(kinds)) < count])
+
+
+def _distances(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distance of each pair of rows. Squares are added strictly in order, so every machine gives the same bits."""
+    squares, step = np.empty(len(left)), max(1, _VALUES_AT_ONCE // vectors.shape[1])
+    for part in (slice(first, first + step) for first in range(0, len(left), step)):
+        squares[part] = ((vectors[left[part]] - vectors[right[part]]) ** 2).cumsum(axis=1)[:, -1]
+    return np.sqrt(squares)
+
+
 def _merged(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     ranked = []
