@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashing_columns, words_of
 from tillworks.llm import queries
-from tillworks.llm.common.neighbourhoods import Blocks
+from tillworks.llm.common.neighbourhoods import Blocks, Comparison
 from tillworks.llm.line_dedup import LineJoin, remove_repeated_lines
 
 RESULT = ["doc_id", "n_lines", "n_removed_lines", "text"]
@@ -53,6 +53,20 @@ def test_dense_and_odd_lines_match_all_pairs(documents, join):
     assert sorted(found.collect()) == against_all_earlier(texts, join.threshold)
 
 
+def test_lines_of_one_template_are_not_compared_with_each_other(documents, monkeypatch):
+    compared, original = [], Comparison._compared
+    monkeypatch.setattr(Comparison, "_compared", lambda *args: compared.append(args[1].count()) or original(*args))
+    docs = documents((number, f"row {number} of the table") for number in range(3000))
+    assert remove_repeated_lines(docs, LineJoin(hot_token_lines=100)).where("n_removed_lines > 0").count() == 0
+    assert sum(compared) == 0
+
+
+def test_a_bare_template_matches_its_lines_in_every_part_of_a_hot_word(documents):
+    texts = {number: f"row {number} of the table" for number in range(200)} | {60: "row of the table"}
+    found = remove_repeated_lines(documents(texts.items()), LineJoin(hot_token_lines=20)).select(*RESULT)
+    assert sorted(found.collect()) == against_all_earlier(texts)
+
+
 def test_chains_ties_and_odd_ids_and_columns(documents):
     rows = [(1, "a b c d\n\nD C B A"), (3, "a b c d e f"), (None, "new\nlast")] + [(2, "a b c d e\nnew")] * 2
     docs = with_clashing_columns(documents(rows))

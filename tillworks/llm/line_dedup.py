@@ -42,7 +42,7 @@ class LineJoin:
 
     The other settings shape the work and never the result. Rarity is read from ``2 ** counter_bits`` word counters,
     which are broadcast as one byte each. A word in about ``hot_token_lines`` prefixes or more is not filtered in one
-    task; its lines are compared in blocks across the cluster.
+    task. Its lines are dealt over several, or compared in blocks if that many of them could all match one another.
     """
 
     threshold: float = 0.8
@@ -125,21 +125,39 @@ def _described(frequencies: Broadcast, threshold: Fraction, docs: pa.RecordBatch
 def _neighbourhoods(lines: DataFrame, threshold: Fraction, hot_token_lines: int) -> DataFrame:
     entries = lines.select("member", "size", "bitmap", F.posexplode("prefix").alias("position", "token"))
 
-    # Either route compares every pair that can match, so a rough count is enough to choose between them.
+    # The positional filter lets a pair through only if the token leads in the smaller line: it stands so early that the
+    # line could still match one of its own size. Lines from one template share their words too late for that.
+    size, (top, bottom) = F.col("size").cast("long"), threshold.as_integer_ratio()
+    leads = (size - F.col("position")) * (top + bottom) >= 2 * top * size
+
+    # Every route compares every pair that can match, so a rough count is enough to choose between them.
     stride = max(1, hot_token_lines // _SIGHTINGS_OF_HOT_TOKEN)
-    sightings = entries.where(F.pmod(F.xxhash64("member"), stride) == 0).groupBy("token").count()
-    hot, count = store_counting(sightings.where(F.col("count") * stride >= hot_token_lines).select("token"))
+    sampled = entries.where(F.pmod(F.xxhash64("member"), stride) == 0)
+    loads = sampled.groupBy("token").agg(
+        (F.count("*") * stride / hot_token_lines).alias("load"),
+        (F.count_if(leads) * stride >= hot_token_lines).alias("is_crowd"),
+    )
+    hot, count = store_counting(loads.where(F.col("load") >= 1))
     crowds = []
     if count:
-        crowd = skew_join(entries.select("token", "member"), hot, "token", "left_semi")
+        crowd = skew_join(entries.select("token", "member"), hot.where("is_crowd"), "token", "left_semi")
         crowds.append(crowd.select(F.xxhash64("token").alias("neighbourhood"), "member"))
-        entries = skew_join(entries, hot, "token", "left_anti")
+        entries = _salted(skew_join(entries, hot, "token", "left").where("is_crowd is not true"), leads)
 
     connect = partial(_connected, threshold)
     filtered = map_groups(entries, "token", connect, "neighbourhood long, member long", batch_bytes=4 << 20)
     return stack([filtered, *crowds]).distinct()
 
 
+def _salted(entries: DataFrame, leads: Column) -> DataFrame:
+    """Deal the entries of a token with a ``load`` over that many new tokens. Those in which it ``leads`` go to all."""
+    parts = F.ceil("load")
+    own = F.array(F.pmod(F.hash("member"), parts))
+    salt = F.explode(F.when(leads & parts.isNotNull(), F.sequence(F.lit(0), parts - 1)).otherwise(own))
+    token = F.when(F.isnull("salt"), F.col("token")).otherwise(F.hash("token", "salt"))
+    return entries.withColumn("salt", salt).select("member", "size", "bitmap", "position", token.alias("token"))
+
+
 def _connected(threshold: Fraction, entries: pa.RecordBatch) -> Columns:
     """The lines of each token that candidate pairs connect, with the first of each such group as its name."""
     entries = entries.take(np.argsort(entries["token"].to_numpy().astype(np.int64) << 32 | entries["size"].to_numpy()))
