@@ -59,6 +59,15 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, sample):
     assert found == {doc_id: (text, len(text), "mine", "mine") for doc_id, text in left.items()}
 
 
+def test_a_clean_document_that_was_delivered_twice_is_packed_once(spark, sample):
+    chance = random.Random(18)
+    texts = {doc_id: sentences(chance, 200) for doc_id in (1, 2, None)}
+    rows = [(doc_id, text, None, source, len(text)) for doc_id, text in texts.items() for source in ("web", "books")]
+    results = stage_by_stage(spark, spark.createDataFrame(rows, DOCUMENTS), sample("sf0.01"))
+    assert {row.doc_id: row.text for row in results["passage_dedup"]} == texts
+    assert sorted((row.doc_id for row in results["packing"]), key=str) == [1, 2, None]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, sample, stage):
     clean = sentences(random.Random(17), 40_000)

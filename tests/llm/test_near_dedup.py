@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, edited, groups_of, prose, with_clashing_columns, words_of
+from tillworks.core.scratch import materialize
 from tillworks.llm import queries
 from tillworks.llm.common import union_find
 from tillworks.llm.common.neighbourhoods import Blocks, Comparison
@@ -81,6 +82,22 @@ def test_the_threshold_itself_links_and_odd_ids_and_columns_do_no_harm(documents
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 3, 4, 5, None]
 
 
+def test_a_document_delivered_again_stays_once_in_any_order(spark):
+    rows = [(doc_id, text, {"feed": feed}) for doc_id in (1, None) for text in ("a b", "c d", None) for feed in "xyz"]
+    schema = "doc_id long, text string, `row.notes` map<string, string>"
+    tables = (with_clashing_columns(spark.createDataFrame(order, schema)) for order in (rows, rows[::-1]))
+    kept, again = (sorted((row[:3] for row in drop_near_duplicates(docs).collect()), key=str) for docs in tables)
+    assert [row[:2] for row in kept] == sorted({row[:2] for row in rows}, key=str)
+    assert kept == again and all(row in rows for row in kept)
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, sample):
+    docs = queries.read_table(spark, sample("sf0.001"), "documents")
+    kept = drop_near_duplicates(materialize(docs.union(docs)))
+    assert len(kept.collect()) == drop_near_duplicates(docs).count()
+    assert "ReusedExchange [doc_id" in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(documents):
     assert near_duplicate_groups(documents([])).collect() == []
 

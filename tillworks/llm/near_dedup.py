@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
 from tillworks.core.scratch import temporary_stages
-from tillworks.llm.common.documents import IDENTITY, growing, identified
+from tillworks.llm.common.documents import IDENTITY, growing, identified, text_of
 from tillworks.llm.common.neighbourhoods import Blocks, Comparison
 from tillworks.llm.common.tasks import Columns, map_batches, store, store_counting
 from tillworks.llm.common.union_find import components, unite
@@ -73,9 +73,23 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component, and those without an id."""
-    dropped = near_duplicate_groups(docs, resemblance).where(~F.col("kept"))
-    return docs.join(growing(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The rows of ``docs`` whose id is the smallest of its component, and those without an id.
+
+    Rows equal in id and text are one document that was delivered again, so just one of them stays. A hash of their
+    other columns decides which.
+    """
+    ids = near_duplicate_groups(docs, resemblance).groupBy("doc_id", "kept").count()
+    affected = store(ids.where(~F.col("kept") | (F.col("count") > 1)))
+    has_id, same_id = docs["doc_id"].isNotNull(), docs["doc_id"] == affected["doc_id"]
+    single = docs.where(has_id).join(growing(affected), same_id, "left_anti")
+    repeated = docs.where(has_id).join(growing(affected.where("kept")), same_id, "left_semi")
+    return single.union(_one_row_per_text(repeated.union(docs.where(~has_id))))
+
+
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    row = F.struct("*")
+    chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
+    return docs.groupBy("doc_id", F.xxhash64(text_of(docs))).agg(chosen).select("row.*")
 
 
 def _signed(resemblance: Resemblance, texts: pa.RecordBatch) -> Columns:
