@@ -4,10 +4,12 @@ import os
 import random
 import shutil
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -75,6 +77,22 @@ def test_odd_rows_give_the_same_resumable_files_in_any_layout(documents, configu
         write(documents(rows), first)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_that_share_an_id_are_tokenised_by_several_tasks(documents, configure, tmp_path, monkeypatch, doc_id):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored, store = [], training_shards.store
+
+    def noting_store(rows):
+        stored.append((kept := store(rows)).collect())
+        return kept
+
+    monkeypatch.setattr(training_shards, "store", noting_store)
+    docs = documents((doc_id, f"text {number}") for number in range(400))
+    write(docs, tmp_path)
+    assert max(Counter(piece.block for piece in stored[0]).values()) < 150
+    assert unshuffled(str(tmp_path)) == token_stream(row.text for row in docs.orderBy(F.xxhash64("text")).collect())
+
+
 @pytest.mark.parametrize("missing", [training_shards.MANIFEST, training_shards.INDEX])
 def test_a_job_stopped_while_finishing_can_be_repeated(documents, tmp_path, monkeypatch, missing):
     text, rename = prose(random.Random(2), 600), training_shards.rename

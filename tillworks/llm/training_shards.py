@@ -86,8 +86,8 @@ def write_training_shards(
     """Write the shards, their manifest, and last an ``index`` table with one row per sequence, which is returned.
 
     Each document ends with ``end_id``, which also pads the stream's last sequence; a null text is just that id. Rows
-    without an id come first, and rows that share one are all written, ordered by text. The bytes depend only on the
-    rows and the arguments, not on the cluster. An empty table gives no shards.
+    without an id come first, and rows that share one are all written, ordered by a hash of their text. The bytes depend
+    only on the rows and the arguments, not on the cluster. An empty table gives no shards.
 
     Shards are written in ``waves``, so that shuffle files never hold more than that share of the tokens. Shards,
     manifest and index get their names only once they are complete, so a task or the whole job can be repeated after a
@@ -106,8 +106,7 @@ def write_training_shards(
     id_bytes = 2 if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
     with temporary_stages(spark):
-        texts = docs.select("doc_id", text_of(docs).alias("text"))
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        ordered = _in_stream_order(docs)
         pieces = token_pieces(ordered, tokenizer, end_id=end_id, piece_tokens=sequence_tokens, id_bytes=id_bytes)
         pieces = store(pieces.select(F.spark_partition_id().alias("block"), "position", "length", "doc_id", "ids"))
 
@@ -156,6 +155,12 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(shard.read_at(manifest.stride, byte_offset), f"<u{manifest.id_bytes}")
 
 
+def _in_stream_order(docs: DataFrame) -> DataFrame:
+    """The texts in sorted ranges. Their hashes let the ranges divide an id that many rows share, or lack."""
+    texts = docs.select("doc_id", F.xxhash64(text_of(docs)), text_of(docs)).toDF("doc_id", "variant", "text")
+    return texts.repartitionByRange("doc_id", "variant").sortWithinPartitions("doc_id", "variant")
+
+
 def _fragments(manifest: Manifest, block_starts: Broadcast, shards: range, pieces: pa.RecordBatch) -> Columns:
     """The pieces cut at the borders of sequences, as far as they fall into ``shards``."""
     ids, size = Ragged.of_binary(pieces["ids"], f"<u{manifest.id_bytes}"), manifest.sequence_tokens
