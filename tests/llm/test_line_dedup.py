@@ -85,3 +85,9 @@ def test_chains_ties_and_odd_ids_and_columns(documents):
 def test_tables_without_words(documents, texts):
     found = remove_repeated_lines(documents(texts.items())).select(*RESULT)
     assert sorted(found.collect()) == against_all_earlier(texts)
+
+
+def test_the_line_of_a_repeated_row_does_not_match_itself(documents):
+    line = "a b c d e f g h i j"
+    cleaned = remove_repeated_lines(documents([(1, line), (1, line), (2, f"{line} k")]))
+    assert sorted(cleaned.select("doc_id", "text").collect()) == [(1, line), (1, line), (2, "")]

@@ -86,7 +86,8 @@ def _original_lines(texts: DataFrame, join: LineJoin) -> DataFrame:
         F.split(F.col("text").cast("string"), "\n"),
         lambda lines: F.transform("wanted", lambda entry: entry.withField("text", lines[entry["line"]].cast("binary"))),
     )
-    members = store(texts.join(per_document, IDENTITY).select(*IDENTITY, F.inline(with_text)))
+    # A repeated row must bring its lines only once, or they would match themselves.
+    members = store(texts.join(per_document, IDENTITY).select(*IDENTITY, F.inline(with_text)).distinct())
 
     comparison = Comparison(partial(_later_matches, threshold), "member long", _PLACE, join.blocks)
     later, crowded = comparison.within_blocks(members)
