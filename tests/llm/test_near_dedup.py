@@ -112,6 +112,20 @@ def test_a_huge_group_of_close_copies_costs_rows_in_proportion(documents, monkey
     assert sum(compared) < 4 * 1500
 
 
+def test_rows_that_repeat_or_share_an_id_do_not_crowd_one_tile(documents, monkeypatch):
+    sizes, original = [], Comparison._compared
+
+    def measured(comparison, tiles):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return original(comparison, tiles)
+
+    monkeypatch.setattr(Comparison, "_compared", measured)
+    base = prose(random.Random(4), 200)
+    docs = documents([*[(1, base)] * 300, *((2, f"{base} tail{number}") for number in range(300))])
+    assert [row.component_id for row in near_duplicate_groups(docs).collect()] == [1] * 600
+    assert max(sizes) < 2 * Blocks().members_alone
+
+
 def test_a_long_chain_is_grouped_in_few_passes(spark, configure, monkeypatch):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     passes, original = [], union_find.store_counting

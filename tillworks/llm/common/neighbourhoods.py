@@ -2,7 +2,7 @@
 
 ``members`` has a row with the ``text`` of each ``member`` of each ``neighbourhood``. A comparison is a routine that
 gets whole tiles, bounded sets of such rows with one value of ``tile``, and returns a row for each ``member`` that it
-found to match an earlier one.
+found to match an earlier one. A member may have several texts, but no row may repeat.
 
 Small neighbourhoods are one tile. A crowded one is first dealt into blocks that are compared only within themselves,
 which settles a group of close copies at a cost in proportion to its size. Just the members left open then meet all
@@ -64,7 +64,7 @@ class Comparison(NamedTuple):
         counts = members.groupBy("neighbourhood").agg(
             self._block_count(per_block, is_open).alias("open"), self._block_count(per_block, ~is_open).alias("settled")
         )
-        dice = F.xxhash64("member")
+        dice = F.xxhash64("member", "text")
         own = F.when(is_open, F.pmod(dice, "open")).otherwise(F.col("open") + F.pmod(dice, "settled"))
         partners = F.col("open") + F.when(is_open, F.col("settled")).otherwise(0)
         tiles = (
@@ -86,7 +86,7 @@ class Comparison(NamedTuple):
         return F.least(size, F.ceil(F.greatest(size / per_block, by_bytes)))
 
     def _matches_in_blocks(self, members: DataFrame, turn: int) -> DataFrame:
-        block = F.pmod(F.xxhash64(F.lit(turn), "neighbourhood", "member"), "blocks")
+        block = F.pmod(F.xxhash64(F.lit(turn), "neighbourhood", "member", "text"), "blocks")
         return store(self._compared(members.withColumn("tile", F.xxhash64("neighbourhood", block))))
 
     def _compared(self, tiles: DataFrame) -> DataFrame:

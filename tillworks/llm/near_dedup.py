@@ -62,7 +62,8 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
         firsts = worded.groupBy(*_DIGEST).agg(F.min("id").alias("root"), F.max("id").alias("last")).where("root < last")
         copies = store(skew_join(worded.select(*IDENTITY, *_DIGEST), firsts, _DIGEST).where("root < id"))
         candidates = store(_neighbourhoods(worded.join(growing(copies.select(*IDENTITY)), IDENTITY, "left_anti")))
-        members = texts.join(growing(candidates), IDENTITY).select("neighbourhood", F.col("id").alias("member"), "text")
+        wanted = texts.join(growing(candidates), IDENTITY).distinct()
+        members = wanted.select("neighbourhood", F.col("id").alias("member"), "text")
         roots = _verified_components(store(members), copies.select(F.col("id").alias("member"), "root"), resemblance)
 
         component = F.coalesce("root", "id")
