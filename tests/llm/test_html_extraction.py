@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose, with_clashing_columns
 from tillworks.llm import queries
-from tillworks.llm.html_extraction import extract_articles
+from tillworks.llm.html_extraction import deduce_templates, extract_articles
 from tillworks.llm.kernels.html_outline import outline
 from tillworks.llm.kernels.page_templates import TokenClass, main_text, nested_classes
 
@@ -61,6 +61,62 @@ def test_templates_find_articles_that_single_pages_do_not_reveal(spark):
     assert sum(main_text(outline(page), ()) == text for _, page, text in pages) < 70
 
 
+def restyled(name):
+    """The layout of boxes under other class names."""
+    return LAYOUTS["boxes.example"].replace("class=", f"class={name}")
+
+
+def one_host(spark, pages):
+    rows = [(at, f"https://large.example/{at}", page) for at, (page, _) in enumerate(pages)]
+    return spark.createDataFrame(rows, PAGES)
+
+
+def misread(spark, pages):
+    found = dict(extract_articles(one_host(spark, pages)).select("page_id", "text").collect())
+    return [at for at, (_, text) in enumerate(pages) if found[at] != text]
+
+
+def test_six_layouts_on_a_host_with_many_copies_each_get_their_template(spark):
+    chance = random.Random(19)
+    pages = [made_up_page(chance, restyled(name)) for name in "uvwxyz" for _ in range(40)]
+    assert misread(spark, pages + pages[:1] * 500) == []
+
+
+def test_a_rare_layout_gets_its_template(spark):
+    chance = random.Random(20)
+    layouts = [LAYOUTS["named.example"]] * 300 + [LAYOUTS["boxes.example"].replace("{advert}", "")] * 3
+    assert misread(spark, [made_up_page(chance, layout) for layout in layouts]) == []
+
+
+def test_text_that_articles_share_is_not_taken_for_wording(spark):
+    chance = random.Random(21)
+    layout = LAYOUTS["boxes.example"]
+    pages = [made_up_page(chance, layout) for _ in range(100)]
+    for tag, count in [("blockquote", 2), ("pre", 1)]:
+        quoting = (made_up_page(chance, layout.replace("{body}", f"{{body}}<{tag}>Q</{tag}>")) for _ in range(count))
+        pages += [(page, f"{text} Q") for page, text in quoting]
+    story = prose(chance, 150)
+    originals = [pages[-1], (f"<body><div class=own><h1>T</h1><p>{story}</div></body>", f"T {story}")]
+    for page, text in originals:
+        pages += [(page.replace("</body>", f"<div class=seen>Seen {at} times</div>"), text) for at in range(20)]
+    assert misread(spark, pages) == []
+
+
+def test_a_page_with_only_the_frame_of_its_site_has_no_article(spark):
+    chance = random.Random(22)
+    frame = "<div class=ka>{links}</div><div class=kc>%s</div><div class=kk>{legal}</div>"
+    pages = [made_up_page(chance, frame % "<h1>{title}</h1>{body}") for _ in range(20)]
+    assert misread(spark, pages + [(made_up_page(chance, frame % "")[0], "") for _ in range(3)]) == []
+
+
+def test_a_template_does_not_grow_with_the_layouts_of_its_host(spark):
+    chance = random.Random(23)
+    pages = [made_up_page(chance, restyled("x" * size)) for size in range(50) for _ in range(3)]
+    templates = deduce_templates(one_host(spark, pages)).collect()
+    sizes = [sum(len(kind.tokens) for kind in template.classes) for template in templates]
+    assert len(sizes) == len(pages) and max(sizes) <= max(len(outline(page)) for page, _ in pages)
+
+
 def test_sample_articles(spark, sample):
     expected = []
     for page in pq.read_table(f"{sample('sf0.01')}/pages.parquet").to_pylist():

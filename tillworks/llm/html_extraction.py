@@ -2,8 +2,9 @@
 
 What a site's template produces occurs in step: its tags and wording appear equally often on every page. Tokens of a
 host with the same vector of occurrences therefore form an equivalence class. A vector is summarised by a sum of
-hashes, so a host with a third of all pages is added up in parts like any other. Each page then nests the valid classes
-into its template, and its article is read from the slots in between.
+hashes, so a host with a third of all pages is added up in parts like any other. Each page then receives the classes of
+its own elements, however many layouts its host has. It nests the valid ones into its template, and its article is read
+from the slots in between.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join
 from tillworks.core.scratch import temporary_stages
+from tillworks.llm.common.documents import growing
 from tillworks.llm.common.tasks import Columns, map_batches, store
-from tillworks.llm.kernels.html_outline import Block, outline
-from tillworks.llm.kernels.page_templates import TokenClass, main_text
+from tillworks.llm.kernels.html_outline import Block, Element, outline
+from tillworks.llm.kernels.page_templates import TokenClass, main_text, prose_digest
 
-MIN_PAGE_SHARE = 0.2
+# A recurring text that fills its element on this share of the element's pages is stock text, such as an advert.
+_STOCK_SHARE = 0.2
 
+_OCCURRENCES = "array<struct<token: long, count: int, place: int, role: long, prose: int>>"
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-def extract_articles(pages: DataFrame, *, min_page_share: float = MIN_PAGE_SHARE) -> DataFrame:
+def extract_articles(pages: DataFrame) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: its id and url, the article's ``text``, and its ``n_chars``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out.
@@ -33,66 +37,79 @@ def extract_articles(pages: DataFrame, *, min_page_share: float = MIN_PAGE_SHARE
     page that is null or has no article gives an empty text. A page without a host, or alone on it, is read without a
     template. Every row gives one result, also with a null or repeated id; other columns are ignored.
     """
-    templates = deduce_templates(pages, min_page_share=min_page_share)
-    with_template = skew_join(_hosted(pages), templates, "host", "left").drop("host")
+    templates = growing(deduce_templates(pages))
+    with_template = skew_join(_hosted(pages), templates, ["host", "page"], "left").drop("host", "page")
     articles = map_batches(with_template, _articles, "page_id long, url string, text string")
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def deduce_templates(pages: DataFrame, *, min_page_share: float = MIN_PAGE_SHARE) -> DataFrame:
-    """Per ``host``, the equivalence ``classes`` of the tokens on two or more pages and on ``min_page_share`` of them.
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page``, the equivalence ``classes`` of its elements that stand on two or more pages.
 
-    That share bounds a template at a few times the size of the host's average page.
+    The tokens of a class occur together, so a template grows with its page and not with its host. Pages with the same
+    prose are copies, which say nothing about a template, and count as one.
     """
-    hosted = _hosted(pages).where(F.col("host").isNotNull())
+    hosted = _hosted(pages).where(F.col("host").isNotNull()).select("host", "page", "html")
     with temporary_stages(pages.sparkSession):
-        keyed = hosted.select("host", F.xxhash64("page_id", "url").alias("page"), "html")
-        schema = "host long, page long, token long, count int, place int, role long, prose int"
-        tokens = store(
-            map_batches(keyed, _occurrences, schema)
-            .groupBy("host", "token", "role")
-            .agg(
-                F.sum(F.hash("page", "count")).alias("vector"),
-                F.count("*").alias("pages"),
-                F.sum("count").alias("count"),
-                F.sum("place").alias("place"),
-                F.max("prose").alias("prose"),
-            )
+        outlines = store(map_batches(hosted, _outlines, f"host long, page long, digest long, tokens {_OCCURRENCES}"))
+        originals = outlines.groupBy("host", "digest").agg(F.min_by("tokens", "page").alias("tokens"))
+        elements = outlines.select("host", "page", F.inline("tokens")).where("role is null")
+        own = skew_join(elements.select("host", "page", "token"), growing(_classes(originals)), ["host", "token"])
+        return store(own.groupBy("host", "page").agg(F.collect_set("class").alias("classes")), outlast=True)
+
+
+def _classes(outlines: DataFrame) -> DataFrame:
+    """Each ``class`` that holds an element, under its ``host`` and the ``token`` of its first element."""
+    tokens = store(
+        outlines.select("host", "digest", F.inline("tokens"))
+        .groupBy("host", "token", "role")
+        .agg(
+            F.sum(F.hash("digest", "count")).alias("vector"),
+            F.count("*").alias("pages"),
+            F.sum("count").alias("count"),
+            F.sum("place").alias("place"),
+            F.max("prose").alias("prose"),
         )
-        tokens = skew_join(tokens, store(hosted.groupBy("host").agg(F.count("*").alias("all_pages"))), "host")
-        is_frequent = (F.col("pages") > 1) & (F.col("pages") >= min_page_share * F.col("all_pages"))
-
-        # A text counts once however often it recurs, so adverts that take turns bring next to no prose.
-        new_prose = (F.sum(F.when(is_frequent, 0).otherwise(F.col("prose"))) / F.sum("count")).alias("prose")
-        slots = tokens.where("role is not null").groupBy("host", F.col("role").alias("token")).agg(new_prose)
-        frequent = tokens.where(is_frequent).drop("prose").join(slots, ["host", "token"], "left")
-        members = F.sort_array(F.collect_list(F.struct("place", "token", "prose")))
-        classes = frequent.groupBy("host", "vector", "pages", "count").agg(
-            members["token"].alias("tokens"), members["prose"].alias("prose")
-        )
-        described = F.struct("tokens", "prose", "pages", (F.col("count") > F.col("pages")).alias("repeats"))
-        return store(classes.groupBy("host").agg(F.collect_list(described).alias("classes")), outlast=True)
+    )
+    is_element, recurs = F.col("role").isNull(), F.col("pages") > 1
+    roles = tokens.where(is_element & recurs).select("host", "token", "pages").toDF("host", "role", "role_pages")
+    texts = skew_join(tokens.where(~is_element), growing(roles), ["host", "role"])
+    is_stock = recurs & (F.col("pages") >= _STOCK_SHARE * F.col("role_pages"))
+
+    # A text counts once however often it recurs, so adverts that take turns bring next to no prose.
+    new_prose = (F.sum(F.when(is_stock, 0).otherwise(F.col("prose"))) / F.sum("count")).alias("prose")
+    slots = texts.groupBy("host", F.col("role").alias("token")).agg(new_prose)
+    shared = tokens.where(recurs).drop("prose").join(growing(slots), ["host", "token"], "left")
+    members = F.sort_array(F.collect_list(F.struct("place", "token", "prose")))
+    first_element = F.min(F.when(is_element, F.struct("place", "token")))["token"]
+    classes = shared.groupBy("host", "vector", "pages", "count").agg(
+        first_element.alias("token"), members["token"].alias("tokens"), members["prose"].alias("prose")
+    )
+    described = F.struct("tokens", "prose", "pages", (F.col("count") > F.col("pages")).alias("repeats"))
+    return store(classes.where("token is not null").select("host", "token", described.alias("class")))
 
 
 def _hosted(pages: DataFrame) -> DataFrame:
-    url = F.col("url").cast("string")
+    page_id, url = F.col("page_id").cast("long"), F.col("url").cast("string")
     name = F.lower(F.regexp_extract(url, _HOST, 1))
     html = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit("")))
-    columns = F.col("page_id").cast("long"), url, F.when(name != "", F.xxhash64(name)), html
-    return pages.select(*columns).toDF("page_id", "url", "host", "html")
-
-
-def _occurrences(pages: pa.RecordBatch) -> Columns:
-    """For each token of each page, how often and where it first occurs; for text also its element and its prose."""
-    rows = []
-    for host, page, html in zip(*pages.to_pydict().values()):
-        items = outline(html)
-        counts = Counter(item.token for item in items)
-        for place, item in enumerate(items):
-            if count := counts.pop(item.token, 0):
-                role, prose = (item.parent.token, item.prose) if isinstance(item, Block) else (None, None)
-                rows.append((host, page, item.token, count, place, role, prose))
-    return list(zip(*rows))
+    hosted = pages.select(page_id, url, F.when(name != "", F.xxhash64(name)), html)
+    return hosted.toDF("page_id", "url", "host", "html").withColumn("page", F.xxhash64("page_id", "url", "html"))
+
+
+def _outlines(pages: pa.RecordBatch) -> Columns:
+    rows = [(prose_digest(items), _occurrences(items)) for items in map(outline, pages["html"].to_pylist())]
+    return pages["host"], pages["page"], *zip(*rows)
+
+
+def _occurrences(items: list[Element | Block]) -> list[tuple]:
+    """For each token of a page, how often and where it first occurs; for text also its element and its prose."""
+    rows, counts = [], Counter(item.token for item in items)
+    for place, item in enumerate(items):
+        if count := counts.pop(item.token, 0):
+            role, prose = (item.parent.token, item.prose) if isinstance(item, Block) else (None, None)
+            rows.append((item.token, count, place, role, prose))
+    return rows
 
 
 def _articles(pages: pa.RecordBatch) -> Columns:

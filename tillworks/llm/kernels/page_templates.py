@@ -6,12 +6,16 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from tillworks.llm.kernels.html_outline import FURNITURE_TAGS, Block, Element
 
 # Tags that hold the running text of an article, as opposed to the article as a whole.
 PASSAGE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+TABLE_TAGS = frozenset("table tbody td tfoot th thead tr".split())
 
-# Inside a declared article, wording must stand on this many pages to be the site's own and not a coincidence.
+# Inside a declared article, or tied only to passages and tables, wording must stand on this many pages to be the
+# site's own and not a coincidence.
 MIN_PAGES_INSIDE_ARTICLE = 5
 
 _ASIDE_WEIGHT = 0.2
@@ -63,17 +67,32 @@ def nested_classes(page: Sequence[Element | Block], classes: Sequence[TokenClass
     return {token: ranked[rank] for token, (rank, _) in places.items() if rank not in invalid}
 
 
+def prose_digest(page: Sequence[Element | Block]) -> int:
+    """A hash that copies of a page share, also if their links and their declared furniture differ."""
+    eligible = _eligible(_settings(page, {}))
+    tokens = (item.token for item in page if isinstance(item, Block) and item.prose and item.parent in eligible)
+    return xxh3_64_intdigest(b"".join(token.to_bytes(8) for token in tokens)) >> 1
+
+
 def main_text(page: Sequence[Element | Block], classes: Sequence[TokenClass]) -> str:
     """The page's article.
 
     Template wording and declared furniture are set aside. Of the remaining slots, the one that usually brings the most
-    new prose is the body, and if it lies in an ``article`` element, all of that is taken. Without a template, or with
-    one that swallows the body because the host's pages are copies of each other, the page's own prose decides.
+    new prose is the body, and if it lies in an ``article`` element, all of that is taken. If the template swallows the
+    body, because the page has near copies, the classes on the fewest pages go until the body is free. Without a
+    template, the page's own prose decides.
     """
+    while (text := _text_in_slots(page, classes)) is None:
+        fewest = min(kind.pages for kind in classes)
+        classes = [kind for kind in classes if kind.pages > fewest]
+    return text
+
+
+def _text_in_slots(page: Sequence[Element | Block], classes: Sequence[TokenClass]) -> str | None:
+    """The article that ``classes`` leave, or None if they swallow it."""
     template = nested_classes(page, classes)
     settings = _settings(page, template)
-    eligible = {element for element, setting in settings.items() if not setting.in_furniture}
-    eligible = {element for element in eligible if settings[element].article} or eligible
+    eligible = _eligible(settings)
     blocks = [item for item in page if isinstance(item, Block) and item.parent in eligible]
     set_aside = {element.token for element in settings} - {element.token for element in eligible}
     usual_prose = {
@@ -82,14 +101,22 @@ def main_text(page: Sequence[Element | Block], classes: Sequence[TokenClass]) ->
         for token, prose in zip(kind.tokens, kind.prose)
         if prose is not None and token not in set_aside
     }
+    frames = (element for element in settings if element.tag not in PASSAGE_TAGS and element.tag not in TABLE_TAGS)
+    framing = {template[element.token].tokens[0] for element in frames if element.token in template}
 
     def is_wording(block: Block) -> bool:
-        needed = MIN_PAGES_INSIDE_ARTICLE if settings[block.parent].article else 0
-        return block.token in template and template[block.token].pages >= needed
+        if not (kind := template.get(block.token)):
+            return False
+        is_in_frame = kind.tokens[0] in framing and not settings[block.parent].article
+        return is_in_frame or kind.pages >= MIN_PAGES_INSIDE_ARTICLE
 
     slots = [block for block in blocks if not is_wording(block)]
-    if classes and (not any(usual_prose.values()) or _mostly_wording(blocks, slots)):
-        return main_text(page, ())
+    if (wording := [block for block in blocks if is_wording(block)]) and (
+        _mostly_wording(blocks, slots)
+        or _wording_fills_slots(wording, slots, classes, usual_prose)
+        or _wording_is_article(wording, slots, settings, usual_prose)
+    ):
+        return None
     # A box that opens with the site's own words, such as "Comments" or "Read next", is not about this page.
     openers = {settings[block.parent].box: block for block in reversed(blocks)}
     captioned = {box for box, block in openers.items() if is_wording(block)}
@@ -100,7 +127,7 @@ def main_text(page: Sequence[Element | Block], classes: Sequence[TokenClass]) ->
         weight = _ASIDE_WEIGHT ** (setting.in_record + (setting.box in captioned))
         scores[setting.box] += weight * usual_prose.get(block.parent.token, block.prose) + bool(setting.article)
     if not any(scores.values()):
-        return ""
+        return None if classes and not wording and any(block.prose for block in slots) else ""
     inside = _article_elements(max(scores, key=scores.get), settings, captioned)
 
     def is_menu(block: Block) -> bool:
@@ -147,6 +174,12 @@ def _settings(page: Sequence[Element | Block], template: dict[int, TokenClass])
     return settings
 
 
+def _eligible(settings: dict[Element, _Setting]) -> set[Element]:
+    """The elements outside furniture, and of those only the ones in a declared article, if there is any."""
+    eligible = {element for element, setting in settings.items() if not setting.in_furniture}
+    return {element for element in eligible if settings[element].article} or eligible
+
+
 def _wrappers(elements: Sequence[Element]) -> set[Element]:
     """Elements that only look like furniture: a form around the content, or a box named "sidebar-left" around it."""
     around_headline, around_article = set(), set()
@@ -165,6 +198,33 @@ def _mostly_wording(blocks: Sequence[Block], slots: Sequence[Block]) -> bool:
     return 2 * sum(block.prose for block in slots) < sum(block.prose for block in blocks if block.parent.token in roles)
 
 
+def _wording_fills_slots(
+    wording: Sequence[Block], slots: Sequence[Block], classes: Sequence[TokenClass], usual_prose: dict[int, float]
+) -> bool:
+    """Whether wording takes most of the room in which other pages, which lack that wording, bring their new prose."""
+    pages = {token: kind.pages for kind in classes for token in kind.tokens}
+    guests = [block for block in wording if pages[block.token] < pages.get(block.parent.token, 0)]
+    taken = sum(min(block.prose, usual_prose.get(block.parent.token, 0)) for block in guests)
+    return taken > sum(min(block.prose, usual_prose.get(block.parent.token, block.prose)) for block in slots)
+
+
+def _wording_is_article(
+    wording: Sequence[Block], slots: Sequence[Block], settings: dict[Element, _Setting], usual_prose: dict[int, float]
+) -> bool:
+    """Whether the headline and its passages are wording, with next to no slots among them and no richer box outside."""
+    headlines = [settings[block.parent] for block in wording if block.parent.tag == "h1"]
+    declared = settings[wording[0].parent]
+    if not (headlines or declared.article) or any(block.parent.tag == "h1" for block in slots):
+        return False
+    inside = _article_elements(headlines[-1].box if headlines else declared.article, settings, set())
+    claimed = sum(block.prose for block in wording if block.parent in inside and block.parent.tag in PASSAGE_TAGS)
+    left: defaultdict[Element | None, float] = defaultdict(float)
+    for block in slots:
+        setting, prose = settings[block.parent], max(block.prose, usual_prose.get(block.parent.token, 0))
+        left[None if block.parent in inside else setting.box] += _ASIDE_WEIGHT**setting.in_record * prose
+    return left[None] < _ASIDE_WEIGHT * claimed and max(left.values()) < claimed
+
+
 def _article_elements(body: Element, settings: dict[Element, _Setting], captioned: set[Element]) -> set[Element]:
     article = settings[body].article
     top, inside = article if article and article.tag == "article" else body, {body}
