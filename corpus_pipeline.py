@@ -13,6 +13,7 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from tillworks.llm.passage_dedup import remove_repeated_passages
 from tillworks.llm.quality import keep_good_documents
 from tillworks.llm.queries import learned_rules, packed, read_table
 
+MIN_PASSAGE_WORDS = 51
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a base rule, as null texts do, or a rule learned from the folder's labels."""
@@ -46,8 +49,12 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 400 bytes or more that still occur twice. A document that this leaves without words goes."""
-    return _rewritten(docs, remove_repeated_passages, F.array_size("repeats") > 0)
+    """Cut the passages that still occur twice and have more than 50 words, or 400 bytes or more.
+
+    A document that this leaves without words goes.
+    """
+    remove = partial(remove_repeated_passages, min_words=MIN_PASSAGE_WORDS)
+    return _rewritten(docs, remove, F.array_size("repeats") > 0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,16 @@ def test_each_stage_removes_its_own_kind_of_waste(spark, sample):
     assert found == {doc_id: (text, len(text), "mine", "mine") for doc_id, text in left.items()}
 
 
+def test_passages_of_more_than_fifty_words_go_however_short_the_words_are(spark, sample):
+    chance = random.Random(19)
+    short, fifty = " ".join(chance.choices("abcdefgh", k=51)), " ".join(f"word{at}" for at in range(50))
+    long = " ".join(f"{at:020}" for at in range(20))
+    texts = {at: f"{at} {passage} {at}" for at, passage in enumerate([short, short, fifty, fifty, long, long])}
+    docs = spark.createDataFrame([(at, text, None, "web", len(text)) for at, text in texts.items()], DOCUMENTS)
+    rows = corpus_pipeline.deduplicate_passages(spark, docs, sample("sf0.01")).select("doc_id", "text").collect()
+    assert dict(rows) == {0: "0  0", 1: "1  1", 2: texts[2], 3: texts[3], 4: "44", 5: "55"}
+
+
 def test_a_clean_document_that_was_delivered_twice_is_packed_once(spark, sample):
     chance = random.Random(18)
     texts = {doc_id: sentences(chance, 200) for doc_id in (1, 2, None)}

@@ -102,3 +102,24 @@ def test_cutting_keeps_texts_valid_with_odd_ids_and_columns(documents):
 
 def test_an_empty_table_stays_empty(documents):
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_repeated_runs_of_words_equal_counting_every_run(documents):
+    chance, width = random.Random(24), 6
+    parts = ["a ", "A\n", "bb  ", "é\t", "日本 ", "c "]
+    made_up = ["".join(chance.choices(parts, k=chance.randrange(80))) for _ in range(60)]
+    texts = dict(enumerate([*ODD_TEXTS, "again " * 200, *made_up]))
+    runs = []
+    for doc_id, text in texts.items():
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        for run in zip(*(found[skipped:] for skipped in range(width))):
+            runs.append((tuple(word[0] for word in run), doc_id, run[0].start(), run[-1].end()))
+    counts, spans = Counter(run for run, *_ in runs), repeats_by_counting(texts, 400)
+    for run, doc_id, start, end in runs:
+        spans[doc_id] += [(start, end)] * (counts[run] > 1)
+
+    def covered(spans):
+        return {doc_id: {at for start, end in own for at in range(start, end)} for doc_id, own in spans}
+
+    marked = mark_repeated_passages(documents(texts.items()), min_words=width, shard_bytes=2000)
+    assert covered(marked.select("doc_id", "repeats").collect()) == covered(spans.items())

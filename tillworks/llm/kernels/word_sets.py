@@ -25,16 +25,21 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def words(texts: Ragged) -> Ragged:
-    """Each text's words, in order."""
+def word_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends among the bytes of all texts."""
     data = texts.values
     visible = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
     continued = np.zeros(len(data) + 1, bool)
     continued[1:-1] = visible[:-1] & visible[1:]
     continued[texts.offsets] = False
-    starts, lasts = np.flatnonzero(visible & ~continued[:-1]), np.flatnonzero(visible & ~continued[1:])
+    return np.flatnonzero(visible & ~continued[:-1]), np.flatnonzero(visible & ~continued[1:]) + 1
+
+
+def words(texts: Ragged) -> Ragged:
+    """Each text's words, in order."""
+    data, (starts, ends) = texts.values, word_spans(texts)
     lowered = data + (data - ord("A") < 26) * np.uint8(ord("a") - ord("A"))
-    return Ragged(hash_spans(lowered, starts, lasts + 1 - starts), np.searchsorted(starts, texts.offsets))
+    return Ragged(hash_spans(lowered, starts, ends - starts), np.searchsorted(starts, texts.offsets))
 
 
 def shingles(texts: Ragged, width: int) -> Ragged:

@@ -8,6 +8,8 @@ One index over a whole corpus would fit no machine, so the corpus is divided by
 3. Each shard gets a run-length index, and matching statistics streamed through it mark the long matches.
 4. An anchor with too many different segments for one shard is split: its segments are treated as a corpus of their
    own, cut by longer seeds. A seed as long as a passage leaves one segment per anchor, so this ends after a few levels.
+
+Passages of a number of words are found in the same way, in texts that have a code of fixed width for each word.
 """
 
 from __future__ import annotations
@@ -28,12 +30,14 @@ from tillworks.llm.common.tasks import Columns, map_batches, map_groups, store,
 from tillworks.llm.kernels import anchors
 from tillworks.llm.kernels.arrays import Ragged, changes, run_offsets
 from tillworks.llm.kernels.run_index import MAX_SYMBOLS, RunIndex
+from tillworks.llm.kernels.word_sets import word_spans, words
 
 MIN_PASSAGE_BYTES = 400
 SHARD_BYTES = 256 << 10
 
 _SEGMENT = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
+_WORD_CODE = np.dtype("<u4")
 _SEED_GROWTH = 8
 # A shard has room for at least this many anchors; one that needs more than its share is split.
 _ANCHORS_PER_SHARD = 4
@@ -42,7 +46,7 @@ _PARTIAL_CHARACTER = r"\A[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-
 
 
 def mark_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = MIN_PASSAGE_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, *, min_bytes: int = MIN_PASSAGE_BYTES, min_words: int | None = None, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Add ``repeats``: in order, the ``start`` and ``end`` of each maximal run of repeated bytes of the UTF-8 text.
 
@@ -50,12 +54,19 @@ def mark_repeated_passages(
     its own; occurrences may overlap, and the first one is marked like the rest. Matches never cross documents. Null
     and short texts have no repeats. Every row is a document of its own, whatever its id, so repeated rows mark each
     other. ``shard_bytes`` sizes the indexes and does not change the result. An input column ``repeats`` is replaced.
+
+    With ``min_words``, a run of that many words that also starts anywhere else is repeated too, from its first byte to
+    its last, however few those are. Words are compared with A to Z in lower case, whatever white space parts them.
     """
-    if not 0 < 2 * min_bytes <= shard_bytes <= MAX_SYMBOLS // 2:
+    windows = [min_bytes] if min_words is None else [min_bytes, min_words * _WORD_CODE.itemsize]
+    if not all(0 < 2 * window <= shard_bytes <= MAX_SYMBOLS // 2 for window in windows):
         raise ValueError(f"A shard must hold two passages and at most {MAX_SYMBOLS // 2} bytes.")
     with temporary_stages(docs.sparkSession):
         texts = identified(docs).withColumn("copies", F.lit(1).cast("long"))
-        marks = _marks(texts, min_bytes, max(1, min_bytes // 4), shard_bytes).distinct()
+        found = [_marks(texts, min_bytes, max(1, min_bytes // 4), shard_bytes)]
+        if min_words is not None:
+            found.append(_word_marks(texts, min_words, shard_bytes))
+        marks = stack(found).distinct()
         keyed = marks.withColumn("document", F.xxhash64(*IDENTITY))
         spans = map_groups(keyed, "document", _merged, f"id long, variant long, repeats {_SPANS}", [*IDENTITY, "start"])
         spans = store(spans, outlast=True)
@@ -68,13 +79,13 @@ def remaining_bytes(marked: DataFrame) -> Column:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = MIN_PASSAGE_BYTES, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, *, min_bytes: int = MIN_PASSAGE_BYTES, min_words: int | None = None, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Like ``mark_repeated_passages``, with the repeats also cut out of ``text``. A null text stays null.
 
     A character that a repeat covers only in part goes with it, so that the text remains valid UTF-8.
     """
-    marked = mark_repeated_passages(docs, min_bytes=min_bytes, shard_bytes=shard_bytes)
+    marked = mark_repeated_passages(docs, min_bytes=min_bytes, min_words=min_words, shard_bytes=shard_bytes)
     rest = _joined_gaps(marked, _whole_characters)
     return marked.withColumn("text", F.when(F.array_size("repeats") > 0, rest).otherwise(F.col("text")))
 
@@ -97,6 +108,24 @@ def _marks(texts: DataFrame, window: int, seed: int, shard_bytes: int) -> DataFr
     return skew_join(places, stack(found), _SEGMENT).select(*IDENTITY, *shifted)
 
 
+def _word_marks(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    """Spans of bytes, possibly overlapping, that cover the repeated runs of ``min_words`` words."""
+    width = _WORD_CODE.itemsize
+    window = min_words * width
+    with temporary_stages(texts.sparkSession):
+        coded = store(map_batches(texts, _coded, "id long, variant long, text binary, copies long"))
+        # A match can begin or end inside a code, so only the words that it covers in full count.
+        start, end = F.ceil(F.col("start") / width).cast("int"), F.floor(F.col("end") / width).cast("int")
+        runs = (
+            _marks(coded, window, window // 4, shard_bytes)
+            .where(end - start >= min_words)
+            .groupBy(*IDENTITY)
+            .agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("runs"))
+        )
+        sources = texts.select(*IDENTITY, "text").join(growing(runs), IDENTITY).dropDuplicates(IDENTITY)
+        return store(map_batches(sources, _in_bytes, "id long, variant long, start int, end int"), outlast=True)
+
+
 def _places_of_shared_anchors(texts: DataFrame, window: int, seed: int) -> DataFrame:
     with temporary_stages(texts.sparkSession):
         schema = "id long, variant long, copies long, offset int, length int, anchor long, digest long, recurs boolean"
@@ -124,6 +153,21 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, hot_bytes: int | Non
     return sources.select(F.inline(let(F.col("text"), cut_out))).drop("offset", "length")
 
 
+def _coded(texts: pa.RecordBatch) -> Columns:
+    hashes = words(Ragged.of_binary(texts["text"]))
+    codes = Ragged(hashes.values.astype(_WORD_CODE), hashes.offsets)
+    return texts["id"], texts["variant"], codes.to_binary(), texts["copies"]
+
+
+def _in_bytes(texts: pa.RecordBatch) -> Columns:
+    data, runs = Ragged.of_binary(texts["text"]), texts["runs"].flatten()
+    starts, ends = word_spans(data)
+    owners = texts["runs"].value_parent_indices().to_numpy()
+    base = data.offsets[owners]
+    first, end = (starts.searchsorted(base) + runs.field(name).to_numpy() for name in ("start", "end"))
+    return texts["id"].take(owners), texts["variant"].take(owners), starts[first] - base, ends[end - 1] - base
+
+
 def _segmented(window: int, seed: int, texts: pa.RecordBatch) -> Columns:
     data = Ragged.of_binary(texts["text"])
     cut = anchors.segments(data, window, seed)
