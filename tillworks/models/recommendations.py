@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join, stack
@@ -14,11 +16,23 @@ from tillworks.operators.baskets import Baskets, frequent_pairs
 # The weight of companions against popularity.
 COMPANION_WEIGHT = 0.4
 
+# Pulls are whole billionths, so that they sum exactly.
+PULL_UNITS = 10**9
+
+# These sizes only decide how the work is divided. Results do not depend on them.
+FAINT_PULL = 0.003
+MANY_PRODUCTS = 1024
+PURCHASES_PER_TASK = 125_000
 RANKS_PER_ROW = 1024
 
 
 def recommend_products(
-    purchases: DataFrame, *, offers: int = 10, min_shared_baskets: int = 3, min_lift: float = 5
+    purchases: DataFrame,
+    *,
+    offers: int = 10,
+    min_shared_baskets: int = 3,
+    min_lift: float = 5,
+    faint_pull: float = FAINT_PULL,
 ) -> DataFrame:
     """The best ``offers`` products that each customer has not bought; fewer only if no more exist.
 
@@ -28,6 +42,9 @@ def recommend_products(
 
     Two products are companions if they share ``min_shared_baskets`` baskets, and over ``min_lift`` times as many as
     chance would give. Weaker evidence is taken for noise; such products still compete on their popularity.
+
+    A popular product has both many buyers and many companions, nearly all with a pull of ``faint_pull`` or less. These
+    are looked up only for the offers that they could still change, which gives the same result as adding up all.
     """
     history, overall = materialize_observed(
         purchases.where(present("customer_id", "order_id", "product_id"))
@@ -35,43 +52,115 @@ def recommend_products(
         .distinct(),
         purchases=F.count("*"),
     )
-    owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("products"), F.sum("times").alias("purchases"))
     shares = history.groupBy("product_id").agg(
         (F.count("*") / overall["purchases"]).alias("share"), F.lit(1).alias("sales_rank")
     )
     ranked = materialize(running(shares, {"sales_rank": F.sum}, order=[F.desc("share"), "product_id"]))
-
-    suggested = skew_join(owned, _companions(history, min_shared_baskets, min_lift), "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), (F.col("times") * F.col("pull")).alias("pull")
+    companions = _companions(history, min_shared_baskets, min_lift)
+    companions = materialize(
+        skew_join(companions, ranked.select(F.col("product_id").alias("companion"), "share"), "companion")
     )
-    candidates = (
-        stack([owned, suggested, _best_sellers(customers, ranked, offers)])
-        .groupBy("customer_id", "product_id")
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("times").alias("owned"))
-        .where(F.col("owned") == 0)
+    is_faint = F.col("pull").between(0, faint_pull * PULL_UNITS)
+    faint, strong = companions.where(is_faint), companions.where(~is_faint)
+
+    at_most = faint.groupBy("product_id").agg(F.max("pull").alias("faint_pull"), F.max("share").alias("faint_share"))
+    owned = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+    owned = materialize(skew_join(owned, materialize(at_most), "product_id", "left"))
+    customers = materialize(
+        owned.groupBy("customer_id").agg(
+            F.count("*").alias("products"),
+            F.sum("times").alias("purchases"),
+            F.zeroifnull(F.sum(F.col("times") * F.col("faint_pull"))).alias("faint_pull"),
+            F.zeroifnull(F.max("faint_share")).alias("faint_share"),
+        )
     )
-    score = F.col("share") + COMPANION_WEIGHT * F.col("pull").cast("double") / F.col("purchases")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+
+    usual = customers.where(F.col("products") <= MANY_PRODUCTS)
+    tasks = math.ceil(overall["purchases"] / PURCHASES_PER_TASK) or 1
+    shortlists = materialize(_shortlists(_evidence(usual, owned, strong, ranked, offers), usual, offers, tasks))
+    others = materialize(customers.join(shortlists.select("customer_id").distinct(), "customer_id", "left_anti"))
+    candidates = [
+        _summed(stack([shortlists, _faint_evidence(shortlists, owned, faint)]), "purchases"),
+        skew_join(_unowned(_evidence(others, owned, companions, ranked, offers)), others, "customer_id"),
+    ]
     return (
-        skew_join(skew_join(candidates, ranked, "product_id"), customers, "customer_id")
-        .select("customer_id", "product_id", score.alias("score"))
-        .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product_id", "score")
+        stack(candidates)
+        .select("customer_id", "product_id", _score(F.col("share"), F.col("pull")).alias("score"))
+        .select("customer_id", F.row_number().over(_best_first()).alias("offer_rank"), "product_id", "score")
         .where(F.col("offer_rank") <= offers)
     )
 
 
+def _score(share: Column, pull: Column) -> Column:
+    return share + COMPANION_WEIGHT * (pull / PULL_UNITS) / F.col("purchases")
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+
+
+def _evidence(
+    customers: DataFrame, owned: DataFrame, companions: DataFrame, ranked: DataFrame, offers: int
+) -> DataFrame:
+    """For each of ``customers``, a row per own product, per companion of one, and per leading best seller."""
+    theirs = skew_join(owned.select("customer_id", "product_id", "times"), customers, "customer_id", "left_semi")
+    suggested = _pulls(skew_join(theirs, companions, "product_id"))
+    return stack([theirs, suggested, _best_sellers(customers, ranked, offers)])
+
+
+def _faint_evidence(shortlists: DataFrame, owned: DataFrame, faint: DataFrame) -> DataFrame:
+    """The faint pulls of each customer's own products on those of their shortlist."""
+    wanted = shortlists.select("customer_id", F.col("product_id").alias("companion"))
+    wanted = skew_join(wanted, faint.select("companion").distinct(), "companion", "left_semi")
+    sources = owned.where(present("faint_pull")).select("customer_id", "product_id", "times")
+    return _pulls(skew_join(skew_join(sources, wanted, "customer_id"), faint, ["product_id", "companion"]))
+
+
+def _pulls(matches: DataFrame) -> DataFrame:
+    pull = F.col("times") * F.col("pull")
+    return matches.select("customer_id", F.col("companion").alias("product_id"), "share", pull.alias("pull"))
+
+
+def _summed(evidence: DataFrame, carried: str) -> DataFrame:
+    return evidence.groupBy("customer_id", "product_id").agg(
+        F.max("share").alias("share"), F.zeroifnull(F.sum("pull")).alias("pull"), F.max(carried).alias(carried)
+    )
+
+
+def _unowned(evidence: DataFrame) -> DataFrame:
+    return _summed(evidence, "times").where(F.isnull("times")).drop("times")
+
+
+def _shortlists(strong_evidence: DataFrame, customers: DataFrame, offers: int, tasks: int) -> DataFrame:
+    """The products that can be among a customer's best once faint pulls are added.
+
+    Those only raise scores, by the customer's ``faint_pull`` at most, so the last offer without them sets a bar. A
+    customer gets no shortlist if a product with nothing but faint pulls could reach it.
+    """
+    share, pull, unseen, bar = map(F.col, ("share", "pull", "faint_pull", "bar"))
+    whole_list = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        _unowned(strong_evidence.repartition(tasks, "customer_id"))
+        .join(customers.repartition(tasks, "customer_id").hint("shuffle_hash"), "customer_id")
+        .withColumn("score", _score(share, pull))
+        .withColumn("bar", F.nth_value("score", offers).over(whole_list))
+        .where((_score(F.col("faint_share"), unseen) < bar) & (_score(share, pull + unseen) >= bar))
+        .select("customer_id", "product_id", "share", "pull", "purchases")
+    )
+
+
 def _companions(history: DataFrame, min_shared_baskets: int, min_lift: float) -> DataFrame:
-    """Each product's companions. ``pull``, the extra share of its baskets that hold one, is decimal to sum exactly."""
+    """Each product's companions. ``pull`` is the extra share of its baskets that hold one, in ``PULL_UNITS``."""
     baskets = Baskets.of(history, min_shared_baskets)
     by_chance = F.col("baskets_a") / baskets.count * F.col("baskets_b")
     both_ways = F.stack(F.lit(2), "product_a", "product_b", "baskets_a", "product_b", "product_a", "baskets_b")
+    pull = (F.col("excess") / F.col("baskets")).cast("decimal(10,9)") * PULL_UNITS
     return (
         frequent_pairs(baskets)
         .where(F.col("pair_baskets") > min_lift * by_chance)
         .withColumn("excess", F.col("pair_baskets") - by_chance)
         .select("excess", both_ways.alias("product_id", "companion", "baskets"))
-        .select("product_id", "companion", (F.col("excess") / F.col("baskets")).cast("decimal(10,9)").alias("pull"))
+        .select("product_id", "companion", pull.cast("long").alias("pull"))
     )
 
 
@@ -83,4 +172,4 @@ def _best_sellers(customers: DataFrame, ranked: DataFrame, offers: int) -> DataF
         .repartition("customer_id", "first")
         .withColumn("sales_rank", F.explode(F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, depth))))
     )
-    return skew_join(ranks, ranked, "sales_rank").select("customer_id", "product_id")
+    return skew_join(ranks, ranked, "sales_rank").select("customer_id", "product_id", "share")
