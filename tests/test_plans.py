@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 from tillworks.core.joins import skew_join
+from tillworks.operators.revenue import sales_rollup
 from tillworks.queries import customers, engagement, fraud, sales, storage
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
@@ -92,3 +93,28 @@ def test_only_the_top_spenders_are_broadcast_by_force(plan):
     assert "Broadcast" not in plan(sales.product_monthly_growth)
     text = plan(sales.top_spender_purchases)
     assert all("customer_id" in line for line in text.splitlines() if "BroadcastHashJoin" in line)
+
+
+def test_a_larger_rollup_takes_more_tasks_and_leaves_the_settings_alone(spark, frame, configure):
+    configure(NO_BROADCAST)
+    buyers = frame("customer_id long, country string", (1, "Peru"))
+    catalogue = frame("product_id long, category string", (1, "Home"))
+    context, settings, widest = spark.sparkContext, spark.conf.getAll, []
+    for count in (20_000, 120_000):
+        lines = spark.range(count, numPartitions=2).selectExpr(
+            "id DIV 2 AS order_id",
+            "id % 5000 AS customer_id",
+            "id % 70 AS product_id",
+            "DATE '2024-05-01' AS order_date",
+            "1.00 AS sales_amount",
+        )
+        context.setLocalProperty("spark.jobGroup.id", f"rollup-{count}")
+        totals = rows_of(sales_rollup(lines, buyers, catalogue, task_bytes=64 << 10).where("detail_level = 0"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert totals == [(0, None, None, None, count, count // 2, 5000, count)]
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"rollup-{count}"))
+        stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+        widest.append(max(stage.numCompletedTasks for stage in stages))
+    assert widest[1] > 2 * min(widest[0], 16)
+    assert spark.conf.getAll == settings

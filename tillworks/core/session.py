@@ -25,6 +25,8 @@ SETTINGS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 12
+SMALL_TASK_BYTES = 16 << 20
+SMALL_TASK_PARTITIONS = 512
 
 
 def build_session(
@@ -56,6 +58,25 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, task_bytes: int = SMALL_TASK_BYTES) -> Iterator[None]:
+    """Give the tasks of a block's actions about ``task_bytes`` of input, or less if the session asks for less.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take twenty times that in a sort or a hash table. Shuffles
+    start finely divided and are merged up to this size, so more data makes more tasks and not larger ones.
+    """
+    sizes = (
+        "spark.sql.files.maxPartitionBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    )
+    settings = {name: str(min(task_bytes, _in_bytes(spark.conf.get(name)))) for name in sizes}
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    with overridden(spark, {**settings, initial: str(max(partitions, SMALL_TASK_PARTITIONS))}):
+        yield
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``action`` on all items at once, so that one action's last tasks do not leave the cluster idle.
 
@@ -66,3 +87,9 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
             item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings state it, such as ``64m``, ``256MB`` or ``1024``."""
+    size = size.strip().lower().removesuffix("b")
+    return int(size) if size.isdigit() else int(size[:-1]) << 10 * ("kmgtp".index(size[-1]) + 1)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.core.joins import skew_join
 from tillworks.core.ordered import running
-from tillworks.core.scratch import materialize_observed
+from tillworks.core.scratch import materialize, materialize_observed
+from tillworks.core.session import SMALL_TASK_BYTES, small_tasks
 from tillworks.functions.conditions import first_that_applies, present
 from tillworks.functions.money import SALES_TOTAL
 from tillworks.operators.sales import product_categories
@@ -19,12 +20,17 @@ REVENUE_CLASSES = {"A": 80, "B": 95}
 LONG_TAIL = "C"
 
 
-def sales_rollup(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales_rollup(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, *, task_bytes: int = SMALL_TASK_BYTES
+) -> DataFrame:
     """Lines, orders, buyers and sales by year, country and category, with subtotals and a grand total.
 
     A rollup with two distinct counts would shuffle twelve copies of every line. Instead, each order and each buyer is
     reduced to the finest groups that it occurs in, and marked in just one of them for each coarser level. Distinct
     counts then add up like any other figure, and only the groups' totals are rolled up.
+
+    That reduction keeps nearly an entry per line in memory, so it runs in tasks of about ``task_bytes`` of input and
+    its totals are stored. The result does not depend on that size.
     """
     countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
     placed = skew_join(sales, product_categories(products), "product_id", "left")
@@ -41,6 +47,8 @@ def sales_rollup(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
         .agg(F.count("order"), F.count("buyer"), F.sum("lines"), F.sum("amount"))
         .toDF(*LEVELS, "counts_from", "orders", "buyers", "lines", "amount")
     )
+    with small_tasks(sales.sparkSession, task_bytes):
+        finest = materialize(finest)
     level = F.col("detail_level")
     counted = (level >= F.col("counts_from")).cast("int")
     return (
