@@ -23,6 +23,7 @@ LINE_TYPES: dict[str, str | DataType] = {
     "order_year": "int",
     "order_month": "int",
 }
+DERIVED_COLUMNS = ("sales_amount", "order_year", "order_month")
 
 
 def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,13 +32,15 @@ def sales_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     Items of unknown orders or products vanish, and a row that repeats on any side repeats the line.
     """
     headers = with_parsed_time(orders, "order_date").select("order_id", "customer_id", "order_date")
-    priced = items.select("order_id", "product_id", "quantity", "unit_price", line_amount().alias("sales_amount"))
+    priced = items.select("order_id", "product_id", "quantity", "unit_price")
     listed = skew_join(priced, products.select("product_id"), "product_id")
-    return (
-        skew_join(listed, headers, "order_id")
-        .withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
-        .select(*LINE_TYPES)
-    )
+    return with_derived_columns(skew_join(listed, headers, "order_id"))
+
+
+def with_derived_columns(live_lines: DataFrame) -> DataFrame:
+    """Complete live lines with ``DERIVED_COLUMNS``, which are cheaper to work out than to shuffle or store."""
+    values = (line_amount(), F.year("order_date"), F.month("order_date"))
+    return live_lines.withColumns(dict(zip(DERIVED_COLUMNS, values))).select(*LINE_TYPES)
 
 
 def sales_by_order(orders: DataFrame, items: DataFrame, products: DataFrame, archive: DataFrame) -> DataFrame:

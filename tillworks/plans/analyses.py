@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from tillworks.operators.churn import churn_risk
 from tillworks.operators.customers import top_customers_by_country
 from tillworks.operators.engagement import engagement_profile, engagement_profile_chained
 from tillworks.operators.fraud import high_risk_customers
-from tillworks.operators.sales import all_sales, sales_lines
+from tillworks.operators.sales import DERIVED_COLUMNS, all_sales, sales_lines, with_derived_columns
 from tillworks.operators.segments import customer_segments
 from tillworks.plans.job import JobConfig, RowCounts, audited, publish_parts, publish_result, read_inputs
 from tillworks.sources.legacy import LEGACY_REPORTS
@@ -66,7 +67,8 @@ def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
     orders, items, products, archive = read_inputs(
         spark, config, "shop_orders", "order_items", "products", "sales_archive"
     )
-    live = materialize(sales_lines(orders, items, products))
+    store = partial(materialize, compression="zstd")
+    live = with_derived_columns(store(sales_lines(orders, items, products).drop(*DERIVED_COLUMNS)))
     sales = all_sales(live, archive)
 
     def from_lines() -> RowCounts:
@@ -79,8 +81,8 @@ def sales_trends_job(spark: SparkSession, config: JobConfig) -> RowCounts:
         )
 
     def from_totals() -> RowCounts:
-        totals = materialize(trends.customer_months(sales))
-        months = materialize(trends.spender_months(sales, products, totals=totals))
+        totals = store(trends.customer_months(sales))
+        months = store(trends.spender_months(sales, products, totals=totals))
         return _publish_reports(
             spark,
             config,

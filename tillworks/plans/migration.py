@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.core.joins import stack
+from tillworks.core.joins import skew_join, stack
 from tillworks.core.paths import join_path
-from tillworks.core.scratch import materialize_observed, temporary_stages
+from tillworks.core.scratch import materialize, temporary_stages
 from tillworks.core.session import concurrently
 from tillworks.functions.text import LENIENT_EMAIL_PATTERN
 from tillworks.plans.analyses import sales_trends_job
@@ -23,6 +24,15 @@ from tillworks.sources.legacy import LEGACY_REPORTS, LEGACY_TABLES
 
 SALES_JOB = "sales_trends_job"
 
+# Keys whose rows tend to change together, in tables where those are many or wide. Results do not depend on them.
+CHANGE_KEYS = {
+    "customers": ("customer_id",),
+    "top_customers": ("customer_id",),
+    "yoy_comparison": ("customer_id",),
+    "customer_purchase_trend": ("customer_id",),
+    "month_over_month_growth_pct": ("product_id", "order_year"),
+}
+
 
 class Databases(NamedTuple):
     """Where one run publishes its prepared tables and its reports."""
@@ -79,20 +89,41 @@ def compare_migration(
         pairs[older] = tuple(read_table(spark, *table) for table in tables)
 
     def compare(name: str) -> Difference:
-        return _compared(*pairs[name], join_path(target_path, "differences", name), file_format)
+        path = join_path(target_path, "differences", name)
+        return _compared(*pairs[name], CHANGE_KEYS.get(name, ()), path, file_format)
 
     with temporary_stages(spark):
         return concurrently(spark, compare, pairs)
 
 
-def _compared(legacy: DataFrame, default: DataFrame, path: str, file_format: str) -> Difference:
+def _compared(legacy: DataFrame, default: DataFrame, keys: Sequence[str], path: str, file_format: str) -> Difference:
     signed = stack([legacy.withColumn("copies", F.lit(1)), default.withColumn("copies", F.lit(-1))])
-    surplus = F.col("copies")
-    unmatched, observed = materialize_observed(
-        signed.groupBy(*legacy.columns).agg(F.sum("copies").alias("copies")).where(surplus != 0),
-        legacy=F.sum(F.greatest(surplus, F.lit(0))),
-        default=F.sum(F.greatest(-surplus, F.lit(0))),
+    surplus, observation = F.col("copies"), Observation()
+    unmatched = (
+        (_of_changed_keys(signed, keys) if keys else signed)
+        .groupBy(*legacy.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .where(surplus != 0)
+        .observe(
+            observation,
+            F.sum(F.greatest(surplus, F.lit(0))).alias("legacy"),
+            F.sum(F.greatest(-surplus, F.lit(0))).alias("default"),
+        )
     )
     run = F.when(surplus > 0, "legacy").otherwise("default")
     write_files(unmatched.withColumns({"run": run, "copies": F.abs(surplus)}), path, file_format=file_format)
+    observed = observation.get
     return Difference(legacy.count(), default.count(), observed["legacy"] or 0, observed["default"] or 0)
+
+
+def _of_changed_keys(signed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the keys whose checksums differ between the runs, so that all others need not be shuffled.
+
+    A checksum adds up a 64-bit hash of each row, so copies count. Spark's hashes skip nulls, so flags mark them.
+    """
+    columns = signed.drop("copies").columns
+    row_hash = F.xxhash64(*map(F.isnull, columns), *columns).cast("decimal(20,0)")
+    keyed = signed.withColumn("_key", F.hash(*keys))
+    checksums = keyed.groupBy("_key").agg(F.sum(row_hash * F.col("copies")).alias("checksum"))
+    changed = materialize(checksums.where(F.col("checksum") != 0).select("_key"))
+    return skew_join(keyed, changed, "_key", "left_semi").drop("_key")

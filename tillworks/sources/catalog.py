@@ -58,7 +58,8 @@ def publish_table(
     places. So a failed write leaves the earlier table as it was, and after a good one the standby holds that edition.
 
     ``mode="append"`` adds files and leaves the earlier ones as they are. ``bucket_by`` is a number of buckets and a
-    column; tables bucketed alike are joined on that column without a shuffle.
+    column; tables bucketed alike are joined on that column without a shuffle. Parquet is compressed with Zstandard
+    unless the session names a codec.
     """
     spark, name = rows.sparkSession, qualified(database, table)
     path, is_known = absolute(spark, path), table_exists(spark, database, table)
@@ -66,6 +67,8 @@ def publish_table(
         return 0
     rows, counter = counted(rows.repartition(*bucket_by) if bucket_by else rows)
     writer = rows.write.options(partitionOverwriteMode="static", **LOSSLESS_WRITE_OPTIONS.get(file_format.lower(), {}))
+    if file_format.lower() == "parquet":
+        writer = writer.option("compression", spark.conf.get("spark.sql.parquet.compression.codec", "zstd"))
     if bucket_by:
         writer = writer.bucketBy(*bucket_by)
 
