@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, prose, ragged, with_clashing_columns
-from tillworks.llm import queries
+from tillworks.llm import passage_dedup, queries
 from tillworks.llm.kernels import anchors
 from tillworks.llm.kernels.run_index import RunIndex
 from tillworks.llm.passage_dedup import mark_repeated_passages, remove_repeated_passages
@@ -90,6 +90,24 @@ def test_hot_passages_periods_and_odd_texts_match_counting(documents, min_bytes,
     assert {row.doc_id: row.repeats for row in marked.collect()} == repeats_by_counting(texts, min_bytes)
 
 
+def test_copies_of_a_crowded_passage_get_one_span_for_each_place(documents, monkeypatch):
+    chance = random.Random(5)
+    hot = prose(chance, 40)
+    texts = dict(enumerate([f"{prose(chance, 20)} {hot} {prose(chance, 20)}" for _ in range(20)] * 10))
+    sizes, join = [], passage_dedup.skew_join
+
+    def counting(places, other, keys, *how):
+        joined = join(places, other, keys, *how)
+        if keys == ["anchor", "digest"]:
+            sizes.append((joined.count(), places.count()))
+        return joined
+
+    monkeypatch.setattr(passage_dedup, "skew_join", counting)
+    marked = mark_repeated_passages(documents(texts.items()), min_bytes=60, shard_bytes=2000)
+    assert {row.doc_id: row.repeats for row in marked.collect()} == repeats_by_counting(texts, 60)
+    assert len(sizes) > 1 and all(spans <= places for spans, places in sizes)
+
+
 def test_cutting_keeps_texts_valid_with_odd_ids_and_columns(documents):
     # The characters on either side of the shared words agree in one of their two bytes.
     rows = [(1, "1é shared words é2"), (1, "3ũ shared words è4"), (2, None)] + [(None, "a repeated row")] * 2

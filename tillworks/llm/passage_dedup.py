@@ -102,7 +102,9 @@ def _marks(texts: DataFrame, window: int, seed: int, shard_bytes: int) -> DataFr
     if hot_count:
         crowded = distinct.where("is_hot").select(*_SEGMENT, "text", "copies").toDF(*IDENTITY, "text", "copies")
         longer_seed = window - (window - seed) // _SEED_GROWTH
-        found.append(_marks(crowded, window, longer_seed, shard_bytes).toDF(*_SEGMENT, "start", "end"))
+        pieces = _marks(crowded, window, longer_seed, shard_bytes).toDF(*_SEGMENT, "start", "end")
+        # A segment is shorter than two windows, so its spans all overlap and each of its places needs just their union.
+        found.append(store(pieces.groupBy(*_SEGMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))))
 
     shifted = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
     return skew_join(places, stack(found), _SEGMENT).select(*IDENTITY, *shifted)
