@@ -26,12 +26,10 @@ from tillworks.llm.common.tasks import store
 from tillworks.llm.line_dedup import remove_repeated_lines
 from tillworks.llm.near_dedup import drop_near_duplicates
 from tillworks.llm.packing import assemble_sequences
-from tillworks.llm.passage_dedup import remove_repeated_passages
+from tillworks.llm.passage_dedup import MIN_PASSAGE_WORDS, remove_repeated_passages
 from tillworks.llm.quality import keep_good_documents
 from tillworks.llm.queries import learned_rules, packed, read_table
 
-MIN_PASSAGE_WORDS = 51
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a base rule, as null texts do, or a rule learned from the folder's labels."""

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, prose, ragged, with_clashing_columns
 from tillworks.llm import passage_dedup, queries
 from tillworks.llm.kernels import anchors
-from tillworks.llm.kernels.run_index import RunIndex
+from tillworks.llm.kernels.arrays import Ragged
+from tillworks.llm.kernels.run_index import RunIndex, suffix_array
 from tillworks.llm.passage_dedup import mark_repeated_passages, remove_repeated_passages
 
 FEW_SYMBOLS = st.lists(st.sampled_from([0, 97, 98, 255]), max_size=30).map(bytes)
@@ -33,6 +34,36 @@ def repeats_by_counting(texts, window):
     return spans
 
 
+def word_repeats_by_counting(texts, width):
+    places = {}
+    for doc_id, text in texts.items():
+        found = list(re.finditer(rb"\S+", (text or "").encode().lower()))
+        for run in zip(*(found[skipped:] for skipped in range(width))):
+            places.setdefault(b" ".join(word[0] for word in run), []).append((doc_id, run[0].start(), run[-1].end()))
+    covered = {doc_id: bytearray(len((text or "").encode())) for doc_id, text in texts.items()}
+    for doc_id, start, end in (place for shared in places.values() if len(shared) > 1 for place in shared):
+        covered[doc_id][start:end] = b"x" * (end - start)
+    return {doc_id: [run.span() for run in re.finditer(b"x+", marks)] for doc_id, marks in covered.items()}
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([0, 1, 2, 255, 256, 70_000]), max_size=30), st.integers(1, 6))
+def test_suffixes_are_sorted_whatever_the_size_of_the_alphabet(period, times):
+    symbols = period * times
+    expected = sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.uint32)).tolist() == expected
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(FEW_SYMBOLS, st.sampled_from([1, 1, 1, 2, 3])), min_size=1, max_size=5))
+def test_wide_codes_match_like_the_bytes_they_stand_for(collection):
+    texts, copies = zip(*collection)
+    narrow = ragged(texts)
+    wide = Ragged(~(narrow.values.astype(np.uint32) << 24), narrow.offsets)
+    expected, found = (RunIndex.build(each, np.array(copies)).matching_statistics() for each in (narrow, wide))
+    assert found.values.tolist() == expected.values.tolist()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.tuples(FEW_SYMBOLS, st.sampled_from([1, 1, 1, 2, 3])), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(collection):
@@ -68,16 +99,40 @@ def test_each_window_lies_in_one_segment_and_equal_windows_share_an_anchor(texts
 
 
 def test_sample_matches_counting(spark, sample, sample_texts):
-    expected = []
+    expected, word_repeats = [], word_repeats_by_counting(sample_texts, 51)
     for doc_id, spans in repeats_by_counting(sample_texts, 400).items():
         data = sample_texts[doc_id].encode()
         kept = bytearray(data)
         for start, end in reversed(spans):
             del kept[start:end]
-        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        by_bytes = len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        by_words = sum(end - start for start, end in word_repeats[doc_id]), len(word_repeats[doc_id])
+        expected.append((doc_id, len(data), *by_bytes, *by_words))
     assert sorted(queries.repeated_passages(spark, sample("sf0.001")).collect()) == sorted(expected)
 
 
+def test_passages_of_over_fifty_words_are_reported_below_400_bytes(spark, documents, tmp_path):
+    fifty_one, fifty = (" ".join(f"{mark}{at:02}" for at in range(count)) for mark, count in [("a", 51), ("b", 50)])
+    texts = [f"é {fifty_one} one", "\t" + fifty_one.upper().replace(" ", "\r\n"), f"two {fifty}", f"{fifty} three"]
+    texts += ["x" * 401, None]
+    documents(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    counts = found.select("n_removed", "n_spans", "n_word_repeat_bytes", "n_word_repeat_spans").collect()
+    assert counts == [(0, 0, 203, 1), (0, 0, 253, 1), (0, 0, 0, 0), (0, 0, 0, 0), (401, 1, 0, 0), (0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("width", [1, 12])
+def test_crowded_runs_of_words_set_apart_leave_the_repeated_bytes_alone(documents, width):
+    chance = random.Random(7)
+    hot = prose(chance, 30)
+    made_up = [f"{prose(chance, 15)} {hot} {prose(chance, 15)}" for _ in range(40)]
+    texts = dict(enumerate([*ODD_TEXTS, "again " * 200, *made_up]))
+    docs = documents(texts.items())
+    marked = mark_repeated_passages(docs, min_words=width, words_apart=True, shard_bytes=2000).collect()
+    assert {row.doc_id: row.repeats for row in marked} == repeats_by_counting(texts, 400)
+    assert {row.doc_id: row.word_repeats for row in marked} == word_repeats_by_counting(texts, width)
+
+
 @pytest.mark.parametrize("min_bytes, shard_bytes", [(400, 1 << 18), (60, 600)])
 def test_hot_passages_periods_and_odd_texts_match_counting(documents, min_bytes, shard_bytes):
     chance = random.Random(5)

@@ -2,6 +2,7 @@
 
 A window is any string of ``window`` bytes within one text. Its anchor is the smallest hash among its substrings of
 ``seed`` bytes, a minimizer. Neighbouring windows mostly have the same anchor, and each such run is one segment.
+In texts of wider codes, all places and lengths count codes instead of bytes.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def segments(texts: Ragged, window: int, seed: int) -> Segments:
     anchors = [np.zeros(0, np.uint64)]
     for first in range(0, count, _WINDOWS_AT_ONCE):
         part, before = slice(first, first + _WINDOWS_AT_ONCE), min(first, 1)
-        hashes = _sliding(_BYTE_HASHES.take(texts.values[first - before : part.stop + window - 1]), seed, _chained)
+        hashes = _sliding(_hashed(texts.values[first - before : part.stop + window - 1]), seed, _chained)
         lowest = _sliding(hashes, seeds_per_window, lambda left, right, _: np.minimum(left, right))
         begins[part] |= changes(lowest)[before:]
         entering[part] = (hashes[seeds_per_window - 1 :] == lowest)[before:]
@@ -62,6 +63,10 @@ def segments(texts: Ragged, window: int, seed: int) -> Segments:
     )
 
 
+def _hashed(symbols: np.ndarray) -> np.ndarray:
+    return _BYTE_HASHES.take(symbols) if symbols.itemsize == 1 else draw(symbols.astype(np.uint64), 0)
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     covered = 1
     while covered < width:

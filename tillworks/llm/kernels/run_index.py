@@ -14,16 +14,14 @@ import numpy as np
 from tillworks.llm.kernels.arrays import Ragged, changes, offsets_of, run_offsets, sliding_words
 
 _POSITION_BITS = 21
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_WORD = 4
 
 MAX_SYMBOLS = (1 << _POSITION_BITS) - 1
 
 
 class RunIndex(NamedTuple):
-    """The index of a collection of texts.
+    """The index of a collection of texts, which consist of bytes or of wider codes. Codes are numbered in order.
 
-    ``symbols`` holds each text once, as its bytes plus one, followed by a zero; ``text_ends`` are the places of those
+    ``symbols`` holds each text once, as its numbers plus one, followed by a zero; ``text_ends`` are the places of those
     zeros and ``end_rows`` their rows for each text's first copy. Run ``i`` repeats ``heads[i]`` from row ``bounds[i]``
     up to ``bounds[i + 1]``, and its first and last suffix start at ``top_samples[i]`` and ``bottom_samples[i]``.
     """
@@ -39,7 +37,11 @@ class RunIndex(NamedTuple):
     @classmethod
     def build(cls, texts: Ragged, copies: np.ndarray) -> RunIndex:
         """Index ``copies`` of each of ``texts``. The full suffix array is dropped once the runs are known."""
-        symbols = np.insert(texts.values.astype(np.uint16) + 1, texts.offsets[1:], 0)
+        if texts.values.itemsize == 1:
+            numbers = texts.values.astype(np.uint16)
+        else:
+            numbers = np.unique(texts.values, return_inverse=True)[1].astype(np.uint32)
+        symbols = np.insert(numbers + 1, texts.offsets[1:], 0)
         text_ends = texts.offsets[1:] + np.arange(len(copies))
         suffixes = suffix_array(symbols)
         rows = offsets_of(np.repeat(copies, texts.sizes + 1)[suffixes])
@@ -50,7 +52,7 @@ class RunIndex(NamedTuple):
         return cls(symbols, text_ends, end_rows, transform[tops], rows[runs], suffixes[tops], suffixes[bottoms])
 
     def matching_statistics(self) -> Ragged:
-        """For each byte of each text, the length of the longest string from there that also starts somewhere else.
+        """For each symbol of each text, the length of the longest string from there that also starts somewhere else.
 
         All texts are streamed backwards through the index at once. The best match of a suffix is in the row above
         or below its own. Stepping back by one symbol extends the match with a neighbour in the same run by one. At
@@ -94,33 +96,38 @@ class RunIndex(NamedTuple):
         while len(pairs):
             differing = words[left[pairs] + compared] ^ words[right[pairs] + compared]
             agreeing_bits = np.bitwise_count(~differing & differing - 1)
-            lengths[pairs] = np.int64(compared) + agreeing_bits // (64 // _SYMBOLS_PER_WORD)
-            compared += _SYMBOLS_PER_WORD
+            lengths[pairs] = np.int64(compared) + agreeing_bits // (8 * self.symbols.itemsize)
+            compared += words.itemsize // self.symbols.itemsize
             pairs = pairs[differing == 0]
             pairs = pairs[room[pairs] > compared]
         return np.minimum(lengths, room)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in sorted order, by prefix doubling. Two ranks and a start fit one sort key."""
+    """The starts of all suffixes in sorted order, by prefix doubling. Two ranks and a start fit one sort key.
+
+    A suffix's rank is the first row of those it ties with, counted from 1. Once it ties with none, that rank is final
+    and the suffix is not sorted again.
+    """
     size = len(symbols)
     if size > MAX_SYMBOLS:
         raise ValueError(f"One index holds at most {MAX_SYMBOLS} symbols, not {size}.")
-    starts, keys, ranks = np.arange(size), np.zeros(size, np.int64), np.empty(size, np.int64)
-    for shift in range(min(_SYMBOLS_PER_WORD, size)):
-        keys <<= _SYMBOL_BITS
+    rows, keys, ranks = np.arange(1, size + 1), np.zeros(size, np.int64), np.zeros(size + 1, np.int32)
+    symbol_bits = (int(symbols.max(initial=0)) + 1).bit_length()
+    covered = 2 * _POSITION_BITS // symbol_bits
+    for shift in range(min(covered, size)):
+        keys <<= symbol_bits
         keys[: size - shift] |= symbols[shift:] + 1
-    covered = _SYMBOLS_PER_WORD
-    while True:
-        keys <<= _POSITION_BITS
-        keys |= starts
-        keys.sort()
-        order = keys & MAX_SYMBOLS
-        keys >>= _POSITION_BITS
-        distinct = changes(keys)
-        if distinct.all():
-            return order
-        ranks[order] = np.cumsum(distinct, out=keys)
-        np.left_shift(ranks, _POSITION_BITS, out=keys)
-        keys[:-covered] |= ranks[covered:]
+    keys = np.sort(keys << _POSITION_BITS | np.arange(size))
+    while len(keys):
+        starts, distinct = keys & MAX_SYMBOLS, changes(keys >> _POSITION_BITS)
+        ranks[starts] = first_rows = np.maximum.accumulate(rows * distinct)
+        tied = np.flatnonzero(~(distinct & np.append(distinct[1:], True)))
+        rows, starts = rows[tied], starts[tied]
+        keys = (first_rows[tied] << _POSITION_BITS | ranks[starts + covered]) << _POSITION_BITS | starts
+        # Keys are out of order only within their ties, and the stable sort is quick on such input.
+        keys.sort(kind="stable")
         covered *= 2
+    order = np.empty(size, np.int64)
+    order[ranks[:-1] - 1] = np.arange(size)
+    return order

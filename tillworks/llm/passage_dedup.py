@@ -9,7 +9,7 @@ One index over a whole corpus would fit no machine, so the corpus is divided by
 4. An anchor with too many different segments for one shard is split: its segments are treated as a corpus of their
    own, cut by longer seeds. A seed as long as a passage leaves one segment per anchor, so this ends after a few levels.
 
-Passages of a number of words are found in the same way, in texts that have a code of fixed width for each word.
+Passages of a number of words are found in the same way, in texts whose symbols are codes for words instead of bytes.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ from tillworks.llm.kernels.run_index import MAX_SYMBOLS, RunIndex
 from tillworks.llm.kernels.word_sets import word_spans, words
 
 MIN_PASSAGE_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 SHARD_BYTES = 256 << 10
 
 _SEGMENT = ["anchor", "digest"]
 _SPANS = "array<struct<start: int, end: int>>"
-_WORD_CODE = np.dtype("<u4")
+_BYTE, _WORD_CODE = np.dtype("u1"), np.dtype("<u4")
 _SEED_GROWTH = 8
 # A shard has room for at least this many anchors; one that needs more than its share is split.
 _ANCHORS_PER_SHARD = 4
@@ -46,7 +47,12 @@ _PARTIAL_CHARACTER = r"\A[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-
 
 
 def mark_repeated_passages(
-    docs: DataFrame, *, min_bytes: int = MIN_PASSAGE_BYTES, min_words: int | None = None, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    *,
+    min_bytes: int = MIN_PASSAGE_BYTES,
+    min_words: int | None = None,
+    words_apart: bool = False,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add ``repeats``: in order, the ``start`` and ``end`` of each maximal run of repeated bytes of the UTF-8 text.
 
@@ -57,20 +63,23 @@ def mark_repeated_passages(
 
     With ``min_words``, a run of that many words that also starts anywhere else is repeated too, from its first byte to
     its last, however few those are. Words are compared with A to Z in lower case, whatever white space parts them.
+    With ``words_apart``, these runs stay out of ``repeats`` and get a column of the same form, ``word_repeats``.
     """
+    if words_apart and min_words is None:
+        raise ValueError("Runs of words can be set apart only if min_words is given.")
     windows = [min_bytes] if min_words is None else [min_bytes, min_words * _WORD_CODE.itemsize]
     if not all(0 < 2 * window <= shard_bytes <= MAX_SYMBOLS // 2 for window in windows):
         raise ValueError(f"A shard must hold two passages and at most {MAX_SYMBOLS // 2} bytes.")
     with temporary_stages(docs.sparkSession):
         texts = identified(docs).withColumn("copies", F.lit(1).cast("long"))
-        found = [_marks(texts, min_bytes, max(1, min_bytes // 4), shard_bytes)]
+        found = {"repeats": [_marks(texts, _BYTE, min_bytes, max(1, min_bytes // 4), shard_bytes)]}
         if min_words is not None:
-            found.append(_word_marks(texts, min_words, shard_bytes))
-        marks = stack(found).distinct()
-        keyed = marks.withColumn("document", F.xxhash64(*IDENTITY))
-        spans = map_groups(keyed, "document", _merged, f"id long, variant long, repeats {_SPANS}", [*IDENTITY, "start"])
-        spans = store(spans, outlast=True)
-    return attach(docs, spans, "repeats").withColumn("repeats", F.coalesce("repeats", F.array().cast(_SPANS)))
+            column = "word_repeats" if words_apart else "repeats"
+            found.setdefault(column, []).append(_word_marks(texts, min_words, shard_bytes))
+        spans = {column: store(_maximal_runs(stack(marks), column), outlast=True) for column, marks in found.items()}
+    for column, runs in spans.items():
+        docs = attach(docs, runs, column).withColumn(column, F.coalesce(column, F.array().cast(_SPANS)))
+    return docs
 
 
 def remaining_bytes(marked: DataFrame) -> Column:
@@ -90,19 +99,27 @@ def remove_repeated_passages(
     return marked.withColumn("text", F.when(F.array_size("repeats") > 0, rest).otherwise(F.col("text")))
 
 
-def _marks(texts: DataFrame, window: int, seed: int, shard_bytes: int) -> DataFrame:
-    """Spans, possibly overlapping, that cover the repeated windows of ``texts``, each of which has some ``copies``."""
-    places = _places_of_shared_anchors(texts, window, seed)
+def _maximal_runs(marks: DataFrame, column: str) -> DataFrame:
+    keyed = marks.distinct().withColumn("document", F.xxhash64(*IDENTITY))
+    return map_groups(keyed, "document", _merged, f"id long, variant long, {column} {_SPANS}", [*IDENTITY, "start"])
+
+
+def _marks(texts: DataFrame, symbol: np.dtype, window: int, seed: int, shard_bytes: int) -> DataFrame:
+    """Spans, possibly overlapping, that cover the repeated windows of ``texts``, each of which has some ``copies``.
+
+    ``window`` and ``seed`` count symbols of the type ``symbol``. Offsets, lengths and spans count bytes.
+    """
+    places = _places_of_shared_anchors(texts, symbol, window, seed)
     distinct = _distinct_segments(texts, places, shard_bytes // _ANCHORS_PER_SHARD if seed < window else None)
     distinct, hot_count = store_counting(distinct, F.col("is_hot"))
 
     sharded = distinct.where(~F.col("is_hot")).drop("is_hot")
-    schema = "anchor long, digest long, start int, end int"
-    found = [store(map_groups(sharded, "anchor", partial(_long_matches, window), schema, batch_bytes=shard_bytes))]
+    matches, schema = partial(_long_matches, symbol, window), "anchor long, digest long, start int, end int"
+    found = [store(map_groups(sharded, "anchor", matches, schema, batch_bytes=shard_bytes))]
     if hot_count:
         crowded = distinct.where("is_hot").select(*_SEGMENT, "text", "copies").toDF(*IDENTITY, "text", "copies")
         longer_seed = window - (window - seed) // _SEED_GROWTH
-        pieces = _marks(crowded, window, longer_seed, shard_bytes).toDF(*_SEGMENT, "start", "end")
+        pieces = _marks(crowded, symbol, window, longer_seed, shard_bytes).toDF(*_SEGMENT, "start", "end")
         # A segment is shorter than two windows, so its spans all overlap and each of its places needs just their union.
         found.append(store(pieces.groupBy(*_SEGMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))))
 
@@ -112,26 +129,22 @@ def _marks(texts: DataFrame, window: int, seed: int, shard_bytes: int) -> DataFr
 
 def _word_marks(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
     """Spans of bytes, possibly overlapping, that cover the repeated runs of ``min_words`` words."""
-    width = _WORD_CODE.itemsize
-    window = min_words * width
     with temporary_stages(texts.sparkSession):
         coded = store(map_batches(texts, _coded, "id long, variant long, text binary, copies long"))
-        # A match can begin or end inside a code, so only the words that it covers in full count.
-        start, end = F.ceil(F.col("start") / width).cast("int"), F.floor(F.col("end") / width).cast("int")
+        in_words = ((F.col(name) / _WORD_CODE.itemsize).cast("int").alias(name) for name in ("start", "end"))
         runs = (
-            _marks(coded, window, window // 4, shard_bytes)
-            .where(end - start >= min_words)
+            _marks(coded, _WORD_CODE, min_words, max(1, min_words // 4), shard_bytes)
             .groupBy(*IDENTITY)
-            .agg(F.collect_set(F.struct(start.alias("start"), end.alias("end"))).alias("runs"))
+            .agg(F.collect_set(F.struct(*in_words)).alias("runs"))
         )
         sources = texts.select(*IDENTITY, "text").join(growing(runs), IDENTITY).dropDuplicates(IDENTITY)
         return store(map_batches(sources, _in_bytes, "id long, variant long, start int, end int"), outlast=True)
 
 
-def _places_of_shared_anchors(texts: DataFrame, window: int, seed: int) -> DataFrame:
+def _places_of_shared_anchors(texts: DataFrame, symbol: np.dtype, window: int, seed: int) -> DataFrame:
     with temporary_stages(texts.sparkSession):
         schema = "id long, variant long, copies long, offset int, length int, anchor long, digest long, recurs boolean"
-        segments = store(map_batches(texts, partial(_segmented, window, seed), schema))
+        segments = store(map_batches(texts, partial(_segmented, symbol, window, seed), schema))
         sightings = F.sum(F.col("copies") + F.col("recurs").cast("long"))
         shared = segments.groupBy("anchor").agg(sightings.alias("sightings")).where(F.col("sightings") > 1)
         return store(skew_join(segments.drop("recurs"), growing(shared), "anchor", "left_semi"), outlast=True)
@@ -170,25 +183,27 @@ def _in_bytes(texts: pa.RecordBatch) -> Columns:
     return texts["id"].take(owners), texts["variant"].take(owners), starts[first] - base, ends[end - 1] - base
 
 
-def _segmented(window: int, seed: int, texts: pa.RecordBatch) -> Columns:
-    data = Ragged.of_binary(texts["text"])
+def _segmented(symbol: np.dtype, window: int, seed: int, texts: pa.RecordBatch) -> Columns:
+    data = Ragged.of_binary(texts["text"], symbol)
     cut = anchors.segments(data, window, seed)
     content, starts = memoryview(data.values), data.offsets[cut.text] + cut.start
     parts = (content[start:end] for start, end in zip(starts.tolist(), (starts + cut.length).tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts)).view(np.int64)
     owners = (texts[name].take(cut.text) for name in (*IDENTITY, "copies"))
-    return *owners, cut.start, cut.length, cut.anchor, digests, cut.recurs
+    return *owners, cut.start * symbol.itemsize, cut.length * symbol.itemsize, cut.anchor, digests, cut.recurs
 
 
-def _long_matches(window: int, shard: pa.RecordBatch) -> Columns:
-    statistics = RunIndex.build(Ragged.of_binary(shard["text"]), shard["copies"].to_numpy()).matching_statistics()
+def _long_matches(symbol: np.dtype, window: int, shard: pa.RecordBatch) -> Columns:
+    index = RunIndex.build(Ragged.of_binary(shard["text"], symbol), shard["copies"].to_numpy())
+    statistics = index.matching_statistics()
     is_long = statistics.values >= window
     continued = np.concatenate([[False], is_long[:-1] & is_long[1:], [False]])
     continued[statistics.offsets] = False
     firsts, lasts = np.flatnonzero(is_long & ~continued[:-1]), np.flatnonzero(is_long & ~continued[1:])
     segment = statistics.offsets.searchsorted(firsts, "right") - 1
     base = statistics.offsets[segment]
-    return shard["anchor"].take(segment), shard["digest"].take(segment), firsts - base, lasts + window - base
+    starts, ends = (firsts - base) * symbol.itemsize, (lasts + window - base) * symbol.itemsize
+    return shard["anchor"].take(segment), shard["digest"].take(segment), starts, ends
 
 
 def _merged(marks: pa.RecordBatch) -> Columns:

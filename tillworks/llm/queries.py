@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.core.paths import join_path, read_note, write_note
@@ -21,7 +21,7 @@ from tillworks.llm.line_dedup import remove_repeated_lines
 from tillworks.llm.near_dedup import near_duplicate_groups
 from tillworks.llm.neighbours import nearest_neighbours
 from tillworks.llm.packing import SEQUENCE_TOKENS, pack_documents
-from tillworks.llm.passage_dedup import mark_repeated_passages, remaining_bytes
+from tillworks.llm.passage_dedup import MIN_PASSAGE_WORDS, mark_repeated_passages, remaining_bytes
 from tillworks.llm.token_counts import count_tokens
 from tillworks.llm.training_shards import write_training_shards
 
@@ -80,15 +80,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in passages of 400 bytes that occur twice, and a digest of what is left."""
-    marked = mark_repeated_passages(read_table(spark, data_dir, "documents"))
-    removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + (span["end"] - span["start"]))
+    """Per document, how much lies in passages of 400 bytes that occur twice, and a digest of what is left.
+
+    A passage of more than 50 words often takes fewer than 400 bytes. The last two columns count the bytes and spans of
+    all such passages that occur twice, however short; they have no bearing on the columns before them.
+    """
+
+    def bytes_in(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0), lambda total, span: total + (span["end"] - span["start"])).cast("long")
+
+    docs = read_table(spark, data_dir, "documents")
+    marked = mark_repeated_passages(docs, min_words=MIN_PASSAGE_WORDS, words_apart=True)
     return marked.select(
         "doc_id",
         F.octet_length(text_of(marked)).cast("long").alias("n_bytes"),
-        removed.cast("long").alias("n_removed"),
+        bytes_in("repeats").alias("n_removed"),
         F.array_size("repeats").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(marked), 256).alias("kept_sha256"),
+        bytes_in("word_repeats").alias("n_word_repeat_bytes"),
+        F.array_size("word_repeats").cast("long").alias("n_word_repeat_spans"),
     )
 
 

@@ -48,7 +48,7 @@ FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN repeats ON repeated = li
 GROUP BY doc_id
 """
 
-REPEATED_PASSAGE_TOTALS = """
+REPEATED_PASSAGE_TOTALS = f"""
 WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data FROM documents), bytes AS (
     SELECT doc_id, place, hex(data[place:place]) AS byte,
            CASE WHEN place + 399 <= octet_length(data) THEN md5_number(data[place:place + 399]) END AS passage
@@ -59,11 +59,30 @@ WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS data FROM documents)
     SELECT *, max(occurrences) OVER (in_order ROWS 399 PRECEDING) > 1 AS removed,
            max(occurrences) OVER (in_order ROWS BETWEEN 400 PRECEDING AND 1 PRECEDING) > 1 AS follows_removed
     FROM counted WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
+), words AS (
+    SELECT doc_id, word, sum(strlen(gap) + strlen(word)) OVER (PARTITION BY doc_id ORDER BY place) AS word_end FROM (
+        SELECT doc_id, unnest(gaps) AS gap, unnest(list) AS word, generate_subscripts(list, 1) AS place
+        FROM (SELECT doc_id, {_WORDS} AS list, string_split_regex(text, '{WORD}') AS gaps FROM documents)
+    ) WHERE word IS NOT NULL
+), runs AS (
+    SELECT doc_id, word_end - strlen(word) AS run_start, max(word_end) OVER ahead AS run_end,
+           md5_number(string_agg(word, ' ') OVER ahead) AS passage
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY word_end ROWS BETWEEN CURRENT ROW AND 50 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 51
+), repeated_runs AS (
+    SELECT *, lag(run_end, 1, -1) OVER (PARTITION BY doc_id ORDER BY run_start) AS reached
+    FROM (SELECT * FROM runs QUALIFY count(*) OVER (PARTITION BY passage) > 1)
+), word_repeats AS (
+    SELECT doc_id, sum(run_end - greatest(run_start, reached))::BIGINT AS run_bytes,
+           count(*) FILTER (run_start > reached) AS run_spans
+    FROM repeated_runs GROUP BY doc_id
 )
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed,
        count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
-       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
-FROM documents LEFT JOIN marked USING (doc_id)
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256,
+       coalesce(any_value(run_bytes), 0) AS n_word_repeat_bytes,
+       coalesce(any_value(run_spans), 0) AS n_word_repeat_spans
+FROM documents LEFT JOIN marked USING (doc_id) LEFT JOIN word_repeats USING (doc_id)
 GROUP BY doc_id
 """
 
